@@ -1,0 +1,4 @@
+-- The ids hold when the requests land in the order of their event ids.
+SELECT event_id, row_number() OVER (ORDER BY event_id) AS id, order_id, rfid_tag, license_plate,
+       company, arrival_time, gas_type
+FROM arrivals

@@ -1,0 +1 @@
+SELECT event_id, logged_at, order_id, station, trigger_name FROM station_outcomes

@@ -1,0 +1,135 @@
+"""Which records a sync fetches, and the batch that it makes of them.
+
+The ``mark_*`` functions add the flag ``fetched`` rather than filter, so that one pass over an
+extract serves the batch, the quarantine and the counts. Each takes an optional filter on the
+decoded columns, which *replaces* the default: only ``None`` means the default, and ``EVERYTHING``
+fetches every record.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS, Model
+from yardledger.operators.joins import lookup_join
+from yardledger.operators.ranking import latest_per_key, number_rows
+from yardledger.sources import ExtractSource
+from yardledger.sync.records import decode, readable, sound
+
+Filter = Column | str | None
+
+EVERYTHING = "true"
+LIVE_ORDER = "state != 'cancel'"
+INTERNAL_LOCATION = "usage = 'internal'"
+
+# What a marked extract holds, as SQL aggregates.
+FETCH_COUNTS = (
+    "count_if(source_id IS NULL) AS unreadable",
+    "count_if(fetched) AS fetched",
+    "count_if(fetched AND fault IS NOT NULL) AS faulty",
+)
+
+
+def records_of(source: ExtractSource, model: Model) -> DataFrame:
+    """The decoded rows of a model's extract."""
+    return decode(source.extract(model), model)
+
+
+def current_records(source: ExtractSource, model: Model) -> DataFrame:
+    """Each id's last-landed sound record, in any state."""
+    return latest_per_key(sound(records_of(source, model)))
+
+
+def mark_orders(source: ExtractSource, where: Filter = None) -> DataFrame:
+    """Decode the orders. By default all but the cancelled ones are fetched."""
+    return _mark(records_of(source, ORDERS), LIVE_ORDER if where is None else where)
+
+
+def mark_lines(
+    source: ExtractSource, where: Filter = None, orders: DataFrame | None = None
+) -> DataFrame:
+    """Decode the order lines. By default a line is fetched if its order has any live record.
+
+    ``orders`` are the decoded orders, for a caller that has them already.
+    """
+    lines = records_of(source, ORDER_LINES)
+    if where is not None:
+        return _mark(lines, where)
+    if orders is None:
+        orders = records_of(source, ORDERS.only("state"))
+    return _mark_children(lines, "order_id", orders.where(LIVE_ORDER))
+
+
+def mark_quants(
+    source: ExtractSource, where: Filter = None, quants: DataFrame | None = None
+) -> DataFrame:
+    """Decode the quants. By default a quant is fetched if any record calls its location internal.
+
+    ``quants`` are decoded rows to mark in place of the source's own, such as a micro-batch.
+    """
+    if quants is None:
+        quants = records_of(source, QUANTS)
+    if where is not None:
+        return _mark(quants, where)
+    locations = records_of(source, LOCATIONS.only("usage"))
+    return _mark_children(quants, "location_id", locations.where(INTERNAL_LOCATION))
+
+
+def mark_all(source: ExtractSource) -> dict[Model, DataFrame]:
+    """The three synced models, each marked by its default filter."""
+    return {
+        ORDERS: mark_orders(source),
+        ORDER_LINES: mark_lines(source),
+        QUANTS: mark_quants(source),
+    }
+
+
+def candidates(marked: DataFrame) -> DataFrame:
+    """The fetched records that are sound, repeats included."""
+    return sound(marked).where("fetched")
+
+
+def batch_of(marked: DataFrame) -> DataFrame:
+    """Each id's last-landed candidate, even if an earlier one was modified later."""
+    return latest_per_key(candidates(marked))
+
+
+def line_batch(source: ExtractSource) -> DataFrame:
+    """The default batch of lines, with their current unit costs."""
+    return with_unit_cost(batch_of(mark_lines(source)), records_of(source, PRODUCTS))
+
+
+def unit_costs(products: DataFrame) -> DataFrame:
+    """From decoded products, ``product_id`` and the ``cost`` of its latest sound record."""
+    by_product = sound(products).where("source_id != 0").groupBy(F.expr("source_id AS product_id"))
+    return by_product.agg(F.expr("max_by(cost, seq) AS cost"))
+
+
+def with_unit_cost(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product's current ``cost`` per unit; 0.0 if it has none."""
+    costed = lookup_join(rows, unit_costs(products), "product_id")
+    return costed.withColumn("cost", F.expr("coalesce(cost, 0D)"))
+
+
+def in_key_order(records: DataFrame, limit: int = 0) -> DataFrame:
+    """Add ``position``, from 1 by id and then landing order. Keep the first ``limit``; 0 is all."""
+    order = ["source_id", "seq"]
+    return number_rows(records.orderBy(*order).limit(limit) if limit else records, order, "position")
+
+
+def synced_columns(model: Model) -> list[str]:
+    """The columns that a model's records supply to its table."""
+    return [name for name in model.table.columns if name not in ("id", "synced_at")]
+
+
+def _mark(decoded: DataFrame, where: Column | str) -> DataFrame:
+    passes = F.expr(where) if isinstance(where, str) else where
+    return decoded.withColumn("fetched", F.expr("source_id IS NOT NULL") & passes.eqNullSafe(True))
+
+
+def _mark_children(children: DataFrame, parent_id: str, parents: DataFrame) -> DataFrame:
+    # Id 0 stands for "no parent", so it never matches.
+    ids = readable(parents).where("source_id != 0").selectExpr(f"source_id AS {parent_id}")
+    flagged = lookup_join(children, ids.distinct().withColumn("_wanted", F.lit(True)), parent_id)
+    return _mark(flagged, "_wanted").drop("_wanted")

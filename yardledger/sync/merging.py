@@ -1,0 +1,29 @@
+"""The table that results from merging a fetched model into its stored rows."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from yardledger.functions.times import moment
+from yardledger.models import ORDER_LINES, ORDERS, PRODUCTS, Model
+from yardledger.operators.merge import new_surrogate_ids, upsert
+from yardledger.sources import ExtractSource
+from yardledger.sync import batches
+
+
+def merged_table(
+    source: ExtractSource, model: Model, marked: DataFrame, stored: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Upsert the batch of ``marked`` into ``stored``; ``action`` tells what happened to each row.
+
+    Every row of the batch is stamped with ``run_time``. New orders get surrogate ids, and lines
+    get their product's current cost from ``source``, also lines that were stored long ago.
+    """
+    batch = batches.batch_of(marked).withColumn("synced_at", moment(run_time))
+    if model is ORDERS:
+        batch = batch.join(new_surrogate_ids(stored, batches.candidates(marked)), "source_id", "left")
+    if model is ORDER_LINES:
+        batch = batches.with_unit_cost(batch, batches.records_of(source, PRODUCTS))
+    return upsert(stored, batch.selectExpr(*stored.columns))
