@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardledger.functions.json_values import as_json, as_text
-from yardledger.operators.documents import member_column, select_once, with_members
+from yardledger.functions.field_types import FieldType
+from yardledger.functions.json_values import JsonValue
+from yardledger.operators.documents import Field, with_fields
 from yardledger.schemas import TRUCK_ARRIVAL
 
 REQUIRED_ARRIVAL_FIELDS = ("order_id", "rfid_tag", "gas_type")
-OPTIONAL_ARRIVAL_FIELDS = ("license_plate", "company")
+ARRIVAL_FIELDS = (*REQUIRED_ARRIVAL_FIELDS, "license_plate", "company")
+NOTICE_FIELDS = ("order_id",)
 
 # The HTTP status that goes with each reason.
 STATUS_CODES = {
@@ -39,17 +41,16 @@ _ARRIVAL_REPLIES = {
 }
 
 _BODY_FAULT = r"""
-    CASE WHEN _document IS NULL THEN 'invalid_json'
+    CASE WHEN NOT is_json THEN 'invalid_json'
          WHEN NOT body RLIKE r'\A\s*\{' THEN 'not_an_object'
-    END"""
+    END AS body_fault"""
 
 
 def read_bodies(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``body`` by ``body_fault`` and the text of each field, which is NULL if unset."""
-    texts = {name: as_text(member_column(name), "body", name) for name in fields}
-    columns = {"body_fault": F.expr(_BODY_FAULT), **texts}
-    parsed = select_once(with_members(requests, "body", fields), ["event_id", "received_at"], columns)
-    return parsed.withColumns({name: F.expr(f"nullif({name}, '')") for name in fields})
+    parsed = with_fields(requests, "body", [Field.of(name, FieldType.TEXT) for name in fields])
+    texts = [f"nullif({name}, '') AS {name}" for name in fields]
+    return parsed.selectExpr("event_id", "received_at", _BODY_FAULT, *texts)
 
 
 def status_code() -> Column:
@@ -59,7 +60,7 @@ def status_code() -> Column:
 
 def judge_arrivals(requests: DataFrame) -> DataFrame:
     """Give each arrival request its fields, ``reason``, ``status_code`` and reply ``message``."""
-    fields = read_bodies(requests, REQUIRED_ARRIVAL_FIELDS + OPTIONAL_ARRIVAL_FIELDS)
+    fields = read_bodies(requests, ARRIVAL_FIELDS)
     missing = " OR ".join(f"{name} IS NULL" for name in REQUIRED_ARRIVAL_FIELDS)
     too_long = " OR ".join(f"length({name}) > {n}" for name, n in TRUCK_ARRIVAL.max_lengths.items())
     reason = f"""
@@ -76,7 +77,7 @@ def judge_arrivals(requests: DataFrame) -> DataFrame:
 def accepted(judged: DataFrame) -> DataFrame:
     """The judged arrivals that the log stores, with ``arrival_time``."""
     return judged.where("reason = 'ok'").selectExpr(
-        "event_id", "received_at AS arrival_time", *REQUIRED_ARRIVAL_FIELDS, *OPTIONAL_ARRIVAL_FIELDS
+        "event_id", "received_at AS arrival_time", *ARRIVAL_FIELDS
     )
 
 
@@ -87,7 +88,7 @@ def accepted_arrivals(requests: DataFrame) -> DataFrame:
 
 def check_notices(requests: DataFrame) -> DataFrame:
     """Give each completion notice its ``order_id``, or else the ``rejection`` that it earns."""
-    return read_bodies(requests, ["order_id"]).selectExpr(
+    return read_bodies(requests, NOTICE_FIELDS).selectExpr(
         "event_id",
         "received_at",
         "order_id",
@@ -102,10 +103,10 @@ def valid_notices(requests: DataFrame) -> DataFrame:
 
 def relay_payloads(messages: DataFrame) -> DataFrame:
     """Reduce each webhook message to ``{"order_id":V}``, V as sent, or to ``{}`` without the key."""
-    value = as_json(member_column("order_id"), "body", "order_id")
-    payload = F.coalesce(F.concat(F.lit('{"order_id":'), value, F.lit("}")), F.lit("{}"))
-    parsed = with_members(messages, "body", ["order_id"])
-    return parsed.select("event_id", "received_at", payload.alias("payload"))
+    value = JsonValue.member("body", "document", "order_id")
+    payload = f"""coalesce('{{"order_id":' || {value.json} || '}}', '{{}}') AS payload"""
+    parsed = messages.selectExpr("*", "try_parse_json(body) AS document")
+    return parsed.selectExpr("event_id", "received_at", payload)
 
 
 def _by_reason(values: dict[str, int] | dict[str, str]) -> Column:

@@ -1 +1 @@
-"""Column expressions built from Spark's own functions; none of them runs Python per row."""
+"""Expressions made of Spark's built-in functions; none of them runs Python per row."""

@@ -1,112 +1,105 @@
-"""Typed readings of the loose JSON values that the ERP and the yard devices send.
+"""What the loose JSON values of the ERP and the yard devices mean.
 
 The ERP writes ``false`` for an empty field of any type, so values are read as variants, which keep
 ``false`` apart from ``"false"``. A value is *unset* if it is absent, ``null``, ``false``, zero,
 ``""``, ``[]`` or ``{}``.
-
-Each reader takes the name of a variant column. It gives the type's default for an unset value, and
-NULL for a value that does not fit the type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
 # How Spark prints each unset JSON value.
 _UNSET_TEXTS = """('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
 
-_PLAIN_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
+_PLAIN_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)\z"
 _ISO_MOMENT = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?\z"
 
 
-def member(document: str, key: str) -> Column:
-    """The variant under a top-level key; NULL if it is absent or the document is no object."""
-    return F.expr(f"try_variant_get({document}, '$.{key}')")
-
-
-def is_unset(value: str) -> Column:
-    """Whether the value stands for "nothing"; the strings ``"0"`` and ``"false"`` do not."""
-    return F.expr(_unset(value))
-
-
-def json_type(value: str) -> Column:
-    """One of null, boolean, number, string, array and object."""
-    return F.expr(f"""
-        CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
-            WHEN 'STRING' THEN 'string' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
-            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number'
-        END""")
-
-
-def as_json(value: str, raw: str, key: str) -> Column:
-    """The compact JSON text of the value, which was taken from ``key`` of the text ``raw``."""
-    return F.expr(_compact(value, raw, key))
-
-
-def as_text(value: str, raw: str, key: str) -> Column:
-    """A string as it is, an unset value as ``''`` and anything else as compact JSON."""
-    return F.expr(f"""
-        CASE WHEN schema_of_variant({value}) = 'STRING' THEN {value}::string
-             WHEN {_unset(value)} THEN ''
-             ELSE {_compact(value, raw, key)}
-        END""")
-
+@dataclass(frozen=True)
+class JsonValue:
+    """The readings of one JSON value, each as a Spark SQL expression.
 
-def as_integer(value: str) -> Column:
-    """A JSON integer. There is no default: anything else gives NULL."""
-    return F.expr(f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN {value}::bigint END")
+    A typed reading gives its default for an unset value, and NULL for one that does not fit.
 
+    Attributes:
+        variant: SQL for the value as a variant, which is NULL if the value is absent.
+        as_written: SQL for the value's compact JSON text, taken from the original document.
+    """
 
-def as_number(value: str) -> Column:
-    """A JSON number or a plain decimal in a string; unset gives 0.0."""
-    return F.expr(f"""
-        CASE WHEN substring_index(schema_of_variant({value}), '(', 1)
-                      IN ('DECIMAL', 'BIGINT', 'DOUBLE')
-                  OR {value}::string RLIKE r'{_PLAIN_DECIMAL}' THEN {value}::double
-             WHEN {_unset(value)} THEN 0D
-        END""")
+    variant: str
+    as_written: str = "NULL"
 
+    @classmethod
+    def member(cls, text: str, document: str, key: str) -> JsonValue:
+        """The value under a top-level ``key`` of ``document``, the variant parsed from ``text``."""
+        return cls(f"try_variant_get({document}, '$.{key}')", f"get_json_object({text}, '$.{key}')")
 
-def as_timestamp(value: str) -> Column:
-    """A real ISO date with an optional time and no zone. There is no default."""
-    return F.expr(
-        f"try_cast(regexp_substr({value}::string, r'{_ISO_MOMENT}') AS timestamp_ntz)"
-    )
+    @property
+    def is_unset(self) -> str:
+        """Whether the value stands for nothing; the strings ``"0"`` and ``"false"`` do not."""
+        return f"coalesce(to_json({self.variant}), 'null') IN {_UNSET_TEXTS}"
 
-
-def as_id_list(value: str) -> Column:
-    """A list of integers in the order given; unset gives an empty list."""
-    return F.expr(f"""
-        CASE WHEN schema_of_variant({value}) = 'ARRAY<BIGINT>'
-                  AND NOT contains({value}::string, 'null') THEN {value}::array<bigint>
-             WHEN {_unset(value)} THEN array()
-        END""")
-
-
-def pair_id(value: str) -> Column:
-    """The id of a foreign key sent as ``[id, "label"]`` or ``[id]``; unset gives 0."""
-    first, second, third = (f"try_variant_get({value}, '$[{index}]')" for index in range(3))
-    return F.expr(f"""
-        CASE WHEN schema_of_variant({first}) = 'BIGINT'
-                  AND coalesce(schema_of_variant({second}), 'STRING') = 'STRING'
-                  AND {third} IS NULL THEN variant_get({value}, '$[0]', 'bigint')
-             WHEN {_unset(value)} THEN 0L
-        END""")
-
-
-def pair_label(value: str) -> Column:
-    """The label of a foreign key, or ``''``; :func:`pair_id` tells whether the pair fits."""
-    return F.expr(f"coalesce(try_variant_get({value}, '$[1]', 'string'), '')")
-
-
-def _unset(value: str) -> str:
-    return f"coalesce(to_json({value}), 'null') IN {_UNSET_TEXTS}"
-
-
-def _compact(value: str, raw: str, key: str) -> str:
-    # A variant sorts object keys and prints 12.0 as 12, so such values are re-read from the text.
-    return f"""
-        CASE WHEN schema_of_variant({value}) RLIKE r'^(OBJECT|ARRAY|DECIMAL\\(\\d+,0)'
-             THEN get_json_object({raw}, '$.{key}') ELSE to_json({value})
-        END"""
+    @property
+    def type_name(self) -> str:
+        """One of null, boolean, number, string, array and object."""
+        return f"""CASE regexp_extract({self._schema}, '^[A-Z]+', 0)
+            WHEN 'STRING' THEN 'string' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+
+    @property
+    def json(self) -> str:
+        """The compact JSON text. A variant would sort an object's keys and print 12.0 as 12."""
+        return rf"""if({self._schema} RLIKE r'^(OBJECT|ARRAY|DECIMAL\(\d+,0)',
+            {self.as_written}, to_json({self.variant}))"""
+
+    @property
+    def text(self) -> str:
+        """A string as it is, an unset value as ``''`` and anything else as compact JSON."""
+        return f"""CASE WHEN {self._schema} = 'STRING' THEN {self.variant}::string
+            WHEN {self.is_unset} THEN '' ELSE {self.json} END"""
+
+    @property
+    def integer(self) -> str:
+        """A JSON integer. There is no default."""
+        return f"CASE WHEN {self._schema} = 'BIGINT' THEN {self.variant}::bigint END"
+
+    @property
+    def number(self) -> str:
+        """A JSON number, or a plain decimal in a string; the default is 0.0."""
+        is_number = f"substring_index({self._schema}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
+        return f"""CASE WHEN {is_number} OR {self.variant}::string RLIKE r'{_PLAIN_DECIMAL}'
+            THEN {self.variant}::double WHEN {self.is_unset} THEN 0D END"""
+
+    @property
+    def timestamp(self) -> str:
+        """A real ISO date with an optional time; Spark's cast alone takes more. No default."""
+        text = f"regexp_extract({self.variant}::string, r'{_ISO_MOMENT}', 0)"
+        return f"try_cast({text} AS timestamp_ntz)"
+
+    @property
+    def id_list(self) -> str:
+        """A list of integers in the order given; the default is the empty list."""
+        has_gaps = f"contains({self.variant}::string, 'null')"
+        return f"""CASE WHEN {self._schema} = 'ARRAY<BIGINT>' AND NOT {has_gaps}
+            THEN {self.variant}::array<bigint> WHEN {self.is_unset} THEN array() END"""
+
+    @property
+    def pair_id(self) -> str:
+        """The id of a foreign key sent as ``[id, "label"]`` or ``[id]``; the default is 0."""
+        first, second, third = map(self._element, range(3))
+        return f"""CASE WHEN {first._schema} = 'BIGINT'
+                AND coalesce({second._schema}, 'STRING') = 'STRING' AND {third.variant} IS NULL
+            THEN variant_get({self.variant}, '$[0]', 'bigint') WHEN {self.is_unset} THEN 0L END"""
+
+    @property
+    def pair_label(self) -> str:
+        """The label of a foreign key, or ``''``; :attr:`pair_id` tells whether the pair fits."""
+        return f"coalesce(try_variant_get({self.variant}, '$[1]', 'string'), '')"
+
+    @property
+    def _schema(self) -> str:
+        return f"schema_of_variant({self.variant})"
+
+    def _element(self, index: int) -> JsonValue:
+        return JsonValue(f"try_variant_get({self.variant}, '$[{index}]')")

@@ -1,29 +1,22 @@
-"""Product labels, which the ERP displays as ``[CODE] Name`` or as a bare name."""
+"""SQL for the parts of a product label, which the ERP displays as ``[CODE] Name`` or as a name."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Every Unicode white-space character; the last one is U+3000. Spark's trim knows only U+0020.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def product_code(label: Column) -> Column:
+def product_code(label: str) -> str:
     """The stripped text inside a leading pair of brackets, or ``''`` without one."""
-    inside = F.substr(F.substring_index(label, "]", 1), F.lit(2))
-    return F.when(_has_code(label), _strip(inside)).otherwise("")
+    inside = f"substr(substring_index({label}, ']', 1), 2)"
+    return f"if({_has_code(label)}, btrim({inside}, '{WHITE_SPACE}'), '')"
 
 
-def product_name(label: Column) -> Column:
+def product_name(label: str) -> str:
     """The stripped text after the code, or the whole, unstripped label if it has no code."""
-    rest = F.substr(label, F.instr(label, "]") + 1)
-    return F.when(_has_code(label), _strip(rest)).otherwise(label)
-
-
-def _has_code(label: Column) -> Column:
-    return label.startswith("[") & label.contains("]")
+    rest = f"substr({label}, instr({label}, ']') + 1)"
+    return f"if({_has_code(label)}, btrim({rest}, '{WHITE_SPACE}'), {label})"
 
 
-def _strip(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _has_code(label: str) -> str:
+    return f"startswith({label}, '[') AND contains({label}, ']')"

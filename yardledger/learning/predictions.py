@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +40,14 @@ def cancellation_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     if cancelled in (0, known):
         return examples.select("source_id", "cancelled", F.lit(base_rate).alias("probability"))
 
-    featured = materialize(_with_customer_risk(examples, base_rate)).withColumn(
-        "features", array_to_vector(F.array("size", "customer_risk"))
-    )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(featured.where("label IS NOT NULL"))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(featured.where("label IS NULL")).select(
-        "source_id", "cancelled", probability
-    )
+    featured = materialize(_with_customer_risk(examples, base_rate))
+    features = array_to_vector(F.array("size", "customer_risk")).alias("features")
+    training = featured.where("label IS NOT NULL").select("label", features)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+    per_size, per_risk = model.coefficients.tolist()
+    log_odds = F.col("size") * per_size + F.col("customer_risk") * per_risk + model.intercept
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    return featured.where("label IS NULL").select("source_id", "cancelled", probability)
 
 
 def turnaround_times(visits: DataFrame, cutoff: date) -> DataFrame:

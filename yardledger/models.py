@@ -3,35 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from enum import Enum, auto
 
+from yardledger.functions.field_types import FieldType
+from yardledger.operators.documents import Field
 from yardledger.schemas import INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE, TableSpec
 
 
-class Kind(Enum):
-    """The type of an ERP field.
-
-    TEXT, NUMBER and DATE fill one column. PAIR fills an id and a label, PRODUCT an id, a name and
-    a code, and ID_LIST the whole list and its first id.
-    """
-
-    TEXT = auto()
-    NUMBER = auto()
-    DATE = auto()
-    PAIR = auto()
-    PRODUCT = auto()
-    ID_LIST = auto()
-
-
-@dataclass(frozen=True)
-class Field:
-    """A top-level JSON key, its type and the columns it is decoded into."""
-
-    key: str
-    kind: Kind
-    columns: tuple[str, ...]
-
-
 @dataclass(frozen=True)
 class Model:
     """An ERP model, the name of its landed extract and the table whose limits it must meet."""
@@ -41,30 +18,31 @@ class Model:
     fields: tuple[Field, ...]
     table: TableSpec | None = None
 
+    @property
+    def synced_columns(self) -> list[str]:
+        """The columns of the table that come from the ERP rather than from the sync."""
+        return [name for name in self.table.columns if name not in ("id", "synced_at")]
+
     def only(self, *keys: str) -> Model:
         """The model cut down to some fields, for readers that take records sound or not."""
         return replace(self, fields=tuple(field for field in self.fields if field.key in keys))
 
 
-def _field(key: str, kind: Kind, *columns: str) -> Field:
-    return Field(key, kind, columns or (key,))
-
-
-_PRODUCT = _field("product_id", Kind.PRODUCT, "product_id", "product_name", "product_code")
-_WRITE_DATE = _field("write_date", Kind.TEXT, "source_write_date")
+_PRODUCT = Field.of("product_id", FieldType.PRODUCT, "product_id", "product_name", "product_code")
+_WRITE_DATE = Field.of("write_date", FieldType.TEXT, "source_write_date")
 
 ORDERS = Model(
     "sale.order",
     "erp_orders",
     (
-        _field("name", Kind.TEXT),
-        _field("partner_id", Kind.PAIR, "partner_id", "partner_name"),
-        _field("state", Kind.TEXT),
-        _field("date_order", Kind.DATE),
-        _field("picking_ids", Kind.ID_LIST, "picking_ids", "picking_id"),
-        _field("amount_untaxed", Kind.NUMBER),
-        _field("amount_tax", Kind.NUMBER),
-        _field("amount_total", Kind.NUMBER),
+        Field.of("name", FieldType.TEXT),
+        Field.of("partner_id", FieldType.PAIR, "partner_id", "partner_name"),
+        Field.of("state", FieldType.TEXT),
+        Field.of("date_order", FieldType.DATE),
+        Field.of("picking_ids", FieldType.ID_LIST, "picking_ids", "picking_id"),
+        Field.of("amount_untaxed", FieldType.NUMBER),
+        Field.of("amount_tax", FieldType.NUMBER),
+        Field.of("amount_total", FieldType.NUMBER),
         _WRITE_DATE,
     ),
     SALE_ORDER,
@@ -74,11 +52,11 @@ ORDER_LINES = Model(
     "sale.order.line",
     "erp_order_lines",
     (
-        _field("order_id", Kind.PAIR, "order_id", "order_name"),
+        Field.of("order_id", FieldType.PAIR, "order_id", "order_name"),
         _PRODUCT,
-        _field("product_uom_qty", Kind.NUMBER, "qty"),
-        _field("price_unit", Kind.NUMBER),
-        _field("price_subtotal", Kind.NUMBER),
+        Field.of("product_uom_qty", FieldType.NUMBER, "qty"),
+        Field.of("price_unit", FieldType.NUMBER),
+        Field.of("price_subtotal", FieldType.NUMBER),
         _WRITE_DATE,
     ),
     SALE_ORDER_LINE,
@@ -89,25 +67,26 @@ QUANTS = Model(
     "erp_quants",
     (
         _PRODUCT,
-        _field("location_id", Kind.PAIR, "location_id", "location_name"),
-        _field("quantity", Kind.NUMBER),
-        _field("reserved_quantity", Kind.NUMBER),
+        Field.of("location_id", FieldType.PAIR, "location_id", "location_name"),
+        Field.of("quantity", FieldType.NUMBER),
+        Field.of("reserved_quantity", FieldType.NUMBER),
         _WRITE_DATE,
     ),
     INVENTORY_STOCK,
 )
 
 PRODUCTS = Model(
-    "product.product", "erp_products", (_field("standard_price", Kind.NUMBER, "cost"),)
+    "product.product", "erp_products", (Field.of("standard_price", FieldType.NUMBER, "cost"),)
 )
 
 LOCATIONS = Model(
     "stock.location",
     "erp_locations",
-    (_field("usage", Kind.TEXT), _field("location_id", Kind.PAIR, "parent_id", "parent_name")),
+    (Field.of("usage", FieldType.TEXT), Field.of("location_id", FieldType.PAIR, "parent_id", "parent_name")),
 )
 
-MODELS = (ORDERS, ORDER_LINES, QUANTS, PRODUCTS, LOCATIONS)
+SYNCED_MODELS = (ORDERS, ORDER_LINES, QUANTS)
+MODELS = (*SYNCED_MODELS, PRODUCTS, LOCATIONS)
 
 # What the records of every model have in common.
-ANY_MODEL = Model("any", "any", (_field("write_date", Kind.TEXT),))
+ANY_MODEL = Model("any", "any", (Field.of("write_date", FieldType.TEXT),))

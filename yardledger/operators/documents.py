@@ -1,32 +1,54 @@
-"""Parsing a JSON text column once and keeping it that way."""
+"""Reading declared fields out of a column of JSON texts, whatever state the texts are in."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from yardledger.functions.json_values import member
+from yardledger.functions.field_types import FieldType
+from yardledger.functions.json_values import JsonValue
 
 
-def member_column(key: str) -> str:
-    """The name under which :func:`with_members` exposes a top-level key."""
-    return f"_json_{key}"
+@dataclass(frozen=True)
+class Field:
+    """A top-level JSON key, its type and the columns that it fills."""
 
+    key: str
+    type: FieldType
+    columns: tuple[str, ...]
 
-def with_members(rows: DataFrame, text: str, keys: Iterable[str]) -> DataFrame:
-    """Add ``_document`` (NULL if ``text`` is not strict JSON) and one variant column per key."""
+    @classmethod
+    def of(cls, key: str, field_type: FieldType, *columns: str) -> Field:
+        """A field whose single column, unless named, is called like its key."""
+        return cls(key, field_type, columns or (key,))
+
+
+def with_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+    """Add the fields' columns, and ``is_json``: whether ``text`` is strict JSON at all.
+
+    A text that is no JSON object reads like an object without any of the fields.
+    """
     parsed = rows.selectExpr("*", f"try_parse_json({text}) AS _document")
-    return parsed.withColumns({member_column(key): member("_document", key) for key in keys})
+    members = {f"_{f.key}": JsonValue.member(text, "_document", f.key) for f in fields}
+    variants = {name: member.variant for name, member in members.items()}
+    unpacked = _add_once(parsed, rows.columns, {"is_json": "_document IS NOT NULL", **variants})
+    values = {}
+    for field, (name, member) in zip(fields, members.items(), strict=True):
+        readings = field.type.read(JsonValue(name, member.as_written))
+        values.update(zip(field.columns, readings, strict=True))
+    return _add_once(unpacked, [*rows.columns, "is_json"], values)
 
 
-def select_once(rows: DataFrame, keep: Sequence[str], computed: Mapping[str, Column]) -> DataFrame:
-    """Select ``keep`` and the ``computed`` columns so that later filters reuse their values.
+def _add_once(rows: DataFrame, keep: Sequence[str], expressions: dict[str, str]) -> DataFrame:
+    """Add columns so that later filters reuse their values.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     would parse the JSON again for every condition. No filter moves below a generator, so the
     values pass through one that yields exactly one row.
     """
-    values = f"inline(array(struct({', '.join(computed)})))"
-    return rows.withColumns(dict(computed)).selectExpr(*keep, values)
+    members = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
+    return rows.selectExpr(*keep, f"named_struct({members}) AS _values").selectExpr(
+        *keep, "inline(array(_values))"
+    )

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from yardledger.models import MODELS, ORDER_LINES, ORDERS, PRODUCTS
-from yardledger.plans.inputs import Inputs
+from yardledger.models import MODELS, ORDER_LINES, ORDERS
+from yardledger.plans.inputs import Inputs, per_synced_table
 from yardledger.reports import sales
 from yardledger.runtime import materialize
 from yardledger.schemas import PICKINGS
-from yardledger.sync import audits, batches, profiling
+from yardledger.sync import audits, profiling
+from yardledger.sync.extracts import in_key_order
 from yardledger.sync.quarantine import all_rejected_rows, quarantine_table
 from yardledger.sync.records import sound
 
 
 def limit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the live orders in key order, once with a limit of 100 and once with 0, for none."""
-    fetched = batches.candidates(batches.mark_orders(Inputs(spark, data_dir)))
+    fetched = Inputs(spark, data_dir).extracts.candidates(ORDERS)
     orders = materialize(fetched.select("seq", "source_id", "name", "state"))
     limited, unlimited = (
-        batches.in_key_order(orders, limit).selectExpr(
+        in_key_order(orders, limit).selectExpr(
             f"{limit} AS row_limit", "seq", "position", "source_id", "name", "state"
         )
         for limit in (100, 0)
@@ -31,67 +30,63 @@ def limit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show two whole records of each ERP model."""
-    return profiling.sample_records(profiling.labelled_extracts(Inputs(spark, data_dir), MODELS))
+    return profiling.sample_records(Inputs(spark, data_dir).extracts, MODELS)
 
 
 def profile_model_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that each ERP model's records hold, by JSON type."""
-    return profiling.profile_fields(profiling.labelled_extracts(Inputs(spark, data_dir), MODELS))
+    return profiling.profile_fields(Inputs(spark, data_dir).extracts, MODELS)
 
 
 def quarantine_faulty_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every extract row that a sync cannot store to one quarantine, with what to repair."""
     inputs = Inputs(spark, data_dir)
-    rejected = all_rejected_rows({model: batches.records_of(inputs, model) for model in MODELS})
+    rejected = all_rejected_rows(inputs.extracts, MODELS)
     return inputs.new_warehouse().table(quarantine_table("extracts")).replace(rejected)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fetched records that break each table's null, length and key rules."""
-    return audits.constraint_report(batches.mark_all(Inputs(spark, data_dir)))
+    extracts = Inputs(spark, data_dir).extracts
+    return per_synced_table(lambda model: audits.constraint_report(extracts, model))
 
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the foreign keys between ERP models that point to nothing."""
     inputs = Inputs(spark, data_dir)
-    return audits.dangling_ids(inputs, inputs.table(PICKINGS))
+    return audits.dangling_ids(inputs.extracts, inputs.table(PICKINGS))
 
 
 def product_cost_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unit cost of each product on live lines, and say why a cost is zero."""
     inputs = Inputs(spark, data_dir)
-    lines = batches.candidates(batches.mark_lines(inputs))
-    return audits.cost_coverage(lines, batches.records_of(inputs, PRODUCTS))
+    lines = inputs.extracts.candidates(ORDER_LINES)
+    return audits.cost_coverage(lines, inputs.extracts.unit_costs())
 
 
 def preview_line_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every line whether a sync would insert, update or keep it, without running one."""
     inputs = Inputs(spark, data_dir)
-    return audits.merge_preview(inputs.lines, batches.line_batch(inputs), ORDER_LINES)
+    return audits.merge_preview(inputs.lines, inputs.extracts.batch(ORDER_LINES), ORDER_LINES)
 
 
 def cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per product how far a sync would rewrite the cost of lines already stored."""
     inputs = Inputs(spark, data_dir)
-    return audits.cost_restatement(inputs.lines, batches.line_batch(inputs))
+    return audits.cost_restatement(inputs.lines, inputs.extracts.batch(ORDER_LINES))
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys of all synced tables where an older version would win the merge."""
     inputs = Inputs(spark, data_dir)
-    per_table = (
-        audits.stale_overwrites(marked, inputs.table(model.table)).selectExpr(
-            f"'{model.table.name}' AS table_name", "*"
-        )
-        for model, marked in batches.mark_all(inputs).items()
-    )
-    return reduce(DataFrame.unionByName, per_table)
+    candidates = inputs.extracts.candidates
+    return per_synced_table(lambda m: audits.stale_overwrites(candidates(m), inputs.table(m.table)))
 
 
 def stale_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored orders that the ERP has since cancelled or deleted."""
     inputs = Inputs(spark, data_dir)
-    return audits.stale_orders(inputs, inputs.orders, inputs.lines)
+    return audits.stale_orders(inputs.extracts, inputs.orders, inputs.lines)
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +98,4 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the periods that each order spent in each state, which the sync overwrites."""
     inputs = Inputs(spark, data_dir)
-    return sales.state_history(inputs.orders, sound(batches.records_of(inputs, ORDERS)))
+    return sales.state_history(inputs.orders, sound(inputs.extracts.decoded(ORDERS)))

@@ -61,7 +61,7 @@ def retry_unmatched_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the orders, then try again the notices that had found no order or no picking."""
     inputs = Inputs(spark, data_dir)
     sync = inputs.new_sync(SALE_ORDER)
-    sync.order_headers()
+    sync.run("order-headers")
     return completions.retry_failed(inputs.notices, inputs.orders, sync.warehouse.read(SALE_ORDER))
 
 

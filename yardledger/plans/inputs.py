@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from yardledger.events.completions import completion_events, distinct_station_rows
 from yardledger.events.requests import accepted_arrivals, valid_notices
+from yardledger.models import SYNCED_MODELS, Model
 from yardledger.runtime import scratch_path
 from yardledger.schemas import (
     ARRIVAL_REQUESTS,
@@ -20,6 +23,7 @@ from yardledger.schemas import (
 )
 from yardledger.sinks.warehouse import Warehouse
 from yardledger.sources.landing import Landing
+from yardledger.sync.extracts import Extracts
 from yardledger.sync.jobs import Sync
 
 # The queries run as of fixed dates, so that their results can be compared from run to run. The
@@ -34,6 +38,10 @@ TRAFFIC_CUTOFF = date(2024, 6, 3)
 class Inputs(Landing):
     """A landing folder, with its tables in the forms that the queries start from."""
 
+    @property
+    def extracts(self) -> Extracts:
+        return Extracts(self)
+
     @property
     def orders(self) -> DataFrame:
         return self.table(SALE_ORDER)
@@ -72,3 +80,9 @@ class Inputs(Landing):
     def new_sync(self, *stored: TableSpec) -> Sync:
         """A sync at :data:`RUN_TIME` from this folder into a :meth:`new_warehouse`."""
         return Sync(self, self.new_warehouse(*stored), RUN_TIME)
+
+
+def per_synced_table(query: Callable[[Model], DataFrame]) -> DataFrame:
+    """Run a query for each synced model and stack the results under ``table_name``."""
+    parts = (query(m).selectExpr(f"'{m.table.name}' AS table_name", "*") for m in SYNCED_MODELS)
+    return reduce(DataFrame.unionByName, parts)

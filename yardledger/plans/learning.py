@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardledger.learning import anomalies, forecasts, predictions, recommendations, segments
-from yardledger.models import ORDERS, PRODUCTS
+from yardledger.models import ORDERS
 from yardledger.plans.inputs import TRAFFIC_CUTOFF, TRAINING_CUTOFF, Inputs
 from yardledger.plans.reports import truck_turnaround
 from yardledger.reports.sales import demand_of
-from yardledger.sync import batches
 
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +24,7 @@ def forecast_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_order_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each recent order is to be cancelled."""
-    orders = batches.current_records(Inputs(spark, data_dir), ORDERS)
+    orders = Inputs(spark, data_dir).extracts.current(ORDERS)
     return predictions.cancellation_risk(orders, TRAINING_CUTOFF)
 
 
@@ -37,7 +36,7 @@ def predict_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a unit cost for every sold product, also those that the sync costs at zero."""
     inputs = Inputs(spark, data_dir)
-    known = batches.unit_costs(batches.records_of(inputs, PRODUCTS))
+    known = inputs.extracts.unit_costs()
     return predictions.product_costs(inputs.lines, known)
 
 

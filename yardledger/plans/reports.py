@@ -6,10 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardledger.models import LOCATIONS, ORDER_LINES, PRODUCTS, QUANTS
+from yardledger.models import LOCATIONS, ORDER_LINES, QUANTS
 from yardledger.plans.inputs import LAST_SYNC, Inputs
 from yardledger.reports import estimates, sales, stock, yard
-from yardledger.sync import batches
 from yardledger.sync.records import readable, sound
 
 
@@ -67,14 +66,14 @@ def stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value the freshly fetched internal stock per location, at current cost."""
     inputs = Inputs(spark, data_dir)
-    quants = batches.batch_of(batches.mark_quants(inputs))
-    return stock.valuation(batches.with_unit_cost(quants, batches.records_of(inputs, PRODUCTS)))
+    quants = inputs.extracts.batch(QUANTS)
+    return stock.valuation(inputs.extracts.with_unit_cost(quants))
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how stock moved since the last sync, and what the merge would wrongly keep."""
     inputs = Inputs(spark, data_dir)
-    return stock.movements(inputs.stock, batches.batch_of(batches.mark_quants(inputs)))
+    return stock.movements(inputs.stock, inputs.extracts.batch(QUANTS))
 
 
 def allocate_stock_to_quotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +85,13 @@ def allocate_stock_to_quotations(spark: SparkSession, data_dir: str) -> DataFram
 def location_stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored stock up the location tree."""
     inputs = Inputs(spark, data_dir)
-    return stock.location_rollup(batches.current_records(inputs, LOCATIONS), inputs.stock)
+    return stock.location_rollup(inputs.extracts.current(LOCATIONS), inputs.stock)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products tangled together by shared or reassigned codes."""
     inputs = Inputs(spark, data_dir)
-    landed = [sound(batches.records_of(inputs, model)) for model in (ORDER_LINES, QUANTS)]
+    landed = [sound(inputs.extracts.decoded(model)) for model in (ORDER_LINES, QUANTS)]
     labels = [t.select("product_id", "product_code") for t in (inputs.lines, inputs.stock, *landed)]
     return stock.identity_groups(reduce(DataFrame.unionByName, labels))
 
@@ -157,5 +156,5 @@ def approx_turnaround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the products on at least half a percent of the landed line records."""
-    lines = batches.records_of(Inputs(spark, data_dir), ORDER_LINES.only("product_id"))
+    lines = Inputs(spark, data_dir).extracts.decoded(ORDER_LINES.only("product_id"))
     return estimates.frequent_products(readable(lines))

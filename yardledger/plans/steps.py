@@ -6,17 +6,16 @@ traced to a step and a landed row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardledger.events import completions, names, requests, stations
+from yardledger.functions.field_types import FieldType
 from yardledger.functions.times import moment
-from yardledger.models import MODELS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS, Kind, Model
+from yardledger.models import MODELS, ORDER_LINES, ORDERS, QUANTS
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.merge import match_keys, new_surrogate_ids
-from yardledger.plans.inputs import LAST_SYNC, RUN_TIME, Inputs
+from yardledger.plans.inputs import LAST_SYNC, RUN_TIME, Inputs, per_synced_table
 from yardledger.schemas import (
     ARRIVAL_REQUESTS,
     NOTICE_REQUESTS,
@@ -27,7 +26,8 @@ from yardledger.schemas import (
 )
 from yardledger.sinks.stand_ins import patchy_endpoint
 from yardledger.streaming.runner import start_appending
-from yardledger.sync import batches, merging, profiling
+from yardledger.sync import profiling
+from yardledger.sync.extracts import in_key_order
 from yardledger.sync.records import readable
 
 _VERDICT = ("seq", "source_id", "fault", "bad_field", "long_field")
@@ -35,54 +35,53 @@ _VERDICT = ("seq", "source_id", "fault", "bad_field", "long_field")
 
 def scan_sale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed order row its id and the decoder's verdict."""
-    return batches.records_of(Inputs(spark, data_dir), ORDERS).select(*_VERDICT)
+    return Inputs(spark, data_dir).extracts.decoded(ORDERS).select(*_VERDICT)
 
 
 def scan_sale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed line row its id and the decoder's verdict."""
-    return batches.records_of(Inputs(spark, data_dir), ORDER_LINES).select(*_VERDICT)
+    return Inputs(spark, data_dir).extracts.decoded(ORDER_LINES).select(*_VERDICT)
 
 
 def scan_stock_quants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed quant row its id and the decoder's verdict."""
-    return batches.records_of(Inputs(spark, data_dir), QUANTS).select(*_VERDICT)
+    return Inputs(spark, data_dir).extracts.decoded(QUANTS).select(*_VERDICT)
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the order records down to the fields that the sync reads, each as its JSON text."""
-    keys = [field.key for field in ORDERS.fields]
-    return profiling.field_texts(Inputs(spark, data_dir).extract(ORDERS), keys)
+    return profiling.field_texts(Inputs(spark, data_dir).extracts, ORDERS)
 
 
 def default_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every text field of every record as decoded; unset gives ``''``."""
-    return _fields_of_kind(spark, data_dir, Kind.TEXT, "text")
+    return _fields_of_type(spark, data_dir, FieldType.TEXT, "text")
 
 
 def default_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every number field of every record as decoded; unset gives 0.0 and a misfit NULL."""
-    return _fields_of_kind(spark, data_dir, Kind.NUMBER, "number")
+    return _fields_of_type(spark, data_dir, FieldType.NUMBER, "number")
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every order date as parsed; an unset or impossible one gives NULL."""
-    return _fields_of_kind(spark, data_dir, Kind.DATE, "moment")
+    return _fields_of_type(spark, data_dir, FieldType.DATE, "moment")
 
 
 def unpack_reference_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every foreign key but products as its id and label; a misfit has no id."""
-    return _fields_of_kind(spark, data_dir, Kind.PAIR, "target_id", "label")
+    return _fields_of_type(spark, data_dir, FieldType.PAIR, "target_id", "label")
 
 
 def split_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every product on a line or quant as its id, name and code."""
     columns = ("product_id", "product_name", "product_code")
-    return _fields_of_kind(spark, data_dir, Kind.PRODUCT, *columns)
+    return _fields_of_type(spark, data_dir, FieldType.PRODUCT, *columns)
 
 
 def first_picking_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the picking that the sync keeps of each order record, and how many the record names."""
-    orders = readable(batches.records_of(Inputs(spark, data_dir), ORDERS.only("picking_ids")))
+    orders = readable(Inputs(spark, data_dir).extracts.decoded(ORDERS.only("picking_ids")))
     return orders.selectExpr(
         "seq", "source_id", "picking_id", "array_size(picking_ids) AS picking_count"
     )
@@ -90,100 +89,92 @@ def first_picking_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order records that the default filter fetches: all but the cancelled ones."""
-    marked = batches.mark_orders(Inputs(spark, data_dir))
+    marked = Inputs(spark, data_dir).extracts.marked(ORDERS)
     return marked.where("fetched").select("seq", "source_id", "state")
 
 
 def filter_by_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order records modified since the last sync; this filter lets cancelled ones in."""
-    marked = batches.mark_orders(Inputs(spark, data_dir), f"source_write_date >= '{LAST_SYNC}'")
+    marked = Inputs(spark, data_dir).extracts.marked(ORDERS, f"source_write_date >= '{LAST_SYNC}'")
     return marked.where("fetched").select("seq", "source_id", "state", "source_write_date")
 
 
 def lines_of_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the line records that the default filter fetches."""
-    marked = batches.mark_lines(Inputs(spark, data_dir))
+    marked = Inputs(spark, data_dir).extracts.marked(ORDER_LINES)
     return marked.where("fetched").select("seq", "source_id", "order_id")
 
 
 def quants_at_internal_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quant records that the default filter fetches."""
-    marked = batches.mark_quants(Inputs(spark, data_dir))
+    marked = Inputs(spark, data_dir).extracts.marked(QUANTS)
     return marked.where("fetched").select("seq", "source_id", "location_id")
 
 
 def sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each sync would fetch and set aside, without writing anything."""
-    counts = (
-        marked.selectExpr(f"'{model.table.name}' AS table_name", *batches.FETCH_COUNTS)
-        for model, marked in batches.mark_all(Inputs(spark, data_dir)).items()
-    )
-    return reduce(DataFrame.unionByName, counts).selectExpr("*", "fetched - faulty AS upserted")
+    counts = per_synced_table(Inputs(spark, data_dir).extracts.counts)
+    return counts.selectExpr("*", "fetched - faulty AS upserted")
 
 
 def distinct_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List once each product that the line sync needs a cost for."""
-    lines = batches.candidates(batches.mark_lines(Inputs(spark, data_dir)))
+    lines = Inputs(spark, data_dir).extracts.candidates(ORDER_LINES)
     return lines.where("product_id != 0").select("product_id").distinct()
 
 
 def scan_product_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the current costs of just the products that the line sync needs."""
-    costs = batches.unit_costs(batches.records_of(Inputs(spark, data_dir), PRODUCTS))
+    costs = Inputs(spark, data_dir).extracts.unit_costs()
     return lookup_join(costs, distinct_product_ids(spark, data_dir), "product_id", "left_semi")
 
 
 def enrich_line_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the unit cost that each line of the batch is given."""
-    return batches.line_batch(Inputs(spark, data_dir)).select("source_id", "product_id", "cost")
+    return Inputs(spark, data_dir).extracts.batch(ORDER_LINES).select("source_id", "product_id", "cost")
 
 
 def last_write_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which landed record wins each key of the three synced tables."""
-    winners = (
-        batches.batch_of(marked).selectExpr(
-            f"'{model.table.name}' AS table_name", "source_id", "seq", "source_write_date"
-        )
-        for model, marked in batches.mark_all(Inputs(spark, data_dir)).items()
-    )
-    return reduce(DataFrame.unionByName, winners)
+    batch = Inputs(spark, data_dir).extracts.batch
+    return per_synced_table(lambda m: batch(m).select("source_id", "seq", "source_write_date"))
 
 
 def sort_orders_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the order batch in key order, the order in which new orders get their ids."""
-    batch = batches.batch_of(batches.mark_orders(Inputs(spark, data_dir)))
-    return batches.in_key_order(batch.select("source_id", "seq", "name"))
+    batch = Inputs(spark, data_dir).extracts.batch(ORDERS)
+    return in_key_order(batch.select("source_id", "seq", "name"))
 
 
 def match_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every order whether a sync would insert, update or keep it."""
     inputs = Inputs(spark, data_dir)
-    incoming = batches.candidates(batches.mark_orders(inputs)).select("source_id").distinct()
+    incoming = inputs.extracts.candidates(ORDERS).select("source_id").distinct()
     return match_keys(inputs.orders.select("source_id"), incoming).select("source_id", "action")
 
 
 def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id that each new order would get."""
     inputs = Inputs(spark, data_dir)
-    return new_surrogate_ids(inputs.orders, batches.candidates(batches.mark_orders(inputs)))
+    return new_surrogate_ids(inputs.orders, inputs.extracts.candidates(ORDERS))
 
 
 def upsert_sale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the order table as a sync would leave it, with each row's action."""
     inputs = Inputs(spark, data_dir)
-    return _merged(inputs, ORDERS, batches.mark_orders(inputs))
+    return inputs.extracts.merged(ORDERS, inputs.orders, RUN_TIME)
 
 
 def upsert_sale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the line table as a sync would leave it, with each row's action."""
     inputs = Inputs(spark, data_dir)
-    return _merged(inputs, ORDER_LINES, batches.mark_lines(inputs))
+    return inputs.extracts.merged(ORDER_LINES, inputs.lines, RUN_TIME)
 
 
 def upsert_inventory_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stock table as a sync would leave it, with each row's action."""
     inputs = Inputs(spark, data_dir)
-    return _merged(inputs, QUANTS, batches.mark_quants(inputs))
+    return inputs.extracts.merged(QUANTS, inputs.stock, RUN_TIME)
 
 
 def stamp_audit_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,18 +186,15 @@ def stamp_audit_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every request at both endpoints whether its body is malformed or no object."""
     inputs = Inputs(spark, data_dir)
-    arrivals, notices = (
-        requests.read_bodies(inputs.table(spec), []).selectExpr(f"'{endpoint}' AS endpoint", "*")
-        for endpoint, spec in (("arrival", ARRIVAL_REQUESTS), ("notice", NOTICE_REQUESTS))
-    )
-    return arrivals.unionByName(notices)
+    arrivals = requests.read_bodies(inputs.table(ARRIVAL_REQUESTS), requests.ARRIVAL_FIELDS)
+    notices = requests.read_bodies(inputs.table(NOTICE_REQUESTS), requests.NOTICE_FIELDS)
+    return _both_endpoints(arrivals, notices, "event_id", "received_at", "body_fault")
 
 
 def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the text of each field of every arrival request, accepted or not; NULL if unset."""
-    fields = requests.REQUIRED_ARRIVAL_FIELDS + requests.OPTIONAL_ARRIVAL_FIELDS
-    bodies = requests.read_bodies(Inputs(spark, data_dir).table(ARRIVAL_REQUESTS), fields)
-    return bodies.select("event_id", *fields)
+    arrivals = Inputs(spark, data_dir).table(ARRIVAL_REQUESTS)
+    return requests.read_bodies(arrivals, requests.ARRIVAL_FIELDS).drop("received_at", "body_fault")
 
 
 def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,10 +225,7 @@ def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = requests.judge_arrivals(inputs.table(ARRIVAL_REQUESTS))
     checked = requests.check_notices(inputs.table(NOTICE_REQUESTS))
     notices = completions.judge_notices(checked, inputs.orders, inputs.table(PICKINGS))
-    columns = ("event_id", "status_code", "reason")
-    return arrivals.selectExpr("'arrival' AS endpoint", *columns).union(
-        notices.selectExpr("'notice'", *columns)
-    )
+    return _both_endpoints(arrivals, notices, "event_id", "status_code", "reason")
 
 
 def append_truck_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,9 +280,10 @@ def log_delivery_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(WEBHOOK_ERROR_LOG)
 
 
-def _fields_of_kind(spark: SparkSession, data_dir: str, kind: Kind, *columns: str) -> DataFrame:
-    return profiling.decoded_fields(Inputs(spark, data_dir), MODELS, kind, columns)
+def _fields_of_type(spark: SparkSession, data_dir: str, field_type: FieldType, *columns: str) -> DataFrame:
+    return profiling.decoded_fields(Inputs(spark, data_dir).extracts, MODELS, field_type, columns)
 
 
-def _merged(inputs: Inputs, model: Model, marked: DataFrame) -> DataFrame:
-    return merging.merged_table(inputs, model, marked, inputs.table(model.table), RUN_TIME)
+def _both_endpoints(arrivals: DataFrame, notices: DataFrame, *columns: str) -> DataFrame:
+    labelled = arrivals.selectExpr("'arrival' AS endpoint", *columns)
+    return labelled.union(notices.selectExpr("'notice'", *columns))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, fields, replace
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,57 +14,63 @@ from yardledger.models import ORDER_LINES, ORDERS, QUANTS
 from yardledger.plans.inputs import LAST_SYNC, RERUN_TIME, RUN_TIME, Inputs
 from yardledger.reports.sales import with_line_count
 from yardledger.runtime import small_frame
-from yardledger.schemas import CORE_TABLES, INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE
+from yardledger.schemas import CORE_TABLES, INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE, TableSpec
 from yardledger.sinks.database import Database
-from yardledger.sync import batches, exports, staging
-from yardledger.sync.jobs import TableReport, run_all
+from yardledger.sync import exports, staging
+from yardledger.sync.extracts import EVERYTHING
 
 _SYNCED_TABLES = (SALE_ORDER, SALE_ORDER_LINE, INVENTORY_STOCK)
 
+_REPORT = TableSpec(
+    "sync_report",
+    """table_name string, unreadable bigint, fetched bigint, faulty bigint, upserted bigint,
+    inserted bigint, updated bigint, kept bigint, total_rows bigint""",
+)
+
 
 def sync_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync live orders and their lines; return the order table with each order's line count."""
     sync = Inputs(spark, data_dir).new_sync(SALE_ORDER, SALE_ORDER_LINE)
-    sync.orders()
+    sync.run("orders")
     return with_line_count(sync.warehouse.read(SALE_ORDER), sync.warehouse.read(SALE_ORDER_LINE))
 
 
 def sync_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the lines of live orders, with product codes and current costs; return the table."""
     sync = Inputs(spark, data_dir).new_sync(SALE_ORDER_LINE)
-    sync.order_lines()
+    sync.run("order-lines")
     return sync.warehouse.read(SALE_ORDER_LINE)
 
 
 def sync_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the stock at internal locations; return the table."""
     sync = Inputs(spark, data_dir).new_sync(INVENTORY_STOCK)
-    sync.inventory()
+    sync.run("inventory")
     return sync.warehouse.read(INVENTORY_STOCK)
 
 
 def sync_orders_with_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync order headers in every state, so that cancellations reach the table too."""
     sync = Inputs(spark, data_dir).new_sync(SALE_ORDER)
-    sync.order_headers(batches.EVERYTHING)
+    replace(sync, filters={ORDERS: EVERYTHING}).run("order-headers")
     return sync.warehouse.read(SALE_ORDER)
 
 
 def sync_lines_changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync only the lines modified since the last sync, whatever their order's state."""
     sync = Inputs(spark, data_dir).new_sync(SALE_ORDER_LINE)
-    sync.order_lines(f"source_write_date >= '{LAST_SYNC}'")
+    replace(sync, filters={ORDER_LINES: f"source_write_date >= '{LAST_SYNC}'"}).run("order-lines")
     return sync.warehouse.read(SALE_ORDER_LINE)
 
 
 def run_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both sync jobs and report what each of the three tables received."""
-    results = run_all(Inputs(spark, data_dir).new_sync(*_SYNCED_TABLES))
+    results = Inputs(spark, data_dir).new_sync(*_SYNCED_TABLES).attempt("orders", "inventory")
     if failures := [result.message for result in results if result.status_code != 200]:
         raise RuntimeError(" ".join(failures))
-    name, *counts = (field.name for field in fields(TableReport))
-    schema = ", ".join([f"{name} string", *(f"{count} bigint" for count in counts)])
-    return small_frame(spark, [asdict(report) for r in results for report in r.reports], schema)
+    reports = [report for result in results for report in result.reports]
+    rows = [{name: getattr(report, name) for name in _REPORT.columns} for report in reports]
+    return small_frame(spark, rows, _REPORT.ddl)
 
 
 def run_syncs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def run_syncs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("synced_at") == moment(run.run_time)).alias("stamped_rows"),
         )
         for attempt, run in attempts.items()
-        for result in run_all(run)
+        for result in run.attempt("orders", "inventory")
         for table_name, bad_rows in result.bad_rows.items()
     ]
     return reduce(DataFrame.unionByName, states)
@@ -91,9 +97,9 @@ def run_syncs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_first_order_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a first order sync between its two commits, run it again and list both tables."""
     sync = Inputs(spark, data_dir).new_sync()
-    pending_orders, _never_committed = sync.prepare_orders()
+    pending_orders, _never_committed = sync.prepare("orders")
     pending_orders.commit()
-    replace(sync, run_time=RERUN_TIME).orders()
+    replace(sync, run_time=RERUN_TIME).run("orders")
     orders, lines = (
         sync.warehouse.read(spec).withColumn("table_name", F.lit(spec.name))
         for spec in (SALE_ORDER, SALE_ORDER_LINE)
@@ -126,7 +132,7 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     """
     inputs = Inputs(spark, data_dir)
     database = Database(spark, url or f"jdbc:derby:memory:stock_{uuid.uuid4().hex};create=true")
-    batch = batches.batch_of(batches.mark_quants(inputs)).withColumn("synced_at", moment(RUN_TIME))
+    batch = inputs.extracts.batch(QUANTS).withColumn("synced_at", moment(RUN_TIME))
     database.publish(INVENTORY_STOCK, inputs.stock)
     database.publish(INVENTORY_STOCK, batch)
     return database.read(INVENTORY_STOCK)
@@ -135,36 +141,36 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
 def normalize_sale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every sound order record, of any version and state."""
     inputs = Inputs(spark, data_dir)
-    return staging.normalize(inputs, inputs.new_warehouse(), ORDERS)
+    return staging.normalize(inputs.extracts, inputs.new_warehouse(), ORDERS)
 
 
 def normalize_sale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every sound line record, with its product's code, name and unit cost."""
     inputs = Inputs(spark, data_dir)
-    return staging.normalize(inputs, inputs.new_warehouse(), ORDER_LINES)
+    return staging.normalize(inputs.extracts, inputs.new_warehouse(), ORDER_LINES)
 
 
 def normalize_stock_quants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every sound quant record, at any location."""
     inputs = Inputs(spark, data_dir)
-    return staging.normalize(inputs, inputs.new_warehouse(), QUANTS)
+    return staging.normalize(inputs.extracts, inputs.new_warehouse(), QUANTS)
 
 
 def compact_line_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the line extract again with only the last record of each id."""
     inputs = Inputs(spark, data_dir)
-    return staging.compact(inputs, inputs.new_warehouse(), ORDER_LINES)
+    return staging.compact(inputs.extracts, inputs.new_warehouse(), ORDER_LINES)
 
 
 def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders that the next sync really adds or changes, with old and new values."""
     inputs = Inputs(spark, data_dir)
-    batch = batches.batch_of(batches.mark_orders(inputs))
+    batch = inputs.extracts.batch(ORDERS)
     return exports.publish_order_changes(inputs.new_warehouse(SALE_ORDER), batch)
 
 
 def export_order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync orders and lines, then publish them as one wide table by order month."""
     sync = Inputs(spark, data_dir).new_sync(SALE_ORDER, SALE_ORDER_LINE)
-    sync.orders()
+    sync.run("orders")
     return exports.publish_line_facts(sync.warehouse)

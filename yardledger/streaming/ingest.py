@@ -15,7 +15,7 @@ from yardledger.sinks.pickings import mark_done
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
 from yardledger.sources import ExtractSource
 from yardledger.streaming.runner import start_appending, start_stream
-from yardledger.sync.batches import batch_of, mark_quants
+from yardledger.sync.extracts import Extracts
 from yardledger.sync.quarantine import all_rejected_rows, quarantine_table, without_sound_text
 from yardledger.sync.records import decode
 
@@ -98,8 +98,8 @@ def start_inventory(
     warehouse.ensure(LIVE_STOCK, LIVE_STOCK_QUARANTINE)
 
     def merge(decoded: DataFrame, batch: MicroBatch) -> None:
-        latest = batch_of(mark_quants(locations, quants=decoded))
-        rejected = all_rejected_rows({QUANTS: decoded})
+        extracts = Extracts(locations, already_decoded={QUANTS.name: decoded})
+        latest, rejected = extracts.batch(QUANTS), all_rejected_rows(extracts, [QUANTS])
         concurrently(
             warehouse.spark,
             lambda: warehouse.table(LIVE_STOCK).append(latest, batch),

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,30 +10,26 @@ from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS,
 from yardledger.operators.constraints import count_violations
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.merge import changed_columns, match_keys
-from yardledger.sources import ExtractSource
-from yardledger.sync import batches
+from yardledger.sync.extracts import LIVE_ORDER, Extracts
 from yardledger.sync.records import readable
 
 
-def constraint_report(marked: Mapping[Model, DataFrame]) -> DataFrame:
-    """Per table and rule, how many fetched records would break it if none were set aside."""
-    reports = (
-        count_violations(
-            rows.where("fetched"), ["source_id"], "bad_field IS NOT NULL", "long_field IS NOT NULL"
-        ).selectExpr(f"'{model.table.name}' AS table_name", "*")
-        for model, rows in marked.items()
+def constraint_report(extracts: Extracts, model: Model) -> DataFrame:
+    """Per rule of the model's table, how many fetched records break it before any clean-up."""
+    fetched = extracts.marked(model).where("fetched")
+    return count_violations(
+        fetched, model.table.key, "bad_field IS NOT NULL", "long_field IS NOT NULL"
     )
-    return reduce(DataFrame.unionByName, reports)
 
 
-def dangling_ids(source: ExtractSource, pickings: DataFrame) -> DataFrame:
+def dangling_ids(extracts: Extracts, pickings: DataFrame) -> DataFrame:
     """Per relation, the ids that current records point to and that their target does not hold."""
 
     def pointers(model: Model, relations: str) -> DataFrame:
-        return batches.current_records(source, model).selectExpr("source_id", relations)
+        return extracts.current(model).selectExpr("source_id", relations)
 
     def held_ids(target: str, model: Model) -> DataFrame:
-        records = readable(batches.records_of(source, model.only()))
+        records = readable(extracts.decoded(model.only()))
         return records.selectExpr(f"'{target}'", "source_id")
 
     from_orders = pointers(ORDERS, "explode(array_distinct(picking_ids)) AS missing_id")
@@ -62,10 +55,10 @@ def dangling_ids(source: ExtractSource, pickings: DataFrame) -> DataFrame:
     return lookup_join(wanted, held.distinct(), ["target", "missing_id"], "left_anti").drop("target")
 
 
-def stale_overwrites(marked: DataFrame, stored: DataFrame) -> DataFrame:
+def stale_overwrites(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys whose last-landed record wins the merge although a newer version is known."""
     columns = ["source_id", "source_write_date"]
-    versions = batches.candidates(marked).selectExpr(*columns, "seq")
+    versions = candidates.selectExpr(*columns, "seq")
     return (
         versions.union(stored.selectExpr(*columns, "NULL"))
         .groupBy("source_id")
@@ -78,17 +71,17 @@ def stale_overwrites(marked: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def stale_orders(source: ExtractSource, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def stale_orders(extracts: Extracts, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored orders that the ERP has ``cancelled``, or that have ``vanished`` from it."""
     in_erp = (
-        readable(batches.records_of(source, ORDERS.only("state")))
+        readable(extracts.decoded(ORDERS.only("state")))
         .groupBy("source_id")
-        .agg(F.expr(f"max_by({batches.LIVE_ORDER}, seq) AS is_live"))
+        .agg(F.expr(f"max_by({LIVE_ORDER}, seq) AS is_live"))
     )
     line_counts = lines.groupBy(F.expr("order_id AS source_id")).count()
     return (
         orders.join(in_erp, "source_id", "left")
-        .where(f"is_live IS NULL OR (NOT is_live AND {batches.LIVE_ORDER})")
+        .where(f"is_live IS NULL OR (NOT is_live AND {LIVE_ORDER})")
         .join(line_counts, "source_id", "left")
         .selectExpr(
             "source_id",
@@ -104,7 +97,7 @@ def stale_orders(source: ExtractSource, orders: DataFrame, lines: DataFrame) ->
 
 def merge_preview(stored: DataFrame, batch: DataFrame, model: Model) -> DataFrame:
     """Per key, the merge's ``action`` and, for an update, the columns that would change."""
-    columns = batches.synced_columns(model)
+    columns = model.synced_columns
     matched = match_keys(stored.selectExpr(*columns), batch.selectExpr(*columns))
     changes = F.when(F.col("action") == "update", changed_columns(columns))
     return matched.select("source_id", "action", changes.alias("changed_columns"))
@@ -129,14 +122,14 @@ def cost_restatement(stored_lines: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def cost_coverage(lines: DataFrame, products: DataFrame) -> DataFrame:
+def cost_coverage(lines: DataFrame, unit_costs: DataFrame) -> DataFrame:
     """Per product on ``lines``, its unit cost and whether it is priced, unpriced or missing."""
     used = (
         lines.where("product_id != 0")
         .groupBy("product_id")
         .agg(F.expr("count(DISTINCT source_id) AS line_count"))
     )
-    return used.join(batches.unit_costs(products), "product_id", "left").selectExpr(
+    return used.join(unit_costs, "product_id", "left").selectExpr(
         "product_id",
         "coalesce(cost, 0D) AS cost",
         """CASE WHEN cost IS NULL THEN 'missing' WHEN cost = 0 THEN 'unpriced' ELSE 'priced' END

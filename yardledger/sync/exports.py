@@ -11,7 +11,6 @@ from yardledger.operators.joins import lookup_join
 from yardledger.operators.merge import changed_columns, match_keys
 from yardledger.schemas import SALE_ORDER, SALE_ORDER_LINE, TableSpec
 from yardledger.sinks.warehouse import Warehouse
-from yardledger.sync.batches import synced_columns
 
 ORDER_CHANGES = TableSpec(
     "order_changes",
@@ -35,7 +34,7 @@ def publish_order_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
     A sync restamps every fetched order, so a new modification time alone is no change.
     """
-    compared = [name for name in synced_columns(ORDERS) if name != "source_write_date"]
+    compared = [name for name in ORDERS.synced_columns if name != "source_write_date"]
     matched = match_keys(warehouse.read(SALE_ORDER).select(*compared), batch.select(*compared))
     changes = matched.where("new IS NOT NULL").where(changed_columns(compared) != "")
     before_and_after = [

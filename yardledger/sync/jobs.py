@@ -1,14 +1,14 @@
-"""The sync jobs: fetch an ERP model, set bad rows aside and upsert its warehouse table.
+"""The sync jobs: fetch ERP models, set bad rows aside and upsert their warehouse tables.
 
-A job works in three steps. It decodes each extract once and counts what it holds. It then merges
-and checks every table off to the side. Only then does it commit them, one after the other. A job
-that stops anywhere is repaired by running it again.
+A job works in three steps. It decodes each extract once. It then merges and checks every table off
+to the side. Only then does it commit them, one after the other. A job that stops anywhere is
+repaired by running it again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -22,13 +22,19 @@ from yardledger.operators.constraints import enforce_constraints
 from yardledger.runtime import concurrently, materialize
 from yardledger.sinks.warehouse import Staged, Table, Warehouse
 from yardledger.sources import ExtractSource
-from yardledger.sync import batches
-from yardledger.sync.batches import Filter
-from yardledger.sync.merging import merged_table
+from yardledger.sync.extracts import Extracts, Filter
 from yardledger.sync.quarantine import all_rejected_rows, quarantine_table, without_sound_text
 
 log = logging.getLogger(__name__)
 
+# The models that each job syncs, in the order of their commits.
+JOBS = {
+    "orders": (ORDERS, ORDER_LINES),
+    "order-headers": (ORDERS,),
+    "order-lines": (ORDER_LINES,),
+    "inventory": (QUANTS,),
+}
+
 # The extracts that a table only consults; their bad rows go to that table's quarantine too.
 _CONSULTED = {ORDERS: (), ORDER_LINES: (PRODUCTS,), QUANTS: (LOCATIONS,)}
 
@@ -41,18 +47,25 @@ class TableReport:
         unreadable: Rows of the extract that are no record.
         fetched: Records that pass the filter, repeats and faulty ones included.
         faulty: Fetched records that were set aside.
-        upserted: Fetched records that were merged: the size of the input, not the rows changed.
+        kept: Stored rows that the batch did not touch.
     """
 
     table_name: str
     unreadable: int
     fetched: int
     faulty: int
-    upserted: int
-    inserted: int
-    updated: int
-    kept: int
-    total_rows: int
+    inserted: int = 0
+    updated: int = 0
+    kept: int = 0
+
+    @property
+    def upserted(self) -> int:
+        """The records that were merged: the size of the input, not the number of rows changed."""
+        return self.fetched - self.faulty
+
+    @property
+    def total_rows(self) -> int:
+        return self.inserted + self.updated + self.kept
 
 
 class BadRowsError(ValueError):
@@ -79,78 +92,95 @@ class PendingTable:
 
 
 @dataclass(frozen=True)
-class _Fetch:
-    """A decoded and marked extract, stored once, with its counts."""
+class JobResult:
+    """How a job ended: 200 with its reports, or 500 with its error."""
 
-    model: Model
-    rows: DataFrame
-    unreadable: int
-    fetched: int
-    faulty: int
-    first_bad_row: str | None
+    job: str
+    status_code: int
+    message: str
+    reports: list[TableReport] = field(default_factory=list)
+    bad_rows: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Sync:
-    """One run of the syncs from a source into a warehouse.
+    """One run of the sync :data:`JOBS` from a source into a warehouse.
 
     Attributes:
         run_time: The ``synced_at`` of every row that the run writes.
+        filters: By model, a filter that replaces its default.
         strict: Fail before any write if there is a bad row, instead of quarantining it.
     """
 
     source: ExtractSource
     warehouse: Warehouse
     run_time: datetime = field(default_factory=utc_now)
+    filters: Mapping[Model, Filter] = field(default_factory=dict)
     strict: bool = False
 
-    def orders(self, order_filter: Filter = None, line_filter: Filter = None) -> list[TableReport]:
-        """Sync the order table and then the line table."""
-        return [pending.commit() for pending in self.prepare_orders(order_filter, line_filter)]
-
-    def prepare_orders(
-        self, order_filter: Filter = None, line_filter: Filter = None
-    ) -> list[PendingTable]:
-        """Do all of :meth:`orders` but its two commits."""
-        orders = _fetch(ORDERS, batches.mark_orders(self.source, order_filter))
-        lines = _fetch(ORDER_LINES, batches.mark_lines(self.source, line_filter, orders.rows))
-        return self._prepare(orders, lines)
-
-    def order_headers(self, where: Filter = None) -> list[TableReport]:
-        """Sync the order table alone."""
-        return self._run(ORDERS, batches.mark_orders(self.source, where))
-
-    def order_lines(self, where: Filter = None) -> list[TableReport]:
-        """Sync the line table alone."""
-        return self._run(ORDER_LINES, batches.mark_lines(self.source, where))
-
-    def inventory(self, where: Filter = None) -> list[TableReport]:
-        """Sync the stock table."""
-        return self._run(QUANTS, batches.mark_quants(self.source, where))
+    def run(self, job: str) -> list[TableReport]:
+        """Run a job and report on each of its tables."""
+        return [pending.commit() for pending in self.prepare(job)]
 
-    def _run(self, model: Model, marked: DataFrame) -> list[TableReport]:
-        return [pending.commit() for pending in self._prepare(_fetch(model, marked))]
+    def attempt(self, *jobs: str) -> list[JobResult]:
+        """Run jobs that share no table side by side, and report failures instead of raising."""
+        return concurrently(self.warehouse.spark, *[partial(self._attempt, job) for job in jobs])
 
-    def _prepare(self, *fetches: _Fetch) -> list[PendingTable]:
+    def prepare(self, job: str) -> list[PendingTable]:
+        """Do all of a job but commit its tables."""
+        spark, models = self.warehouse.spark, JOBS[job]
+        inputs = [each for model in models for each in (model, *_CONSULTED[model])]
+        copies = concurrently(spark, *[partial(self._decode_once, model) for model in inputs])
+        extracts = Extracts(self.source, {m.name: c for m, c in zip(inputs, copies, strict=True)})
         if self.strict:
-            _refuse_bad_rows(fetches)
-        steps = [partial(step, f) for step in (self._merge, self._quarantine) for f in fetches]
-        return concurrently(self.warehouse.spark, *steps)[: len(fetches)]
-
-    def _quarantine(self, fetch: _Fetch) -> None:
-        consulted = {m: batches.records_of(self.source, m) for m in _CONSULTED[fetch.model]}
-        rejected = all_rejected_rows({fetch.model: fetch.rows, **consulted})
-        self.warehouse.table(quarantine_table(fetch.model.table.name)).replace(rejected)
-
-    def _merge(self, fetch: _Fetch) -> PendingTable:
-        table = self.warehouse.table(fetch.model.table)
+            self._refuse_bad_rows(extracts, models)
+        merges = [partial(self._merge, extracts, model) for model in models]
+        quarantines = [partial(self._quarantine, extracts, model) for model in models]
+        return concurrently(spark, *merges, *quarantines)[: len(merges)]
+
+    def _attempt(self, job: str) -> JobResult:
+        try:
+            reports = self.run(job)
+        except BadRowsError as error:
+            log.warning("Job %s wrote nothing: %s", job, error)
+            return JobResult(job, 500, f"Error: {error}", bad_rows=error.bad_rows)
+        except Exception as error:
+            log.exception("Job %s failed.", job)
+            return JobResult(job, 500, f"Error: {error}")
+        counts = [f"{r.table_name}: fetched {r.fetched}, upserted {r.upserted}" for r in reports]
+        bad_rows = {report.table_name: report.unreadable + report.faulty for report in reports}
+        return JobResult(job, 200, f"Done. {'; '.join(counts)}.", reports, bad_rows)
+
+    def _decode_once(self, model: Model) -> DataFrame:
+        return materialize(without_sound_text(Extracts(self.source).decoded(model)))
+
+    def _refuse_bad_rows(self, extracts: Extracts, models: tuple[Model, ...]) -> None:
+        bad_rows, examples = {}, []
+        for model in models:
+            marked = extracts.marked(model, self.filters.get(model))
+            bad = marked.where("source_id IS NULL OR (fetched AND fault IS NOT NULL)")
+            problem = "concat_ws(' in ', fault, coalesce(bad_field, long_field))"
+            count, seq, why = bad.selectExpr("count(*)", "min(seq)", f"min_by({problem}, seq)").first()
+            bad_rows[model.table.name] = count
+            if count:
+                examples.append(f"{count} in {model.extract}, first at seq {seq} ({why})")
+        if examples:
+            raise BadRowsError(f"Bad rows: {'; '.join(examples)}.", bad_rows)
+
+    def _quarantine(self, extracts: Extracts, model: Model) -> None:
+        rejected = all_rejected_rows(extracts, [model, *_CONSULTED[model]])
+        self.warehouse.table(quarantine_table(model.table.name)).replace(rejected)
+
+    def _merge(self, extracts: Extracts, model: Model) -> PendingTable:
+        table, where = self.warehouse.table(model.table), self.filters.get(model)
         table.ensure()
         stored = table.read()
-        if fetch.fetched == fetch.faulty:
-            return PendingTable(table, None, _report(fetch, kept=stored.count()))
+        report = partial(TableReport, table.spec.name, *extracts.counts(model, where).first())
+        if not report().upserted:
+            return PendingTable(table, None, report(kept=stored.count()))
 
         actions = Observation()
-        merged = merged_table(self.source, fetch.model, fetch.rows, stored, self.run_time).observe(
+        merged = extracts.merged(model, stored, self.run_time, where).observe(
             actions,
             F.expr("count_if(action = 'insert') AS inserted"),
             F.expr("count_if(action = 'update') AS updated"),
@@ -159,79 +189,4 @@ class Sync:
         staged = table.stage(merged)
         written = staged.rows.where(F.col("synced_at") == moment(self.run_time))
         enforce_constraints(written, table.spec)
-        return PendingTable(table, staged, _report(fetch, **actions.get))
-
-
-JOBS: dict[str, Callable[..., list[TableReport]]] = {
-    "orders": Sync.orders,
-    "order-headers": Sync.order_headers,
-    "order-lines": Sync.order_lines,
-    "inventory": Sync.inventory,
-}
-
-
-@dataclass(frozen=True)
-class JobResult:
-    """How a job ended: 200 with its reports, or 500 with its error."""
-
-    job: str
-    status_code: int
-    message: str
-    reports: list[TableReport] = field(default_factory=list)
-    bad_rows: dict[str, int] = field(default_factory=dict)
-
-
-def run_job(sync: Sync, job: str, where: Filter = None) -> JobResult:
-    """Run one of :data:`JOBS` and report its failure instead of raising, so that others go on."""
-    run = JOBS[job]
-    try:
-        reports = run(sync, where)
-    except BadRowsError as error:
-        log.error("Job %s failed: %s", job, error)
-        return JobResult(job, 500, f"Error: {error}", bad_rows=error.bad_rows)
-    except Exception as error:
-        log.exception("Job %s failed.", job)
-        return JobResult(job, 500, f"Error: {error}")
-    counts = [f"{r.table_name}: fetched {r.fetched}, upserted {r.upserted}" for r in reports]
-    bad_rows = {report.table_name: report.unreadable + report.faulty for report in reports}
-    return JobResult(job, 200, f"Done. {'; '.join(counts)}.", reports, bad_rows)
-
-
-def run_all(sync: Sync) -> list[JobResult]:
-    """Run the order and inventory jobs side by side; they share no table and fail separately."""
-    jobs = [partial(run_job, sync, job) for job in ("orders", "inventory")]
-    return concurrently(sync.warehouse.spark, *jobs)
-
-
-def _fetch(model: Model, marked: DataFrame) -> _Fetch:
-    is_bad = "fault = 'unreadable' OR (fetched AND fault IS NOT NULL)"
-    culprit = "coalesce(bad_field, long_field)"
-    description = f"concat_ws(' ', '{model.extract} seq', seq || ':', fault, {culprit})"
-    counts = Observation()
-    observed = without_sound_text(marked).observe(
-        counts,
-        *map(F.expr, batches.FETCH_COUNTS),
-        F.expr(f"min(if({is_bad}, struct(seq, {description} AS text), NULL)).text AS first_bad_row"),
-    )
-    return _Fetch(model, materialize(observed), **counts.get)
-
-
-def _refuse_bad_rows(fetches: tuple[_Fetch, ...]) -> None:
-    bad_rows = {fetch.model.table.name: fetch.unreadable + fetch.faulty for fetch in fetches}
-    examples = [fetch.first_bad_row for fetch in fetches if fetch.first_bad_row]
-    if examples:
-        raise BadRowsError(f"{sum(bad_rows.values())} bad rows, such as {examples[0]}", bad_rows)
-
-
-def _report(fetch: _Fetch, kept: int, inserted: int = 0, updated: int = 0) -> TableReport:
-    return TableReport(
-        table_name=fetch.model.table.name,
-        unreadable=fetch.unreadable,
-        fetched=fetch.fetched,
-        faulty=fetch.faulty,
-        upserted=fetch.fetched - fetch.faulty,
-        inserted=inserted,
-        updated=updated,
-        kept=kept,
-        total_rows=inserted + updated + kept,
-    )
+        return PendingTable(table, staged, report(**actions.get))

@@ -8,65 +8,66 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardledger.functions.json_values import as_integer, as_json, is_unset, json_type
-from yardledger.models import Kind, Model
-from yardledger.operators.documents import member_column, select_once, with_members
+from yardledger.functions.field_types import FieldType
+from yardledger.functions.json_values import JsonValue
+from yardledger.models import Model
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.ranking import top_per_group
 from yardledger.runtime import materialize
-from yardledger.sources import ExtractSource
-from yardledger.sync.records import decode, readable
+from yardledger.sync.extracts import Extracts
+from yardledger.sync.records import readable
 
 
-def labelled_extracts(source: ExtractSource, models: Sequence[Model]) -> DataFrame:
-    """Several extracts as one table of ``model``, ``seq`` and ``raw``."""
-    parts = (source.extract(model).withColumn("model", F.lit(model.name)) for model in models)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def profile_fields(extracts: DataFrame) -> DataFrame:
+def profile_fields(extracts: Extracts, models: Sequence[Model]) -> DataFrame:
     """Count the records of each model by top-level key and JSON type, and how many are unset."""
-    members = extracts.sparkSession.tvf.variant_explode(F.col("document").outer())
+    records = _stacked({model: readable(extracts.decoded(model.only())) for model in models}, "raw")
+    members = records.sparkSession.tvf.variant_explode(F.try_parse_json(F.col("raw").outer()))
+    value = JsonValue("value")
     counts = materialize(
-        _documents(extracts)
-        .lateralJoin(members)
-        .groupBy("model", F.expr("key AS field"), json_type("value").alias("json_type"))
-        .agg(F.expr("count(*) AS record_count"), F.count_if(is_unset("value")).alias("unset_count"))
+        records.lateralJoin(members)
+        .groupBy("model", F.expr("key AS field"), F.expr(f"{value.type_name} AS json_type"))
+        .agg(F.expr("count(*) AS record_count"), F.expr(f"count_if({value.is_unset}) AS unset_count"))
     )
     # Every record has exactly one numeric id.
     totals = counts.where("field = 'id'").selectExpr("model", "record_count AS model_records")
     return lookup_join(counts, totals, "model")
 
 
-def sample_records(extracts: DataFrame, per_model: int = 2) -> DataFrame:
+def sample_records(extracts: Extracts, models: Sequence[Model], per_model: int = 2) -> DataFrame:
     """The last-landed text of each model's ``per_model`` lowest ids. No text is shuffled."""
-    latest = _documents(extracts).groupBy("model", "source_id").agg(F.expr("max(seq) AS seq"))
-    chosen = top_per_group(latest, ["model"], ["source_id"], per_model)
-    texts = extracts.join(F.broadcast(chosen), ["model", "seq"])
-    return texts.select("model", "source_id", "seq", "raw")
+    records = {model: readable(extracts.decoded(model.only())) for model in models}
+    latest = (
+        _stacked(records, "source_id", "seq")
+        .groupBy("model", "source_id")
+        .agg(F.expr("max(seq) AS seq"))
+    )
+    chosen = F.broadcast(top_per_group(latest, ["model"], ["source_id"], per_model))
+    texts = _stacked({model: extracts.source.extract(model) for model in models}, "seq", "raw")
+    return texts.join(chosen, ["model", "seq"]).select("model", "source_id", "seq", "raw")
 
 
-def field_texts(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per record, the compact JSON text under each of ``keys``; NULL where the key is absent."""
-    columns = {"source_id": as_integer(member_column("id"))}
-    columns |= {key: as_json(member_column(key), "raw", key) for key in keys}
-    return readable(select_once(with_members(extract, "raw", ["id", *keys]), ["seq"], columns))
+def field_texts(extracts: Extracts, model: Model) -> DataFrame:
+    """Per record, the compact JSON text of each declared field; NULL where its key is absent."""
+    records = readable(extracts.decoded(model.only()))
+    parsed = records.selectExpr("*", "try_parse_json(raw) AS document")
+    texts = [f"{JsonValue.member('raw', 'document', f.key).json} AS {f.key}" for f in model.fields]
+    return parsed.selectExpr("seq", "source_id", *texts)
 
 
 def decoded_fields(
-    source: ExtractSource, models: Sequence[Model], kind: Kind, columns: Sequence[str]
+    extracts: Extracts, models: Sequence[Model], field_type: FieldType, columns: Sequence[str]
 ) -> DataFrame:
-    """One row per record and field of one ``kind``, with its decoded values named ``columns``."""
-    parts = []
+    """One row per record and field of one type, with its decoded values named ``columns``."""
+    parts = {}
     for model in models:
-        if fields := [field for field in model.fields if field.kind is kind]:
-            records = decode(source.extract(model), model.only(*(field.key for field in fields)))
+        if fields := [field for field in model.fields if field.type is field_type]:
             values = ", ".join(f"'{field.key}', {', '.join(field.columns)}" for field in fields)
-            stacked = f"stack({len(fields)}, {values}) AS (field, {', '.join(columns)})"
-            parts.append(readable(records).selectExpr(f"'{model.name}' AS model", "seq", stacked))
-    return reduce(DataFrame.unionByName, parts)
+            rows = f"stack({len(fields)}, {values}) AS (field, {', '.join(columns)})"
+            records = readable(extracts.decoded(model.only(*(field.key for field in fields))))
+            parts[model] = records.selectExpr("seq", rows)
+    return _stacked(parts, "*")
 
 
-def _documents(extracts: DataFrame) -> DataFrame:
-    columns = {"source_id": as_integer(member_column("id")), "document": F.col("_document")}
-    return readable(select_once(with_members(extracts, "raw", ["id"]), ["model", "seq"], columns))
+def _stacked(tables: dict[Model, DataFrame], *columns: str) -> DataFrame:
+    parts = (rows.selectExpr(f"'{model.name}' AS model", *columns) for model, rows in tables.items())
+    return reduce(DataFrame.unionByName, parts)

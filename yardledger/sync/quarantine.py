@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from yardledger.models import Model
 from yardledger.schemas import TableSpec
+from yardledger.sync.extracts import Extracts
 
 
 def quarantine_table(owner: str) -> TableSpec:
@@ -34,9 +35,9 @@ def rejected_rows(decoded: DataFrame, source_table: Column) -> DataFrame:
     )
 
 
-def all_rejected_rows(decoded: Mapping[Model, DataFrame]) -> DataFrame:
-    """The rejected rows of several decoded extracts, labelled with the extracts' names."""
-    parts = (rejected_rows(rows, F.lit(model.extract)) for model, rows in decoded.items())
+def all_rejected_rows(extracts: Extracts, models: Sequence[Model]) -> DataFrame:
+    """The rejected rows of several extracts, labelled with the extracts' names."""
+    parts = (rejected_rows(extracts.decoded(model), F.lit(model.extract)) for model in models)
     return reduce(DataFrame.unionByName, parts)
 
 

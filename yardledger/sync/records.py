@@ -8,14 +8,14 @@ A record is *faulty* if a field does not fit its type or is too long for its sto
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from yardledger.functions import json_values, labels
-from yardledger.models import Field, Kind, Model
-from yardledger.operators.documents import member_column, select_once, with_members
+from yardledger.functions.field_types import FieldType
+from yardledger.models import Model
+from yardledger.operators.documents import Field, with_fields
+
+_ID = Field.of("id", FieldType.INTEGER, "source_id")
 
 _FAULT = """
     CASE WHEN source_id IS NULL THEN 'unreadable'
@@ -30,12 +30,13 @@ def decode(extract: DataFrame, model: Model) -> DataFrame:
     ``fault`` is ``unreadable``, ``bad_value``, ``too_long`` or NULL for a sound record.
     ``bad_field`` and ``long_field`` name the alphabetically first JSON key with that problem.
     """
-    members = with_members(extract, "raw", ["id", *(field.key for field in model.fields)])
-    typed = select_once(members, extract.columns, _typed_columns(model))
+    typed = with_fields(extract, "raw", [_ID, *model.fields])
     misfits = {field.key: f"{field.columns[0]} IS NULL" for field in model.fields}
     overruns = {field.key: _overrun(field, model) for field in model.fields}
     return typed.selectExpr(
-        "*", f"{_first_key(misfits)} AS bad_field", f"{_first_key(overruns)} AS long_field"
+        "* EXCEPT (is_json)",
+        f"{_first_key(misfits)} AS bad_field",
+        f"{_first_key(overruns)} AS long_field",
     ).selectExpr("*", _FAULT)
 
 
@@ -49,35 +50,6 @@ def sound(decoded: DataFrame) -> DataFrame:
     return decoded.where("fault IS NULL")
 
 
-@cache
-def _typed_columns(model: Model) -> Mapping[str, Column]:
-    columns = {"source_id": json_values.as_integer(member_column("id"))}
-    for field in model.fields:
-        columns.update(zip(field.columns, _read_field(field), strict=True))
-    return columns
-
-
-def _read_field(field: Field) -> list[Column]:
-    """The field's column values, of which the first is NULL if the field does not fit its type."""
-    value = member_column(field.key)
-    match field.kind:
-        case Kind.TEXT:
-            return [json_values.as_text(value, "raw", field.key)]
-        case Kind.NUMBER:
-            return [json_values.as_number(value)]
-        case Kind.DATE:
-            return [json_values.as_timestamp(value)]
-        case Kind.PAIR:
-            return [json_values.pair_id(value), json_values.pair_label(value)]
-        case Kind.PRODUCT:
-            label = json_values.pair_label(value)
-            name, code = labels.product_name(label), labels.product_code(label)
-            return [json_values.pair_id(value), name, code]
-        case Kind.ID_LIST:
-            ids = json_values.as_id_list(value)
-            return [ids, F.coalesce(F.get(ids, 0), F.lit(0))]
-
-
 def _overrun(field: Field, model: Model) -> str:
     limits = model.table.max_lengths if model.table else {}
     checks = [f"length({column}) > {limits[column]}" for column in field.columns if column in limits]

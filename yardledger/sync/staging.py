@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardledger.models import ORDER_LINES, PRODUCTS, Model
+from yardledger.models import ORDER_LINES, Model
 from yardledger.runtime import concurrently, materialize
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import Warehouse
-from yardledger.sources import ExtractSource
-from yardledger.sync.batches import records_of, synced_columns, with_unit_cost
-from yardledger.sync.quarantine import all_rejected_rows, quarantine_table, without_sound_text
+from yardledger.sync.extracts import Extracts
+from yardledger.sync.quarantine import quarantine_table, rejected_rows, without_sound_text
 from yardledger.sync.records import readable, sound
 
 
-def normalize(source: ExtractSource, warehouse: Warehouse, model: Model) -> DataFrame:
+def normalize(extracts: Extracts, warehouse: Warehouse, model: Model) -> DataFrame:
     """Return every sound record, flat and typed, with its ``seq``; quarantine the other rows."""
-    decoded = materialize(without_sound_text(records_of(source, model)))
-    warehouse.table(quarantine_table(model.extract)).replace(all_rejected_rows({model: decoded}))
+    decoded = materialize(without_sound_text(extracts.decoded(model)))
+    rejected = rejected_rows(decoded, F.lit(model.extract))
+    warehouse.table(quarantine_table(model.extract)).replace(rejected)
     records = sound(decoded)
     if model is ORDER_LINES:
-        records = with_unit_cost(records, records_of(source, PRODUCTS))
-    return records.selectExpr("seq", *synced_columns(model))
+        records = extracts.with_unit_cost(records)
+    return records.selectExpr("seq", *model.synced_columns)
 
 
 def compacted_table(model: Model) -> TableSpec:
@@ -31,13 +31,13 @@ def compacted_table(model: Model) -> TableSpec:
     return TableSpec(f"{model.extract}_compacted", ddl, key=("source_id",))
 
 
-def compact(source: ExtractSource, warehouse: Warehouse, model: Model) -> DataFrame:
+def compact(extracts: Extracts, warehouse: Warehouse, model: Model) -> DataFrame:
     """Write each id's last-landed text, sound or not, and count the records and texts it replaces.
 
     Unreadable rows go to a quarantine, and the extract itself is left as it is.
     """
     spec = compacted_table(model)
-    decoded = materialize(records_of(source, model.only()))
+    decoded = materialize(extracts.decoded(model.only()))
     texts = (
         readable(decoded)
         .groupBy("source_id", "raw")
@@ -49,7 +49,7 @@ def compact(source: ExtractSource, warehouse: Warehouse, model: Model) -> DataFr
         F.expr("sum(copies) AS record_count"),
         F.expr("count(*) AS text_count"),
     )
-    unreadable = all_rejected_rows({model: decoded})
+    unreadable = rejected_rows(decoded, F.lit(model.extract))
     compacted, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.table(spec).replace(latest),
