@@ -38,7 +38,8 @@ def cancellation_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     known, cancelled = examples.selectExpr("count(label)", "count_if(label = 1)").first()
     base_rate = (cancelled + 1) / (known + 2)
     if cancelled in (0, known):
-        return examples.select("source_id", "cancelled", F.lit(base_rate).alias("probability"))
+        recent = examples.where("label IS NULL")
+        return recent.select("source_id", "cancelled", F.lit(base_rate).alias("probability"))
 
     featured = materialize(_with_customer_risk(examples, base_rate))
     features = array_to_vector(F.array("size", "customer_risk")).alias("features")

@@ -15,6 +15,7 @@ from yardledger.operators.running import prior_sum, with_prior
 from yardledger.runtime import materialize
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
+from yardledger.sources.landing import file_stream_reader
 from yardledger.streaming.runner import start_stream
 from yardledger.sync.quarantine import quarantine_table, rejected_rows
 from yardledger.sync.records import decode
@@ -56,7 +57,8 @@ class ExtractFiles:
         return lines.where(F.col("model") == model.name).select("seq", "raw")
 
     def _lines(self, folder: str, model: Model) -> DataFrame:
-        return self.warehouse.spark.readStream.text(f"{folder}/{model.name}").selectExpr(
+        lines = file_stream_reader(self.warehouse.spark).text(f"{folder}/{model.name}")
+        return lines.selectExpr(
             f"'{model.name}' AS model",
             "value AS raw",
             "_metadata.file_modification_time AS landed_at",

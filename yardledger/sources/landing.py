@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from yardledger.files import Location
 from yardledger.models import Model
@@ -29,21 +30,27 @@ _REQUEST_TABLES = (ARRIVAL_REQUESTS, NOTICE_REQUESTS)
 
 # Compressed JSON worth a parsing task of its own, and the usual upper size of a row group.
 _MIN_TASK_BYTES = 128 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024**2
 
+# The most file bytes in one micro-batch; a larger file is still read whole.
+_BATCH_BYTES = 64 * 1024**3
 
-@dataclass(frozen=True)
-class Landing:
-    """Reads a landing folder with declared schemas, at once or as streams.
 
-    Attributes:
-        batch_bytes: The most file bytes in one micro-batch, so that a backlog is worked off in
-            steps. A larger file is still read whole.
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, and takes a file however old it is.
+
+    By default Spark silently skips a file that is a week older than the newest one, such as one
+    restored from a backup.
     """
+    return spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, maxFileAge="36500d")
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Reads a landing folder with declared schemas, at once or as streams."""
 
     spark: SparkSession
     folder: str
-    batch_bytes: int = 64 * 1024**3
 
     def path(self, source: TableSpec | Model) -> str:
         """Where a table or a model's extract lands."""
@@ -63,10 +70,10 @@ class Landing:
     def stream(self, source: TableSpec | Model) -> DataFrame:
         """A table or extract as a stream that takes each file once."""
         is_extract = isinstance(source, Model)
-        reader = self.spark.readStream.schema(EXTRACT_DDL if is_extract else source.ddl)
+        reader = file_stream_reader(self.spark).schema(EXTRACT_DDL if is_extract else source.ddl)
         # A stream accepts a single file only through a pattern; this one matches a folder too.
         folder, name = self.path(source).rsplit("/", 1)
-        rows = reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(f"{folder}/{{{name}}}")
+        rows = reader.parquet(f"{folder}/{{{name}}}")
         # A batch is often one file, and parsing its JSON costs far more than shuffling it.
         holds_json = is_extract or source in _REQUEST_TABLES
         return rows.repartition(rows.columns[0]) if holds_json else rows

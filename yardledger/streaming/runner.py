@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yardledger.runtime import cached
+from yardledger.runtime import cached, session_settings
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
 
@@ -39,7 +38,7 @@ def start_stream(
 
     def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
         # Stateful streams switch adaptive execution off, which the handler's joins need for skew.
-        adaptive = _settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        adaptive = session_settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
         with adaptive, cached(batch_rows):
             # Counting also commits all state, even if every table then skips a replayed batch.
             if batch_rows.count():
@@ -49,7 +48,7 @@ def start_stream(
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     spark = rows.sparkSession
     unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with _settings(spark, unset):
+    with session_settings(spark, unset):
         return writer.start(checkpointLocation=warehouse.checkpoint(name))
 
 
@@ -64,18 +63,3 @@ def start_appending(
 
     mode = "update" if spec.newest_by else "append"
     return start_stream(rows.selectExpr(*spec.columns), warehouse, spec.name, append, interval, mode)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
