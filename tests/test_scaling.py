@@ -47,7 +47,7 @@ def test_one_giant_group_is_spread_over_tasks(spark, many_tasks):
     per_task = counted.groupBy(F.spark_partition_id()).agg(F.expr("count_if(before = id)"))
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == 40_000
-    assert max(sizes) < 24_000
+    assert max(sizes) < 8000
 
 
 def test_giant_baskets_form_no_candidate_pairs(spark, monkeypatch):

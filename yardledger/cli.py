@@ -119,7 +119,7 @@ def _write_back(options: Namespace) -> int:
     """Mark the completed pickings done in the live ERP."""
     warehouse = _warehouse(options)
     events = Inputs(warehouse.spark, options.input).completions
-    completed = completions.with_pickings(events, warehouse.read(SALE_ORDER))
+    completed = completions.completed_pickings(events, warehouse.read(SALE_ORDER))
     results = write_back(warehouse, completed, _transport(options))
     written, total = results.selectExpr("count_if(written)", "count(*)").first()
     print(f"{written} of {total} written")

@@ -27,6 +27,11 @@ def with_pickings(events: DataFrame, orders: DataFrame) -> DataFrame:
     return resolve(events, orders).where("picking_id != 0")
 
 
+def completed_pickings(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``picking_id`` that each name among the events leads to, however often it is named."""
+    return with_pickings(events.select("order_id").distinct(), orders).select("picking_id")
+
+
 def lookup_outcome(resolved: str) -> Column:
     """For a looked-up ``picking_id``: order_not_found, no_picking, or else the word given."""
     return F.expr(f"""

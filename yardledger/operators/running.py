@@ -53,11 +53,12 @@ def with_prior(
     sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"))
     group = list(by) or ["_whole"]
 
+    slices = max(sliced.rdd.getNumPartitions(), 1)
     in_slice = _earlier(["_slice", *group], order)
-    result = sliced.withColumns(
+    result = sliced.repartitionById(slices, "_slice").withColumns(
         {name: p.aggregate(F.expr(p.expression)).over(in_slice) for name, p in priors.items()}
     )
-    if sliced.rdd.getNumPartitions() > 1:
+    if slices > 1:
         # At most one group continues into each slice, which bounds the broadcast.
         handover = F.broadcast(_handover(sliced, group, priors))
         continues = F.expr(f"_slice = _into AND struct({', '.join(group)}) = _group")

@@ -22,14 +22,14 @@ def mark_pickings_done(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all notices and station rows to the picking table in one update; return the table."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(PICKINGS)
-    mark_done(warehouse, completions.with_pickings(inputs.completions, inputs.orders))
+    mark_done(warehouse, completions.completed_pickings(inputs.completions, inputs.orders))
     return warehouse.read(PICKINGS)
 
 
 def live_picking_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the write-back against an ERP that drops logins and calls; one result per picking."""
     inputs = Inputs(spark, data_dir)
-    completed = completions.with_pickings(inputs.completions, inputs.orders)
+    completed = completions.completed_pickings(inputs.completions, inputs.orders)
     no_pauses = WritePolicy(first_pause_seconds=0)
     return write_back(inputs.new_warehouse(), completed, PatchyErp(), no_pauses)
 

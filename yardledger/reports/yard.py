@@ -146,8 +146,8 @@ def fulfilment_timeline(
 
 def fleets(arrivals: DataFrame, orders: DataFrame) -> DataFrame:
     """Group truck tags into fleets: tags and customers joined by any chain of visits."""
-    served = resolve(arrivals, orders).where("partner_id != 0")
-    links = materialize(served.select("rfid_tag", "partner_id").distinct())
+    served = resolve(arrivals.select("rfid_tag", "order_id").distinct(), orders)
+    links = materialize(served.where("partner_id != 0").select("rfid_tag", "partner_id").distinct())
     grouped = groups_by_shared_value(links, "partner_id", "rfid_tag")
     sizes = grouped.groupBy("group_id").agg(
         F.expr("count(DISTINCT rfid_tag) AS tag_count"),
