@@ -98,7 +98,9 @@ class LandingFolder(Inputs):
         numbered = enumerate(records, self._next_number(model))
         self.land(model, [{"seq": seq, "raw": as_text(record)} for seq, record in numbered])
 
-    def land_requests(self, spec: TableSpec, *requests: tuple[datetime, Mapping | str | None]) -> None:
+    def land_requests(
+        self, spec: TableSpec, *requests: tuple[datetime, Mapping | str | None]
+    ) -> None:
         rows = [
             {"event_id": event_id, "received_at": time, "body": as_text(body)}
             for event_id, (time, body) in enumerate(requests, self._next_number(spec))

@@ -48,5 +48,6 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_a_missing_secret_is_named(warehouse, monkeypatch):
     monkeypatch.delenv(ERP_KEY_VARIABLE, raising=False)
+    erp = ["--erp", "https://erp.example", "main", "sync"]
     with pytest.raises(SystemExit, match=ERP_KEY_VARIABLE):
-        main(["sync", "all", "--warehouse", warehouse.root, "--erp", "https://erp.example", "a", "b"])
+        main(["sync", "all", "--warehouse", warehouse.root, *erp])

@@ -26,7 +26,9 @@ def close_to(values):
 def test_trucks_seen_on_many_days_count_once(spark, landing, rng):
     visits = [(at(days=rng.choice([0, 1, 40])), f"T{rng.randrange(6000)}") for _ in range(15_000)]
     visits += [(at(days=70), tag) for tag in ("t1", "T1", "T1 ", "T1")]
-    landing.land_requests(ARRIVAL_REQUESTS, *[(time, arrival(rfid_tag=tag)) for time, tag in visits])
+    landing.land_requests(
+        ARRIVAL_REQUESTS, *[(time, arrival(rfid_tag=tag)) for time, tag in visits]
+    )
     landing.land_requests(ARRIVAL_REQUESTS, (at(days=200), None), (at(), arrival(rfid_tag="")))
     tags = defaultdict(list)
     for time, tag in visits:
@@ -38,7 +40,9 @@ def test_trucks_seen_on_many_days_count_once(spark, landing, rng):
 
 def test_customers_per_product(spark, landing, rng):
     partners = {order_id: order_id // 2 for order_id in range(9000)}
-    lines = [(rng.randrange(9500), rng.choice([0, 1, 1, rng.randrange(500)])) for _ in range(20_000)]
+    lines = [
+        (rng.randrange(9500), rng.choice([0, 1, 1, rng.randrange(500)])) for _ in range(20_000)
+    ]
     landing.land(SALE_ORDER, [{"source_id": o, "partner_id": p} for o, p in partners.items()])
     landing.land(SALE_ORDER_LINE, [{"order_id": o, "product_id": p} for o, p in lines])
     buyers = defaultdict(list)

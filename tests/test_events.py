@@ -4,7 +4,13 @@ from tests.builders import arrival, at, rows_of
 from yardledger.events import names, requests
 from yardledger.events.completions import judge_notices
 from yardledger.events.stations import OffPeriod, notify_and_log, route
-from yardledger.schemas import ARRIVAL_REQUESTS, NOTICE_REQUESTS, PICKINGS, SALE_ORDER, WEBHOOK_ERROR_LOG
+from yardledger.schemas import (
+    ARRIVAL_REQUESTS,
+    NOTICE_REQUESTS,
+    PICKINGS,
+    SALE_ORDER,
+    WEBHOOK_ERROR_LOG,
+)
 from yardledger.sinks.pickings import mark_done
 from yardledger.sinks.stand_ins import patchy_endpoint
 
@@ -27,7 +33,7 @@ def test_each_arrival_gets_the_first_reason_that_applies(landing):
     cases = [
         *[(body, 400, "invalid_json") for body in (None, "", "{bad", "{'order_id':'SO1'}")],
         *[(body, 400, "not_an_object") for body in ("null", "[1]", '"{}"')],
-        *[(arrival(rfid_tag=unset), 400, "missing_field") for unset in (None, False, 0, "", [], {})],
+        *[(arrival(rfid_tag=tag), 400, "missing_field") for tag in (None, False, 0, "", [], {})],
         ({"nested": arrival()}, 400, "missing_field"),
         (arrival(order_id="", company="c" * 51), 400, "missing_field"),
         (arrival(company="c" * 51), 500, "too_long"),
@@ -88,7 +94,9 @@ def test_the_error_log_takes_each_failure_once_and_continues_its_ids(landing, wa
     first = [(7, at(), None, "S3b"), (3, at(), 'ก"/😀', "S3a"), (5, at(), "SHARED", "S3a")]
     for hour, rows in enumerate([first, [*first, (1, at(), "BARE", "S3a")]]):
         landing.land_station_rows(*rows)
-        notify_and_log(warehouse, landing.station_rows, landing.orders, patchy_endpoint, at(hours=hour))
+        notify_and_log(
+            warehouse, landing.station_rows, landing.orders, patchy_endpoint, at(hours=hour)
+        )
     assert rows_of(warehouse.read(WEBHOOK_ERROR_LOG)) == [
         (1, "trg_S3a_AfterInsert", 17, "endpoint unavailable", at()),
         (2, "trg_S3b_AfterInsert", None, "picking_id not found in sale_order", at()),

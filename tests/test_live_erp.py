@@ -5,15 +5,17 @@ import operator
 import sys
 import xmlrpc.client
 from dataclasses import dataclass, field
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
 
 from tests.builders import at, order, rows_of
+from yardledger.models import ORDERS
 from yardledger.schemas import SALE_ORDER
 from yardledger.sinks.pickings import WritePolicy, write_back
 from yardledger.sinks.stand_ins import PatchyErp
-from yardledger.sources.remote import RemoteErp
+from yardledger.sources.remote import DEFAULT_DOMAINS, RemoteErp
 from yardledger.sync.jobs import Sync
 from yardledger.transport import ErpRefusal, XmlRpcTransport
 
@@ -82,6 +84,18 @@ def test_a_sync_can_read_the_live_erp(spark, warehouse):
     assert written == [tuple(record.values()) for record in LIVE]
 
 
+def test_a_default_filter_can_be_left_to_the_erp(spark):
+    erp = RemoteErp(spark, ListErp(RECORDS), domains=DEFAULT_DOMAINS)
+    assert erp.extract(ORDERS).count() == len(LIVE)
+
+
+def test_a_model_is_described_by_field_name(spark):
+    declared = {"state": {"type": "selection"}, "name": {"type": "char", "string": "Number"}}
+    transport = SimpleNamespace(login=lambda: lambda model, method, attributes: declared)
+    described = RemoteErp(spark, transport).describe("sale.order").collect()
+    assert described == [("name", "char", "Number"), ("state", "selection", "")]
+
+
 def test_the_write_back_outlasts_failed_logins_and_timeouts(spark, warehouse):
     results = write_back(warehouse, spark.range(50).toDF("picking_id"), PatchyErp(), QUICK)
     assert rows_of(results) == [(n, True, None) for n in range(50)]

@@ -67,7 +67,9 @@ def test_running_aggregates_carry_across_slices(spark, rng, by):
     expected = []
     for n, key, value in rows:
         seen = [v for m, k, v in rows if m > n and v is not None and (k == key or not by)]
-        expected.append((n, key, value, sum(seen), min(seen, default=None), max(seen, default=None)))
+        expected.append(
+            (n, key, value, sum(seen), min(seen, default=None), max(seen, default=None))
+        )
     assert rows_of(result) == expected
 
 
@@ -116,7 +118,9 @@ def test_components_of_chains_cycles_and_stars(spark, rng):
     chain, cycle, star = nodes[:200], nodes[200:230], nodes[230:299]
     edges = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1]), *product(star[:1], star)]
     edges += [(nodes[299], nodes[299]), *edges[:5]]
-    expected = sorted((n, min(part)) for part in (chain, cycle, star) for n in part if n != min(part))
+    expected = sorted(
+        (n, min(part)) for part in (chain, cycle, star) for n in part if n != min(part)
+    )
     assert rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))) == expected
 
 

@@ -3,6 +3,8 @@
 import uuid
 from unittest.mock import MagicMock
 
+import pytest
+
 from tests.builders import frame, rows_of
 from yardledger.schemas import TableSpec
 from yardledger.sinks.outbox import HttpSender, drain
@@ -32,12 +34,17 @@ def test_each_message_is_sent_once_and_fails_alone(spark, warehouse, tmp_path):
 
 def test_the_http_sender_posts_json(monkeypatch):
     urlopen = MagicMock()
-    urlopen.return_value.__enter__.return_value.status = 202
+    reply = urlopen.return_value.__enter__.return_value
+    reply.status, reply.url = 202, "https://yard.example/done"
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    sender = HttpSender("https://yard.example/done", {"X-key": "made-up"}, timeout_seconds=3)
+    sender = HttpSender(reply.url, {"X-key": "made-up"}, timeout_seconds=3)
     assert sender('{"order_id":"ก"}') == 202
     (request,) = urlopen.call_args.args
     assert (request.method, request.data.decode()) == ("POST", '{"order_id":"ก"}')
     assert request.headers == {"Content-type": "application/json", "X-key": "made-up"}
     assert urlopen.call_args.kwargs == {"timeout": 3}
     assert "made-up" not in repr(sender)
+
+    reply.url = "https://yard.example/login"
+    with pytest.raises(ConnectionError, match="redirected"):
+        sender("{}")

@@ -38,14 +38,20 @@ def test_a_class_ends_once_its_share_is_reached(landing):
 def test_a_price_exactly_on_a_bound_is_no_outlier(landing):
     prices = {1: [4.9, 5, 9, 11, 20, 20.1], 2: [1, 1, 1, 50], 3: [0, 0, 0, 9, 9]}
     land_lines(landing, "product_id price_unit", *[(k, p) for k in prices for p in prices[k]])
-    flagged = rows_of(sales.price_outliers(landing.lines), "price_unit", "median_price", "direction")
+    flagged = rows_of(
+        sales.price_outliers(landing.lines), "price_unit", "median_price", "direction"
+    )
     assert flagged == [(4.9, 10.0, "low"), (20.1, 10.0, "high")]
 
 
 def test_allocations_never_exceed_free_stock(spark, landing):
     dates = {1: at(days=2), 2: at(days=1)}
-    landing.land(SALE_ORDER, [{"source_id": n, "state": "sent", "date_order": dates[n]} for n in dates])
-    land_lines(landing, "order_id product_id qty", (1, 7, 4), (2, 7, 3), (1, 7, 1), (1, 8, 2), (1, 9, 2))
+    landing.land(
+        SALE_ORDER, [{"source_id": n, "state": "sent", "date_order": dates[n]} for n in dates]
+    )
+    land_lines(
+        landing, "order_id product_id qty", (1, 7, 4), (2, 7, 3), (1, 7, 1), (1, 8, 2), (1, 9, 2)
+    )
     stock = [{"product_id": 7, "quantity": 5.0}, {"product_id": 8, "reserved_quantity": 4.0}]
     landing.land(INVENTORY_STOCK, stock)
     allocated = reports.allocate_stock_to_quotations(spark, landing.folder)

@@ -123,7 +123,9 @@ def test_station_feed_with_delivery(rough, warehouse):
     outbox = warehouse.read(STATION_OUTBOX).select("event_id", "payload")
     rough.check(outbox, "build_notify_payloads")
     log = warehouse.read(WEBHOOK_ERROR_LOG)
-    rough.check(log.drop("id", "failed_at"), "write_error_log", "trigger_name, picking_id, error_msg")
+    rough.check(
+        log.drop("id", "failed_at"), "write_error_log", "trigger_name, picking_id, error_msg"
+    )
     rough.check(log.select("id"), "write_error_log", "id")
 
 
@@ -166,7 +168,9 @@ def test_an_alert_waits_for_the_clock_and_a_late_row_withdraws_it(landing, wareh
         visits.start_overdue_alerts(*streams, warehouse).awaitTermination()
         return rows_of(visits.open_alerts(warehouse), "order_id")
 
-    landing.land_requests(ARRIVAL_REQUESTS, (at(hours=1), arrival("A")), (at(hours=2), arrival("B")))
+    landing.land_requests(
+        ARRIVAL_REQUESTS, (at(hours=1), arrival("A")), (at(hours=2), arrival("B"))
+    )
     assert alerts_after() == []
     assert alerts_after((1, at(hours=6), None, "S3a"), (2, at(), "A", "S3a")) == [("A",)]
     assert alerts_after((3, at(hours=5), "A", "S3b")) == []
@@ -186,7 +190,9 @@ def test_a_running_feed_sees_a_sync_but_revises_nothing(landing, warehouse):
     warehouse.ensure(SALE_ORDER)
     landing.land_station_rows((1, at(), "SO1", "S3a"), (2, at(), "SO1", "S3b"))
     off = [OffPeriod("S3b", at(), at(days=1))]
-    query = notifications.start_station_feed(landing.stream(STATION_LOGS), warehouse, "0 seconds", off)
+    query = notifications.start_station_feed(
+        landing.stream(STATION_LOGS), warehouse, "0 seconds", off
+    )
     try:
         query.processAllAvailable()
         landing.land_records(ORDERS, order(1, picking_ids=[5]))

@@ -25,8 +25,8 @@ def sync(landing, warehouse):
     return Sync(landing, warehouse, NOW)
 
 
-def line(id, order_id, product_id=False):
-    return {"id": id, "order_id": order_id and [order_id], "product_id": product_id and [product_id]}
+def line(id, header, product=False):
+    return {"id": id, "order_id": header and [header], "product_id": product and [product]}
 
 
 def test_orders_are_updated_inserted_and_kept(sync, landing):
@@ -69,12 +69,10 @@ def test_an_empty_batch_leaves_its_table_untouched(sync, landing):
 
 
 def test_lines_follow_any_live_record_of_their_order_and_the_latest_sound_cost(sync, landing):
-    landing.land_records(
-        ORDERS, order(1, date_order="?"), order(1, state="cancel"), order(2, state="cancel"), order(0)
-    )
-    landing.land_records(
-        ORDER_LINES, line(1, 1, 7), line(2, 1, 8), line(3, 1), line(4, 2), line(5, 3), line(6, False)
-    )
+    landing.land_records(ORDERS, order(1, date_order="?"), order(1, state="cancel"))
+    landing.land_records(ORDER_LINES, line(1, 1, 7), line(2, 1, 8), line(3, 1))
+    landing.land_records(ORDERS, order(2, state="cancel"), order(0))
+    landing.land_records(ORDER_LINES, line(4, 2), line(5, 3), line(6, False))
     landing.land_records(PRODUCTS, *[{"id": 7, "standard_price": p} for p in (1, "2.5", "n/a")])
     sync.run("order-lines")
     written = sync.warehouse.read(SALE_ORDER_LINE)
@@ -130,7 +128,8 @@ def test_compacting_a_compacted_extract_changes_no_record(landing, warehouse):
     landing.land_records(ORDER_LINES, '{"id":1}', '{"id":1}', '{"id": 1, "price_unit": "?"}', "[]")
     once = staging.compact(landing.extracts, warehouse, ORDER_LINES)
     assert rows_of(once) == [(1, 3, '{"id": 1, "price_unit": "?"}', 3, 2)]
-    assert rows_of(warehouse.read(quarantine_table("erp_order_lines_compacted")), "raw") == [("[]",)]
+    quarantine = warehouse.read(quarantine_table("erp_order_lines_compacted"))
+    assert rows_of(quarantine, "raw") == [("[]",)]
     source = SimpleNamespace(extract=lambda model: once.select("seq", "raw"))
     twice = staging.compact(Extracts(source), warehouse, ORDER_LINES)
     assert rows_of(twice, "seq", "raw") == rows_of(once, "seq", "raw")

@@ -31,9 +31,9 @@ from yardledger.sinks.warehouse import Warehouse
 from yardledger.sources import ExtractSource
 from yardledger.sources.extract_files import ExtractFiles
 from yardledger.sources.landing import Landing
-from yardledger.sources.remote import RemoteErp
+from yardledger.sources.remote import DEFAULT_DOMAINS, RemoteErp
 from yardledger.streaming import ingest, monitors, notifications, visits
-from yardledger.sync.jobs import JOBS, Sync
+from yardledger.sync.jobs import FULL_RUN, JOBS, Sync
 from yardledger.transport import XmlRpcTransport
 
 # Secrets are read from the environment, so that they appear in no process list or job history.
@@ -78,6 +78,15 @@ def _init(options: Namespace) -> None:
     print("Created empty:", ", ".join(warehouse.ensure(*CORE_TABLES)) or "nothing")
 
 
+def _inspect(options: Namespace) -> None:
+    """Show the fields and two records of any models of the live ERP."""
+    erp = RemoteErp(build_session(), _transport(options))
+    for model in options.models:
+        print(model)
+        for result in (erp.describe(model), erp.search_read(model, limit=2)):
+            result.show(10_000, truncate=False)
+
+
 def _load_files(options: Namespace) -> None:
     """Load new JSON lines files from one folder per ERP model."""
     ExtractFiles(_warehouse(options)).load(options.input, MODELS)
@@ -88,7 +97,7 @@ def _sync(options: Namespace) -> int:
     warehouse = _warehouse(options)
     filters = {_choice(_SYNCED, table): condition for table, condition in options.where}
     sync = Sync(_source(options, warehouse), warehouse, options.run_time, filters, options.strict)
-    results = sync.attempt(*(["orders", "inventory"] if options.job == "all" else [options.job]))
+    results = sync.attempt(*(FULL_RUN if options.job == "all" else [options.job]))
     for result in results:
         print(result.job, result.status_code, result.message)
     return int(any(result.status_code != 200 for result in results))
@@ -102,7 +111,9 @@ def _stream(options: Namespace) -> None:
     if options.name == "inventory":
         start = partial(start, locations=landing)
     if options.name == "stations":
-        periods = [OffPeriod(name, *map(datetime.fromisoformat, ends)) for name, *ends in options.off]
+        periods = [
+            OffPeriod(station, *map(datetime.fromisoformat, ends)) for station, *ends in options.off
+        ]
         sender = HttpSender(options.endpoint) if options.endpoint else None
         start = partial(start, off_periods=periods, send=sender)
     query = start(*map(landing.stream, inputs), warehouse=warehouse, interval=options.interval)
@@ -112,7 +123,8 @@ def _stream(options: Namespace) -> None:
 def _deliver(options: Namespace) -> None:
     """Post an outbox's unsent messages to an endpoint."""
     results = drain(_warehouse(options), _OUTBOXES[options.outbox], HttpSender(options.endpoint))
-    print("{} of {} delivered".format(*results.selectExpr("count_if(delivered)", "count(*)").first()))
+    delivered, total = results.selectExpr("count_if(delivered)", "count(*)").first()
+    print(f"{delivered} of {total} delivered")
 
 
 def _write_back(options: Namespace) -> int:
@@ -164,11 +176,12 @@ def _parser() -> ArgumentParser:
             sub.add_argument(folder, required=True, help=folder_help[folder])
         return sub
 
-    def repeatable(sub: ArgumentParser, flag: str, parts: tuple[str, ...], text: str) -> None:
-        sub.add_argument(flag, action="append", default=[], nargs=len(parts), metavar=parts, help=text)
-
     init = command("init", _init, "--warehouse")
-    repeatable(init, "--adopt", ("TABLE", "PATH"), "start a table from existing Parquet data")
+    _repeatable(init, "--adopt", ("TABLE", "PATH"), "start a table from existing Parquet data")
+
+    inspect = command("inspect", _inspect)
+    inspect.add_argument("models", nargs="+", metavar="MODEL")
+    inspect.add_argument("--erp", required=True, **erp)
 
     command("load-files", _load_files, "--input", "--warehouse")
 
@@ -180,13 +193,13 @@ def _parser() -> ArgumentParser:
     source.add_argument("--erp", **erp)
     sync.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="in UTC")
     sync.add_argument("--strict", action="store_true", help="fail on a bad row")
-    repeatable(sync, "--where", ("TABLE", "CONDITION"), "replace a table's default filter")
+    _repeatable(sync, "--where", ("TABLE", "CONDITION"), "replace a table's default filter")
 
     stream = command("stream", _stream, "--input", "--warehouse")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="keep running, such as every '30 seconds'")
     stream.add_argument("--endpoint", help="stations only: also deliver to this URL")
-    repeatable(stream, "--off", ("STATION", "START", "END"), "stations only: switch a feed off")
+    _repeatable(stream, "--off", ("STATION", "START", "END"), "stations only: switch a feed off")
 
     deliver = command("deliver", _deliver, "--warehouse")
     deliver.add_argument("outbox", choices=_OUTBOXES)
@@ -209,13 +222,19 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _repeatable(sub: ArgumentParser, flag: str, parts: tuple[str, ...], text: str) -> None:
+    sub.add_argument(flag, action="append", default=[], nargs=len(parts), metavar=parts, help=text)
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
 def _source(options: Namespace, warehouse: Warehouse) -> ExtractSource:
     if options.erp:
-        return RemoteErp(warehouse.spark, _transport(options))
+        replaced = dict(options.where)
+        domains = {m: d for m, d in DEFAULT_DOMAINS.items() if m.table.name not in replaced}
+        return RemoteErp(warehouse.spark, _transport(options), domains=domains)
     return Landing(warehouse.spark, options.input) if options.input else ExtractFiles(warehouse)
 
 

@@ -11,7 +11,7 @@ from yardledger.operators.joins import lookup_join
 
 
 def distinct_station_rows(station_logs: DataFrame) -> DataFrame:
-    """Each station row once; the feeds deliver whole rows again. A stream remembers only the ids."""
+    """Each station row once; feeds deliver whole rows again. A stream remembers only the ids."""
     return station_logs.dropDuplicates(["event_id"] if station_logs.isStreaming else None)
 
 

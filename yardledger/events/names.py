@@ -14,7 +14,7 @@ from yardledger.runtime import materialize
 
 
 def order_directory(orders: DataFrame) -> DataFrame:
-    """Per name (``order_id``), its order's ``order_source_id``, ``picking_id`` and ``partner_id``."""
+    """Per name (``order_id``), its ``order_source_id``, ``picking_id`` and ``partner_id``."""
     return orders.groupBy(F.expr("name AS order_id")).agg(
         F.expr("min(source_id) AS order_source_id"),
         F.expr("min_by(picking_id, source_id) AS picking_id"),
@@ -28,8 +28,9 @@ def resolve(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orders_named_in(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Narrow the orders to a micro-batch's names, so that the whole table is not regrouped for it."""
-    return lookup_join(orders, events.selectExpr("order_id AS name").distinct(), "name", "left_semi")
+    """Narrow the orders to a micro-batch's names, so that not all of them are regrouped."""
+    names = events.selectExpr("order_id AS name").distinct()
+    return lookup_join(orders, names, "name", "left_semi")
 
 
 def unmatched(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def resolve_loosely(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def suggest_names(station_rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per unknown name, the stored names one typing error away, and the one if there is only one."""
+    """Per unknown name, count the stored names one typing error away and suggest a sole one."""
     unknown = materialize(unmatched(_rows_per_name(station_rows.where("order_id != ''")), orders))
     known = orders.where("name != ''").select("name").distinct()
     matches = one_edit_matches(unknown.select("order_id"), known)

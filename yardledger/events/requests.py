@@ -102,7 +102,7 @@ def valid_notices(requests: DataFrame) -> DataFrame:
 
 
 def relay_payloads(messages: DataFrame) -> DataFrame:
-    """Reduce each webhook message to ``{"order_id":V}``, V as sent, or to ``{}`` without the key."""
+    """Reduce each message to ``{"order_id":V}``, V as sent, or to ``{}`` without the key."""
     value = JsonValue.member("body", "document", "order_id")
     payload = f"""coalesce('{{"order_id":' || {value.json} || '}}', '{{}}') AS payload"""
     parsed = messages.selectExpr("*", "try_parse_json(body) AS document")

@@ -11,6 +11,7 @@ from yardledger.events.names import resolve
 from yardledger.operators.joins import lookup_join
 from yardledger.runtime import materialize
 
+_ARRIVAL = ("event_id", "rfid_tag", "arrival_time")
 _HABITS = {
     "hour": "hour(arrival_time) DIV 4",
     "gas_type": "upper(trim(gas_type))",
@@ -30,9 +31,7 @@ def unusual_arrivals(arrivals: DataFrame, orders: DataFrame, odds: float = 100.0
     stacked = ", ".join(f"'{habit}', string({value})" for habit, value in _HABITS.items())
     shown = materialize(
         resolve(arrivals, orders)
-        .selectExpr(
-            "event_id", "rfid_tag", "arrival_time", f"stack({len(_HABITS)}, {stacked}) AS (habit, value)"
-        )
+        .selectExpr(*_ARRIVAL, f"stack({len(_HABITS)}, {stacked}) AS (habit, value)")
         .where("value IS NOT NULL")
     )
     values = shown.groupBy("rfid_tag", "habit", "value").agg(F.expr("count(*) - 1 AS alike"))
@@ -45,7 +44,7 @@ def unusual_arrivals(arrivals: DataFrame, orders: DataFrame, odds: float = 100.0
     )
     return (
         lookup_join(shown, surprises, ["rfid_tag", "habit", "value"], "inner")
-        .groupBy("event_id", "rfid_tag", "arrival_time")
+        .groupBy(*_ARRIVAL)
         .agg(
             F.expr("round(sum(surprise), 6) AS score"),
             F.expr("max(if(surprise > 0, struct(surprise, habit), NULL)).habit AS broken_habit"),

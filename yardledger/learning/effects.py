@@ -1,4 +1,4 @@
-"""An additive model of categorical effects, fitted by medians so that wild values do not move it."""
+"""An additive model of categorical effects, fitted by medians to withstand wild values."""
 
 from __future__ import annotations
 

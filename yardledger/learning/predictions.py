@@ -52,7 +52,7 @@ def cancellation_risk(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def turnaround_times(visits: DataFrame, cutoff: date) -> DataFrame:
-    """Predict the length of the completed visits from ``cutoff`` on, by gas type and hour of day."""
+    """Predict the length of the completed visits from ``cutoff`` on, by gas type and hour."""
     longest = LONGEST_VISIT.total_seconds()
     examples = materialize(
         visits.where("completed_at IS NOT NULL").selectExpr(
@@ -65,11 +65,10 @@ def turnaround_times(visits: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     fitted = median_effects(examples, "target", ["gas", "hour"], prior_rows=2)
+    # With nothing to learn from, the guess is a quarter of the longest visit.
+    seconds = f"least(greatest(coalesce(expm1(fitted), {longest / 4}), 0), {longest})"
     return fitted.where("target IS NULL").selectExpr(
-        "event_id",
-        "gas_type",
-        "actual_seconds",
-        f"least(greatest(coalesce(expm1(fitted), {longest / 4}), 0), {longest}) AS predicted_seconds",
+        "event_id", "gas_type", "actual_seconds", f"{seconds} AS predicted_seconds"
     )
 
 

@@ -102,6 +102,7 @@ def _buyers_per_group(bought: DataFrame, members: DataFrame) -> DataFrame:
 
 def _votes(bought: DataFrame, members: DataFrame, customer_count: int) -> DataFrame:
     """Per group, its buyers of each product plus the prior; for everyone, the prior alone."""
-    outside = bought.selectExpr(f"{_EVERYONE}L", "product_id", "buyers", "0L AS in_group").distinct()
+    everyone = bought.selectExpr(f"{_EVERYONE}L", "product_id", "buyers", "0L").distinct()
+    counts = _buyers_per_group(bought, members).union(everyone)
     votes = f"in_group + {_PRIOR_CUSTOMERS} * buyers / {customer_count} AS votes"
-    return _buyers_per_group(bought, members).union(outside).selectExpr("group_id", "product_id", votes)
+    return counts.selectExpr("group_id", "product_id", votes)

@@ -29,10 +29,10 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 7) -> Da
         .withColumn("recency_days", F.datediff(today, "last_order"))
         .select("partner_id", "recency_days", "order_count", "spend")
     )
-    moments = customers.selectExpr(*[f"array(avg({f}), stddev_pop({f}))" for f in _FEATURES]).first()
+    moments = customers.selectExpr(*[f"array(avg({f}), stddev_pop({f}))" for f in _FEATURES])
     standardised = [
         (F.expr(feature) - mean) / spread
-        for feature, (mean, spread) in zip(_FEATURES, moments, strict=True)
+        for feature, (mean, spread) in zip(_FEATURES, moments.first(), strict=True)
         if spread
     ]
     if not standardised:

@@ -82,7 +82,10 @@ PRODUCTS = Model(
 LOCATIONS = Model(
     "stock.location",
     "erp_locations",
-    (Field.of("usage", FieldType.TEXT), Field.of("location_id", FieldType.PAIR, "parent_id", "parent_name")),
+    (
+        Field.of("usage", FieldType.TEXT),
+        Field.of("location_id", FieldType.PAIR, "parent_id", "parent_name"),
+    ),
 )
 
 SYNCED_MODELS = (ORDERS, ORDER_LINES, QUANTS)

@@ -45,8 +45,9 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
             "a.item AS item_a",
             "b.item AS item_b",
             "if(a.cut <= b.cut, b.item, a.item) AS probed",
-            *[f"if(a.cut <= b.cut, a.skipped, b.skipped)[{i}] AS {p}" for i, p in enumerate(probes)],
+            "if(a.cut <= b.cut, a.skipped, b.skipped) AS skipped",
         )
+        .selectExpr("*", *[f"skipped[{index}] AS {probe}" for index, probe in enumerate(probes)])
         .groupBy("item_a", "item_b", "probed", *probes)
         .agg(F.expr("count(*) AS shared"))
     )

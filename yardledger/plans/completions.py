@@ -27,7 +27,7 @@ def mark_pickings_done(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_picking_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the write-back against an ERP that drops logins and calls; one result per picking."""
+    """Rehearse the write-back against an ERP that drops logins and calls; return the results."""
     inputs = Inputs(spark, data_dir)
     completed = completions.completed_pickings(inputs.completions, inputs.orders)
     no_pauses = WritePolicy(first_pause_seconds=0)
@@ -46,7 +46,9 @@ def write_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the station feed against a patchy endpoint; return the error log."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    stations.notify_and_log(warehouse, inputs.station_rows, inputs.orders, patchy_endpoint, RUN_TIME)
+    stations.notify_and_log(
+        warehouse, inputs.station_rows, inputs.orders, patchy_endpoint, RUN_TIME
+    )
     log = warehouse.table(WEBHOOK_ERROR_LOG).read(bookkeeping=True)
     return log.selectExpr("_event_id AS event_id", *WEBHOOK_ERROR_LOG.columns)
 

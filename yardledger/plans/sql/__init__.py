@@ -14,8 +14,8 @@ _SHARED = "decoded_inputs"
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    names = (entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
-    return sorted(name for name in names if name.isidentifier() and name[0] != "_" and name != _SHARED)
+    statements = (entry.name for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in statements} - {_SHARED})
 
 
 def statement(query: str) -> str:

@@ -131,7 +131,8 @@ def scan_product_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_line_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the unit cost that each line of the batch is given."""
-    return Inputs(spark, data_dir).extracts.batch(ORDER_LINES).select("source_id", "product_id", "cost")
+    batch = Inputs(spark, data_dir).extracts.batch(ORDER_LINES)
+    return batch.select("source_id", "product_id", "cost")
 
 
 def last_write_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +281,9 @@ def log_delivery_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(WEBHOOK_ERROR_LOG)
 
 
-def _fields_of_type(spark: SparkSession, data_dir: str, field_type: FieldType, *columns: str) -> DataFrame:
+def _fields_of_type(
+    spark: SparkSession, data_dir: str, field_type: FieldType, *columns: str
+) -> DataFrame:
     return profiling.decoded_fields(Inputs(spark, data_dir).extracts, MODELS, field_type, columns)
 
 

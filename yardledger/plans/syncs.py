@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 from functools import reduce
 
@@ -18,6 +17,7 @@ from yardledger.schemas import CORE_TABLES, INVENTORY_STOCK, SALE_ORDER, SALE_OR
 from yardledger.sinks.database import Database
 from yardledger.sync import exports, staging
 from yardledger.sync.extracts import EVERYTHING
+from yardledger.sync.jobs import FULL_RUN, JobResult, Sync
 
 _SYNCED_TABLES = (SALE_ORDER, SALE_ORDER_LINE, INVENTORY_STOCK)
 
@@ -65,9 +65,7 @@ def sync_lines_changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both sync jobs and report what each of the three tables received."""
-    results = Inputs(spark, data_dir).new_sync(*_SYNCED_TABLES).attempt("orders", "inventory")
-    if failures := [result.message for result in results if result.status_code != 200]:
-        raise RuntimeError(" ".join(failures))
+    results = _run_both(Inputs(spark, data_dir).new_sync(*_SYNCED_TABLES))
     reports = [report for result in results for report in result.reports]
     rows = [{name: getattr(report, name) for name in _REPORT.columns} for report in reports]
     return small_frame(spark, rows, _REPORT.ddl)
@@ -88,7 +86,7 @@ def run_syncs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("synced_at") == moment(run.run_time)).alias("stamped_rows"),
         )
         for attempt, run in attempts.items()
-        for result in run.attempt("orders", "inventory")
+        for result in _run_both(run)
         for table_name, bad_rows in result.bad_rows.items()
     ]
     return reduce(DataFrame.unionByName, states)
@@ -131,7 +129,7 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     Without a JDBC ``url`` this uses an in-memory database, which only a local session can reach.
     """
     inputs = Inputs(spark, data_dir)
-    database = Database(spark, url or f"jdbc:derby:memory:stock_{uuid.uuid4().hex};create=true")
+    database = Database(spark, url) if url else Database.in_memory(spark)
     batch = inputs.extracts.batch(QUANTS).withColumn("synced_at", moment(RUN_TIME))
     database.publish(INVENTORY_STOCK, inputs.stock)
     database.publish(INVENTORY_STOCK, batch)
@@ -174,3 +172,11 @@ def export_order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     sync = Inputs(spark, data_dir).new_sync(SALE_ORDER, SALE_ORDER_LINE)
     sync.run("orders")
     return exports.publish_line_facts(sync.warehouse)
+
+
+def _run_both(sync: Sync) -> list[JobResult]:
+    """Run both jobs. Refusing bad rows is a result to show, but any other failure is an error."""
+    results = sync.attempt(*FULL_RUN)
+    if failures := [result.message for result in results if not result.bad_rows]:
+        raise RuntimeError(" ".join(failures))
+    return results

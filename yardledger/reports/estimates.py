@@ -76,10 +76,10 @@ def frequent_products(lines: DataFrame, share: float = 0.005) -> DataFrame:
     sized so that this stays below a tenth of ``share``.
     """
     threshold = 0.9 * share
-    most, counters = int(2 / share), int(50 / share)
+    sketch = f"approx_top_k(product_id, {int(2 / share)}, {int(50 / share)})"
     return (
         lines.where("product_id != 0")
-        .selectExpr(f"approx_top_k(product_id, {most}, {counters}) AS top", "count(*) AS total_records")
+        .selectExpr(f"{sketch} AS top", "count(*) AS total_records")
         .selectExpr("inline(top) AS (product_id, record_estimate)", "total_records")
         .where(f"record_estimate >= {threshold} * total_records")
     )

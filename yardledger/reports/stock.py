@@ -18,7 +18,7 @@ from yardledger.runtime import materialize
 
 
 def availability(stock: DataFrame, orders: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
-    """Free stock per product, and the days it lasts at the demand of the 28 days before ``as_of``."""
+    """Free stock per product, and how long it lasts at the demand of 28 days before ``as_of``."""
     recent = confirmed(orders).where(
         f"date_order >= TIMESTAMP_NTZ '{as_of - timedelta(days=28)}'"
         f" AND date_order < TIMESTAMP_NTZ '{as_of}'"
@@ -81,7 +81,8 @@ def allocate_to_quotations(stock: DataFrame, orders: DataFrame, lines: DataFrame
     queue = demand_of(quotations(orders), lines).select(
         "source_id", "order_id", "product_id", "qty", "date_order"
     )
-    placed = with_prior(queue, ["product_id"], ["date_order", "source_id"], qty_ahead=prior_sum("qty"))
+    oldest_first = ["date_order", "source_id"]
+    placed = with_prior(queue, ["product_id"], oldest_first, qty_ahead=prior_sum("qty"))
     free = stock.groupBy("product_id").agg(F.expr("sum(quantity - reserved_quantity) AS free"))
     return lookup_join(placed, free, "product_id").selectExpr(
         "source_id",

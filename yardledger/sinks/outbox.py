@@ -32,6 +32,9 @@ class HttpSender:
         headers = {"Content-Type": "application/json", **self.headers}
         request = urllib.request.Request(self.url, payload.encode(), headers, method="POST")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
+            # A redirect is followed without the payload, so its 200 would be a false success.
+            if reply.url != self.url:
+                raise ConnectionError("endpoint redirected the message")
             return reply.status
 
 

@@ -21,7 +21,9 @@ DONE_NOTE = "PLC_DONE"
 PICKING_MODEL = "stock.picking"
 
 _RESULT_DDL = "picking_id bigint, written boolean, error_msg string"
-_RESULT_SCHEMA = pa.schema({"picking_id": pa.int64(), "written": pa.bool_(), "error_msg": pa.utf8()})
+_RESULT_SCHEMA = pa.schema(
+    {"picking_id": pa.int64(), "written": pa.bool_(), "error_msg": pa.utf8()}
+)
 
 WRITE_BACKS = TableSpec(
     "picking_write_backs", f"{_RESULT_DDL}, _version bigint", ("picking_id",), newest_by="_version"
@@ -34,7 +36,7 @@ def mark_done(warehouse: Warehouse, completed: DataFrame, batch: MicroBatch | No
     Only the changed rows are written. Ids that the table lacks add nothing.
     """
     pickings = warehouse.table(PICKINGS)
-    named = pickings.read(keys=completed.selectExpr("picking_id AS id").distinct())
+    named = pickings.read(keys=completed.selectExpr("picking_id AS id"))
     changed = named.where(~F.col("note").eqNullSafe(DONE_NOTE))
     pickings.append(changed.withColumn("note", F.lit(DONE_NOTE)), batch)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -28,7 +29,7 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch of a named stream. A table accepts each batch once, however often it is replayed."""
+    """One batch of a named stream. A table takes it once, however often it is replayed."""
 
     stream: str
     id: int
@@ -55,7 +56,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark, self.path, self.spec = spark, path, spec
-        self.version = Location(spark, f"{path}/manifests").entry_count()
+        self.version = self._newest_version()
         self._manifest = _Manifest(spec.types)
         if self.exists:
             self._manifest = _Manifest(**json.loads(self._manifest_file(self.version).read_text()))
@@ -80,12 +81,12 @@ class Table:
         return True
 
     def read(self, *, keys: DataFrame | None = None, bookkeeping: bool = False) -> DataFrame:
-        """The current rows, or only those whose key is among ``keys``."""
+        """The current rows, or only those that match ``keys``: some or all key columns."""
         if not self.exists:
             raise TableError(f"Table {self.spec.name} does not exist at {self.path}.")
         rows = self._scan(self._manifest.folders)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if len(self._manifest.folders) > 1:
             rows = self._newest(rows)
         if "_deleted" in self._manifest.types:
@@ -93,11 +94,13 @@ class Table:
         visible = [name for name in self._manifest.types if bookkeeping or name[0] != "_"]
         return rows.selectExpr(*visible)
 
-    def highest(self, column: str) -> int:
-        """The greatest value of an integer column; 0 in an empty table."""
-        if not self._manifest.folders:
-            return 0
-        return self.read().selectExpr(f"coalesce(max({column}), 0)").first()[0]
+    def highest(self, counter: str) -> int:
+        """The last value of a column that rises from append to append; 0 in an empty table."""
+        folders = self._manifest.folders
+        for part in filter(None, (folders[-1:], folders[:-1])):
+            if (value := self._scan(part).selectExpr(f"max({counter})").first()[0]) is not None:
+                return value
+        return 0
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         """Write the table's columns of ``rows`` to a new folder that no manifest lists yet."""
@@ -166,6 +169,17 @@ class Table:
         ddl = ", ".join(f"{name} {type_}" for name, type_ in self._manifest.types.items())
         return self.spark.read.schema(ddl).parquet(*folders)
 
+    def _newest_version(self) -> int:
+        """Search the gap-free manifest numbers; a long stream leaves too many to list."""
+
+        def is_free(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/manifests/{version:010d}.json")
 

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from yardledger.models import Model
+from yardledger.models import ORDER_LINES, ORDERS, QUANTS, Model
+from yardledger.runtime import small_frame
 from yardledger.schemas import EXTRACT_DDL
 from yardledger.transport import Connection, Transport
 
 # Conditions such as ("state", "!=", "cancel"), which the ERP evaluates and which must all hold.
 Domain = Sequence[Any]
 
+# The syncs' default filters in the ERP's own terms.
+DEFAULT_DOMAINS = {
+    ORDERS: [("state", "!=", "cancel")],
+    ORDER_LINES: [("order_id.state", "!=", "cancel")],
+    QUANTS: [("location_id.usage", "=", "internal")],
+}
+
 _PAGE_SCHEMA = pa.schema({"seq": pa.int64(), "raw": pa.utf8()})
 
 
@@ -27,16 +35,28 @@ class RemoteErp:
     Attributes:
         readers: The most tasks that call the ERP at a time.
         page_size: The most records per call, which bounds a task's memory.
+        domains: By model, a filter that keeps unwanted records from ever leaving the ERP.
     """
 
     spark: SparkSession
     transport: Transport
     readers: int = 8
     page_size: int = 2000
+    domains: Mapping[Model, Domain] = field(default_factory=dict)
 
     def extract(self, model: Model) -> DataFrame:
-        """All records of a model, with the fields that the syncs use."""
-        return self.search_read(model.name, fields=[field.key for field in model.fields])
+        """The records of a model, with the fields that the syncs use."""
+        keys = [declared.key for declared in model.fields]
+        return self.search_read(model.name, self.domains.get(model, ()), keys)
+
+    def describe(self, model: str) -> DataFrame:
+        """The ``field`` names that the ERP declares for a model, with their type and label."""
+        declared = self.transport.login()(model, "fields_get", attributes=["type", "string"])
+        rows = [
+            {"field": name, "type": about["type"], "label": about.get("string", "")}
+            for name, about in sorted(declared.items())
+        ]
+        return small_frame(self.spark, rows, "field string, type string, label string")
 
     def search_read(
         self, model: str, domain: Domain = (), fields: Sequence[str] = (), limit: int = 0
@@ -78,7 +98,7 @@ class RemoteErp:
 def _pages(
     call: Connection, model: str, domain: list, fields: list[str], page_size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Page by id rather than by offset, so that concurrent edits neither skip nor repeat records."""
+    """Page by id, not by offset, so that concurrent edits neither skip nor repeat records."""
     unread = domain
     while page := call(model, "search_read", unread, fields=fields, limit=page_size, order="id"):
         rows = [{"seq": record["id"], "raw": json.dumps(record, default=str)} for record in page]

@@ -9,7 +9,7 @@ from yardledger.events import requests as bodies
 from yardledger.events.completions import judge_notices
 from yardledger.events.names import orders_named_in
 from yardledger.models import QUANTS
-from yardledger.runtime import concurrently
+from yardledger.runtime import cached, concurrently
 from yardledger.schemas import PICKINGS, SALE_ORDER, TRUCK_ARRIVAL, TableSpec
 from yardledger.sinks.pickings import mark_done
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
@@ -74,8 +74,10 @@ def start_notices(
 
     def answer(checked: DataFrame, batch: MicroBatch) -> None:
         orders = orders_named_in(checked, warehouse.read(SALE_ORDER))
-        judged = judge_notices(checked, orders, warehouse.read(PICKINGS))
-        outcomes = warehouse.table(NOTICE_OUTCOMES).append(judged, batch)
+        with cached(orders):
+            pickings = warehouse.table(PICKINGS).read(keys=orders.selectExpr("picking_id AS id"))
+            judged = judge_notices(checked, orders, pickings)
+            outcomes = warehouse.table(NOTICE_OUTCOMES).append(judged, batch)
         mark_done(warehouse, outcomes.where("reason = 'ok'"), batch)
 
     return start_stream(bodies.check_notices(requests), warehouse, "notices", answer, interval)

@@ -56,9 +56,10 @@ def start_station_feed(
     def dispatch(rows: DataFrame, batch: MicroBatch) -> None:
         orders = orders_named_in(rows, warehouse.read(SALE_ORDER))
         routed = warehouse.table(STATION_OUTCOMES).append(route(rows, orders, off_periods), batch)
+        messages = routed.where("outcome = 'notify'")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(STATION_OUTBOX).append(routed.where("outcome = 'notify'"), batch),
+            lambda: warehouse.table(STATION_OUTBOX).append(messages, batch),
             lambda: log_errors(warehouse, routed, utc_now(), batch),
         )
         if send:
@@ -84,8 +85,9 @@ def start_first_completions(
     def track(events: DataFrame, batch: MicroBatch) -> None:
         table = warehouse.table(FIRST_COMPLETIONS)
         orders = orders_named_in(events, warehouse.read(SALE_ORDER))
-        with cached(completions.with_pickings(events, orders)) as signals:
-            known = table.read(keys=signals.select("picking_id").distinct())
+        signals = completions.with_pickings(events, orders)
+        with cached(signals):
+            known = table.read(keys=signals.select("picking_id"))
             changed = table.append(_fold_signals(known, signals), batch)
         messages = changed.selectExpr("picking_id", "_new_payload AS payload")
         warehouse.table(COMPLETION_OUTBOX).append(messages.where("payload IS NOT NULL"), batch)
@@ -99,7 +101,12 @@ def start_first_completions(
 def _fold_signals(known: DataFrame, signals: DataFrame) -> DataFrame:
     """Fold new signals into their pickings' rows; ``_new_payload`` is set for a new picking."""
     fresh = signals.withColumn("payload", completions.notification_payload()).selectExpr(
-        "picking_id", "event_time AS completed_at", "feed", "event_id", "1L AS signal_count", "payload"
+        "picking_id",
+        "event_time AS completed_at",
+        "feed",
+        "event_id",
+        "1L AS signal_count",
+        "payload",
     )
     return (
         fresh.unionByName(known, allowMissingColumns=True)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from yardledger.runtime import cached, session_settings
+from yardledger.runtime import cached, is_local, session_settings
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
 
@@ -19,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,17 +39,15 @@ def start_stream(
 
     def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
         # Stateful streams switch adaptive execution off, which the handler's joins need for skew.
-        adaptive = session_settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-        with adaptive, cached(batch_rows):
-            # Counting also commits all state, even if every table then skips a replayed batch.
-            if batch_rows.count():
+        adaptive = {"spark.sql.adaptive.enabled": "true"}
+        # Caching also commits all state, even if every table then skips a replayed batch.
+        with session_settings(batch_rows.sparkSession, adaptive), cached(batch_rows) as row_count:
+            if row_count:
                 handle(batch_rows, MicroBatch(name, batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    spark = rows.sparkSession
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_settings(rows.sparkSession, _state_defaults(rows.sparkSession)):
         return writer.start(checkpointLocation=warehouse.checkpoint(name))
 
 
@@ -62,4 +61,13 @@ def start_appending(
         warehouse.table(spec).append(batch_rows, batch)
 
     mode = "update" if spec.newest_by else "append"
-    return start_stream(rows.selectExpr(*spec.columns), warehouse, spec.name, append, interval, mode)
+    stored = rows.selectExpr(*spec.columns)
+    return start_stream(stored, warehouse, spec.name, append, interval, mode)
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open. One machine gets one store per core."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -111,17 +111,18 @@ def start_overdue_alerts(
             | dict.fromkeys(("first", "last"), F.col("logged_at"))
         )
         new_spans = spans.append(_merge_spans(loadings), batch)
-        clock = spans.read().selectExpr("max(last)").first()[0]
-        overdue = F.col("deadline") < moment(clock) if clock else F.lit(False)
-
-        earlier = _with_answered(watched.read(), new_spans)
-        changes = earlier.where(F.col("answered") | (F.col("overdue") != overdue))
-        if since := events.selectExpr("min(arrival_time)").first()[0]:
-            arrivals = events.where("arrival_time IS NOT NULL").drop("logged_at")
-            in_reach = _merge_spans(spans.read().where(F.col("last") >= moment(since)))
-            unanswered = _with_answered(arrivals, in_reach).where("NOT answered")
-            changes = changes.drop("overdue").unionByName(unanswered)
-        watched.append(changes.withColumns({"overdue": overdue, "_deleted": F.col("answered")}), batch)
+        # Older spans can neither answer this batch's arrivals nor move the clock.
+        recent = spans.read().where(F.col("last") >= _earliest(events, "arrival_time", "logged_at"))
+        clock = recent.selectExpr("max(last)").first()[0]
+        is_due = F.col("deadline") < moment(clock) if clock else F.lit(False)
+
+        arrivals = events.where("arrival_time IS NOT NULL").drop("logged_at")
+        added = _with_answered(arrivals, _merge_spans(recent)).where("NOT answered")
+        changed = _with_answered(watched.read(), new_spans).where(
+            F.col("answered") | (is_due & ~F.col("overdue"))
+        )
+        flags = {"overdue": is_due, "_deleted": F.col("answered")}
+        watched.append(added.unionByName(changed.drop("overdue")).withColumns(flags), batch)
 
     new_events = (
         accepted_arrivals(arrival_requests)
@@ -153,14 +154,17 @@ def start_truck_sessions(
         new = arrivals.selectExpr(
             "rfid_tag", "arrival_time AS session_start", "arrival_time AS last_arrival"
         )
-        touched = lookup_join(sessions.read(), _extent_per_truck(new), "rfid_tag", "inner").where(
-            (F.col("session_start") <= F.col("until") + SESSION_GAP)
-            & (F.col("last_arrival") >= F.col("since") - SESSION_GAP)
+        of_trucks = sessions.read(keys=arrivals.select("rfid_tag"))
+        outdated = (
+            lookup_join(of_trucks, _extent_per_truck(new), "rfid_tag", "inner")
+            .where(F.col("session_start") <= F.col("until") + SESSION_GAP)
+            .where(F.col("last_arrival") >= F.col("since") - SESSION_GAP)
+            .select(*new.columns)
         )
-        with cached(touched.select(*new.columns)) as outdated:
-            extents = _extent_per_truck(new.union(outdated))
-            since = extents.selectExpr("min(since)").first()[0]
-            recent = history.read().where(F.col("arrival_time") >= moment(since))
+        with cached(outdated):
+            covered = new.union(outdated)
+            extents, since = _extent_per_truck(covered), _earliest(covered, "session_start")
+            recent = history.read().where(F.col("arrival_time") >= since)
             in_reach = lookup_join(recent, extents, "rfid_tag", "inner").where(
                 "arrival_time BETWEEN since AND until"
             )
@@ -170,6 +174,11 @@ def start_truck_sessions(
     return start_stream(new_arrivals, warehouse, "truck_sessions", rebuild, interval)
 
 
+def _earliest(rows: DataFrame, *times: str) -> Column:
+    """The earliest time in some rows as a literal, with which a scan can skip older files."""
+    return moment(rows.selectExpr(f"min(coalesce({', '.join(times)}))").first()[0])
+
+
 def _merge_spans(spans: DataFrame) -> DataFrame:
     grouped = spans.groupBy("order_id", "slot")
     return grouped.agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))

@@ -33,7 +33,9 @@ def dangling_ids(extracts: Extracts, pickings: DataFrame) -> DataFrame:
         return records.selectExpr(f"'{target}'", "source_id")
 
     from_orders = pointers(ORDERS, "explode(array_distinct(picking_ids)) AS missing_id")
-    from_lines = pointers(ORDER_LINES, "stack(2, 'line_order', order_id, 'line_product', product_id)")
+    from_lines = pointers(
+        ORDER_LINES, "stack(2, 'line_order', order_id, 'line_product', product_id)"
+    )
     from_quants = pointers(
         QUANTS, "stack(2, 'quant_product', product_id, 'quant_location', location_id)"
     )
@@ -51,8 +53,9 @@ def dangling_ids(extracts: Extracts, pickings: DataFrame) -> DataFrame:
         .union(held_ids("order", ORDERS))
         .union(held_ids("product", PRODUCTS))
         .union(held_ids("location", LOCATIONS))
+        .distinct()
     )
-    return lookup_join(wanted, held.distinct(), ["target", "missing_id"], "left_anti").drop("target")
+    return lookup_join(wanted, held, ["target", "missing_id"], "left_anti").drop("target")
 
 
 def stale_overwrites(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ ORDER_CHANGES = TableSpec(
 
 ORDER_LINE_FACTS = TableSpec(
     "order_line_facts",
-    """source_id bigint, order_id bigint, order_month string, date_order timestamp_ntz, state string,
-    partner_id bigint, partner_name string, product_id bigint, product_code string, qty double,
-    price_subtotal double, line_cost double""",
+    """source_id bigint, order_id bigint, order_month string, date_order timestamp_ntz,
+    state string, partner_id bigint, partner_name string, product_id bigint, product_code string,
+    qty double, price_subtotal double, line_cost double""",
     key=("source_id",),
 )
 

@@ -74,7 +74,7 @@ class Extracts:
         return rows.withColumn("fetched", F.expr("source_id IS NOT NULL") & passes.eqNullSafe(True))
 
     def counts(self, model: Model, where: Filter = None) -> DataFrame:
-        """One row: the ``unreadable`` rows, the ``fetched`` records and the ``faulty`` among them."""
+        """Count the ``unreadable`` rows, the ``fetched`` records and the ``faulty`` of those."""
         return self.marked(model, where).selectExpr(
             "count_if(source_id IS NULL) AS unreadable",
             "count_if(fetched) AS fetched",

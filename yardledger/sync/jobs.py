@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -34,6 +34,7 @@ JOBS = {
     "order-lines": (ORDER_LINES,),
     "inventory": (QUANTS,),
 }
+FULL_RUN = ("orders", "inventory")
 
 # The extracts that a table only consults; their bad rows go to that table's quarantine too.
 _CONSULTED = {ORDERS: (), ORDER_LINES: (PRODUCTS,), QUANTS: (LOCATIONS,)}
@@ -93,7 +94,10 @@ class PendingTable:
 
 @dataclass(frozen=True)
 class JobResult:
-    """How a job ended: 200 with its reports, or 500 with its error."""
+    """How a job ended: 200 with its reports, or 500 with its error.
+
+    ``bad_rows`` has a count for each of the job's tables, unless the job broke down.
+    """
 
     job: str
     status_code: int
@@ -159,8 +163,8 @@ class Sync:
         for model in models:
             marked = extracts.marked(model, self.filters.get(model))
             bad = marked.where("source_id IS NULL OR (fetched AND fault IS NOT NULL)")
-            problem = "concat_ws(' in ', fault, coalesce(bad_field, long_field))"
-            count, seq, why = bad.selectExpr("count(*)", "min(seq)", f"min_by({problem}, seq)").first()
+            problem = "min_by(concat_ws(' in ', fault, coalesce(bad_field, long_field)), seq)"
+            count, seq, why = bad.selectExpr("count(*)", "min(seq)", problem).first()
             bad_rows[model.table.name] = count
             if count:
                 examples.append(f"{count} in {model.extract}, first at seq {seq} ({why})")
@@ -175,9 +179,9 @@ class Sync:
         table, where = self.warehouse.table(model.table), self.filters.get(model)
         table.ensure()
         stored = table.read()
-        report = partial(TableReport, table.spec.name, *extracts.counts(model, where).first())
-        if not report().upserted:
-            return PendingTable(table, None, report(kept=stored.count()))
+        report = TableReport(table.spec.name, **extracts.counts(model, where).first().asDict())
+        if not report.upserted:
+            return PendingTable(table, None, replace(report, kept=stored.count()))
 
         actions = Observation()
         merged = extracts.merged(model, stored, self.run_time, where).observe(
@@ -189,4 +193,4 @@ class Sync:
         staged = table.stage(merged)
         written = staged.rows.where(F.col("synced_at") == moment(self.run_time))
         enforce_constraints(written, table.spec)
-        return PendingTable(table, staged, report(**actions.get))
+        return PendingTable(table, staged, replace(report, **actions.get))

@@ -26,7 +26,10 @@ def profile_fields(extracts: Extracts, models: Sequence[Model]) -> DataFrame:
     counts = materialize(
         records.lateralJoin(members)
         .groupBy("model", F.expr("key AS field"), F.expr(f"{value.type_name} AS json_type"))
-        .agg(F.expr("count(*) AS record_count"), F.expr(f"count_if({value.is_unset}) AS unset_count"))
+        .agg(
+            F.expr("count(*) AS record_count"),
+            F.expr(f"count_if({value.is_unset}) AS unset_count"),
+        )
     )
     # Every record has exactly one numeric id.
     totals = counts.where("field = 'id'").selectExpr("model", "record_count AS model_records")
@@ -69,5 +72,5 @@ def decoded_fields(
 
 
 def _stacked(tables: dict[Model, DataFrame], *columns: str) -> DataFrame:
-    parts = (rows.selectExpr(f"'{model.name}' AS model", *columns) for model, rows in tables.items())
+    parts = (rows.selectExpr(f"'{m.name}' AS model", *columns) for m, rows in tables.items())
     return reduce(DataFrame.unionByName, parts)

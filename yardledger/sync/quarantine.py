@@ -17,7 +17,8 @@ def quarantine_table(owner: str) -> TableSpec:
     """The quarantine that belongs to a table or job."""
     return TableSpec(
         f"{owner}_quarantine",
-        "source_table string, seq bigint, source_id bigint, reason string, field string, raw string",
+        """source_table string, seq bigint, source_id bigint, reason string, field string,
+        raw string""",
         key=("source_table", "seq"),
     )
 

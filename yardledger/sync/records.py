@@ -52,7 +52,7 @@ def sound(decoded: DataFrame) -> DataFrame:
 
 def _overrun(field: Field, model: Model) -> str:
     limits = model.table.max_lengths if model.table else {}
-    checks = [f"length({column}) > {limits[column]}" for column in field.columns if column in limits]
+    checks = [f"length({name}) > {limits[name]}" for name in field.columns if name in limits]
     return f"{field.columns[0]} IS NOT NULL AND ({' OR '.join(checks) or 'false'})"
 
 
