@@ -1,6 +1,7 @@
 """All-or-nothing tables."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -49,6 +50,12 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(warehouse, r
     assert (rows_of(before), rows_of(after)) == ([(1, "a")], [(2, "a")])
 
 
+def test_a_warehouse_can_be_moved(warehouse, rows, tmp_path):
+    warehouse.table(LOG).replace(rows((1, "a")))
+    moved = Path(warehouse.root).rename(tmp_path / "moved here")
+    assert rows_of(replace(warehouse, root=str(moved)).read(LOG)) == [(1, "a")]
+
+
 def test_the_slower_of_two_writers_fails(warehouse, rows):
     slow = warehouse.table(LOG)
     warehouse.table(LOG).replace(rows((1, "fast")))

@@ -53,20 +53,18 @@ def with_prior(
     sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"))
     group = list(by) or ["_whole"]
 
-    slices = max(sliced.rdd.getNumPartitions(), 1)
-    in_slice = _earlier(["_slice", *group], order)
-    result = sliced.repartitionById(slices, "_slice").withColumns(
-        {name: p.aggregate(F.expr(p.expression)).over(in_slice) for name, p in priors.items()}
-    )
-    if slices > 1:
+    if (slices := sliced.rdd.getNumPartitions()) > 1:
         # At most one group continues into each slice, which bounds the broadcast.
         handover = F.broadcast(_handover(sliced, group, priors))
         continues = F.expr(f"_slice = _into AND struct({', '.join(group)}) = _group")
-        result = result.join(handover, continues, "left")
+        sliced = sliced.repartitionById(slices, "_slice").join(handover, continues, "left")
     else:
-        result = result.withColumns({f"_earlier_{name}": F.lit(None) for name in priors})
+        sliced = sliced.selectExpr("*", *[f"NULL AS _earlier_{name}" for name in priors])
+
+    in_slice = _earlier(["_slice", *group], order)
+    within = {name: p.aggregate(F.expr(p.expression)).over(in_slice) for name, p in priors.items()}
     merged = [prior.merge(name, f"_earlier_{name}").alias(name) for name, prior in priors.items()]
-    return result.select(*rows.columns, *merged)
+    return sliced.withColumns(within).select(*rows.columns, *merged)
 
 
 def _handover(sliced: DataFrame, group: list[str], priors: dict[str, Prior]) -> DataFrame:

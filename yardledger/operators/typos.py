@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from yardledger.operators.joins import lookup_join
 
-# Signature positions for a typo that lacks a character and for one that has a character too many.
-# A replaced character uses its own position, from 1.
-_OMITTED, _EXTRA = 0, -1
-
 
 def one_edit_matches(typos: DataFrame, words: DataFrame) -> DataFrame:
     """Per ``typo`` with any match, its ``match_count`` and its lowest match, ``first_match``.
 
-    Both inputs are one column of distinct texts, and no typo may itself be a word. Each side
-    emits its texts with one character deleted, arranged so that a typo and a word one edit apart
-    share exactly one signature. Words are counted per signature first, so no pairs are formed.
+    Both inputs are one column of distinct texts, and no typo may itself be a word. A text's
+    *signatures* are its versions with one position cut out, or none (position 0). Words are counted
+    per signature first, so no pairs are formed. A typo then looks up:
+
+    * its own signatures, for a replaced character;
+    * itself at every position, for a character left out;
+    * each of its shortened versions at position 0, for a character too many.
     """
     typos, words = typos.toDF("text"), words.toDF("text")
     # A text costs the square of its length in signatures, so hopeless lengths go first.
@@ -25,27 +25,29 @@ def one_edit_matches(typos: DataFrame, words: DataFrame) -> DataFrame:
     hopeful = lookup_join(
         typos.withColumn("size", F.length("text")), lengths.distinct(), "size", "left_semi"
     )
+    replaced = _signatures(hopeful).where("position > 0")
+    probes = (
+        replaced.selectExpr("text AS typo", "position", "rest", "false AS once_per_run")
+        .union(replaced.where("ends_run").selectExpr("text", "0", "rest", "false"))
+        .union(hopeful.selectExpr("text", "explode(sequence(1, size + 1))", "text", "true"))
+    )
     per_signature = (
-        _signatures(words, when_shortened=_OMITTED, when_whole=_EXTRA)
-        .groupBy("position", "rest")
+        _signatures(words)
+        .groupBy("position", "rest", "ends_run")
         .agg(F.expr("count(*) AS words"), F.expr("min(text) AS word"))
     )
-    probes = _signatures(hopeful, when_shortened=_EXTRA, when_whole=_OMITTED)
     return (
         lookup_join(probes, per_signature, ["position", "rest"], "inner")
-        .groupBy(F.expr("text AS typo"))
+        .where("ends_run OR NOT once_per_run")
+        .groupBy("typo")
         .agg(F.expr("sum(words) AS match_count"), F.expr("min(word) AS first_match"))
     )
 
 
-def _signatures(texts: DataFrame, when_shortened: int, when_whole: int) -> DataFrame:
-    deletions = (
-        texts.where("text != ''")
-        .selectExpr("text", "explode(sequence(1, length(text))) AS position")
-        .withColumn("rest", F.expr("left(text, position - 1) || substr(text, position + 1)"))
-    )
-    # Deleting any character of a run gives the same text, so only the run's last one counts.
-    shortened = deletions.where("substr(text, position, 1) != substr(text, position + 1, 1)")
-    return deletions.union(shortened.selectExpr("text", f"{when_shortened}", "rest")).union(
-        texts.selectExpr("text", f"{when_whole}", "text AS rest")
+def _signatures(texts: DataFrame) -> DataFrame:
+    """Cutting any character of a run leaves the same ``rest``; ``ends_run`` picks one of them."""
+    return texts.selectExpr("text", "explode(sequence(0, length(text))) AS position").selectExpr(
+        "*",
+        "left(text, position - 1) || substr(text, position + 1) AS rest",
+        "substr(text, position, 1) != substr(text, position + 1, 1) AS ends_run",
     )

@@ -68,7 +68,7 @@ class Table:
     @property
     def folders(self) -> list[str]:
         """The Parquet folders that hold the rows; retention jobs must keep these."""
-        return list(self._manifest.folders)
+        return [self._address(folder) for folder in self._manifest.folders]
 
     def ensure(self, starting_rows: str | None = None) -> bool:
         """Create the table if it is absent, and say whether it was.
@@ -77,7 +77,8 @@ class Table:
         """
         if self.exists:
             return False
-        self._publish(folders=[starting_rows] if starting_rows else [])
+        adopted = [Location(self.spark, starting_rows).absolute()] if starting_rows else []
+        self._publish(folders=adopted)
         return True
 
     def read(self, *, keys: DataFrame | None = None, bookkeeping: bool = False) -> DataFrame:
@@ -108,8 +109,9 @@ class Table:
             raise TableError(f"Table {self.spec.name} has other columns than this job writes.")
         values = {name: name for name in self.spec.types} | {"_version": self.version + 1}
         columns = [f"CAST({values[n]} AS {type_}) AS {n}" for n, type_ in self.spec.types.items()]
-        folder = f"{self.path}/data/{self.version + 1:010d}-{uuid.uuid4().hex}"
-        rows.selectExpr(*columns).write.parquet(folder, partitionBy=list(partition_by) or None)
+        folder = f"data/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        writer = rows.selectExpr(*columns).write
+        writer.parquet(self._address(folder), partitionBy=list(partition_by) or None)
         return Staged(folder, self._scan([folder]))
 
     def commit(self, staged: Staged) -> None:
@@ -167,7 +169,11 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         ddl = ", ".join(f"{name} {type_}" for name, type_ in self._manifest.types.items())
-        return self.spark.read.schema(ddl).parquet(*folders)
+        return self.spark.read.schema(ddl).parquet(*map(self._address, folders))
+
+    def _address(self, folder: str) -> str:
+        """The table's own folders are listed relative to it, so that it can be moved or copied."""
+        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
     def _newest_version(self) -> int:
         """Search the gap-free manifest numbers; a long stream leaves too many to list."""

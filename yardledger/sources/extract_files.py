@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from yardledger.models import ANY_MODEL, Model
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.running import prior_sum, with_prior
-from yardledger.runtime import materialize
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
 from yardledger.sources.landing import file_stream_reader
@@ -75,8 +74,11 @@ class ExtractFiles:
 
 
 def _in_landing_order(lines: DataFrame, after: int) -> DataFrame:
-    """Add ``seq``, counting through the files by age. Only the sizes of file splits are sorted."""
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    """Add ``seq``, counting through the files by age. Only the sizes of file splits are sorted.
+
+    A task reads its splits in a fixed order, so a retry gives each line the same place.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
     splits = placed.groupBy(*_SPLIT).agg(F.expr("count(*) AS size"), F.expr("min(place) AS first"))
     starts = with_prior(splits, [], _SPLIT, lines_before=prior_sum("size"))
     seq = F.expr(f"{after + 1} + lines_before + place - first")

@@ -22,6 +22,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark's default starts several processes for each checkpoint file that it renames on a local disk.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -69,5 +77,6 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """The state settings that the session leaves open. One machine gets one store per core."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
+        defaults |= _LOCAL_SETTINGS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

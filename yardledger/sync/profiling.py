@@ -20,8 +20,8 @@ from yardledger.sync.records import readable
 
 def profile_fields(extracts: Extracts, models: Sequence[Model]) -> DataFrame:
     """Count the records of each model by top-level key and JSON type, and how many are unset."""
-    records = _stacked({model: readable(extracts.decoded(model.only())) for model in models}, "raw")
-    members = records.sparkSession.tvf.variant_explode(F.try_parse_json(F.col("raw").outer()))
+    records = _stacked({model: _documents(extracts, model) for model in models}, "document")
+    members = records.sparkSession.tvf.variant_explode(F.col("document").outer())
     value = JsonValue("value")
     counts = materialize(
         records.lateralJoin(members)
@@ -51,10 +51,8 @@ def sample_records(extracts: Extracts, models: Sequence[Model], per_model: int =
 
 def field_texts(extracts: Extracts, model: Model) -> DataFrame:
     """Per record, the compact JSON text of each declared field; NULL where its key is absent."""
-    records = readable(extracts.decoded(model.only()))
-    parsed = records.selectExpr("*", "try_parse_json(raw) AS document")
     texts = [f"{JsonValue.member('raw', 'document', f.key).json} AS {f.key}" for f in model.fields]
-    return parsed.selectExpr("seq", "source_id", *texts)
+    return _documents(extracts, model).selectExpr("seq", "source_id", *texts)
 
 
 def decoded_fields(
@@ -71,6 +69,14 @@ def decoded_fields(
     return _stacked(parts, "*")
 
 
+def _documents(extracts: Extracts, model: Model) -> DataFrame:
+    """The records as whole variants. The generator keeps the filter from parsing them again."""
+    landed = extracts.source.extract(model)
+    parsed = landed.selectExpr("*", "explode(array(try_parse_json(raw))) AS document")
+    source_id = JsonValue.member("raw", "document", "id").integer
+    return readable(parsed.selectExpr("*", f"{source_id} AS source_id"))
+
+
 def _stacked(tables: dict[Model, DataFrame], *columns: str) -> DataFrame:
     parts = (rows.selectExpr(f"'{m.name}' AS model", *columns) for m, rows in tables.items())
     return reduce(DataFrame.unionByName, parts)
