@@ -33,4 +33,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(data_dir, statement))
+    expected = run_sql(data_dir, statement)
+    assert len(expected), "An empty result would prove nothing."
+    assert_same_table(result.toArrow(), expected)

@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         }
@@ -58,6 +58,10 @@ def landing(spark, tmp_path) -> LandingFolder:
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep small inputs spread over all shuffle partitions, as large ones would be."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Keep small inputs spread over many tasks, as large ones would be."""
+    spread = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, spread):
         yield

@@ -1,11 +1,14 @@
-"""The command line. The ERP address and the broken line are made up for these tests."""
+"""The command line. The addresses, the key and the broken line are made up for these tests."""
 
 import pytest
 
-from tests.builders import arrival, at, order, rows_of
+from tests.builders import arrival, as_text, at, order, rows_of
+from yardledger import cli
 from yardledger.cli import ERP_KEY_VARIABLE, main
-from yardledger.models import ORDERS
-from yardledger.schemas import ARRIVAL_REQUESTS, SALE_ORDER
+from yardledger.models import MODELS, ORDERS
+from yardledger.schemas import ARRIVAL_REQUESTS, NOTICE_REQUESTS, SALE_ORDER
+from yardledger.sinks.database import Database
+from yardledger.sinks.stand_ins import PatchyErp
 from yardledger.streaming.notifications import STATION_OUTCOMES
 
 
@@ -51,3 +54,34 @@ def test_a_missing_secret_is_named(warehouse, monkeypatch):
     erp = ["--erp", "https://erp.example", "main", "sync"]
     with pytest.raises(SystemExit, match=ERP_KEY_VARIABLE):
         main(["sync", "all", "--warehouse", warehouse.root, *erp])
+
+
+def test_files_are_loaded_synced_and_published(spark, warehouse, tmp_path, capsys):
+    for model in MODELS:
+        (tmp_path / "lines" / model.name).mkdir(parents=True)
+    versions = [as_text(order(1, name=name)) for name in ("first", "second")]
+    (tmp_path / "lines" / ORDERS.name / "a.jsonl").write_text("\n".join(versions))
+    database, tables = Database.in_memory(spark), ["--warehouse", warehouse.root]
+    main(["load-files", "--input", str(tmp_path / "lines"), *tables])
+    main(["sync", "order-headers", "--loaded-files", *tables])
+    main(["publish", "sale_order", "--url", database.url, *tables])
+    assert "1 rows upserted" in capsys.readouterr().out
+    assert rows_of(database.read(SALE_ORDER), "id", "name") == [(1, "second")]
+
+
+def test_a_relayed_message_is_delivered(landing, warehouse, folders, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "HttpSender", lambda url: {'{"order_id":"SO1"}': 200}.get)
+    landing.land_requests(NOTICE_REQUESTS, (at(), {"bay": 3, "order_id": "SO1"}))
+    main(["stream", "relay", *folders])
+    main(["deliver", "relay_outbox", "--warehouse", warehouse.root, "--url", "https://a.example"])
+    assert "1 of 1 delivered" in capsys.readouterr().out
+
+
+def test_write_back_reports_what_it_wrote(landing, warehouse, folders, monkeypatch, capsys):
+    monkeypatch.setenv(ERP_KEY_VARIABLE, "made-up")
+    monkeypatch.setattr(cli, "XmlRpcTransport", lambda *address, api_key: PatchyErp())
+    landing.land(SALE_ORDER, [{"name": "SO1", "picking_id": 5}])
+    landing.land_station_rows((1, at(), "SO1", "S3a"), (2, at(), "SO1", "S3b"))
+    warehouse.table(SALE_ORDER).ensure(landing.path(SALE_ORDER))
+    assert main(["write-back", *folders, "--erp", "https://erp.example", "main", "sync"]) == 0
+    assert "1 of 1 written" in capsys.readouterr().out

@@ -12,7 +12,7 @@ from yardledger.schemas import (
     WEBHOOK_ERROR_LOG,
 )
 from yardledger.sinks.pickings import mark_done
-from yardledger.sinks.stand_ins import patchy_endpoint
+from yardledger.sinks.stand_ins import PATCHY_ENDPOINT
 
 ORDERS = [
     {"source_id": 5, "name": "SHARED", "picking_id": 50},
@@ -95,7 +95,7 @@ def test_the_error_log_takes_each_failure_once_and_continues_its_ids(landing, wa
     for hour, rows in enumerate([first, [*first, (1, at(), "BARE", "S3a")]]):
         landing.land_station_rows(*rows)
         notify_and_log(
-            warehouse, landing.station_rows, landing.orders, patchy_endpoint, at(hours=hour)
+            warehouse, landing.station_rows, landing.orders, PATCHY_ENDPOINT, at(hours=hour)
         )
     assert rows_of(warehouse.read(WEBHOOK_ERROR_LOG)) == [
         (1, "trg_S3a_AfterInsert", 17, "endpoint unavailable", at()),

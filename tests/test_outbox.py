@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import frame, rows_of
 from yardledger.schemas import TableSpec
-from yardledger.sinks.outbox import HttpSender, drain
+from yardledger.sinks.outbox import Endpoint, HttpSender, drain
 
 OUTBOX = TableSpec("outbox", "event_id bigint, payload string", key=("event_id",))
 
@@ -21,7 +21,7 @@ def test_each_message_is_sent_once_and_fails_alone(spark, warehouse, tmp_path):
 
     for messages in ([(1, "200"), (2, "503"), (3, "hang")], [(4, "204")], []):
         warehouse.table(OUTBOX).append(frame(spark, OUTBOX.ddl, messages))
-        results = drain(warehouse, OUTBOX, send, senders=2)
+        results = drain(warehouse, OUTBOX, Endpoint(send, connections=2))
     assert rows_of(results, "event_id", "delivered", "error_msg") == [
         (1, True, None),
         (2, False, "endpoint answered 503"),
@@ -32,6 +32,14 @@ def test_each_message_is_sent_once_and_fails_alone(spark, warehouse, tmp_path):
     assert sent == ["200", "204", "503", "hang"]
 
 
+def test_a_retry_sends_only_the_failed_messages(spark, warehouse):
+    warehouse.table(OUTBOX).append(frame(spark, OUTBOX.ddl, [(1, "a"), (2, "b"), (3, "c")]))
+    drain(warehouse, OUTBOX, Endpoint({"a": 200, "b": 500, "c": 500}.get))
+    results = drain(warehouse, OUTBOX, Endpoint({"a": 409, "b": 200, "c": 404}.get), True)
+    errors = rows_of(results, "event_id", "error_msg")
+    assert errors == [(1, None), (2, None), (3, "endpoint answered 404")]
+
+
 def test_the_http_sender_posts_json(monkeypatch):
     urlopen = MagicMock()
     reply = urlopen.return_value.__enter__.return_value

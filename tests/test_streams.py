@@ -11,7 +11,6 @@ from tests.comparison import assert_matches_sql
 from yardledger.events.stations import STATION_OUTBOX, OffPeriod
 from yardledger.models import ORDERS, QUANTS
 from yardledger.plans import sql
-from yardledger.runtime import session_settings
 from yardledger.schemas import (
     ARRIVAL_REQUESTS,
     INVENTORY_STOCK,
@@ -22,7 +21,7 @@ from yardledger.schemas import (
     TRUCK_ARRIVAL,
     WEBHOOK_ERROR_LOG,
 )
-from yardledger.sinks.stand_ins import patchy_endpoint
+from yardledger.sinks.stand_ins import PATCHY_ENDPOINT
 from yardledger.sinks.warehouse import Table
 from yardledger.sources.landing import Landing
 from yardledger.streaming import ingest, monitors, notifications, visits
@@ -71,12 +70,6 @@ class RoughRun:
         return append
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
-
-
 @pytest.fixture
 def rough(spark, small_tables, landing, warehouse, monkeypatch):
     tables = Landing(spark, small_tables)
@@ -117,7 +110,7 @@ def test_inventory(rough, warehouse):
 
 
 def test_station_feed_with_delivery(rough, warehouse):
-    rough.feed(notifications.start_station_feed, STATION_LOGS, send=patchy_endpoint)
+    rough.feed(notifications.start_station_feed, STATION_LOGS, endpoint=PATCHY_ENDPOINT)
     outcomes = warehouse.read(notifications.STATION_OUTCOMES).drop("logged_at", "station")
     rough.check(outcomes, "stream_station_notifications")
     outbox = warehouse.read(STATION_OUTBOX).select("event_id", "payload")

@@ -25,8 +25,8 @@ from yardledger.schemas import (
     STATION_LOGS,
 )
 from yardledger.sinks.database import Database
-from yardledger.sinks.outbox import HttpSender, drain
-from yardledger.sinks.pickings import write_back
+from yardledger.sinks.outbox import Endpoint, HttpSender, drain
+from yardledger.sinks.pickings import WritePolicy, write_back
 from yardledger.sinks.warehouse import Warehouse
 from yardledger.sources import ExtractSource
 from yardledger.sources.extract_files import ExtractFiles
@@ -114,15 +114,15 @@ def _stream(options: Namespace) -> None:
         periods = [
             OffPeriod(station, *map(datetime.fromisoformat, ends)) for station, *ends in options.off
         ]
-        sender = HttpSender(options.endpoint) if options.endpoint else None
-        start = partial(start, off_periods=periods, send=sender)
+        start = partial(start, off_periods=periods, endpoint=options.url and _endpoint(options))
     query = start(*map(landing.stream, inputs), warehouse=warehouse, interval=options.interval)
     query.awaitTermination()
 
 
 def _deliver(options: Namespace) -> None:
     """Post an outbox's unsent messages to an endpoint."""
-    results = drain(_warehouse(options), _OUTBOXES[options.outbox], HttpSender(options.endpoint))
+    outbox = _OUTBOXES[options.outbox]
+    results = drain(_warehouse(options), outbox, _endpoint(options), options.retry_failed)
     delivered, total = results.selectExpr("count_if(delivered)", "count(*)").first()
     print(f"{delivered} of {total} delivered")
 
@@ -132,7 +132,8 @@ def _write_back(options: Namespace) -> int:
     warehouse = _warehouse(options)
     events = Inputs(warehouse.spark, options.input).completions
     completed = completions.completed_pickings(events, warehouse.read(SALE_ORDER))
-    results = write_back(warehouse, completed, _transport(options))
+    policy = WritePolicy(writers=options.connections)
+    results = write_back(warehouse, completed, _transport(options), policy)
     written, total = results.selectExpr("count_if(written)", "count(*)").first()
     print(f"{written} of {total} written")
     return int(written < total)
@@ -144,7 +145,7 @@ def _publish(options: Namespace) -> None:
     account = {}
     if options.user:
         account = {"user": options.user, "password": _secret(DATABASE_PASSWORD_VARIABLE)}
-    database = Database(warehouse.spark, options.url, account)
+    database = Database(warehouse.spark, options.url, account, options.connections)
     print(database.publish(spec, warehouse.read(spec).where(options.where)), "rows upserted")
 
 
@@ -198,12 +199,13 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "--input", "--warehouse")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="keep running, such as every '30 seconds'")
-    stream.add_argument("--endpoint", help="stations only: also deliver to this URL")
+    stream.add_argument("--url", help="stations only: also deliver to this URL")
     _repeatable(stream, "--off", ("STATION", "START", "END"), "stations only: switch a feed off")
 
     deliver = command("deliver", _deliver, "--warehouse")
     deliver.add_argument("outbox", choices=_OUTBOXES)
-    deliver.add_argument("--endpoint", required=True, help="the URL to post to")
+    deliver.add_argument("--url", required=True, help="the URL to post to")
+    deliver.add_argument("--retry-failed", action="store_true", help="also resend failed messages")
 
     write = command("write-back", _write_back, "--input", "--warehouse")
     write.add_argument("--erp", required=True, **erp)
@@ -219,6 +221,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help="a new folder for the result; without it, show a few rows")
 
     command("queries", _queries)
+    for sub in (sync, stream, deliver, write, publish):
+        sub.add_argument("--connections", type=int, default=8, help="the most to an outside system")
     return parser
 
 
@@ -234,10 +238,14 @@ def _source(options: Namespace, warehouse: Warehouse) -> ExtractSource:
     if options.erp:
         replaced = dict(options.where)
         domains = {m: d for m, d in DEFAULT_DOMAINS.items() if m.table.name not in replaced}
-        return RemoteErp(warehouse.spark, _transport(options), domains=domains)
+        return RemoteErp(warehouse.spark, _transport(options), options.connections, domains=domains)
     return Landing(warehouse.spark, options.input) if options.input else ExtractFiles(warehouse)
 
 
+def _endpoint(options: Namespace) -> Endpoint:
+    return Endpoint(HttpSender(options.url), options.connections)
+
+
 def _transport(options: Namespace) -> XmlRpcTransport:
     return XmlRpcTransport(*options.erp, api_key=_secret(ERP_KEY_VARIABLE))
 

@@ -16,7 +16,7 @@ from yardledger.events.names import resolve
 from yardledger.functions.times import moment
 from yardledger.runtime import materialize
 from yardledger.schemas import WEBHOOK_ERROR_LOG, TableSpec
-from yardledger.sinks.outbox import Sender, drain
+from yardledger.sinks.outbox import Endpoint, drain
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
 
 STATION_OUTBOX = TableSpec(
@@ -74,11 +74,11 @@ def route(
     )
 
 
-def deliver(warehouse: Warehouse, routed: DataFrame, send: Sender) -> DataFrame:
+def deliver(warehouse: Warehouse, routed: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Queue the notifications that are not queued yet, drain the outbox and return all results."""
     outbox = warehouse.table(STATION_OUTBOX)
     outbox.append(outbox.absent(routed.where("outcome = 'notify'"), ["event_id"]))
-    return drain(warehouse, STATION_OUTBOX, send)
+    return drain(warehouse, STATION_OUTBOX, endpoint)
 
 
 def log_errors(
@@ -97,9 +97,13 @@ def log_errors(
 
 
 def notify_and_log(
-    warehouse: Warehouse, station_rows: DataFrame, orders: DataFrame, send: Sender, now: datetime
+    warehouse: Warehouse,
+    station_rows: DataFrame,
+    orders: DataFrame,
+    endpoint: Endpoint,
+    now: datetime,
 ) -> None:
     """The whole feed as a batch job: route, deliver, and log what failed in either step."""
     routed = materialize(route(station_rows, orders))
-    results = deliver(warehouse, routed, send)
+    results = deliver(warehouse, routed, endpoint)
     log_errors(warehouse, routed.unionByName(results, allowMissingColumns=True), now)

@@ -9,7 +9,7 @@ from yardledger.events.requests import judge_arrivals
 from yardledger.plans.inputs import RUN_TIME, Inputs
 from yardledger.schemas import ARRIVAL_REQUESTS, PICKINGS, SALE_ORDER, WEBHOOK_ERROR_LOG
 from yardledger.sinks.pickings import WritePolicy, mark_done, write_back
-from yardledger.sinks.stand_ins import PatchyErp, patchy_endpoint
+from yardledger.sinks.stand_ins import PATCHY_ENDPOINT, PatchyErp
 
 
 def classify_arrival_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +30,15 @@ def live_picking_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the write-back against an ERP that drops logins and calls; return the results."""
     inputs = Inputs(spark, data_dir)
     completed = completions.completed_pickings(inputs.completions, inputs.orders)
-    no_pauses = WritePolicy(first_pause_seconds=0)
-    return write_back(inputs.new_warehouse(), completed, PatchyErp(), no_pauses)
+    flat_out = WritePolicy(writers=spark.sparkContext.defaultParallelism, first_pause_seconds=0)
+    return write_back(inputs.new_warehouse(), completed, PatchyErp(), flat_out)
 
 
 def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse draining the station outbox to a patchy endpoint; one result per message."""
     inputs = Inputs(spark, data_dir)
     routed = stations.route(inputs.station_rows, inputs.orders)
-    results = stations.deliver(inputs.new_warehouse(), routed, patchy_endpoint)
+    results = stations.deliver(inputs.new_warehouse(), routed, PATCHY_ENDPOINT)
     return results.select("event_id", "order_id", "picking_id", "delivered", "error_msg")
 
 
@@ -47,7 +47,7 @@ def write_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     stations.notify_and_log(
-        warehouse, inputs.station_rows, inputs.orders, patchy_endpoint, RUN_TIME
+        warehouse, inputs.station_rows, inputs.orders, PATCHY_ENDPOINT, RUN_TIME
     )
     log = warehouse.table(WEBHOOK_ERROR_LOG).read(bookkeeping=True)
     return log.selectExpr("_event_id AS event_id", *WEBHOOK_ERROR_LOG.columns)

@@ -24,7 +24,7 @@ from yardledger.schemas import (
     TRUCK_ARRIVAL,
     WEBHOOK_ERROR_LOG,
 )
-from yardledger.sinks.stand_ins import patchy_endpoint
+from yardledger.sinks.stand_ins import PATCHY_ENDPOINT
 from yardledger.streaming.runner import start_appending
 from yardledger.sync import profiling
 from yardledger.sync.extracts import in_key_order
@@ -277,7 +277,7 @@ def log_delivery_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     routed = stations.route(inputs.station_rows, inputs.orders)
-    stations.log_errors(warehouse, stations.deliver(warehouse, routed, patchy_endpoint), RUN_TIME)
+    stations.log_errors(warehouse, stations.deliver(warehouse, routed, PATCHY_ENDPOINT), RUN_TIME)
     return warehouse.read(WEBHOOK_ERROR_LOG)
 
 

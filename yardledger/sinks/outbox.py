@@ -16,13 +16,25 @@ from pyspark.sql import DataFrame
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import Warehouse
 
-# Posts one JSON payload and returns the HTTP status of the reply, or raises.
-Sender = Callable[[str], int]
+_RESULT_DDL = "delivered boolean, error_msg string"
+
+
+@dataclass(frozen=True)
+class Endpoint:
+    """Where messages go.
+
+    Attributes:
+        send: Posts one JSON payload and returns the HTTP status of the reply, or raises.
+        connections: The most tasks that may post at a time; without it, one per core.
+    """
+
+    send: Callable[[str], int]
+    connections: int | None = None
 
 
 @dataclass(frozen=True)
 class HttpSender:
-    """A :data:`Sender` that posts to a URL."""
+    """An :class:`Endpoint`'s ``send`` that posts to a URL."""
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -39,32 +51,38 @@ class HttpSender:
 
 
 def results_of(outbox: TableSpec) -> TableSpec:
-    """The table that holds each sent message of an outbox with ``delivered`` and ``error_msg``."""
-    ddl = f"{outbox.ddl}, delivered boolean, error_msg string"
-    return TableSpec(f"{outbox.name}_results", ddl, outbox.key)
+    """The table that holds each sent message of an outbox with its latest result."""
+    ddl = f"{outbox.ddl}, {_RESULT_DDL}, _version bigint"
+    return TableSpec(f"{outbox.name}_results", ddl, outbox.key, newest_by="_version")
 
 
-def drain(warehouse: Warehouse, outbox: TableSpec, send: Sender, senders: int = 8) -> DataFrame:
+def drain(
+    warehouse: Warehouse, outbox: TableSpec, endpoint: Endpoint, retry_failed: bool = False
+) -> DataFrame:
     """Send every message that has no result yet, and return all results.
 
-    ``senders`` tasks post at a time, which is what protects the endpoint. A failure is recorded
-    for its message and stops nothing.
+    A failure is recorded for its message and stops nothing. ``retry_failed`` sends those messages
+    again too, as is needed after an outage.
     """
     results = warehouse.table(results_of(outbox))
-    pending = results.absent(warehouse.read(outbox), outbox.key).select(*outbox.columns)
+    results.ensure()
+    settled = results.read().where("delivered" if retry_failed else "true")
+    pending = warehouse.read(outbox).join(settled, list(outbox.key), "left_anti")
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            errors = [_attempt(send, payload) for payload in batch["payload"].to_pylist()]
+            errors = [_attempt(endpoint.send, text) for text in batch["payload"].to_pylist()]
             column = pa.array(errors, pa.string())
             with_flag = batch.append_column("delivered", column.is_null())
             yield with_flag.append_column("error_msg", column)
 
-    results.append(pending.repartition(senders, *outbox.key).mapInArrow(send_all, results.spec.ddl))
+    tasks = endpoint.connections or warehouse.spark.sparkContext.defaultParallelism
+    shares = pending.select(*outbox.columns).repartition(tasks, *outbox.key)
+    results.append(shares.mapInArrow(send_all, f"{outbox.ddl}, {_RESULT_DDL}"))
     return results.read()
 
 
-def _attempt(send: Sender, payload: str) -> str | None:
+def _attempt(send: Callable[[str], int], payload: str) -> str | None:
     """Post one message and return what went wrong, if anything."""
     try:
         status = send(payload)

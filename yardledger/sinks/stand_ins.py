@@ -6,16 +6,20 @@ import itertools
 import json
 from typing import Any
 
+from yardledger.sinks.outbox import Endpoint
 from yardledger.transport import Connection
 
 
-def patchy_endpoint(payload: str) -> int:
+def _post_patchily(payload: str) -> int:
     """Answer 200, but fail for every picking whose id is divisible by 17."""
     if json.loads(payload)["picking_id"] % 17 == 0:
         raise ConnectionError("endpoint unavailable")
     return 200
 
 
+PATCHY_ENDPOINT = Endpoint(_post_patchily)
+
+
 class PatchyErp:
     """Accepts any call, but fails every other login and the third call on each connection."""
 

@@ -15,7 +15,7 @@ from yardledger.events.stations import STATION_OUTBOX, OffPeriod, log_errors, ro
 from yardledger.functions.times import utc_now
 from yardledger.runtime import cached, concurrently
 from yardledger.schemas import SALE_ORDER, WEBHOOK_ERROR_LOG, TableSpec
-from yardledger.sinks.outbox import Sender, drain
+from yardledger.sinks.outbox import Endpoint, drain
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
 from yardledger.streaming.runner import start_stream
 
@@ -44,12 +44,12 @@ def start_station_feed(
     warehouse: Warehouse,
     interval: str | None = None,
     off_periods: Sequence[OffPeriod] = (),
-    send: Sender | None = None,
+    endpoint: Endpoint | None = None,
 ) -> StreamingQuery:
     """Route each new station row, once, to the outbox or the error log.
 
-    Each batch sees the order table as it then stands, and an outcome is never revised. With
-    ``send``, the stream also drains the outbox and logs the deliveries that fail.
+    Each batch sees the order table as it then stands, and an outcome is never revised. With an
+    ``endpoint``, the stream also drains the outbox and logs the deliveries that fail.
     """
     warehouse.ensure(STATION_OUTCOMES, STATION_OUTBOX, WEBHOOK_ERROR_LOG)
 
@@ -62,8 +62,8 @@ def start_station_feed(
             lambda: warehouse.table(STATION_OUTBOX).append(messages, batch),
             lambda: log_errors(warehouse, routed, utc_now(), batch),
         )
-        if send:
-            log_errors(warehouse, drain(warehouse, STATION_OUTBOX, send), utc_now())
+        if endpoint:
+            log_errors(warehouse, drain(warehouse, STATION_OUTBOX, endpoint), utc_now())
 
     new_rows = completions.distinct_station_rows(station_logs)
     return start_stream(new_rows, warehouse, "station_feed", dispatch, interval)

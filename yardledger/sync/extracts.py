@@ -115,6 +115,11 @@ class Extracts:
         return costed.withColumn("cost", F.expr("coalesce(cost, 0D)"))
 
 
+def filtering_models(model: Model, where: Filter = None) -> list[Model]:
+    """The other models that a filter reads, cut down to the fields that it needs."""
+    return [_PARENT_FILTERS[model][1]] if where is None and model in _PARENT_FILTERS else []
+
+
 def in_key_order(records: DataFrame, limit: int = 0) -> DataFrame:
     """Add ``position``, from 1 by id and then landing order. Keep the first ``limit``; 0 is all."""
     order = ["source_id", "seq"]

@@ -22,7 +22,7 @@ from yardledger.operators.constraints import enforce_constraints
 from yardledger.runtime import concurrently, materialize
 from yardledger.sinks.warehouse import Staged, Table, Warehouse
 from yardledger.sources import ExtractSource
-from yardledger.sync.extracts import Extracts, Filter
+from yardledger.sync.extracts import Extracts, Filter, filtering_models
 from yardledger.sync.quarantine import all_rejected_rows, quarantine_table, without_sound_text
 
 log = logging.getLogger(__name__)
@@ -132,15 +132,13 @@ class Sync:
 
     def prepare(self, job: str) -> list[PendingTable]:
         """Do all of a job but commit its tables."""
-        spark, models = self.warehouse.spark, JOBS[job]
-        inputs = [each for model in models for each in (model, *_CONSULTED[model])]
-        copies = concurrently(spark, *[partial(self._decode_once, model) for model in inputs])
-        extracts = Extracts(self.source, {m.name: c for m, c in zip(inputs, copies, strict=True)})
+        models = JOBS[job]
+        extracts = self._decode_once(models)
         if self.strict:
             self._refuse_bad_rows(extracts, models)
         merges = [partial(self._merge, extracts, model) for model in models]
         quarantines = [partial(self._quarantine, extracts, model) for model in models]
-        return concurrently(spark, *merges, *quarantines)[: len(merges)]
+        return concurrently(self.warehouse.spark, *merges, *quarantines)[: len(merges)]
 
     def _attempt(self, job: str) -> JobResult:
         try:
@@ -155,8 +153,17 @@ class Sync:
         bad_rows = {report.table_name: report.unreadable + report.faulty for report in reports}
         return JobResult(job, 200, f"Done. {'; '.join(counts)}.", reports, bad_rows)
 
-    def _decode_once(self, model: Model) -> DataFrame:
-        return materialize(without_sound_text(Extracts(self.source).decoded(model)))
+    def _decode_once(self, models: tuple[Model, ...]) -> Extracts:
+        """Store a decoded copy of each extract that the models' tables depend on."""
+        partly = [each for m in models for each in filtering_models(m, self.filters.get(m))]
+        wholly = [each for m in models for each in (m, *_CONSULTED[m])]
+        needed = {model.name: model for model in [*partly, *wholly]}
+
+        def store(model: Model) -> DataFrame:
+            return materialize(without_sound_text(Extracts(self.source).decoded(model)))
+
+        copies = concurrently(self.warehouse.spark, *[partial(store, m) for m in needed.values()])
+        return Extracts(self.source, dict(zip(needed, copies, strict=True)))
 
     def _refuse_bad_rows(self, extracts: Extracts, models: tuple[Model, ...]) -> None:
         bad_rows, examples = {}, []
