@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             # Short runs on small tables finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

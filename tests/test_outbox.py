@@ -1,9 +1,11 @@
 """Draining an outbox. The address and the key are made up for these tests."""
 
+import os
 import uuid
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import frame, rows_of
 from yardledger.schemas import TableSpec
@@ -32,6 +34,17 @@ def test_each_message_is_sent_once_and_fails_alone(spark, warehouse, tmp_path):
     assert sent == ["200", "204", "503", "hang"]
 
 
+def test_a_task_that_dies_sends_again_but_stores_one_result(spark, warehouse):
+    def send(payload):
+        if payload == "c" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return 200
+
+    warehouse.table(OUTBOX).append(frame(spark, OUTBOX.ddl, enumerate("abcd")))
+    results = drain(warehouse, OUTBOX, Endpoint(send, connections=1))
+    assert rows_of(results, "event_id", "delivered") == [(n, True) for n in range(4)]
+
+
 def test_a_retry_sends_only_the_failed_messages(spark, warehouse):
     warehouse.table(OUTBOX).append(frame(spark, OUTBOX.ddl, [(1, "a"), (2, "b"), (3, "c")]))
     drain(warehouse, OUTBOX, Endpoint({"a": 200, "b": 500, "c": 500}.get))

@@ -5,10 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import at, order, rows_of
 from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS
-from yardledger.schemas import INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE
+from yardledger.schemas import EXTRACT_DDL, INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE
 from yardledger.sync import exports, staging
 from yardledger.sync.extracts import EVERYTHING, Extracts
 from yardledger.sync.jobs import Sync, TableReport
@@ -113,6 +114,22 @@ def test_a_stop_between_the_commits_is_repaired_by_a_rerun(landing, warehouse):
     assert rows_of(warehouse.read(SALE_ORDER_LINE), "source_id", "synced_at") == [(1, NOW)]
 
 
+def test_tasks_that_die_halfway_change_neither_rows_nor_counts(spark, landing, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    def extract(model):
+        return landing.extract(model).repartition(3).mapInArrow(die_on_first_attempt, EXTRACT_DDL)
+
+    landing.land_records(ORDERS, *map(order, range(1, 51)), None)
+    sync = Sync(SimpleNamespace(spark=spark, extract=extract), warehouse)
+    assert sync.run("order-headers") == [TableReport("sale_order", 1, 50, 0, inserted=50)]
+    ids = rows_of(warehouse.read(SALE_ORDER), "id", "source_id")
+    assert ids == [(n, n) for n in range(1, 51)]
+
+
 def test_exporting_again_replaces_the_month_folders(sync, landing, warehouse):
     landing.land(SALE_ORDER_LINE, [{"source_id": 1, "order_id": 10}, {"source_id": 2}])
     warehouse.table(SALE_ORDER_LINE).ensure(landing.path(SALE_ORDER_LINE))

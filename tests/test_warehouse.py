@@ -74,13 +74,14 @@ def test_an_existing_table_is_never_migrated(warehouse, rows):
 
 
 def test_a_replayed_batch_returns_the_rows_of_its_first_run(warehouse, rows):
-    warehouse.table(LOG).append(rows((1, "first")), MicroBatch("a", 4))
-    warehouse.table(LOG).append(rows((2, "other")), MicroBatch("b", 4))
-    replayed = warehouse.table(LOG).append(rows((1, "second")), MicroBatch("a", 4))
+    warehouse.table(LOG).append(rows((1, "first")), MicroBatch("a", "q", 4))
+    warehouse.table(LOG).append(rows((2, "other")), MicroBatch("b", "q", 4))
+    replayed = warehouse.table(LOG).append(rows((1, "second")), MicroBatch("a", "q", 4))
     assert rows_of(replayed) == [(1, "first")]
     assert rows_of(warehouse.read(LOG)) == [(1, "first"), (2, "other")]
-    with pytest.raises(TableError, match="checkpoint"):
-        warehouse.table(LOG).append(rows((3, "restarted")), MicroBatch("a", 0))
+    for rewound in (MicroBatch("a", "q", 3), MicroBatch("a", "new checkpoint", 4)):
+        with pytest.raises(TableError, match="checkpoint"):
+            warehouse.table(LOG).append(rows((3, "again")), rewound)
 
 
 def test_upserts_and_deletions_survive_the_merging_of_folders(warehouse, rows, monkeypatch):
@@ -92,3 +93,6 @@ def test_upserts_and_deletions_survive_the_merging_of_folders(warehouse, rows, m
     assert len(table.folders) == 3
     assert rows_of(warehouse.read(KEYED)) == [(1, "y"), (3, "base"), (4, "back")]
     assert rows_of(table.read(keys=rows((1, ""), (2, "")).select("key"))) == [(1, "y")]
+    table.compact()
+    assert len(table.folders) == 1
+    assert rows_of(warehouse.read(KEYED)) == [(1, "y"), (3, "base"), (4, "back")]

@@ -15,7 +15,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     A node counts as its own ancestor, at ``distance`` 0, and a parent that is no node is ignored.
     Each pass doubles the distance covered. A cycle ends the walk once it adds nothing new.
     """
-    links = parents.toDF("node", "ancestor")
+    links = materialize(parents.toDF("node", "ancestor"))
     known = lookup_join(links, links.selectExpr("node AS ancestor"), "ancestor", "left_semi")
     paths = links.selectExpr("node", "node AS ancestor", "0 AS distance").unionByName(
         known.withColumn("distance", F.lit(1))

@@ -39,7 +39,8 @@ def number_rows(
     """Add the column ``name``, counting from ``after + 1`` in the given order, without gaps.
 
     Each task numbers one range of the sorted rows and is shifted by the sizes of the ranges before
-    it. The ranges are stored first, so a retried task cannot renumber anything.
+    it. The ranges are stored first, so a retried task cannot renumber anything. Choosing the
+    ranges reads ``rows`` twice.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))

@@ -16,6 +16,7 @@ from yardledger.models import MODELS, ORDER_LINES, ORDERS, QUANTS
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.merge import match_keys, new_surrogate_ids
 from yardledger.plans.inputs import LAST_SYNC, RUN_TIME, Inputs, per_synced_table
+from yardledger.runtime import materialize
 from yardledger.schemas import (
     ARRIVAL_REQUESTS,
     NOTICE_REQUESTS,
@@ -163,7 +164,7 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the order table as a sync would leave it, with each row's action."""
     inputs = Inputs(spark, data_dir)
-    return inputs.extracts.merged(ORDERS, inputs.orders, RUN_TIME)
+    return inputs.extracts.decoded_once(ORDERS).merged(ORDERS, inputs.orders, RUN_TIME)
 
 
 def upsert_sale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +234,8 @@ def append_truck_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the arrival log from all landed requests in one batch; return the log."""
     inputs = Inputs(spark, data_dir)
     log = inputs.new_warehouse().table(TRUCK_ARRIVAL)
-    log.append_numbered(inputs.arrivals.withColumnRenamed("event_id", "_event_id"), "_event_id")
+    arrivals = materialize(inputs.arrivals.withColumnRenamed("event_id", "_event_id"))
+    log.append_numbered(arrivals, "_event_id")
     return log.read()
 
 

@@ -82,30 +82,29 @@ def silences(station_rows: DataFrame, longer_than: timedelta = timedelta(minutes
     Such a gap cannot lie inside a time slot of that width, so a station's window holds one row per
     slot. The other stations' rows are the difference of a running count at the gap's two ends.
     """
-    counted = with_prior(
-        station_rows.select("station", "logged_at", "event_id"),
-        [],
-        ["logged_at", "event_id"],
-        place=prior_sum("1"),
-    )
-    instants = counted.groupBy("logged_at").agg(
-        F.expr("min(place) AS rows_before"), F.expr("max(place) + 1 AS rows_through")
-    )
     slots = station_rows.groupBy("station", time_slot("logged_at", longer_than).alias("slot")).agg(
         F.expr("min(logged_at) AS silent_until"), F.expr("max(logged_at) AS last")
     )
     gaps = slots.withColumn(
         "silent_from", F.lag("last").over(Window.partitionBy("station").orderBy("slot"))
     ).where(F.col("silent_until") > F.col("silent_from") + longer_than)
+
+    # Among equal times, a gap's end sorts before the rows and its start after them.
+    ends = gaps.selectExpr(
+        "station",
+        "silent_from",
+        "silent_until",
+        "stack(2, silent_until, -1, silent_from, 1) AS (logged_at, side)",
+    )
+    instants = station_rows.groupBy("logged_at").count().withColumn("side", F.lit(0))
+    timeline = ends.unionByName(instants, allowMissingColumns=True)
     return (
-        gaps.join(instants.selectExpr("logged_at AS silent_from", "rows_through"), "silent_from")
-        .join(instants.selectExpr("logged_at AS silent_until", "rows_before"), "silent_until")
-        .select(
-            "station",
-            "silent_from",
-            "silent_until",
+        with_prior(timeline, [], ["logged_at", "side", "station"], rows_before=prior_sum("count"))
+        .where("side != 0")
+        .groupBy("station", "silent_from", "silent_until")
+        .agg(
             seconds_between("silent_from", "silent_until").alias("silent_seconds"),
-            F.expr("rows_before - rows_through AS other_rows"),
+            F.expr("max(rows_before) - min(rows_before) AS other_rows"),
         )
     )
 

@@ -29,9 +29,13 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch of a named stream. A table takes it once, however often it is replayed."""
+    """One batch of a named stream. A table takes it once, however often it is replayed.
+
+    ``query_id`` stays the same for as long as the stream's checkpoint lasts.
+    """
 
     stream: str
+    query_id: str
     id: int
 
 
@@ -48,7 +52,8 @@ class _Manifest:
     types: dict[str, str]
     folders: list[str] = field(default_factory=list)
     appends: int = 0
-    last_batches: dict[str, tuple[int, str]] = field(default_factory=dict)
+    # Per stream: the query id, the number of its last batch and that batch's folder.
+    last_batches: dict[str, tuple[str, int, str]] = field(default_factory=dict)
 
 
 class Table:
@@ -132,14 +137,14 @@ class Table:
         """
         last_batches = dict(self._manifest.last_batches)
         if batch and batch.stream in last_batches:
-            last_id, last_folder = last_batches[batch.stream]
+            query_id, last_id, last_folder = last_batches[batch.stream]
+            if batch.query_id != query_id or batch.id < last_id:
+                raise TableError(f"The checkpoint of {batch.stream} is behind {self.spec.name}.")
             if batch.id == last_id:
                 return self._scan([last_folder])
-            if batch.id < last_id:
-                raise TableError(f"The checkpoint of {batch.stream} is behind {self.spec.name}.")
         staged = self.stage(rows)
         if batch:
-            last_batches[batch.stream] = (batch.id, staged.folder)
+            last_batches[batch.stream] = (batch.query_id, batch.id, staged.folder)
         appends = self._manifest.appends + 1
         folders = self._merge_small([*self._manifest.folders, staged.folder], appends)
         self._publish(folders=folders, appends=appends, last_batches=last_batches)
@@ -149,6 +154,10 @@ class Table:
         """Append to a log, continuing its ``id`` column in ascending ``order``."""
         self.append(number_rows(rows, [order], "id", after=self.highest("id")), batch)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which spares readers the resolving of its upserts."""
+        self.replace(self.read(bookkeeping=True))
+
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` the table does not hold yet."""
         if not self._manifest.folders:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from yardledger.models import Model
 
@@ -12,5 +12,8 @@ from yardledger.models import Model
 class ExtractSource(Protocol):
     """Anything that can feed a sync."""
 
+    @property
+    def spark(self) -> SparkSession: ...
+
     def extract(self, model: Model) -> DataFrame:
         """All rows of a model as ``seq`` (landing order, unique) and ``raw`` (one JSON text)."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardledger.models import ANY_MODEL, Model
@@ -36,6 +36,10 @@ class ExtractFiles:
 
     warehouse: Warehouse
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
     def load(self, folder: str, models: Sequence[Model]) -> None:
         """Load the files under ``folder/<model name>`` that no earlier call has taken.
 
@@ -56,7 +60,7 @@ class ExtractFiles:
         return lines.where(F.col("model") == model.name).select("seq", "raw")
 
     def _lines(self, folder: str, model: Model) -> DataFrame:
-        lines = file_stream_reader(self.warehouse.spark).text(f"{folder}/{model.name}")
+        lines = file_stream_reader(self.spark).text(f"{folder}/{model.name}")
         return lines.selectExpr(
             f"'{model.name}' AS model",
             "value AS raw",

@@ -16,8 +16,8 @@ from yardledger.sinks.warehouse import MicroBatch, Warehouse
 from yardledger.sources import ExtractSource
 from yardledger.streaming.runner import start_appending, start_stream
 from yardledger.sync.extracts import Extracts
-from yardledger.sync.quarantine import all_rejected_rows, quarantine_table, without_sound_text
-from yardledger.sync.records import decode
+from yardledger.sync.quarantine import all_rejected_rows, quarantine_table
+from yardledger.sync.records import decode, without_sound_text
 
 ARRIVAL_OUTCOMES = TableSpec(
     "arrival_outcomes",

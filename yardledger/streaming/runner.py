@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +45,8 @@ def start_stream(
     After a stop, Spark replays the unfinished batch. A handler stays exact by passing the
     :class:`MicroBatch` on to each table that it appends to.
     """
+    # The first batch can begin before start() has returned the query.
+    query_id: Future[str] = Future()
 
     def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
         # Stateful streams switch adaptive execution off, which the handler's joins need for skew.
@@ -51,12 +54,14 @@ def start_stream(
         # Caching also commits all state, even if every table then skips a replayed batch.
         with session_settings(batch_rows.sparkSession, adaptive), cached(batch_rows) as row_count:
             if row_count:
-                handle(batch_rows, MicroBatch(name, batch_id))
+                handle(batch_rows, MicroBatch(name, query_id.result(), batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     with session_settings(rows.sparkSession, _state_defaults(rows.sparkSession)):
-        return writer.start(checkpointLocation=warehouse.checkpoint(name))
+        query = writer.start(checkpointLocation=warehouse.checkpoint(name))
+    query_id.set_result(query.id)
+    return query
 
 
 def start_appending(

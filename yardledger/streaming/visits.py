@@ -104,7 +104,7 @@ def start_overdue_alerts(
     """
     warehouse.ensure(LOADING_SPANS, UNANSWERED_ARRIVALS)
 
-    def review(events: DataFrame, batch: MicroBatch) -> None:
+    def update(events: DataFrame, batch: MicroBatch) -> None:
         spans, watched = warehouse.table(LOADING_SPANS), warehouse.table(UNANSWERED_ARRIVALS)
         loadings = events.where("logged_at IS NOT NULL").withColumns(
             {"slot": time_slot("logged_at", LONGEST_VISIT)}
@@ -130,7 +130,7 @@ def start_overdue_alerts(
         .withColumn("deadline", F.col("arrival_time") + LONGEST_VISIT)
         .unionByName(station_logs.select("order_id", "logged_at"), allowMissingColumns=True)
     )
-    return start_stream(new_events, warehouse, "overdue_alerts", review, interval)
+    return start_stream(new_events, warehouse, "overdue_alerts", update, interval)
 
 
 def open_alerts(warehouse: Warehouse) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS,
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.merge import new_surrogate_ids, upsert
 from yardledger.operators.ranking import latest_per_key, number_rows
+from yardledger.runtime import concurrently, materialize
 from yardledger.sources import ExtractSource
-from yardledger.sync.records import decode, sound
+from yardledger.sync.records import decode, sound, without_sound_text
 
 Filter = Column | str | None
 
@@ -49,6 +51,15 @@ class Extracts:
     source: ExtractSource
     already_decoded: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def decoded_once(self, *models: Model) -> Extracts:
+        """These extracts with stored copies of some models, for work that reads them repeatedly."""
+
+        def store(model: Model) -> tuple[str, DataFrame]:
+            return model.name, materialize(without_sound_text(self.decoded(model)))
+
+        copies = concurrently(self.source.spark, *[partial(store, model) for model in models])
+        return Extracts(self.source, {**self.already_decoded, **dict(copies)})
+
     def decoded(self, model: Model) -> DataFrame:
         """Every row of the extract, typed and with the decoder's verdict."""
         if model.name in self.already_decoded:

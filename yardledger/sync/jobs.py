@@ -13,17 +13,17 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from yardledger.functions.times import moment, utc_now
 from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS, Model
 from yardledger.operators.constraints import enforce_constraints
-from yardledger.runtime import concurrently, materialize
+from yardledger.runtime import concurrently
 from yardledger.sinks.warehouse import Staged, Table, Warehouse
 from yardledger.sources import ExtractSource
 from yardledger.sync.extracts import Extracts, Filter, filtering_models
-from yardledger.sync.quarantine import all_rejected_rows, quarantine_table, without_sound_text
+from yardledger.sync.quarantine import all_rejected_rows, quarantine_table
 
 log = logging.getLogger(__name__)
 
@@ -133,7 +133,7 @@ class Sync:
     def prepare(self, job: str) -> list[PendingTable]:
         """Do all of a job but commit its tables."""
         models = JOBS[job]
-        extracts = self._decode_once(models)
+        extracts = Extracts(self.source).decoded_once(*self._inputs(models))
         if self.strict:
             self._refuse_bad_rows(extracts, models)
         merges = [partial(self._merge, extracts, model) for model in models]
@@ -153,17 +153,11 @@ class Sync:
         bad_rows = {report.table_name: report.unreadable + report.faulty for report in reports}
         return JobResult(job, 200, f"Done. {'; '.join(counts)}.", reports, bad_rows)
 
-    def _decode_once(self, models: tuple[Model, ...]) -> Extracts:
-        """Store a decoded copy of each extract that the models' tables depend on."""
+    def _inputs(self, models: tuple[Model, ...]) -> list[Model]:
+        """Each extract that the models' tables depend on, in full unless only a filter reads it."""
         partly = [each for m in models for each in filtering_models(m, self.filters.get(m))]
         wholly = [each for m in models for each in (m, *_CONSULTED[m])]
-        needed = {model.name: model for model in [*partly, *wholly]}
-
-        def store(model: Model) -> DataFrame:
-            return materialize(without_sound_text(Extracts(self.source).decoded(model)))
-
-        copies = concurrently(self.warehouse.spark, *[partial(store, m) for m in needed.values()])
-        return Extracts(self.source, dict(zip(needed, copies, strict=True)))
+        return list({model.name: model for model in [*partly, *wholly]}.values())
 
     def _refuse_bad_rows(self, extracts: Extracts, models: tuple[Model, ...]) -> None:
         bad_rows, examples = {}, []

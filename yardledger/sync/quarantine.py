@@ -40,8 +40,3 @@ def all_rejected_rows(extracts: Extracts, models: Sequence[Model]) -> DataFrame:
     """The rejected rows of several extracts, labelled with the extracts' names."""
     parts = (rejected_rows(extracts.decoded(model), F.lit(model.extract)) for model in models)
     return reduce(DataFrame.unionByName, parts)
-
-
-def without_sound_text(decoded: DataFrame) -> DataFrame:
-    """Drop the original text of sound records, which halves the size of a stored copy."""
-    return decoded.withColumn("raw", F.expr("if(fault IS NULL, NULL, raw)"))

@@ -10,8 +10,8 @@ from yardledger.runtime import concurrently, materialize
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import Warehouse
 from yardledger.sync.extracts import Extracts
-from yardledger.sync.quarantine import quarantine_table, rejected_rows, without_sound_text
-from yardledger.sync.records import readable, sound
+from yardledger.sync.quarantine import quarantine_table, rejected_rows
+from yardledger.sync.records import readable, sound, without_sound_text
 
 
 def normalize(extracts: Extracts, warehouse: Warehouse, model: Model) -> DataFrame:
