@@ -7,8 +7,10 @@ import os
 import pytest
 
 from tests.builders import LandingFolder
+from tests.mutation import land_roughened
 from yardledger.runtime import build_session, session_settings
 from yardledger.sinks.warehouse import Warehouse
+from yardledger.sources.landing import Landing
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -47,6 +49,14 @@ def large_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def rough_tables(spark, small_tables, tmp_path_factory) -> str:
+    """The small tables, salted with odd values."""
+    landing = LandingFolder(spark, str(tmp_path_factory.mktemp("rough")))
+    land_roughened(Landing(spark, small_tables), landing)
+    return landing.folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -2,19 +2,9 @@
 
 import pytest
 
-from tests.builders import LandingFolder
 from tests.comparison import assert_matches_sql
-from tests.mutation import land_roughened
 from yardledger.plans import sql
 from yardledger.plans.catalog import all_queries
-from yardledger.sources.landing import Landing
-
-
-@pytest.fixture(scope="module")
-def rough_tables(spark, small_tables, tmp_path_factory):
-    landing = LandingFolder(spark, str(tmp_path_factory.mktemp("rough")))
-    land_roughened(Landing(spark, small_tables), landing)
-    return landing.folder
 
 
 @pytest.mark.parametrize("name", sql.stated_queries())

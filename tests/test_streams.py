@@ -71,8 +71,8 @@ class RoughRun:
 
 
 @pytest.fixture
-def rough(spark, small_tables, landing, warehouse, monkeypatch):
-    tables = Landing(spark, small_tables)
+def rough(spark, rough_tables, landing, warehouse, monkeypatch):
+    tables = Landing(spark, rough_tables)
     for spec in (SALE_ORDER, PICKINGS):
         warehouse.table(spec).ensure(tables.path(spec))
     return RoughRun(tables, landing, warehouse, monkeypatch)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardledger.files import Location
 from yardledger.operators.ranking import latest_per_key, number_rows
@@ -159,10 +160,15 @@ class Table:
         self.replace(self.read(bookkeeping=True))
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``key`` the table does not hold yet."""
+        """Those of ``rows`` whose ``key`` the table does not hold yet.
+
+        The first key column is an integer. If it rises over time, the scan skips the older files.
+        """
         if not self._manifest.folders:
             return rows
-        return rows.join(self.read(bookkeeping=True), list(key), "left_anti")
+        lowest = rows.selectExpr(f"min({key[0]})").first()[0]
+        recent = self.read(bookkeeping=True).where(F.col(key[0]) >= lowest)
+        return rows.join(recent, list(key), "left_anti")
 
     def _merge_small(self, folders: list[str], appends: int) -> list[str]:
         """Merge folders of like size, so that a row is rewritten only log(appends) times."""

@@ -84,14 +84,14 @@ class RemoteErp:
         count = min(count, limit) if limit else count
         readers = min(self.readers, -(-count // self.page_size))
         shares, remaining = [], domain
-        for reader in range(1, readers + 1):
-            offset = count * reader // readers - 1
-            last_id = call(model, "search", domain, offset=offset, limit=1, order="id")
+        for reader in range(readers):
+            size = (count + reader) // readers
+            last_id = call(model, "search", remaining, offset=size - 1, limit=1, order="id")
             if not last_id:
                 # Records were deleted since they were counted.
                 return [*shares, remaining]
             shares.append([*remaining, ("id", "<=", last_id[0])])
-            remaining = [*remaining, ("id", ">", last_id[0])]
+            remaining = [*domain, ("id", ">", last_id[0])]
         return shares
 
 

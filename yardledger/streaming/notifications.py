@@ -1,4 +1,8 @@
-"""The streams that turn completions into outbox messages."""
+"""The streams that turn completions into outbox messages.
+
+Station rows may be delivered again at any time. These streams recognise them in the tables that
+they write anyway, so they carry no state that would grow for ever.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from yardledger.events.names import orders_named_in
 from yardledger.events.requests import valid_notices
 from yardledger.events.stations import STATION_OUTBOX, OffPeriod, log_errors, route
 from yardledger.functions.times import utc_now
-from yardledger.runtime import cached, concurrently
+from yardledger.runtime import concurrently
 from yardledger.schemas import SALE_ORDER, WEBHOOK_ERROR_LOG, TableSpec
 from yardledger.sinks.outbox import Endpoint, drain
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
@@ -26,6 +30,12 @@ STATION_OUTCOMES = TableSpec(
     key=("event_id",),
 )
 
+COMPLETION_SIGNALS = TableSpec(
+    "completion_signals",
+    "event_id bigint, feed string, event_time timestamp_ntz, order_id string, picking_id bigint",
+    key=("event_id", "feed"),
+)
+
 FIRST_COMPLETIONS = TableSpec(
     "first_completions",
     """picking_id bigint, completed_at timestamp_ntz, feed string, event_id bigint,
@@ -55,7 +65,9 @@ def start_station_feed(
 
     def dispatch(rows: DataFrame, batch: MicroBatch) -> None:
         orders = orders_named_in(rows, warehouse.read(SALE_ORDER))
-        routed = warehouse.table(STATION_OUTCOMES).append(route(rows, orders, off_periods), batch)
+        outcomes = warehouse.table(STATION_OUTCOMES)
+        new_rows = outcomes.absent(completions.distinct_station_rows(rows), STATION_OUTCOMES.key)
+        routed = outcomes.append(route(new_rows, orders, off_periods), batch)
         messages = routed.where("outcome = 'notify'")
         concurrently(
             warehouse.spark,
@@ -65,8 +77,7 @@ def start_station_feed(
         if endpoint:
             log_errors(warehouse, drain(warehouse, STATION_OUTBOX, endpoint), utc_now())
 
-    new_rows = completions.distinct_station_rows(station_logs)
-    return start_stream(new_rows, warehouse, "station_feed", dispatch, interval)
+    return start_stream(station_logs, warehouse, "station_feed", dispatch, interval)
 
 
 def start_first_completions(
@@ -80,22 +91,20 @@ def start_first_completions(
     The message is queued when the picking is first seen. A late, earlier signal corrects
     :data:`FIRST_COMPLETIONS` but sends nothing more.
     """
-    warehouse.ensure(FIRST_COMPLETIONS, COMPLETION_OUTBOX)
+    warehouse.ensure(COMPLETION_SIGNALS, FIRST_COMPLETIONS, COMPLETION_OUTBOX)
 
     def track(events: DataFrame, batch: MicroBatch) -> None:
-        table = warehouse.table(FIRST_COMPLETIONS)
+        seen, firsts = warehouse.table(COMPLETION_SIGNALS), warehouse.table(FIRST_COMPLETIONS)
         orders = orders_named_in(events, warehouse.read(SALE_ORDER))
-        signals = completions.with_pickings(events, orders)
-        with cached(signals):
-            known = table.read(keys=signals.select("picking_id"))
-            changed = table.append(_fold_signals(known, signals), batch)
+        resolved = completions.with_pickings(events.distinct(), orders)
+        signals = seen.append(seen.absent(resolved, COMPLETION_SIGNALS.key), batch)
+        known = firsts.read(keys=signals.select("picking_id"))
+        changed = firsts.append(_fold_signals(known, signals), batch)
         messages = changed.selectExpr("picking_id", "_new_payload AS payload")
         warehouse.table(COMPLETION_OUTBOX).append(messages.where("payload IS NOT NULL"), batch)
 
-    new_events = completions.completion_events(
-        valid_notices(notice_requests), completions.distinct_station_rows(station_logs)
-    )
-    return start_stream(new_events, warehouse, "first_completions", track, interval)
+    both = completions.completion_events(valid_notices(notice_requests), station_logs)
+    return start_stream(both, warehouse, "first_completions", track, interval)
 
 
 def _fold_signals(known: DataFrame, signals: DataFrame) -> DataFrame:
