@@ -61,11 +61,11 @@ def test_notices_resolve_by_exact_name_and_lowest_id(landing):
     bodies = [{"order_id": name} for name in ("SHARED", "shared", "BARE", "shared ", "")]
     checked = requests.check_notices(posted(landing, NOTICE_REQUESTS, bodies))
     assert rows_of(judge_notices(checked, landing.orders, landing.table(PICKINGS))) == [
-        (1, "SHARED", 20, 200, "ok"),
-        (2, "shared", None, 404, "order_not_found"),
-        (3, "BARE", 0, 404, "no_picking"),
-        (4, "shared ", 10, 500, "picking_missing"),
-        (5, None, None, 400, "missing_field"),
+        (1, "SHARED", 20, 200, "ok", "OK"),
+        (2, "shared", None, 404, "order_not_found", "order_id 'shared' not found in sale_order."),
+        (3, "BARE", 0, 404, "no_picking", "order_id 'BARE' has no picking."),
+        (4, "shared ", 10, 500, "picking_missing", "Error: the order's picking does not exist."),
+        (5, None, None, 400, "missing_field", "Missing required field: order_id."),
     ]
 
 

@@ -88,7 +88,10 @@ def test_arrivals(rough, warehouse):
 
 def test_notices(rough, warehouse):
     rough.feed(ingest.start_notices, NOTICE_REQUESTS)
-    rough.check(warehouse.read(ingest.NOTICE_OUTCOMES), "stream_completion_notices")
+    outcomes = warehouse.read(ingest.NOTICE_OUTCOMES)
+    rough.check(outcomes.drop("message"), "stream_completion_notices")
+    replies = outcomes.select("event_id", "message")
+    rough.check(replies, "classify_outcomes", "event_id, message", "endpoint = 'notice'")
     marked = f"""
         SELECT id, if(id IN (SELECT picking_id FROM ({sql.statement("stream_completion_notices")})
                              WHERE status_code = 200), 'PLC_DONE', note) AS note FROM pickings"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardledger.events.names import resolve
-from yardledger.events.requests import status_code
+from yardledger.events.replies import NOTICE_REPLIES, with_reply
 from yardledger.operators.joins import lookup_join
 
 
@@ -47,14 +47,14 @@ def notification_payload() -> Column:
 
 
 def judge_notices(checked: DataFrame, orders: DataFrame, pickings: DataFrame) -> DataFrame:
-    """Give each checked notice its ``picking_id``, ``status_code`` and ``reason``."""
+    """Give each checked notice its ``picking_id``, ``status_code``, ``reason`` and ``message``."""
     existing = pickings.selectExpr("id AS picking_id", "true AS picking_exists")
     unwritable = F.expr("if(picking_id != 0 AND picking_exists IS NULL, 'picking_missing', NULL)")
-    return (
-        lookup_join(resolve(checked, orders), existing, "picking_id")
-        .withColumn("reason", F.coalesce("rejection", unwritable, lookup_outcome("ok")))
-        .select("event_id", "order_id", "picking_id", status_code().alias("status_code"), "reason")
+    judged = lookup_join(resolve(checked, orders), existing, "picking_id").withColumn(
+        "reason", F.coalesce("rejection", unwritable, lookup_outcome("ok"))
     )
+    answered = with_reply(judged, NOTICE_REPLIES)
+    return answered.select("event_id", "order_id", "picking_id", "status_code", "reason", "message")
 
 
 def retry_failed(notices: DataFrame, orders_before: DataFrame, orders_now: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardledger.events.replies import ARRIVAL_REPLIES, with_reply
 from yardledger.functions.field_types import FieldType
 from yardledger.functions.json_values import JsonValue
 from yardledger.operators.documents import Field, with_fields
@@ -19,27 +20,6 @@ REQUIRED_ARRIVAL_FIELDS = ("order_id", "rfid_tag", "gas_type")
 ARRIVAL_FIELDS = (*REQUIRED_ARRIVAL_FIELDS, "license_plate", "company")
 NOTICE_FIELDS = ("order_id",)
 
-# The HTTP status that goes with each reason.
-STATUS_CODES = {
-    "ok": 200,
-    "invalid_json": 400,
-    "not_an_object": 400,
-    "missing_field": 400,
-    "order_not_found": 404,
-    "no_picking": 404,
-    "too_long": 500,
-    "picking_missing": 500,
-}
-
-# The reply texts that gate devices expect.
-_ARRIVAL_REPLIES = {
-    "ok": "OK",
-    "invalid_json": "Invalid JSON body.",
-    "not_an_object": "The body must be a JSON object.",
-    "missing_field": "Missing required fields: order_id, rfid_tag, gas_type.",
-    "too_long": "Error: a field is too long for the arrival log.",
-}
-
 _BODY_FAULT = r"""
     CASE WHEN NOT is_json THEN 'invalid_json'
          WHEN NOT body RLIKE r'\A\s*\{' THEN 'not_an_object'
@@ -53,11 +33,6 @@ def read_bodies(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.selectExpr("event_id", "received_at", _BODY_FAULT, *texts)
 
 
-def status_code() -> Column:
-    """The HTTP status for the column ``reason``."""
-    return _by_reason(STATUS_CODES)
-
-
 def judge_arrivals(requests: DataFrame) -> DataFrame:
     """Give each arrival request its fields, ``reason``, ``status_code`` and reply ``message``."""
     fields = read_bodies(requests, ARRIVAL_FIELDS)
@@ -69,9 +44,7 @@ def judge_arrivals(requests: DataFrame) -> DataFrame:
              WHEN {too_long} THEN 'too_long'
              ELSE 'ok'
         END"""
-    return fields.withColumn("reason", F.expr(reason)).withColumns(
-        {"status_code": status_code(), "message": _by_reason(_ARRIVAL_REPLIES)}
-    )
+    return with_reply(fields.withColumn("reason", F.expr(reason)), ARRIVAL_REPLIES)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -107,8 +80,3 @@ def relay_payloads(messages: DataFrame) -> DataFrame:
     payload = f"""coalesce('{{"order_id":' || {value.json} || '}}', '{{}}') AS payload"""
     parsed = messages.selectExpr("*", "try_parse_json(body) AS document")
     return parsed.selectExpr("event_id", "received_at", payload)
-
-
-def _by_reason(values: dict[str, int] | dict[str, str]) -> Column:
-    cases = " ".join(f"WHEN {reason!r} THEN {value!r}" for reason, value in values.items())
-    return F.expr(f"CASE reason {cases} END")

@@ -1,7 +1 @@
-SELECT event_id, status_code, reason,
-       CASE reason WHEN 'ok' THEN 'OK'
-                   WHEN 'invalid_json' THEN 'Invalid JSON body.'
-                   WHEN 'not_an_object' THEN 'The body must be a JSON object.'
-                   WHEN 'too_long' THEN 'Error: a field is too long for the arrival log.'
-                   ELSE 'Missing required fields: order_id, rfid_tag, gas_type.' END AS message
-FROM arrival_outcomes
+SELECT event_id, status_code, reason, message FROM arrival_outcomes

@@ -178,7 +178,12 @@ extract_rows AS (
     SELECT *, coalesce(body_fault, CASE
                   WHEN order_id IS NULL OR rfid_tag IS NULL OR gas_type IS NULL THEN 'missing_field'
                   WHEN longest > 50 THEN 'too_long' ELSE 'ok' END) AS reason,
-           CASE reason WHEN 'ok' THEN 200 WHEN 'too_long' THEN 500 ELSE 400 END AS status_code
+           CASE reason WHEN 'ok' THEN 200 WHEN 'too_long' THEN 500 ELSE 400 END AS status_code,
+           CASE reason WHEN 'ok' THEN 'OK'
+                WHEN 'invalid_json' THEN 'Invalid JSON body.'
+                WHEN 'not_an_object' THEN 'The body must be a JSON object.'
+                WHEN 'too_long' THEN 'Error: a field is too long for the arrival log.'
+                ELSE 'Missing required fields: order_id, rfid_tag, gas_type.' END AS message
     FROM request_fields WHERE endpoint = 'arrival'
 ), arrivals AS (
     SELECT event_id, received_at AS arrival_time, order_id, rfid_tag, gas_type, license_plate, company

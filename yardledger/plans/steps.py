@@ -222,12 +222,12 @@ def resolve_picking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every request at both endpoints its status and reason, without acting on any."""
+    """Give every request at both endpoints its status, reason and reply, without acting on any."""
     inputs = Inputs(spark, data_dir)
     arrivals = requests.judge_arrivals(inputs.table(ARRIVAL_REQUESTS))
     checked = requests.check_notices(inputs.table(NOTICE_REQUESTS))
     notices = completions.judge_notices(checked, inputs.orders, inputs.table(PICKINGS))
-    return _both_endpoints(arrivals, notices, "event_id", "status_code", "reason")
+    return _both_endpoints(arrivals, notices, "event_id", "status_code", "reason", "message")
 
 
 def append_truck_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

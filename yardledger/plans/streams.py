@@ -38,7 +38,7 @@ def stream_completion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(SALE_ORDER, PICKINGS)
     ingest.start_notices(inputs.stream(NOTICE_REQUESTS), warehouse).awaitTermination()
-    return warehouse.read(ingest.NOTICE_OUTCOMES)
+    return warehouse.read(ingest.NOTICE_OUTCOMES).drop("message")
 
 
 def stream_webhook_relay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ ARRIVAL_OUTCOMES = TableSpec(
 
 NOTICE_OUTCOMES = TableSpec(
     "notice_outcomes",
-    "event_id bigint, order_id string, picking_id bigint, status_code int, reason string",
+    """event_id bigint, order_id string, picking_id bigint, status_code int, reason string,
+    message string""",
     key=("event_id",),
 )
 

@@ -44,7 +44,7 @@ UNANSWERED_ARRIVALS = TableSpec(
 )
 
 SESSION_ARRIVALS = TableSpec(
-    "session_arrivals", "rfid_tag string, arrival_time timestamp_ntz, order_id string"
+    "session_arrivals", "rfid_tag string, arrival_time timestamp_ntz, order_id string, count bigint"
 )
 
 TRUCK_SESSIONS = TableSpec(
@@ -150,7 +150,7 @@ def start_truck_sessions(
 
     def rebuild(arrivals: DataFrame, batch: MicroBatch) -> None:
         history, sessions = warehouse.table(SESSION_ARRIVALS), warehouse.table(TRUCK_SESSIONS)
-        history.append(arrivals, batch)
+        history.append(arrivals.groupBy(*arrivals.columns).count(), batch)
         new = arrivals.selectExpr(
             "rfid_tag", "arrival_time AS session_start", "arrival_time AS last_arrival"
         )
@@ -170,7 +170,7 @@ def start_truck_sessions(
             )
             sessions.append(_session_changes(in_reach, outdated), batch)
 
-    new_arrivals = accepted_arrivals(requests).select(*SESSION_ARRIVALS.columns)
+    new_arrivals = accepted_arrivals(requests).select("rfid_tag", "arrival_time", "order_id")
     return start_stream(new_arrivals, warehouse, "truck_sessions", rebuild, interval)
 
 
@@ -211,7 +211,7 @@ def _session_changes(arrivals: DataFrame, outdated: DataFrame) -> DataFrame:
         .groupBy(*TRUCK_SESSIONS.key)
         .agg(
             F.expr("max(arrival_time) AS last_arrival"),
-            F.expr("count(arrival_time) AS arrival_count"),
+            F.expr("sum(count) AS arrival_count"),
             F.expr("count(DISTINCT order_id) AS order_count"),
             F.expr("count(arrival_time) = 0 AS _deleted"),
         )
