@@ -4,13 +4,56 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardledger.llm import bpe, chunk_dedup, packing, simhash
+from yardledger.llm import (
+    bpe,
+    chunk_dedup,
+    decontamination,
+    language,
+    main_text,
+    neighbours,
+    packing,
+    simhash,
+    url_filter,
+)
+from yardledger.llm.pii import detection
+from yardledger.llm.pii.spans import BASE_KINDS
+from yardledger.runtime import small_frame
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+URL_RULES = (
+    {"verdict": "block", "host": "net", "path": "/"},
+    {"verdict": "allow", "host": "example.net", "path": "/en/"},
+    {"verdict": "block", "host": "example.com", "path": "/de/"},
+    {"verdict": "allow", "host": "org", "path": "/fr/"},
+)
+
+# ``url_verdicts`` stated again in DuckDB's SQL, as an independent check.
+URL_VERDICTS_SQL = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+), parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT p.page_id, p.host, p.path, best.rule, coalesce(best.verdict, 'allow') AS verdict
+FROM parsed p
+LEFT JOIN LATERAL (
+    SELECT r.host || r.path AS rule, r.verdict
+    FROM rules r
+    WHERE ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+    ORDER BY length(r.host || r.path) DESC
+    LIMIT 1
+) best ON true
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder, in which each is a Parquet file or folder ``NAME.parquet``."""
@@ -22,6 +65,12 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark's items, each split into a question and an answer."""
+    items = read_table(spark, folder, "benchmark")
+    return items.select("item_id", *decontamination.question_and_answer(F.col("text")))
+
+
 def with_token_digests(docs: DataFrame) -> DataFrame:
     """Add each text's ids, their number, and checksums of the ids and of what they decode to."""
     digests = {
@@ -47,12 +96,67 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_token_digests(docs).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's main text, by weights learned from the pages that mark their article."""
+    pages = read_table(spark, sf_dir, "pages")
+    articles = main_text.extract(pages, main_text.fit_weights(pages))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the held-out quarter of them."""
+    held_out = F.expr("crc32(CAST(doc_id AS string)) % 4 <=> 2")
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    identified = language.identify(docs, language.fit(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that fits them best, and whether it is allowed."""
+    rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
+    judged = url_filter.judge_urls(read_table(spark, sf_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it leaks benchmark items, and the evidence."""
+    docs = read_table(spark, sf_dir, "documents")
+    flagged = decontamination.flag_leaks(docs, benchmark_items(spark, sf_dir))
+    return flagged.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "leaks")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where("vec_id % 100 = 0"), embeddings)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as training rows of 2,048 token ids."""
     return packing.pack(read_table(spark, sf_dir, "documents"), default_vocabulary())
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a checksum of the base spans, and all spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    counts = (
+        F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in BASE_KINDS
+    )
+    return detection.find_personal_data(docs, detection.default_classifier()).select(
+        "doc_id",
+        *counts,
+        F.sha2(_span_list("base_spans"), 256).alias("base_sha256"),
+        _span_list("pii_spans").alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, in hex, and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _span_list(spans: str) -> Column:
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(listed, ",")
