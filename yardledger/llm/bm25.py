@@ -28,7 +28,11 @@ class Bm25Index:
     """
 
     def __init__(
-        self, entries: Sequence[Sequence[int]], block_size: int = 4, k1: float = 1.2, b: float = 0.75
+        self,
+        entries: Sequence[Sequence[int]],
+        block_size: int = 4,
+        k1: float = 1.2,
+        b: float = 0.75,
     ) -> None:
         lengths = np.array([len(entry) for entry in entries])
         uses = np.concatenate(entries) * len(entries) + owners_of(offsets_of(lengths))

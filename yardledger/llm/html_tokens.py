@@ -65,10 +65,17 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens, and those that its own markup calls the article, if it does so."""
+    """A page's tokens, with what its structure says about them.
+
+    Attributes:
+        marked: The tokens that the markup calls the article, if it does so.
+        headed: The smallest element that holds the main heading and a third of the page's prose;
+            without one, the whole page.
+    """
 
     tokens: list[Token]
     marked: range | None
+    headed: range
 
 
 @dataclass(slots=True)
@@ -76,6 +83,7 @@ class _Element:
     name: str
     text_kind: str
     start: int
+    parent: _Element | None = None
     end: int | None = None
     is_furniture: bool = False
     # How much each character of text supports the element's claim to be the article.
@@ -131,9 +139,9 @@ class _Reader:
         text_kind = self._stack[-1].text_kind
         if name == "a" or name in _BLOCKS:
             text_kind = f"text in {name}"
-        element = _Element(name, text_kind, start)
+        element = _Element(name, text_kind, start, self._stack[-1])
         self._classify(element, attributes)
-        if element.is_furniture or element.claim:
+        if element.is_furniture or element.claim or name == "h1":
             self._notable.append(element)
         if name == "main" or name == "h1" and self._open_names["article"]:
             self._pardon_wrappers()
@@ -146,23 +154,39 @@ class _Reader:
             self._pop_through(name)
 
     def page(self) -> Page:
-        """Fold the furniture, and choose the marked article that has most text."""
-        tokens = self._tokens
-        claims, folded_to = [], 0
+        """Finish reading. Of several marked articles, the one with most prose is taken."""
+        tokens, shown = self._tokens, self._fold_furniture()
+        sizes = (len(text.strip()) if text and kind != LINK_TEXT else 0 for kind, text, _ in tokens)
+        totals = [0, *accumulate(sizes)]
+
+        def prose(element: _Element) -> int:
+            return totals[self._span(element).stop] - totals[element.start]
+
+        claims = [element for element in shown if element.claim and prose(element)]
+        article = max(claims, key=lambda element: element.claim * prose(element), default=None)
+        root = self._stack[0]
+        holder = heading = next((e for e in shown if e.name == "h1" and prose(e)), root)
+        while holder.parent and 3 * (prose(holder) - prose(heading)) < totals[-1]:
+            holder = holder.parent
+        return Page(tokens, article and self._span(article), self._span(holder))
+
+    def _span(self, element: _Element) -> range:
+        return range(element.start, element.end or len(self._tokens))
+
+    def _fold_furniture(self) -> list[_Element]:
+        """Blank each piece of furniture but for one tag, and return the other notable elements."""
+        shown, folded_to = [], 0
         for element in self._notable:
-            span = range(element.start, element.end or len(tokens))
-            if span.start < folded_to:
+            if element.start < folded_to:
                 continue
             if element.is_furniture:
+                folded_to = self._span(element).stop
                 tag = Token(FURNITURE, ends_block=element.name in _BLOCKS)
-                tokens[span.start : span.stop] = [tag] + [Token("", "")] * (len(span) - 1)
-                folded_to = span.stop
+                blanks = [Token("", "")] * (folded_to - element.start - 1)
+                self._tokens[element.start : folded_to] = [tag, *blanks]
             else:
-                claims.append((element.claim, span))
-        prose = (len(text.strip()) if text and kind != LINK_TEXT else 0 for kind, text, _ in tokens)
-        totals = [0, *accumulate(prose)]
-        support = {span: claim * (totals[span.stop] - totals[span.start]) for claim, span in claims}
-        return Page(tokens, max(filter(support.get, support), key=support.get, default=None))
+                shown.append(element)
+        return shown
 
     def _add_tag(self, name: str, slash: str) -> None:
         if name in _BLOCKS:

@@ -38,6 +38,8 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.01
 # A language is written in a script that holds this share of its letters.
 _MIN_SCRIPT_SHARE = 0.01
+# Any word may be borrowed, so none counts against a language by more than this log-ratio.
+_MAX_WORD_EVIDENCE = 7.0
 
 _RESULT_FIELDS = {
     "lang_pred": "string",
@@ -165,7 +167,7 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
 
 
 def _gram_buckets(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n, the bucket and the form of every n-gram; a space stands at both ends of a form."""
+    """For each n, every n-gram's bucket and form. A space stands at both ends of a form."""
     chars = np.insert(words.form_chars, np.repeat(words.form_offsets, 2)[1:-1], 0x20)
     forms = owners_of(words.form_offsets + 2 * np.arange(len(words.form_offsets)))
     hashes = np.zeros(len(chars) + 1, np.uint32)
@@ -192,7 +194,9 @@ def _form_scores(words: Words, model: LanguageModel) -> np.ndarray:
     is_candidate = model.is_written_in[:, words.form_scripts]
     ruled_out = np.where(is_candidate.any(axis=0), np.float32("-inf"), np.float32(0))
     # Each length of n-gram reads the same characters again, which is no new evidence.
-    return np.where(is_candidate, scores / _LONGEST_GRAM, ruled_out)
+    scores = np.where(is_candidate, scores / _LONGEST_GRAM, ruled_out)
+    behind_best = np.maximum(scores - scores.max(axis=0), -_MAX_WORD_EVIDENCE)
+    return np.where(is_candidate, behind_best, ruled_out)
 
 
 def _summarise(words: Words, scores: np.ndarray, path: np.ndarray, model: LanguageModel) -> list:

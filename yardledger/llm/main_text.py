@@ -2,11 +2,11 @@
 
 After Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009). Labelled pages give the chance ``p`` that a token of some kind lies within the
-article. A word then scores ``p`` and a tag ``log p``, and one scan finds the best contiguous region.
+article. A word then scores ``p`` and a tag ``log p``, and one scan finds the best region.
 
-Weights are kept apart for tokens inside an element that the page marks as its article, beside such
-an element, and on a page without one. Every labelled page also teaches the last kind, with its
-marks hidden, so pages with semantic markup train the weights for those that have none.
+Weights also depend on a token's *zone*. If a page marks its article, a token is inside or beside
+that element. If not, it is with the main heading or apart from it. Every labelled page teaches the
+last two zones as well, so pages with semantic markup train the weights for those that have none.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from yardledger.llm.html_tokens import FURNITURE, LINK_TEXT, Page, Token, tokeni
 # The weight of a word or a tag, by zone and kind of token.
 Weights = Mapping[tuple[str, str], float]
 
-_INSIDE, _BESIDE, _UNMARKED = "inside", "beside", "unmarked"
+_INSIDE, _BESIDE, _HEADED, _APART = "inside", "beside", "headed", "apart"
 
 # The chances assumed before any page is seen, and how many tokens that assumption is worth.
-_PRIOR_BY_ZONE = {_INSIDE: 0.99, _BESIDE: 0.01}
+_PRIOR_BY_ZONE = {_INSIDE: 0.99, _BESIDE: 0.01, _APART: 0.1}
 _PRIOR_BY_KIND = {
     **dict.fromkeys((LINK_TEXT, "<body>", "</body>"), 0.05),
     **dict.fromkeys((FURNITURE, "<a>", "<div>", "</div>"), 0.4),
@@ -75,14 +75,8 @@ def article_text(page: Page, weights: Weights) -> str:
         size and size * (weights.get((zone, token.kind)) or _weight(zone, token.kind))
         for token, size, zone in zip(tokens, map(_size, tokens), _zones(page))
     )
-    if not (region := best_region(scores)):
-        return ""
-    start, stop = region.start, region.stop
-    while start and not tokens[start - 1].ends_block:
-        start -= 1
-    while stop < len(tokens) and not tokens[stop].ends_block:
-        stop += 1
-    return "\n\n".join(filter(None, _blocks(tokens[start:stop])))
+    region = _whole_blocks(best_region(scores), tokens)
+    return "\n\n".join(filter(None, _blocks(tokens[region.start : region.stop])))
 
 
 def best_region(scores: Iterable[float]) -> range:
@@ -110,10 +104,19 @@ def _size(token: Token) -> int:
 
 
 def _zones(page: Page) -> list[str]:
-    if page.marked is None:
-        return [_UNMARKED] * len(page.tokens)
-    after = len(page.tokens) - page.marked.stop
-    return [_BESIDE] * page.marked.start + [_INSIDE] * len(page.marked) + [_BESIDE] * after
+    core = page.marked or page.headed
+    inner, outer = (_INSIDE, _BESIDE) if page.marked else (_HEADED, _APART)
+    return [outer] * core.start + [inner] * len(core) + [outer] * (len(page.tokens) - core.stop)
+
+
+def _whole_blocks(region: range, tokens: Sequence[Token]) -> range:
+    """Widen a region, unless it is empty, to the tags that open and close its outer blocks."""
+    start, stop = region.start, region.stop
+    while region and start and not tokens[start].ends_block:
+        start -= 1
+    while region and stop < len(tokens) and not tokens[stop - 1].ends_block:
+        stop += 1
+    return range(start, stop)
 
 
 def _blocks(tokens: Sequence[Token]) -> Iterator[str]:
@@ -140,10 +143,12 @@ def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             region = _aligned(page, truth.as_py()) if truth.is_valid else _self_labelled(page)
             if region is None:
                 continue
-            for place, (token, zone) in enumerate(zip(page.tokens, _zones(page))):
-                for feature in {(zone, token.kind), (_UNMARKED, token.kind)}:
-                    total[feature] += (size := _size(token))
-                    within[feature] += size * (place in region)
+            region = _whole_blocks(region, page.tokens)
+            zoned = zip(page.tokens, _zones(page), _zones(page._replace(marked=None)))
+            for place, (token, *zones) in enumerate(zoned):
+                for zone in set(zones) if (size := _size(token)) else ():
+                    total[zone, token.kind] += size
+                    within[zone, token.kind] += size * (place in region)
     if total:
         columns = zip(*((*feature, within[feature], count) for feature, count in total.items()))
         yield pa.record_batch(list(map(pa.array, columns)), ["zone", "kind", "within", "total"])

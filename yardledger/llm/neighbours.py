@@ -114,7 +114,8 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, search: ProjectionSearch) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        index = _ShardIndex(shard.sort_by("id"), search)
+        ordered = shard.sort_by("id")
+        index = ProjectedIndex(ordered["id"].to_numpy(), _matrix(ordered), search)
         for query_id, query in zip(block["id"].to_numpy(), _matrix(block)):
             ids, squares = index.nearest(query_id, query, k)
             found.append((np.full(len(ids), query_id), ids, np.sqrt(squares)))
@@ -126,9 +127,11 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return components.to_numpy().reshape(len(rows), -1)
 
 
-class _ShardIndex:
-    def __init__(self, shard: pa.Table, search: ProjectionSearch) -> None:
-        self._ids, self._vectors = shard["id"].to_numpy(), _matrix(shard)
+class ProjectedIndex:
+    """One shard's vectors, with a kd-tree over their projections."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: ProjectionSearch) -> None:
+        self._ids, self._vectors = ids, vectors
         shape = (self._vectors.shape[1], search.projections)
         self._directions = np.random.default_rng(search.seed).standard_normal(shape)
         self._tree = KdTree(self._vectors @ self._directions)
