@@ -61,6 +61,26 @@ def test_demand_forecast_ignores_later_orders_and_returns(spark, landing):
     assert [(row[0], *row[2:]) for row in result[1:]] == [(7, 0, 5)] * 3 + [(8, 0, 0)] * 4
 
 
+def test_a_sale_18_weeks_old_moves_the_demand_forecast(spark, landing):
+    recent = [(1, product, 5.0, EARLY) for product in (7, 8)]
+    old = [(1, product, qty, LATE - timedelta(weeks=18)) for product, qty in ((7, 1.0), (8, 90.0))]
+    land_purchases(landing, [*recent, *old])
+    result = learning.forecast_product_demand(spark, landing.folder)
+    forecasts = dict(rows_of(result, "product_id", "forecast_qty"))
+    assert forecasts[8] > forecasts[7] + 1
+
+
+def test_an_arrival_18_weeks_old_moves_the_traffic_forecast(spark, landing):
+    monday = datetime(2024, 6, 3)
+    ages = [(1, "LPG"), (1, "CO2"), (18, "CO2")]
+    history = [(monday - timedelta(weeks=age), arrival(gas_type=gas)) for age, gas in ages]
+    landing.land_requests(ARRIVAL_REQUESTS, *history)
+    result = learning.forecast_daily_arrivals(spark, landing.folder)
+    mondays = result.where("weekday(arrival_day) = 0")
+    forecasts = dict(rows_of(mondays, "gas_type", "forecast_count"))
+    assert 1.1 * forecasts["LPG"] < forecasts["CO2"] < 1.2 * forecasts["LPG"]
+
+
 def test_traffic_forecast_beats_the_recent_mean(fitted, truth):
     recent = truth("""
         SELECT gas_type, count(*) / 28 AS flat FROM arrivals

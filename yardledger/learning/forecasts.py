@@ -1,4 +1,7 @@
-"""Forecasts of demand and of yard traffic."""
+"""Forecasts of demand and of yard traffic.
+
+Both learn from every earlier row. A week's weight halves with each ``half_life_weeks`` of its age.
+"""
 
 from __future__ import annotations
 
@@ -12,30 +15,40 @@ from yardledger.runtime import materialize
 
 
 def weekly_demand(
-    orders: DataFrame, lines: DataFrame, cutoff: date, weeks: int = 4, history_weeks: int = 16
+    orders: DataFrame, lines: DataFrame, cutoff: date, weeks: int = 4, half_life_weeks: int = 12
 ) -> DataFrame:
     """Forecast each known product's demand for the ``weeks`` that start on ``cutoff``.
 
-    Most products sell in few weeks. The mean of the past weeks keeps the squared error low and
-    their median the absolute error, so the forecast lies halfway, counting empty weeks as zero.
+    Most products sell in few weeks. The weighted mean of the past weeks keeps the squared error low
+    and their weighted median the absolute error, so the forecast lies halfway. Empty weeks count as
+    zero, back to the product's first sale but for one half-life at least.
     """
-    # All weeks before the history share one number: they only show that the product is known.
-    week = f"greatest(floor(datediff(date_order, '{cutoff}') / 7), {-history_weeks - 1}) AS week"
+    decay = f"{0.5 ** (1 / half_life_weeks)}D"
     by_product = (
         demand_of(orders, lines)
-        .groupBy("product_id", F.expr(week))
+        .groupBy("product_id", F.expr(f"floor(datediff(date_order, '{cutoff}') / 7) AS week"))
         .agg(F.expr("sum(qty) AS qty"))
         .where(f"week < {weeks}")
         .groupBy("product_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(week, qty))) AS demand"))
-        .where("array_min(map_keys(demand)) < 0")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(week, qty))) AS demand"),
+            F.expr("-min(week) AS age"),
+        )
+        .where("age > 0")
     )
-    past = f"sort_array(transform(sequence({-history_weeks}, -1), w -> coalesce(demand[w], 0D)))"
-    mean = f"aggregate(past, 0D, (sum, qty) -> sum + qty) / {history_weeks}"
-    median = f"(past[{(history_weeks - 1) // 2}] + past[{history_weeks // 2}]) / 2"
+    all_weights = f"(1 - pow({decay}, greatest(age, {half_life_weeks}))) / (1 - {decay})"
+    highest_first = f"""sort_array(transform(
+        filter(map_entries(demand), sold -> sold.key < 0),
+        sold -> struct(sold.value AS qty, pow({decay}, -sold.key - 1) / ({all_weights}) AS share)
+    ), false)"""
+    mean = "aggregate(past, 0D, (total, sold) -> total + sold.qty * sold.share)"
+    median = """aggregate(past, struct(0D AS qty, 0D AS share),
+        (seen, sold) -> if(
+            seen.share >= 0.5, seen, struct(sold.qty AS qty, seen.share + sold.share AS share)),
+        seen -> if(seen.share >= 0.5, seen.qty, 0D))"""
     return (
-        by_product.withColumn("past", F.expr(past))
-        .withColumn("forecast_qty", F.expr(f"({mean} + {median}) / 2"))
+        by_product.withColumn("past", F.expr(highest_first))
+        .withColumn("forecast_qty", F.expr(f"round(({mean} + {median}) / 2, 9)"))
         .withColumn("week", F.expr(f"explode(sequence(0, {weeks - 1}))"))
         .selectExpr(
             "product_id",
@@ -47,27 +60,29 @@ def weekly_demand(
 
 
 def daily_arrivals(
-    arrivals: DataFrame, cutoff: date, days: int = 28, history_weeks: int = 12
+    arrivals: DataFrame, cutoff: date, days: int = 28, half_life_weeks: int = 6
 ) -> DataFrame:
     """Forecast each known gas type's arrivals for the ``days`` that start on ``cutoff``.
 
-    A type's mean weekly count is spread over the week by a weekday profile. All types share the
-    profile, because the rare ones have too few arrivals for their own.
+    A type's weighted mean weekly count is spread over the week by a weekday profile. All types
+    share the profile, because the rare ones have too few arrivals for their own.
     """
+    decay = 0.5 ** (1 / half_life_weeks)
     counts = materialize(
         arrivals.groupBy("gas_type", F.expr("to_date(arrival_time) AS arrival_day")).count()
     )
-    earlier = counts.where(f"arrival_day < '{cutoff}'")
-    recent_count = F.expr(
-        f"sum(if(datediff('{cutoff}', arrival_day) <= {7 * history_weeks}, count, 0)) AS recent"
-    )
-    seen = dict(earlier.groupBy(F.weekday("arrival_day")).agg(recent_count).collect())
+    age = F.expr(f"ceil(datediff('{cutoff}', arrival_day) / 7)")
+    earlier = counts.withColumn("age", age).where("age > 0")
+    weighted = F.expr(f"sum(count * pow({decay}D, age - 1)) AS weighted")
+    by_weekday = earlier.groupBy(F.weekday("arrival_day")).agg(weighted, F.max("age")).collect()
+    seen = {weekday: count for weekday, count, _ in by_weekday}
     profile = [(seen.get(weekday, 0) + 1) / (sum(seen.values()) + 7) for weekday in range(7)]
+    all_weights = (1 - decay ** max((oldest for *_, oldest in by_weekday), default=1)) / (1 - decay)
     horizon = f"explode(sequence(DATE '{cutoff}', date_add('{cutoff}', {days - 1})))"
-    forecast = F.col("recent") / history_weeks * F.lit(profile)[F.weekday("arrival_day")]
+    forecast = F.col("weighted") / all_weights * F.lit(profile)[F.weekday("arrival_day")]
     return (
         earlier.groupBy("gas_type")
-        .agg(recent_count)
+        .agg(weighted)
         .withColumn("arrival_day", F.expr(horizon))
         .join(counts, ["gas_type", "arrival_day"], "left")
         .select(
