@@ -21,10 +21,10 @@ _JSON_VALUES = [
     *_NAMES,
     *[None, False, True, 0, 0.0, -1, 7, 2.5, "false", "2.5", "-3", "x" * 300, {}, {"a": 1}],
     *[[], [0], [1], [2, "[A] b"], [3, "[A]"], [3, "[B]"], [-4, "[B] c"], [2**62, "big"]],
-    *[[1, 2], [1, None], ["1"], [1, "a", "b"]],
+    *[[1, 2], [1, None], ["1"], [1, "a", "b"], [0, "zero"], ["😀"], {"b": "😀\\", "a": [1.5]}],
     *["cancel", "sale", "internal", "2024-02-30", "0001-01-01", "9999-12-31 23:59:59.999999"],
 ]
-_RECORD_IDS = [1, 2, 3, -4, 2**62, "1", 1.5, None]
+_RECORD_IDS = [0, 1, 2, 3, -4, 2**62, "1", 1.5, None]
 _FOREIGN_KEYS = [0, 1, 2, -17, 2**62]
 _AMOUNTS = [0.0, -0.0, -1.0, 0.005, -0.125, 1e-9, 1e7]
 

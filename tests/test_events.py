@@ -111,3 +111,23 @@ def test_marking_pickings_overwrites_notes_and_adds_no_rows(spark, landing, ware
     for _ in range(2):
         mark_done(warehouse, spark.sql("SELECT explode(array(1L, 1L, 2L, 3L, 9L)) AS picking_id"))
         assert dict(rows_of(warehouse.read(PICKINGS))) == notes | {1: "PLC_DONE", 2: "PLC_DONE"}
+
+
+def test_the_relay_keeps_the_digits_and_characters_of_any_value(landing):
+    sent_and_relayed = {
+        '{"a": "😀"}': '{"a":"😀"}',
+        r'["\ud83d\ude00", "\\uD83D\\uDE00", "\u0e01"]': r'["😀","\\uD83D\\uDE00","ก"]',
+        r'["1|", "|", "\"\n\\", "\uD83D", true]': r'["1|","|","\"\n\\","\uD83D",true]',
+        "1e400": "1e400",
+        "1" + "0" * 40: "1" + "0" * 40,
+        '{"z": [1e400, -0.10], "a": 12.0}': '{"z":[1e400,-0.10],"a":12.0}',
+    }
+    bodies = [(at(), f'{{"bay": 1, "order_id": {value}}}') for value in sent_and_relayed]
+    landing.land_requests(NOTICE_REQUESTS, *bodies)
+    relayed = rows_of(requests.relay_payloads(landing.table(NOTICE_REQUESTS)))
+    assert [row[2] for row in relayed] == [f'{{"order_id":{v}}}' for v in sent_and_relayed.values()]
+
+
+def test_a_nested_emoji_counts_as_one_character(landing):
+    landing.land_requests(ARRIVAL_REQUESTS, (at(), arrival(rfid_tag=["😀😀😀😀"])))
+    assert rows_of(landing.arrivals, "rfid_tag") == [('["😀😀😀😀"]',)]

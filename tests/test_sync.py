@@ -80,6 +80,21 @@ def test_lines_follow_any_live_record_of_their_order_and_the_latest_sound_cost(s
     assert rows_of(written, "source_id", "cost") == [(1, 2.5), (2, 0.0), (3, 0.0)]
 
 
+def test_a_set_pair_may_name_id_0_but_an_unset_one_names_nothing(sync, landing):
+    landing.land_records(ORDERS, order(0))
+    landing.land_records(LOCATIONS, {"id": 0, "usage": "internal"})
+    landing.land_records(PRODUCTS, {"id": 0, "standard_price": 5})
+    named = {"order_id": [0, "SO0"], "product_id": [0, "P0"]}
+    landing.land_records(ORDER_LINES, {"id": 1} | named, {"id": 2, "order_id": [0]}, {"id": 3})
+    landing.land_records(QUANTS, {"id": 1, "location_id": [0, "L0"]}, {"id": 2, "location_id": 0})
+    sync.run("order-lines")
+    sync.run("inventory")
+    assert rows_of(sync.warehouse.read(SALE_ORDER_LINE), "source_id", "cost") == [(1, 5), (2, 0)]
+    assert rows_of(sync.warehouse.read(INVENTORY_STOCK), "source_id") == [(1,)]
+    normalized = staging.normalize(landing.extracts, sync.warehouse, ORDER_LINES)
+    assert rows_of(normalized, "source_id", "cost") == [(1, 5), (2, 0), (3, 0)]
+
+
 def test_a_strict_job_writes_nothing_and_fails_alone(sync, landing):
     landing.land_records(ORDERS, order(1))
     landing.land_records(ORDER_LINES, line(1, 1), line(2, 1) | {"price_unit": "n/a"})

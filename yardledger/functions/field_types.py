@@ -12,7 +12,7 @@ class FieldType(Enum):
     """Most types fill one column.
 
     ID_LIST fills the whole list and its first id, PAIR an id and a label, and PRODUCT an id, a name
-    and a code.
+    and a code. PAIR_IS_SET is a second reading of a pair or a product.
     """
 
     INTEGER = auto()
@@ -22,6 +22,7 @@ class FieldType(Enum):
     ID_LIST = auto()
     PAIR = auto()
     PRODUCT = auto()
+    PAIR_IS_SET = auto()
 
     def read(self, value: JsonValue) -> list[str]:
         """SQL for each column. The first one is NULL if the value does not fit the type."""
@@ -41,3 +42,5 @@ class FieldType(Enum):
             case FieldType.PRODUCT:
                 label = value.pair_label
                 return [value.pair_id, product_name(label), product_code(label)]
+            case FieldType.PAIR_IS_SET:
+                return [value.names_record]

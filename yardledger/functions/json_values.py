@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from yardledger.functions.json_text import member_as_written
+
 # How Spark prints each unset JSON value.
 _UNSET_TEXTS = """('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
 
@@ -24,7 +26,7 @@ class JsonValue:
 
     Attributes:
         variant: SQL for the value as a variant, which is NULL if the value is absent.
-        as_written: SQL for the value's compact JSON text, taken from the original document.
+        as_written: SQL for the text of a number, array or object, from the original document.
     """
 
     variant: str
@@ -33,7 +35,7 @@ class JsonValue:
     @classmethod
     def member(cls, text: str, document: str, key: str) -> JsonValue:
         """The value under a top-level ``key`` of ``document``, the variant parsed from ``text``."""
-        return cls(f"try_variant_get({document}, '$.{key}')", f"get_json_object({text}, '$.{key}')")
+        return cls(f"try_variant_get({document}, '$.{key}')", member_as_written(text, key))
 
     @property
     def is_unset(self) -> str:
@@ -50,7 +52,7 @@ class JsonValue:
     @property
     def json(self) -> str:
         """The compact JSON text. A variant would sort an object's keys and print 12.0 as 12."""
-        return rf"""if({self._schema} RLIKE r'^(OBJECT|ARRAY|DECIMAL\(\d+,0)',
+        return f"""if({self._schema} RLIKE '^(OBJECT|ARRAY|DECIMAL|DOUBLE)',
             {self.as_written}, to_json({self.variant}))"""
 
     @property
@@ -92,6 +94,11 @@ class JsonValue:
                 AND coalesce({second._schema}, 'STRING') = 'STRING' AND {third.variant} IS NULL
             THEN variant_get({self.variant}, '$[0]', 'bigint') WHEN {self.is_unset} THEN 0L END"""
 
+    @property
+    def names_record(self) -> str:
+        """Whether a foreign key is set, which tells ``[0]`` from an unset key's default id."""
+        return f"{self._element(0).variant} IS NOT NULL"
+
     @property
     def pair_label(self) -> str:
         """The label of a foreign key, or ``''``; :attr:`pair_id` tells whether the pair fits."""

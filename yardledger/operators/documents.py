@@ -35,8 +35,9 @@ def with_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFram
     variants = {name: member.variant for name, member in members.items()}
     unpacked = _add_once(parsed, rows.columns, {"is_json": "_document IS NOT NULL", **variants})
     values = {}
-    for field, (name, member) in zip(fields, members.items(), strict=True):
-        readings = field.type.read(JsonValue(name, member.as_written))
+    for field in fields:
+        name = f"_{field.key}"
+        readings = field.type.read(JsonValue(name, members[name].as_written))
         values.update(zip(field.columns, readings, strict=True))
     return _add_once(unpacked, [*rows.columns, "is_json"], values)
 

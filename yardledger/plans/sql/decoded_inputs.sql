@@ -88,6 +88,9 @@ extract_rows AS (
                max(target_id) FILTER (field = 'partner_id') AS partner_id,
                max(label) FILTER (field = 'partner_id') AS partner_name,
                max(target_id) FILTER (field = 'order_id') AS order_id,
+               max(target_id) FILTER (field = 'order_id' AND NOT unset) AS named_order,
+               max(target_id) FILTER (field = 'location_id' AND NOT unset) AS named_location,
+               max(target_id) FILTER (field = 'product_id' AND NOT unset) AS named_product,
                max(label) FILTER (field = 'order_id') AS order_name,
                max(target_id) FILTER (field = 'location_id') AS location_id,
                max(label) FILTER (field = 'location_id') AS location_name,
@@ -117,10 +120,11 @@ extract_rows AS (
     FROM decoded_rows WHERE model = 'sale.order'
 ), line_rows AS (
     SELECT d.*, coalesce(c.cost, 0.0) AS cost,
-           (d.order_id IN (SELECT source_id FROM order_rows WHERE fetched)) IS TRUE AS fetched
-    FROM decoded_rows d LEFT JOIN unit_costs c USING (product_id) WHERE model = 'sale.order.line'
+           (named_order IN (SELECT source_id FROM order_rows WHERE fetched)) IS TRUE AS fetched
+    FROM decoded_rows d LEFT JOIN unit_costs c ON c.product_id = named_product
+    WHERE model = 'sale.order.line'
 ), quant_rows AS (
-    SELECT *, (location_id IN (SELECT source_id FROM decoded_rows WHERE usage = 'internal'))
+    SELECT *, (named_location IN (SELECT source_id FROM decoded_rows WHERE usage = 'internal'))
               IS TRUE AS fetched
     FROM decoded_rows WHERE model = 'stock.quant'
 ), marked_rows AS (

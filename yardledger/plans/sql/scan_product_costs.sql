@@ -1,2 +1,2 @@
 SELECT * FROM unit_costs
-WHERE product_id IN (SELECT product_id FROM line_rows WHERE fetched AND fault IS NULL)
+WHERE product_id IN (SELECT named_product FROM line_rows WHERE fetched AND fault IS NULL)

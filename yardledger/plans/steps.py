@@ -121,7 +121,7 @@ def sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List once each product that the line sync needs a cost for."""
     lines = Inputs(spark, data_dir).extracts.candidates(ORDER_LINES)
-    return lines.where("product_id != 0").select("product_id").distinct()
+    return lines.where("has_product_id").select("product_id").distinct()
 
 
 def scan_product_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,9 @@ class Extracts:
         rows = self.decoded(model)
         if where is None and model in _PARENT_FILTERS:
             key, parent, condition = _PARENT_FILTERS[model]
-            # Id 0 stands for "no parent", so it never matches.
-            parents = self.decoded(parent).where(f"source_id != 0 AND {condition}")
+            parents = self.decoded(parent).where(condition)
             wanted = parents.selectExpr(f"source_id AS {key}", "true AS fetched").distinct()
-            rows, where = lookup_join(rows, wanted, key), "fetched"
+            rows, where = lookup_join(rows, wanted, key), f"fetched AND has_{key}"
         elif where is None:
             where = LIVE_ORDER if model is ORDERS else EVERYTHING
         passes = F.expr(where) if isinstance(where, str) else where
@@ -116,14 +115,13 @@ class Extracts:
 
     def unit_costs(self) -> DataFrame:
         """Each ``product_id`` with the ``cost`` of its latest sound record."""
-        products = sound(self.decoded(PRODUCTS)).where("source_id != 0")
-        by_product = products.groupBy(F.expr("source_id AS product_id"))
+        by_product = sound(self.decoded(PRODUCTS)).groupBy(F.expr("source_id AS product_id"))
         return by_product.agg(F.expr("max_by(cost, seq) AS cost"))
 
     def with_unit_cost(self, rows: DataFrame) -> DataFrame:
         """Add the product's current ``cost`` per unit, however old the row; 0.0 if it has none."""
         costed = lookup_join(rows, self.unit_costs(), "product_id")
-        return costed.withColumn("cost", F.expr("coalesce(cost, 0D)"))
+        return costed.withColumn("cost", F.expr("coalesce(if(has_product_id, cost, NULL), 0D)"))
 
 
 def filtering_models(model: Model, where: Filter = None) -> list[Model]:

@@ -30,8 +30,11 @@ def decode(extract: DataFrame, model: Model) -> DataFrame:
 
     ``fault`` is ``unreadable``, ``bad_value``, ``too_long`` or NULL for a sound record.
     ``bad_field`` and ``long_field`` name the alphabetically first JSON key with that problem.
+    An unset foreign key has the id 0 but names no record, so ``has_KEY`` says whether it is set.
     """
-    typed = with_fields(extract, "raw", [_ID, *model.fields])
+    pairs = [f.key for f in model.fields if f.type in (FieldType.PAIR, FieldType.PRODUCT)]
+    flags = [Field.of(key, FieldType.PAIR_IS_SET, f"has_{key}") for key in pairs]
+    typed = with_fields(extract, "raw", [_ID, *model.fields, *flags])
     misfits = {field.key: f"{field.columns[0]} IS NULL" for field in model.fields}
     overruns = {field.key: _overrun(field, model) for field in model.fields}
     return typed.selectExpr(
