@@ -9,7 +9,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 
 from tests.builders import LANDED, LandingFolder, at
-from yardledger.plans.inputs import RUN_TIME
+from yardledger.plans.inputs import Inputs
 from yardledger.schemas import STATION_LOGS
 from yardledger.sources.landing import Landing
 
@@ -37,7 +37,7 @@ _TIMES = [
 _COLUMN_VALUES = {
     "name": _NAMES,
     "station": ["", "S3c", "s3a"],
-    "synced_at": [RUN_TIME],
+    "synced_at": [Inputs.run_time],
     **dict.fromkeys(["received_at", "logged_at", "date_order"], _TIMES),
     **dict.fromkeys(["product_id", "partner_id", "picking_id", "location_id"], _FOREIGN_KEYS),
 }

@@ -2,11 +2,20 @@
 
 import pytest
 
-from tests.builders import arrival, as_text, at, order, rows_of
+from tests.builders import arrival, as_text, at, frame, order, rows_of
+from tests.list_erp import ListErp, Recorded
 from yardledger import cli
 from yardledger.cli import ERP_KEY_VARIABLE, main
-from yardledger.models import MODELS, ORDERS
-from yardledger.schemas import ARRIVAL_REQUESTS, NOTICE_REQUESTS, SALE_ORDER
+from yardledger.models import LOCATIONS, MODELS, ORDERS, QUANTS
+from yardledger.schemas import (
+    ARRIVAL_REQUESTS,
+    INVENTORY_STOCK,
+    NOTICE_REQUESTS,
+    SALE_ORDER,
+    SALE_ORDER_LINE,
+    STATION_FEED_DDL,
+    WEBHOOK_ERROR_LOG,
+)
 from yardledger.sinks.database import Database
 from yardledger.sinks.stand_ins import PatchyErp
 from yardledger.streaming.notifications import STATION_OUTCOMES
@@ -37,6 +46,58 @@ def test_stream_on_an_adopted_table(landing, warehouse, folders):
     assert outcomes == [(1, "notify"), (2, "skipped")]
 
 
+def test_stations_with_their_own_logs_are_switched_off_and_on(spark, warehouse, folders, tmp_path):
+    def stream(*event_ids):
+        feeds = []
+        for station, ids in {"S3a": event_ids[:1], "S3b": event_ids[1:]}.items():
+            rows = frame(spark, STATION_FEED_DDL, [(event_id, at(), "SO1") for event_id in ids])
+            rows.write.mode("append").parquet(str(tmp_path / station))
+            feeds += ["--feed", station, str(tmp_path / station)]
+        main(["stream", "stations", *folders, *feeds])
+
+    tables = ["--warehouse", warehouse.root]
+    main(["init", *tables])
+    main(["switch", "S3b", "off", *tables])
+    main(["switch", "S3a", "off", *tables, "--end", "2024-03-01"])
+    stream(1, 2)
+    main(["switch", "S3b", "on", *tables])
+    main(["switch", "S3a", "off", *tables, "--start", "2024-03-01"])
+    stream(3, 2, 4)
+    skipped = warehouse.read(STATION_OUTCOMES).where("outcome = 'skipped'")
+    assert rows_of(skipped, "event_id", "station") == [(2, "S3b"), (3, "S3a")]
+    logged = rows_of(warehouse.read(WEBHOOK_ERROR_LOG), "id", "trigger_name")
+    assert logged == [(1, "trg_S3a_AfterInsert"), (2, "trg_S3b_AfterInsert")]
+
+
+def test_one_stock_table_is_adopted_streamed_and_reported_on(
+    spark, landing, warehouse, folders, tmp_path
+):
+    stock = [{"source_id": n, "product_id": 7, "quantity": 1.0} for n in (1, 2)]
+    landing.land(INVENTORY_STOCK, stock)
+    landing.land(SALE_ORDER, [{"source_id": 1, "state": "sale"}])
+    landing.land(SALE_ORDER_LINE, [{"order_id": 1, "product_id": 7, "qty": 14.0}])
+    landing.land_records(LOCATIONS, {"id": 3, "usage": "internal"})
+    landing.land_records(QUANTS, {"id": 2, "product_id": [7], "location_id": [3], "quantity": 6})
+    tables, output = ["--warehouse", warehouse.root], str(tmp_path / "result")
+    specs = (INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE)
+    main(["init", *tables, *(word for s in specs for word in ("--adopt", s.name, landing.path(s)))])
+    main(["stream", "inventory", *folders])
+    main(["query", "stock_availability", *tables, "--last-sync", "2024-03-02", "--output", output])
+    assert rows_of(spark.read.parquet(output), "on_hand", "cover_days") == [(7, 14)]
+
+
+def test_a_callers_filter_is_sent_to_the_live_erp(warehouse, monkeypatch, tmp_path):
+    erp = Recorded(ListErp([order(1), order(2, state="cancel")]), tmp_path)
+    monkeypatch.setenv(ERP_KEY_VARIABLE, "made-up")
+    monkeypatch.setattr(cli, "XmlRpcTransport", lambda *address, api_key: erp)
+    sync = ["sync", "order-headers", "--warehouse", warehouse.root, "--erp", "url", "main", "sync"]
+    with pytest.raises(SystemExit, match="JSON list"):
+        main([*sync, "--where", "sale_order", "state = 'cancel'"])
+    assert main([*sync, "--where", "sale_order", '[["state", "=", "cancel"]]']) == 0
+    assert rows_of(warehouse.read(SALE_ORDER), "source_id") == [(2,)]
+    assert {tuple(d[0]) for d in erp.seen("search_read", ORDERS.name)} == {("state", "=", "cancel")}
+
+
 def test_query_writes_its_result(spark, landing, tmp_path):
     landing.land_requests(ARRIVAL_REQUESTS, (at(), arrival()))
     output = str(tmp_path / "result")

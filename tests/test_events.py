@@ -3,7 +3,7 @@
 from tests.builders import arrival, at, rows_of
 from yardledger.events import names, requests
 from yardledger.events.completions import judge_notices
-from yardledger.events.stations import OffPeriod, notify_and_log, route
+from yardledger.events.stations import OffPeriod, drain_and_log, enqueue, notify_and_log, route
 from yardledger.schemas import (
     ARRIVAL_REQUESTS,
     NOTICE_REQUESTS,
@@ -131,3 +131,13 @@ def test_the_relay_keeps_the_digits_and_characters_of_any_value(landing):
 def test_a_nested_emoji_counts_as_one_character(landing):
     landing.land_requests(ARRIVAL_REQUESTS, (at(), arrival(rfid_tag=["😀😀😀😀"])))
     assert rows_of(landing.arrivals, "rfid_tag") == [('["😀😀😀😀"]',)]
+
+
+def test_each_failed_attempt_is_logged_once(landing, warehouse):
+    landing.land(SALE_ORDER, [{"name": "SO1", "picking_id": 17}])
+    landing.land_station_rows((1, at(), "SO1", "S3a"))
+    enqueue(warehouse, route(landing.station_rows, landing.orders))
+    for day in range(3):
+        drain_and_log(warehouse, PATCHY_ENDPOINT, at(days=day), max_attempts=2)
+    logged = rows_of(warehouse.read(WEBHOOK_ERROR_LOG), "id", "failed_at")
+    assert logged == [(1, at()), (2, at(days=1))]

@@ -1,60 +1,30 @@
 """Reading from and writing to an ERP. Its records and credentials are made up for these tests."""
 
 import json
-import operator
-import sys
 import xmlrpc.client
-from dataclasses import dataclass, field
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
-from pyspark import cloudpickle
 
 from tests.builders import at, order, rows_of
-from yardledger.models import ORDERS
-from yardledger.schemas import SALE_ORDER
-from yardledger.sinks.pickings import WritePolicy, write_back
+from tests.failures import stopped_after_appends
+from tests.list_erp import ListErp, Recorded
+from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS, SYNCED_MODELS
+from yardledger.schemas import NOTICE_REQUESTS, SALE_ORDER
+from yardledger.sinks.pickings import WRITE_BACKS, WriteBackStopped, WritePolicy, write_back
 from yardledger.sinks.stand_ins import PatchyErp
 from yardledger.sources.remote import DEFAULT_DOMAINS, RemoteErp
-from yardledger.sync.jobs import Sync
-from yardledger.transport import ErpRefusal, XmlRpcTransport
+from yardledger.streaming.ingest import NOTICE_OUTCOMES, start_live_notices
+from yardledger.sync.jobs import FULL_RUN, LiveSync, Sync
+from yardledger.sync.quarantine import sync_quarantine
+from yardledger.transport import ErpRefusal, RecordMissing, XmlRpcTransport
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SIGNS = {">": operator.gt, "<=": operator.le, "!=": operator.ne}
 RECORDS = [order(n**5, state="cancel" if n % 4 == 0 else "sale") for n in range(1, 31)]
 LIVE = [{"id": r["id"], "name": r["name"]} for r in RECORDS if r["state"] != "cancel"]
 QUICK = WritePolicy(writers=2, ids_per_call=4, attempts=4, first_pause_seconds=0)
 
 
-@dataclass
-class ListErp:
-    """Serves records from a list, refuses writes to some ids and fails every call of one method."""
-
-    records: list = field(default_factory=list)
-    locked_ids: tuple = ()
-    failing_method: str = ""
-
-    def login(self):
-        return self
-
-    def __call__(self, model, method, subject, values=None, fields=(), offset=0, limit=0, order=""):
-        if method == self.failing_method:
-            raise TimeoutError("no reply")
-        if method == "write":
-            assert (model, values) == ("stock.picking", {"note": "PLC_DONE"})
-            if set(subject) & set(self.locked_ids):
-                raise ErpRefusal("locked")
-            return True
-        found = [r for r in self.records if all(SIGNS[s](r[key], v) for key, s, v in subject)]
-        page = found[offset : offset + limit]
-        return {
-            "search_count": len(found),
-            "search": [record["id"] for record in page],
-            "search_read": [{key: r.get(key, False) for key in fields or r} for r in page],
-        }[method]
-
-
 @pytest.mark.parametrize(("readers", "page_size", "limit"), [(1, 99, 0), (5, 2, 0), (3, 2, 7)])
 def test_paging_and_readers_do_not_change_the_records(spark, readers, page_size, limit):
     erp = RemoteErp(spark, ListErp(RECORDS), readers, page_size)
@@ -85,8 +55,44 @@ def test_a_sync_can_read_the_live_erp(spark, warehouse):
 
 
 def test_a_default_filter_can_be_left_to_the_erp(spark):
-    erp = RemoteErp(spark, ListErp(RECORDS), domains=DEFAULT_DOMAINS)
-    assert erp.extract(ORDERS).count() == len(LIVE)
+    erp = RemoteErp(spark, ListErp(RECORDS))
+    assert erp.extract(ORDERS, DEFAULT_DOMAINS[ORDERS]).count() == len(LIVE)
+
+
+def test_a_live_sync_equals_a_landed_one_and_asks_only_for_needed_costs(
+    spark, landing, warehouse, tmp_path
+):
+    lines = [(1, "sale", [7]), (1, "sale", [8]), (1, "sale", False), (2, "cancel", [9])]
+    records = {
+        ORDERS: [order(1), order(2, state="cancel"), order(3, date_order="?")],
+        ORDER_LINES: [
+            {"id": id, "order_id": [header], "order_id.state": state, "product_id": product}
+            for id, (header, state, product) in enumerate(lines)
+        ],
+        QUANTS: [
+            {"id": id, "location_id": [id], "location_id.usage": usage, "quantity": 2.5}
+            for id, usage in enumerate(["internal", "view"])
+        ],
+        PRODUCTS: [{"id": id, "standard_price": id} for id in (0, 7, 9)],
+        LOCATIONS: [{"id": 0, "usage": "internal"}, {"id": 1, "usage": "view"}],
+    }
+    for model, held in records.items():
+        landing.land_records(model, *held)
+    erp = Recorded(ListErp(by_model={m.name: held for m, held in records.items()}), tmp_path)
+    landed = landing.new_sync()
+    live = LiveSync(RemoteErp(spark, erp, readers=2), warehouse, landed.run_time)
+    assert live.attempt(*FULL_RUN) == landed.attempt(*FULL_RUN)
+    for spec in (model.table for model in SYNCED_MODELS):
+        assert rows_of(warehouse.read(spec)) == rows_of(landed.warehouse.read(spec)) != []
+    assert rows_of(warehouse.read(sync_quarantine(ORDERS)), "source_id") == [(3,)]
+    asked = [id for ((_, _, ids),) in erp.seen("search_read", PRODUCTS.name) for id in ids]
+    assert sorted(asked) == [7, 8]
+
+
+def test_a_failed_call_fails_a_live_sync_before_it_writes(spark, warehouse):
+    erp = RemoteErp(spark, ListErp(RECORDS, failing_method="search_read"))
+    (result,) = LiveSync(erp, warehouse).attempt("order-headers")
+    assert result.status_code == 500 and not warehouse.table(SALE_ORDER).exists
 
 
 def test_a_model_is_described_by_field_name(spark):
@@ -96,9 +102,59 @@ def test_a_model_is_described_by_field_name(spark):
     assert described == [("name", "char", "Number"), ("state", "selection", "")]
 
 
-def test_the_write_back_outlasts_failed_logins_and_timeouts(spark, warehouse):
-    results = write_back(warehouse, spark.range(50).toDF("picking_id"), PatchyErp(), QUICK)
+def test_the_write_back_outlasts_failed_logins_and_timeouts(spark, warehouse, tmp_path):
+    erp = Recorded(PatchyErp(), tmp_path)
+    results = write_back(warehouse, spark.range(50).toDF("picking_id"), erp, QUICK)
     assert rows_of(results) == [(n, True, None) for n in range(50)]
+    assert erp.written_ids() == list(range(50))
+
+
+def test_a_stopped_write_back_repeats_only_its_unfinished_chunk(spark, warehouse, tmp_path):
+    erp, ids = Recorded(ListErp(), tmp_path), spark.range(40).toDF("picking_id")
+    in_tens = replace(QUICK, chunk_size=10)
+    with stopped_after_appends(2):
+        write_back(warehouse, ids, erp, in_tens)
+    write_back(warehouse, ids, erp, in_tens)
+    assert (len(set(erp.written_ids())), len(erp.written_ids())) == (40, 50)
+
+
+def test_a_refused_key_stops_the_write_back_at_once(spark, warehouse, tmp_path):
+    erp = Recorded(ListErp(failing_method="login"), tmp_path)
+    policy = WritePolicy(writers=2, chunk_size=5000)
+    with pytest.raises(PermissionError, match="wrong key"):
+        write_back(warehouse, spark.range(20_000).toDF("picking_id"), erp, policy)
+    assert len(erp.seen("login")) == 2
+
+
+def test_a_run_of_refusals_leaves_the_rest_for_a_later_run(spark, warehouse, tmp_path):
+    ids, policy = spark.range(600).toDF("picking_id"), WritePolicy(writers=1)
+    erp = Recorded(ListErp(locked_ids=tuple(range(600))), tmp_path)
+    with pytest.raises(WriteBackStopped, match="locked"):
+        write_back(warehouse, ids, erp, policy)
+    assert len(erp.seen("write")) == policy.patience
+    assert write_back(warehouse, ids, ListErp(), policy).where("written").count() == 600
+
+
+def test_a_notice_gets_200_only_if_the_live_erp_confirms(landing, warehouse, tmp_path):
+    def answers(erp, *names):
+        landing.land_requests(NOTICE_REQUESTS, *[(at(), {"order_id": name}) for name in names])
+        start_live_notices(landing.stream(NOTICE_REQUESTS), warehouse, erp).awaitTermination()
+        outcomes = rows_of(warehouse.read(NOTICE_OUTCOMES))
+        return [row[3:] for row in outcomes[-len(names) :]]
+
+    landing.land(SALE_ORDER, [{"name": f"SO{n}", "picking_id": n} for n in range(4)])
+    warehouse.table(SALE_ORDER).ensure(landing.path(SALE_ORDER))
+    erp = Recorded(ListErp(locked_ids=(2,), missing_ids=(3,)), tmp_path)
+    assert answers(erp, "SO0", "SO1", "SO1", "SO2", "SO3") == [
+        (404, "no_picking", "order_id 'SO0' has no picking."),
+        *[(200, "ok", "OK")] * 2,
+        (500, "erp_error", "Error: locked"),
+        (500, "picking_missing", "Error: gone"),
+    ]
+    assert erp.written_ids() == [1]
+    locked_out = ListErp(failing_method="login")
+    assert answers(locked_out, "SO1") == [(500, "erp_error", "Error: wrong key")]
+    assert warehouse.read(WRITE_BACKS).count() == 3
 
 
 def test_later_runs_repeat_only_what_was_not_written(spark, warehouse):
@@ -113,6 +169,7 @@ def test_later_runs_repeat_only_what_was_not_written(spark, warehouse):
 
 def test_the_xml_rpc_transport(monkeypatch):
     sent, replies = [], [False, 5, [7], xmlrpc.client.Fault(1, "no such model")]
+    replies.append(xmlrpc.client.Fault(2, "Record does not exist or has been deleted."))
 
     def request(wire, host, path, body, verbose=False):
         sent.append((path, wire.make_connection(host).timeout, *xmlrpc.client.loads(body)))
@@ -130,4 +187,6 @@ def test_the_xml_rpc_transport(monkeypatch):
     assert sent[-1] == ("/xmlrpc/2/object", 9, arguments, "execute_kw")
     with pytest.raises(ErpRefusal, match="no such model"):
         call("other", "search", [])
+    with pytest.raises(RecordMissing):
+        call("stock.picking", "write", [9], {})
     assert "made-up-key" not in repr(transport)

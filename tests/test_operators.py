@@ -110,7 +110,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark, rng):
         continues = expected and expected[-1][0] == key and time - expected[-1][1] <= gap
         expected.append((key, time, expected[-1][2] if continues else time))
     table = frame(spark, "key string, time timestamp_ntz", rows)
-    assert rows_of(with_session_start(table, "key", "time", gap)) == expected
+    assert rows_of(with_session_start(table, "key", "time", "time", gap)) == expected
 
 
 def test_components_of_chains_cycles_and_stars(spark, rng):

@@ -8,8 +8,9 @@ import pytest
 from pyspark import TaskContext
 
 from tests.builders import frame, rows_of
+from tests.failures import stopped_after_appends
 from yardledger.schemas import TableSpec
-from yardledger.sinks.outbox import Endpoint, HttpSender, drain
+from yardledger.sinks.outbox import Endpoint, HttpSender, drain, latest_attempts
 
 OUTBOX = TableSpec("outbox", "event_id bigint, payload string", key=("event_id",))
 
@@ -45,27 +46,43 @@ def test_a_task_that_dies_sends_again_but_stores_one_result(spark, warehouse):
     assert rows_of(results, "event_id", "delivered") == [(n, True) for n in range(4)]
 
 
-def test_a_retry_sends_only_the_failed_messages(spark, warehouse):
+def test_a_retry_sends_only_the_failed_messages_that_have_attempts_left(spark, warehouse):
     warehouse.table(OUTBOX).append(frame(spark, OUTBOX.ddl, [(1, "a"), (2, "b"), (3, "c")]))
-    drain(warehouse, OUTBOX, Endpoint({"a": 200, "b": 500, "c": 500}.get))
-    results = drain(warehouse, OUTBOX, Endpoint({"a": 409, "b": 200, "c": 404}.get), True)
-    errors = rows_of(results, "event_id", "error_msg")
-    assert errors == [(1, None), (2, None), (3, "endpoint answered 404")]
-
-
-def test_the_http_sender_posts_json(monkeypatch):
-    urlopen = MagicMock()
-    reply = urlopen.return_value.__enter__.return_value
-    reply.status, reply.url = 202, "https://yard.example/done"
-    monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    sender = HttpSender(reply.url, {"X-key": "made-up"}, timeout_seconds=3)
-    assert sender('{"order_id":"ก"}') == 202
-    (request,) = urlopen.call_args.args
-    assert (request.method, request.data.decode()) == ("POST", '{"order_id":"ก"}')
-    assert request.headers == {"Content-type": "application/json", "X-key": "made-up"}
-    assert urlopen.call_args.kwargs == {"timeout": 3}
+    for replies in ((200, 500, 500), (409, 200, 404), (409, 409, 200)):
+        attempts = drain(warehouse, OUTBOX, Endpoint(dict(zip("abc", replies)).get), max_attempts=2)
+    errors = rows_of(latest_attempts(attempts, OUTBOX), "event_id", "attempt", "error_msg")
+    assert errors == [(1, 1, None), (2, 2, None), (3, 2, "endpoint answered 404")]
+    assert attempts.count() == 5
+
+
+def test_a_stopped_drain_sends_only_its_unfinished_chunk_again(spark, warehouse, tmp_path):
+    def send(payload):
+        (tmp_path / f"{uuid.uuid4().hex}.sent").write_text(payload)
+        return 200
+
+    warehouse.table(OUTBOX).append(spark.range(20).selectExpr("id event_id", "string(id) payload"))
+    endpoint = Endpoint(send, connections=2, chunk_size=5)
+    with stopped_after_appends(2):
+        drain(warehouse, OUTBOX, endpoint)
+    assert rows_of(drain(warehouse, OUTBOX, endpoint), "event_id") == [(n,) for n in range(20)]
+    sent = [path.read_text() for path in tmp_path.glob("*.sent")]
+    assert (len(set(sent)), len(sent)) == (20, 25)
+
+
+def test_the_http_sender_posts_json_over_one_connection(monkeypatch):
+    connect = MagicMock()
+    connection = connect.return_value
+    connection.getresponse.return_value.status = 202
+    monkeypatch.setattr("http.client.HTTPSConnection", connect)
+    sender = HttpSender("https://yard.example/done?a=1", {"X-key": "made-up"}, timeout_seconds=3)
+    assert [sender("{}"), sender('{"order_id":"ก"}')] == [202, 202]
+    connect.assert_called_once_with("yard.example", timeout=3)
+    headers = {"Content-Type": "application/json", "X-key": "made-up"}
+    connection.request.assert_called_with("POST", "/done?a=1", '{"order_id":"ก"}'.encode(), headers)
     assert "made-up" not in repr(sender)
 
-    reply.url = "https://yard.example/login"
-    with pytest.raises(ConnectionError, match="redirected"):
+    connection.request.side_effect = [BrokenPipeError, None, BrokenPipeError, ConnectionResetError]
+    connection.getresponse.return_value.status = 302
+    assert sender("{}") == 302
+    with pytest.raises(ConnectionResetError):
         sender("{}")

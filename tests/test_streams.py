@@ -24,7 +24,7 @@ from yardledger.schemas import (
 from yardledger.sinks.stand_ins import PATCHY_ENDPOINT
 from yardledger.sinks.warehouse import Table
 from yardledger.sources.landing import Landing
-from yardledger.streaming import ingest, monitors, notifications, visits
+from yardledger.streaming import ingest, monitors, notifications, truck_sessions, visits
 from yardledger.sync.jobs import Sync
 
 WAVES = 3
@@ -104,11 +104,11 @@ def test_relay(rough, warehouse):
 
 
 def test_inventory(rough, warehouse):
-    warehouse.table(ingest.LIVE_STOCK).ensure(rough.tables.path(INVENTORY_STOCK))
+    warehouse.table(INVENTORY_STOCK).ensure(rough.tables.path(INVENTORY_STOCK))
     rough.feed(ingest.start_inventory, QUANTS, locations=rough.tables)
-    stock = warehouse.read(ingest.LIVE_STOCK).drop("seq")
+    stock = warehouse.read(INVENTORY_STOCK).drop("synced_at")
     rough.check(stock, "sync_inventory", "* EXCLUDE (synced_at)")
-    quarantine = warehouse.read(ingest.LIVE_STOCK_QUARANTINE)
+    quarantine = warehouse.read(ingest.STREAMED_STOCK_QUARANTINE)
     rough.check(quarantine, "quarantine_faulty_records", where="source_table = 'erp_quants'")
 
 
@@ -125,6 +125,11 @@ def test_station_feed_with_delivery(rough, warehouse):
     rough.check(log.select("id"), "write_error_log", "id")
 
 
+def test_station_inserts(rough, warehouse):
+    rough.feed(notifications.start_station_inserts, STATION_LOGS)
+    rough.check(warehouse.read(STATION_LOGS), "scan_station_inserts")
+
+
 def test_first_completions(rough, warehouse):
     rough.feed(notifications.start_first_completions, NOTICE_REQUESTS, STATION_LOGS)
     rough.check(warehouse.read(notifications.FIRST_COMPLETIONS), "stream_first_completions")
@@ -153,8 +158,8 @@ def test_overdue_alerts(rough, warehouse):
 
 
 def test_truck_sessions(rough, warehouse):
-    rough.feed(visits.start_truck_sessions, ARRIVAL_REQUESTS)
-    rough.check(warehouse.read(visits.TRUCK_SESSIONS), "stream_truck_sessions")
+    rough.feed(truck_sessions.start_truck_sessions, ARRIVAL_REQUESTS)
+    rough.check(warehouse.read(truck_sessions.TRUCK_SESSIONS), "stream_truck_sessions")
 
 
 def test_an_alert_waits_for_the_clock_and_a_late_row_withdraws_it(landing, warehouse):
@@ -175,8 +180,9 @@ def test_an_alert_waits_for_the_clock_and_a_late_row_withdraws_it(landing, wareh
 def test_a_late_arrival_joins_two_sessions(landing, warehouse):
     for wave in ([(0, "A"), (8, "B"), (12, "B"), (30, "C")], [(4, "A")]):
         landing.land_requests(ARRIVAL_REQUESTS, *[(at(hours=h), arrival(name)) for h, name in wave])
-        visits.start_truck_sessions(landing.stream(ARRIVAL_REQUESTS), warehouse).awaitTermination()
-    assert rows_of(warehouse.read(visits.TRUCK_SESSIONS)) == [
+        requests = landing.stream(ARRIVAL_REQUESTS)
+        truck_sessions.start_truck_sessions(requests, warehouse).awaitTermination()
+    assert rows_of(warehouse.read(truck_sessions.TRUCK_SESSIONS)) == [
         ("T1", at(), at(hours=12), 4, 2),
         ("T1", at(hours=30), at(hours=30), 1, 1),
     ]
@@ -202,3 +208,13 @@ def test_a_running_feed_sees_a_sync_but_revises_nothing(landing, warehouse):
     outcomes = rows_of(warehouse.read(notifications.STATION_OUTCOMES), "event_id", "outcome")
     assert outcomes == [(1, "order_not_found"), (2, "skipped"), (3, "notify")]
     assert [warehouse.read(t).count() for t in (STATION_OUTBOX, WEBHOOK_ERROR_LOG)] == [1, 1]
+
+
+def test_a_feed_follows_an_order_that_a_sync_has_renamed(landing, warehouse):
+    for name in ("old", "new"):
+        landing.land_records(ORDERS, order(1, name=name, picking_ids=[5]))
+        Sync(landing, warehouse).run("order-headers")
+    landing.land_station_rows((1, at(), "old", "S3a"), (2, at(), "new", "S3a"))
+    notifications.start_station_feed(landing.stream(STATION_LOGS), warehouse).awaitTermination()
+    outcomes = rows_of(warehouse.read(notifications.STATION_OUTCOMES), "event_id", "outcome")
+    assert outcomes == [(1, "order_not_found"), (2, "notify")]

@@ -7,13 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from tests.builders import at, order, rows_of
+from tests.builders import LandingFolder, at, order, rows_of
 from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS
 from yardledger.schemas import EXTRACT_DDL, INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE
 from yardledger.sync import exports, staging
 from yardledger.sync.extracts import EVERYTHING, Extracts
 from yardledger.sync.jobs import Sync, TableReport
-from yardledger.sync.quarantine import quarantine_table
+from yardledger.sync.quarantine import quarantine_table, sync_quarantine
 
 NOW = at(days=1)
 
@@ -52,9 +52,36 @@ def test_orders_are_updated_inserted_and_kept(sync, landing):
         assert sync.run("order-headers") == [report]
         written = sync.warehouse.read(SALE_ORDER)
         assert rows_of(written, "id", "source_id", "name", "synced_at") == expected
-    quarantined = rows_of(sync.warehouse.read(quarantine_table("sale_order")))
+    quarantined = rows_of(sync.warehouse.read(sync_quarantine(ORDERS)))
     assert quarantined[0][:5] == ("erp_orders", 4, 20, "bad_value", "date_order")
-    assert quarantined[1:] == [("erp_orders", 7, None, "unreadable", None, "{cut off")]
+    assert quarantined[1:] == [("erp_orders", 7, None, "unreadable", None, "{cut off", NOW)]
+
+
+def test_quarantined_rows_and_changes_outlive_the_next_run(sync, landing, tmp_path):
+    landing.land_records(ORDERS, order(30), "{cut off")
+    clean = LandingFolder.empty(landing.spark, tmp_path / "clean")
+    clean.land_records(ORDERS, order(31))
+    later = replace(sync, source=clean, run_time=at(days=2))
+    for run in (sync, later, later):
+        batch = run.source.extracts.batch(ORDERS)
+        exports.publish_order_changes(run.warehouse, batch, run.run_time)
+    for run in (sync, later):
+        run.run("order-headers")
+    quarantined = sync.warehouse.read(sync_quarantine(ORDERS))
+    assert rows_of(quarantined, "raw", "run_time") == [("{cut off", NOW)]
+    changes = sync.warehouse.read(exports.ORDER_CHANGES)
+    assert rows_of(changes, "source_id", "run_time") == [(30, NOW), (31, at(days=2))]
+
+
+def test_a_sync_writes_only_its_batch_until_most_rows_are_superseded(sync, landing):
+    landing.land_records(ORDERS, order(20))
+    written = []
+    for day in range(3):
+        replace(sync, run_time=at(days=day)).run("order-headers")
+        written.append(sync.warehouse.table(SALE_ORDER).written_rows())
+    assert written == [3, 4, 2]
+    stamps = rows_of(sync.warehouse.read(SALE_ORDER), "id", "synced_at")
+    assert stamps == [(1, at()), (7, at(days=2))]
 
 
 def test_a_filter_replaces_the_default(sync, landing):

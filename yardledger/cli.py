@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
-from yardledger.events import completions
+from pyspark.sql import DataFrame
+
+from yardledger.events import stations
 from yardledger.events.stations import STATION_OUTBOX, OffPeriod
-from yardledger.functions.times import utc_now
-from yardledger.models import MODELS, QUANTS, SYNCED_MODELS
+from yardledger.functions.times import in_utc, utc_now
+from yardledger.models import MODELS, QUANTS, SYNCED_MODELS, Model
 from yardledger.plans.catalog import all_queries
 from yardledger.plans.inputs import Inputs
 from yardledger.runtime import build_session
@@ -21,19 +25,19 @@ from yardledger.schemas import (
     CORE_TABLES,
     NOTICE_REQUESTS,
     PICKINGS,
-    SALE_ORDER,
+    STATION_FEED_DDL,
     STATION_LOGS,
+    TableSpec,
 )
 from yardledger.sinks.database import Database
-from yardledger.sinks.outbox import Endpoint, HttpSender, drain
+from yardledger.sinks.outbox import Endpoint, HttpSender, drain, latest_attempts
 from yardledger.sinks.pickings import WritePolicy, write_back
 from yardledger.sinks.warehouse import Warehouse
-from yardledger.sources import ExtractSource
 from yardledger.sources.extract_files import ExtractFiles
-from yardledger.sources.landing import Landing
-from yardledger.sources.remote import DEFAULT_DOMAINS, RemoteErp
-from yardledger.streaming import ingest, monitors, notifications, visits
-from yardledger.sync.jobs import FULL_RUN, JOBS, Sync
+from yardledger.sources.landing import Landing, parquet_stream
+from yardledger.sources.remote import Domain, RemoteErp
+from yardledger.streaming import ingest, monitors, notifications, truck_sessions, visits
+from yardledger.sync.jobs import FULL_RUN, JOBS, LiveSync, Sync
 from yardledger.transport import XmlRpcTransport
 
 # Secrets are read from the environment, so that they appear in no process list or job history.
@@ -52,7 +56,7 @@ _STREAMS = {
     "error-rates": (monitors.start_error_rates, [ARRIVAL_REQUESTS, NOTICE_REQUESTS]),
     "visit-pairs": (visits.start_visit_pairs, [ARRIVAL_REQUESTS, STATION_LOGS]),
     "overdue": (visits.start_overdue_alerts, [ARRIVAL_REQUESTS, STATION_LOGS]),
-    "sessions": (visits.start_truck_sessions, [ARRIVAL_REQUESTS]),
+    "sessions": (truck_sessions.start_truck_sessions, [ARRIVAL_REQUESTS]),
 }
 _OUTBOXES = {
     spec.name: spec
@@ -60,6 +64,7 @@ _OUTBOXES = {
 }
 _SYNCED = {model.table.name: model for model in SYNCED_MODELS}
 _ADOPTABLE = {spec.name: spec for spec in (*(m.table for m in SYNCED_MODELS), PICKINGS)}
+_QUERY_DATES = ("run_time", "last_sync", "training_cutoff", "traffic_cutoff")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -95,8 +100,14 @@ def _load_files(options: Namespace) -> None:
 def _sync(options: Namespace) -> int:
     """Merge ERP records into the warehouse."""
     warehouse = _warehouse(options)
-    filters = {_choice(_SYNCED, table): condition for table, condition in options.where}
-    sync = Sync(_source(options, warehouse), warehouse, options.run_time, filters, options.strict)
+    spark, filters = warehouse.spark, {_choice(_SYNCED, name): text for name, text in options.where}
+    if options.erp:
+        erp = RemoteErp(spark, _transport(options), options.connections)
+        domains = {model: _domain(text) for model, text in filters.items()}
+        sync = LiveSync(erp, warehouse, options.run_time, domains, options.strict)
+    else:
+        source = Landing(spark, options.input) if options.input else ExtractFiles(warehouse)
+        sync = Sync(source, warehouse, options.run_time, filters, options.strict)
     results = sync.attempt(*(FULL_RUN if options.job == "all" else [options.job]))
     for result in results:
         print(result.job, result.status_code, result.message)
@@ -106,23 +117,42 @@ def _sync(options: Namespace) -> int:
 def _stream(options: Namespace) -> None:
     """Run a stream, resuming from its checkpoint."""
     warehouse = _warehouse(options)
-    landing = Landing(warehouse.spark, options.input)
+    landing = Landing(warehouse.spark, options.input, options.spread)
     start, inputs = _STREAMS[options.name]
     if options.name == "inventory":
         start = partial(start, locations=landing)
+    if options.name == "notices" and options.erp:
+        policy = replace(ingest.NOTICE_WRITES, writers=options.connections)
+        start = partial(ingest.start_live_notices, transport=_transport(options), policy=policy)
     if options.name == "stations":
-        periods = [
-            OffPeriod(station, *map(datetime.fromisoformat, ends)) for station, *ends in options.off
-        ]
+        periods = [OffPeriod(station, *map(_time, ends)) for station, *ends in options.off]
         start = partial(start, off_periods=periods, endpoint=options.url and _endpoint(options))
-    query = start(*map(landing.stream, inputs), warehouse=warehouse, interval=options.interval)
-    query.awaitTermination()
+
+    def rows_of(source: TableSpec | Model) -> DataFrame:
+        if source is not STATION_LOGS or not options.feed:
+            return landing.stream(source)
+        read = partial(parquet_stream, warehouse.spark, ddl=STATION_FEED_DDL)
+        return stations.union_feeds({station: read(path) for station, path in options.feed})
+
+    start(*map(rows_of, inputs), warehouse=warehouse, interval=options.interval).awaitTermination()
+
+
+def _switch(options: Namespace) -> None:
+    """Switch a station's feed off or on, also while its stream runs."""
+    warehouse = _warehouse(options)
+    if options.state == "on":
+        stations.switch_feed_on(warehouse, options.station)
+    else:
+        stations.switch_feed_off(warehouse, OffPeriod(options.station, options.start, options.end))
 
 
 def _deliver(options: Namespace) -> None:
-    """Post an outbox's unsent messages to an endpoint."""
-    outbox = _OUTBOXES[options.outbox]
-    results = drain(_warehouse(options), outbox, _endpoint(options), options.retry_failed)
+    """Post an outbox's undelivered messages to an endpoint."""
+    warehouse, outbox = _warehouse(options), _OUTBOXES[options.outbox]
+    attempts = drain(warehouse, outbox, _endpoint(options), options.max_attempts)
+    if outbox is STATION_OUTBOX:
+        stations.log_errors(warehouse, attempts, utc_now())
+    results = latest_attempts(attempts, outbox)
     delivered, total = results.selectExpr("count_if(delivered)", "count(*)").first()
     print(f"{delivered} of {total} delivered")
 
@@ -130,8 +160,7 @@ def _deliver(options: Namespace) -> None:
 def _write_back(options: Namespace) -> int:
     """Mark the completed pickings done in the live ERP."""
     warehouse = _warehouse(options)
-    events = Inputs(warehouse.spark, options.input).completions
-    completed = completions.completed_pickings(events, warehouse.read(SALE_ORDER))
+    completed = Inputs(warehouse.spark, options.input, warehouse=warehouse).completed_pickings
     policy = WritePolicy(writers=options.connections)
     results = write_back(warehouse, completed, _transport(options), policy)
     written, total = results.selectExpr("count_if(written)", "count(*)").first()
@@ -150,8 +179,13 @@ def _publish(options: Namespace) -> None:
 
 
 def _query(options: Namespace) -> None:
-    """Run a ready-made query on a landing folder."""
-    result = _choice(all_queries(), options.name)(build_session(), options.input)
+    """Run a ready-made query on a landing folder, on a warehouse's tables or on both."""
+    if not (options.input or options.warehouse):
+        raise SystemExit("Give --input, --warehouse or both.")
+    spark, warehouse = build_session(), options.warehouse and _warehouse(options)
+    dates = {name: getattr(options, name) for name in _QUERY_DATES}
+    inputs = Inputs(spark, options.input or options.warehouse, warehouse=warehouse, **dates)
+    result = _choice(all_queries(), options.name)(spark, inputs)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -192,20 +226,30 @@ def _parser() -> ArgumentParser:
     source.add_argument("--input", help=folder_help["--input"])
     source.add_argument("--loaded-files", action="store_true", help="read what load-files loaded")
     source.add_argument("--erp", **erp)
-    sync.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="in UTC")
+    sync.add_argument("--run-time", type=_time, default=utc_now(), help="in UTC")
     sync.add_argument("--strict", action="store_true", help="fail on a bad row")
-    _repeatable(sync, "--where", ("TABLE", "CONDITION"), "replace a table's default filter")
+    filter_help = "replace a table's default filter: SQL, or with --erp the ERP's own, as JSON"
+    _repeatable(sync, "--where", ("TABLE", "CONDITION"), filter_help)
 
     stream = command("stream", _stream, "--input", "--warehouse")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="keep running, such as every '30 seconds'")
+    stream.add_argument("--spread", action="store_true", help="shuffle batches of few files first")
+    stream.add_argument("--erp", **erp | {"help": "notices only: write to the live ERP"})
     stream.add_argument("--url", help="stations only: also deliver to this URL")
     _repeatable(stream, "--off", ("STATION", "START", "END"), "stations only: switch a feed off")
+    _repeatable(stream, "--feed", ("STATION", "PATH"), "a station's own log, for station_logs")
+
+    switch = command("switch", _switch, "--warehouse")
+    switch.add_argument("station")
+    switch.add_argument("state", choices=["off", "on"])
+    switch.add_argument("--start", type=_time, help="off only for rows logged from then on")
+    switch.add_argument("--end", type=_time, help="off only for rows logged before then")
 
     deliver = command("deliver", _deliver, "--warehouse")
     deliver.add_argument("outbox", choices=_OUTBOXES)
     deliver.add_argument("--url", required=True, help="the URL to post to")
-    deliver.add_argument("--retry-failed", action="store_true", help="also resend failed messages")
+    deliver.add_argument("--max-attempts", type=int, default=1, help="per message, over all runs")
 
     write = command("write-back", _write_back, "--input", "--warehouse")
     write.add_argument("--erp", required=True, **erp)
@@ -216,8 +260,14 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--user", help=f"needs ${DATABASE_PASSWORD_VARIABLE}")
     publish.add_argument("--where", default="true", help="publish only these rows")
 
-    query = command("query", _query, "--input")
+    query = command("query", _query)
     query.add_argument("name")
+    for folder, text in folder_help.items():
+        query.add_argument(folder, help=text)
+    for name in _QUERY_DATES:
+        flag, default = f"--{name.replace('_', '-')}", getattr(Inputs, name)
+        kind = _time if isinstance(default, datetime) else date.fromisoformat
+        query.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     query.add_argument("--output", help="a new folder for the result; without it, show a few rows")
 
     command("queries", _queries)
@@ -234,12 +284,15 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
-def _source(options: Namespace, warehouse: Warehouse) -> ExtractSource:
-    if options.erp:
-        replaced = dict(options.where)
-        domains = {m: d for m, d in DEFAULT_DOMAINS.items() if m.table.name not in replaced}
-        return RemoteErp(warehouse.spark, _transport(options), options.connections, domains=domains)
-    return Landing(warehouse.spark, options.input) if options.input else ExtractFiles(warehouse)
+def _time(text: str) -> datetime:
+    return in_utc(datetime.fromisoformat(text))
+
+
+def _domain(text: str) -> Domain:
+    if not text.lstrip().startswith("["):
+        example = '[["write_date", ">=", "2024-06-24"]]'
+        raise SystemExit(f"With --erp, a filter is a JSON list such as '{example}'.")
+    return json.loads(text)
 
 
 def _endpoint(options: Namespace) -> Endpoint:

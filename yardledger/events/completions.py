@@ -11,8 +11,8 @@ from yardledger.operators.joins import lookup_join
 
 
 def distinct_station_rows(station_logs: DataFrame) -> DataFrame:
-    """Each station row once; feeds deliver whole rows again. A stream remembers only the ids."""
-    return station_logs.dropDuplicates(["event_id"] if station_logs.isStreaming else None)
+    """Each station row once; feeds deliver whole rows again."""
+    return station_logs.distinct()
 
 
 def completion_events(notices: DataFrame, station_rows: DataFrame) -> DataFrame:
@@ -57,6 +57,23 @@ def judge_notices(checked: DataFrame, orders: DataFrame, pickings: DataFrame) ->
     return answered.select("event_id", "order_id", "picking_id", "status_code", "reason", "message")
 
 
+def judge_live_notices(resolved: DataFrame, writes: DataFrame) -> DataFrame:
+    """Like :func:`judge_notices`, but the results of the writes to the live ERP decide.
+
+    ``resolved`` holds checked notices with their ``picking_id``. A failed write's message is the
+    ERP's own error text.
+    """
+    failed_write = F.expr("""
+        CASE WHEN failure = 'missing' THEN 'picking_missing' WHEN NOT written THEN 'erp_error' END
+    """)
+    judged = lookup_join(resolved, writes, "picking_id").withColumn(
+        "reason", F.coalesce("rejection", failed_write, lookup_outcome("ok"))
+    )
+    message = F.expr("coalesce('Error: ' || error_msg, message) AS message")
+    answered = with_reply(judged, NOTICE_REPLIES)
+    return answered.select("event_id", "order_id", "picking_id", "status_code", "reason", message)
+
+
 def retry_failed(notices: DataFrame, orders_before: DataFrame, orders_now: DataFrame) -> DataFrame:
     """Resolve again the notices that found no picking in an earlier state of the order table."""
     failed = (

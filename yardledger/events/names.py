@@ -27,12 +27,6 @@ def resolve(events: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup_join(events, order_directory(orders), "order_id")
 
 
-def orders_named_in(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Narrow the orders to a micro-batch's names, so that not all of them are regrouped."""
-    names = events.selectExpr("order_id AS name").distinct()
-    return lookup_join(orders, names, "name", "left_semi")
-
-
 def unmatched(events: DataFrame, orders: DataFrame) -> DataFrame:
     """The events whose name, NULL included, belongs to no order."""
     names = orders.selectExpr("name AS order_id").distinct()

@@ -21,6 +21,7 @@ NOTICE_REPLIES = _SHARED_REPLIES | {
     "order_not_found": (404, "order_id '%s' not found in sale_order."),
     "no_picking": (404, "order_id '%s' has no picking."),
     "picking_missing": (500, "Error: the order's picking does not exist."),
+    "erp_error": (500, "Error: the ERP did not mark the picking."),
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from yardledger.events.completions import lookup_outcome, notification_payload
 from yardledger.events.names import resolve
-from yardledger.functions.times import moment
-from yardledger.runtime import materialize
+from yardledger.functions.times import in_utc, moment
+from yardledger.runtime import materialize, small_frame
 from yardledger.schemas import WEBHOOK_ERROR_LOG, TableSpec
 from yardledger.sinks.outbox import Endpoint, drain
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
@@ -25,6 +25,9 @@ STATION_OUTBOX = TableSpec(
     key=("event_id",),
 )
 
+# The periods for which operators have switched feeds off. A running feed reads it for each batch.
+OFF_PERIODS = TableSpec("off_periods", "station string, start timestamp_ntz, end timestamp_ntz")
+
 # The texts that the error log's readers match on.
 _ERROR_MESSAGE = """
     CASE outcome WHEN 'order_not_found' THEN 'picking_id not found in sale_order'
@@ -34,16 +37,57 @@ _ERROR_MESSAGE = """
 
 @dataclass(frozen=True)
 class OffPeriod:
-    """A station's feed is off for rows logged from ``start`` up to, not including, ``end``."""
+    """A station's feed is off for rows logged from ``start`` up to, not including, ``end``.
+
+    A bound that is left out is open, so without any the feed is off for all rows.
+    """
 
     station: str
-    start: datetime
-    end: datetime
+    start: datetime | None = None
+    end: datetime | None = None
 
     def covers_row(self) -> Column:
-        logged_at = F.col("logged_at")
-        in_period = (logged_at >= moment(self.start)) & (logged_at < moment(self.end))
-        return (F.col("station") == self.station) & in_period
+        covered = F.col("station") == self.station
+        if self.start:
+            covered &= F.col("logged_at") >= moment(self.start)
+        if self.end:
+            covered &= F.col("logged_at") < moment(self.end)
+        return covered
+
+
+def switch_feed_off(warehouse: Warehouse, period: OffPeriod) -> None:
+    """Store one more off period. Running feeds obey it from their next batch on."""
+    others = [each for each in stored_off_periods(warehouse) if each.station == period.station]
+    _store_off_periods(warehouse, period.station, [*others, period])
+
+
+def switch_feed_on(warehouse: Warehouse, station: str) -> None:
+    """Drop a station's stored off periods. The rows that they made a feed skip stay skipped."""
+    _store_off_periods(warehouse, station, [])
+
+
+def stored_off_periods(warehouse: Warehouse) -> list[OffPeriod]:
+    """The off periods in force, one for each time that an operator switched a feed off."""
+    table = warehouse.table(OFF_PERIODS)
+    return [OffPeriod(*row) for row in table.read().collect()] if table.exists else []
+
+
+def _store_off_periods(warehouse: Warehouse, station: str, periods: list[OffPeriod]) -> None:
+    rows = [
+        {"station": station, "start": p.start and in_utc(p.start), "end": p.end and in_utc(p.end)}
+        for p in periods
+    ]
+    table = warehouse.table(OFF_PERIODS)
+    table.commit_part(table.stage(small_frame(warehouse.spark, rows, OFF_PERIODS.ddl)), station)
+
+
+def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The stations' own logs, as tables or streams, in one log that says each row's ``station``."""
+    tagged = (
+        rows.select("event_id", "logged_at", "order_id", F.lit(station).alias("station"))
+        for station, rows in feeds.items()
+    )
+    return reduce(DataFrame.union, tagged)
 
 
 def with_trigger_name(station_rows: DataFrame) -> DataFrame:
@@ -74,26 +118,46 @@ def route(
     )
 
 
-def deliver(warehouse: Warehouse, routed: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Queue the notifications that are not queued yet, drain the outbox and return all results."""
+def enqueue(warehouse: Warehouse, routed: DataFrame) -> None:
+    """Store the notifications that the outbox does not hold yet."""
     outbox = warehouse.table(STATION_OUTBOX)
     outbox.append(outbox.absent(routed.where("outcome = 'notify'"), ["event_id"]))
+
+
+def deliver(warehouse: Warehouse, routed: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Queue the notifications, send those that were never sent, and return all attempts."""
+    enqueue(warehouse, routed)
     return drain(warehouse, STATION_OUTBOX, endpoint)
 
 
+def drain_and_log(
+    warehouse: Warehouse,
+    endpoint: Endpoint,
+    now: datetime,
+    max_attempts: int = 1,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """Drain the station outbox, log each failed attempt, and return the attempts."""
+    attempts = drain(warehouse, STATION_OUTBOX, endpoint, max_attempts, only)
+    log_errors(warehouse, attempts, now)
+    return attempts
+
+
 def log_errors(
     warehouse: Warehouse, rows: DataFrame, failed_at: datetime, batch: MicroBatch | None = None
 ) -> None:
-    """Append the rows that have an ``error_msg`` to the error log, each event once.
+    """Append the rows that have an ``error_msg`` to the error log, each ``attempt`` once.
 
-    A stream's ``batch`` holds only new events; without one, the log itself is checked.
+    An error in routing counts as attempt 0. A stream's ``batch`` holds only new events; without
+    one, the log itself is checked.
     """
-    log = warehouse.table(WEBHOOK_ERROR_LOG)
+    log, key = warehouse.table(WEBHOOK_ERROR_LOG), ["_event_id", "_attempt"]
+    attempt = "coalesce(attempt, 0)" if "attempt" in rows.columns else "0"
     errors = rows.where("error_msg IS NOT NULL").selectExpr(
-        "event_id AS _event_id", "trigger_name", "picking_id", "error_msg"
+        "event_id AS _event_id", f"{attempt} AS _attempt", "trigger_name", "picking_id", "error_msg"
     )
-    unlogged = errors if batch else log.absent(errors, ["_event_id"])
-    log.append_numbered(unlogged.withColumn("failed_at", moment(failed_at)), "_event_id", batch)
+    unlogged = errors if batch else log.absent(errors, key)
+    log.append_numbered(unlogged.withColumn("failed_at", moment(failed_at)), key, batch)
 
 
 def notify_and_log(
@@ -105,5 +169,5 @@ def notify_and_log(
 ) -> None:
     """The whole feed as a batch job: route, deliver, and log what failed in either step."""
     routed = materialize(route(station_rows, orders))
-    results = deliver(warehouse, routed, endpoint)
-    log_errors(warehouse, routed.unionByName(results, allowMissingColumns=True), now)
+    attempts = deliver(warehouse, routed, endpoint)
+    log_errors(warehouse, routed.unionByName(attempts, allowMissingColumns=True), now)

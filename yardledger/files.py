@@ -42,6 +42,10 @@ class Location:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete the file, or the folder with all that it holds."""
+        self._system.delete(self._path, True)
+
     def rename_to(self, target: Location) -> bool:
         """Give the file its final name, unless that name is taken."""
         self._system.mkdirs(target._path.getParent())

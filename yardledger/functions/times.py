@@ -13,11 +13,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def in_utc(value: datetime) -> datetime:
+    """A time as the tables store it; one with a zone is converted to UTC."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime) -> Column:
-    """A ``timestamp_ntz`` literal; a value with a zone is converted to UTC first."""
-    if value.tzinfo is not None:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
+    """A time as a ``timestamp_ntz`` literal in UTC."""
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(value).isoformat(' ')}'")
 
 
 def seconds_between(earlier: str, later: str) -> Column:

@@ -27,13 +27,14 @@ def count_violations(
     return by_rule.selectExpr("rule", "checked_rows", "violations", "violations = 0 AS passed")
 
 
-def enforce_constraints(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise :class:`ConstraintError` unless the table can hold all of ``rows``."""
+def enforce_constraints(rows: DataFrame, spec: TableSpec) -> int:
+    """Count ``rows``, and raise :class:`ConstraintError` unless the table can hold them all."""
     nulls = [f"{name} IS NULL" for name in spec.columns if name not in spec.nullable]
     overruns = [f"length({name}) > {limit}" for name, limit in spec.max_lengths.items()]
     rules = count_violations(
         rows, spec.key, " OR ".join(nulls) or "false", " OR ".join(overruns) or "false"
-    )
-    broken = [f"{row.rule} ({row.violations} rows)" for row in rules.collect() if not row.passed]
+    ).collect()
+    broken = [f"{row.rule} ({row.violations} rows)" for row in rules if not row.passed]
     if broken:
         raise ConstraintError(f"Rows for {spec.name} break {', '.join(broken)}.")
+    return rules[0].checked_rows

@@ -1,4 +1,4 @@
-"""Many-to-one joins that survive hot keys."""
+"""Joins that survive hot keys."""
 
 from __future__ import annotations
 
@@ -33,3 +33,32 @@ def lookup_join(
     )
     joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 500
+) -> DataFrame:
+    """An inner join that spreads a key which is hot on both sides over many tasks.
+
+    Such a key's matches are many even where its bytes are few, so adaptive execution sees no skew.
+    Here its rows on each side are cut into blocks, and every pair of blocks is a cell of its own.
+    Both inputs are read twice.
+    """
+    sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    grids = sides.groupBy(*on).agg(
+        F.expr(f"ceil(count_if(_is_left) / {block_rows}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {block_rows}) AS _columns"),
+    )
+    hot, cell = grids.where("_rows * _columns > 1"), [*on, "_row", "_column"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup_join(side, hot, on).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+        return placed.repartition(tasks, *cell)
+
+    joined = in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell)
+    return joined.drop("_row", "_column")

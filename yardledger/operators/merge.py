@@ -32,7 +32,7 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str = "source_id") -> DataF
     """The stored table after the batch is merged in, with each row's ``action``.
 
     A match is overwritten even by equal or older values, and nothing is deleted. A NULL in the
-    batch leaves the stored value, which is how a surrogate id outlives updates.
+    batch leaves the stored value.
     """
     merged = [f"coalesce(new.{name}, old.{name}) AS {name}" for name in stored.columns]
     return match_keys(stored, batch, key).selectExpr(*merged, "action")

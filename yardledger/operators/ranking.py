@@ -40,9 +40,9 @@ def number_rows(
 
     Each task numbers one range of the sorted rows and is shifted by the sizes of the ranges before
     it. The ranges are stored first, so a retried task cannot renumber anything. Choosing the
-    ranges reads ``rows`` twice.
+    ranges reads ``rows`` twice. Without an order, the partitions serve as they are.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     placed = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
     range_index = f"shiftright({name}, {_PLACE_BITS})"
     earlier_ranges = range(placed.rdd.getNumPartitions() - 1)

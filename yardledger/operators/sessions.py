@@ -7,23 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardledger.functions.times import time_slot
-from yardledger.operators.joins import lookup_join
 
+def with_session_start(
+    spans: DataFrame, key: str, first: str, last: str, gap: timedelta
+) -> DataFrame:
+    """Add ``session_start`` to spans of time; a key's session ends at a pause of more than ``gap``.
 
-def with_session_start(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Add ``session_start``; a key's session ends at a pause of more than ``gap``.
-
-    Rows in one time slot as wide as the gap always share a session. So only each slot's first and
-    last time are put in order, and a key's window is bounded by the calendar, not by its rows.
+    Events in one time slot as wide as the gap always share a session. Reduce them to one span
+    first, so that a key's window is bounded by the calendar and not by its events.
     """
-    slotted = rows.withColumn("_slot", time_slot(time, gap))
-    slots = slotted.groupBy(key, "_slot").agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last")
-    )
-    in_order = Window.partitionBy(key).orderBy("_slot")
-    continues = F.col("_first") <= F.lag("_last").over(in_order) + gap
-    starts = slots.withColumn("_opens", F.when(continues, None).otherwise(F.col("_first"))).select(
-        key, "_slot", F.max("_opens").over(in_order).alias("session_start")
-    )
-    return lookup_join(slotted, starts, [key, "_slot"], "inner").drop("_slot")
+    in_order = Window.partitionBy(key).orderBy(first)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col(first) <= reached + gap, None).otherwise(F.col(first))
+    marked = spans.withColumn("session_start", opens)
+    return marked.withColumn("session_start", F.max("session_start").over(in_order))

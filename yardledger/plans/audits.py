@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardledger.models import MODELS, ORDER_LINES, ORDERS
-from yardledger.plans.inputs import Inputs, per_synced_table
+from yardledger.plans.inputs import Data, Inputs, per_synced_table
 from yardledger.reports import sales
 from yardledger.runtime import materialize
 from yardledger.schemas import PICKINGS
@@ -15,9 +15,9 @@ from yardledger.sync.quarantine import all_rejected_rows, quarantine_table
 from yardledger.sync.records import sound
 
 
-def limit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def limit_scan(spark: SparkSession, data: Data) -> DataFrame:
     """Fetch the live orders in key order, once with a limit of 100 and once with 0, for none."""
-    fetched = Inputs(spark, data_dir).extracts.candidates(ORDERS)
+    fetched = Inputs.of(spark, data).extracts.candidates(ORDERS)
     orders = materialize(fetched.select("seq", "source_id", "name", "state"))
     limited, unlimited = (
         in_key_order(orders, limit).selectExpr(
@@ -28,74 +28,74 @@ def limit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return limited.unionByName(unlimited)
 
 
-def sample_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_per_model(spark: SparkSession, data: Data) -> DataFrame:
     """Show two whole records of each ERP model."""
-    return profiling.sample_records(Inputs(spark, data_dir).extracts, MODELS)
+    return profiling.sample_records(Inputs.of(spark, data).extracts, MODELS)
 
 
-def profile_model_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_model_fields(spark: SparkSession, data: Data) -> DataFrame:
     """List the keys that each ERP model's records hold, by JSON type."""
-    return profiling.profile_fields(Inputs(spark, data_dir).extracts, MODELS)
+    return profiling.profile_fields(Inputs.of(spark, data).extracts, MODELS)
 
 
-def quarantine_faulty_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_faulty_records(spark: SparkSession, data: Data) -> DataFrame:
     """Write every extract row that a sync cannot store to one quarantine, with what to repair."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     rejected = all_rejected_rows(inputs.extracts, MODELS)
     return inputs.new_warehouse().table(quarantine_table("extracts")).replace(rejected)
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_constraints(spark: SparkSession, data: Data) -> DataFrame:
     """Count the fetched records that break each table's null, length and key rules."""
-    extracts = Inputs(spark, data_dir).extracts
+    extracts = Inputs.of(spark, data).extracts
     return per_synced_table(lambda model: audits.constraint_report(extracts, model))
 
 
-def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_references(spark: SparkSession, data: Data) -> DataFrame:
     """Find the foreign keys between ERP models that point to nothing."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return audits.dangling_ids(inputs.extracts, inputs.table(PICKINGS))
 
 
-def product_cost_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_cost_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """Give the unit cost of each product on live lines, and say why a cost is zero."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     lines = inputs.extracts.candidates(ORDER_LINES)
     return audits.cost_coverage(lines, inputs.extracts.unit_costs())
 
 
-def preview_line_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_line_merge(spark: SparkSession, data: Data) -> DataFrame:
     """Say for every line whether a sync would insert, update or keep it, without running one."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return audits.merge_preview(inputs.lines, inputs.extracts.batch(ORDER_LINES), ORDER_LINES)
 
 
-def cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_restatement(spark: SparkSession, data: Data) -> DataFrame:
     """Show per product how far a sync would rewrite the cost of lines already stored."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return audits.cost_restatement(inputs.lines, inputs.extracts.batch(ORDER_LINES))
 
 
-def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_overwrites(spark: SparkSession, data: Data) -> DataFrame:
     """Find the keys of all synced tables where an older version would win the merge."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     candidates = inputs.extracts.candidates
     return per_synced_table(lambda m: audits.stale_overwrites(candidates(m), inputs.table(m.table)))
 
 
-def stale_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_stored_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Find the stored orders that the ERP has since cancelled or deleted."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return audits.stale_orders(inputs.extracts, inputs.orders, inputs.lines)
 
 
-def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_order_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Find the stored orders whose header and lines disagree."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return sales.reconcile_totals(inputs.orders, inputs.lines)
 
 
-def order_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_state_history(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild the periods that each order spent in each state, which the sync overwrites."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return sales.state_history(inputs.orders, sound(inputs.extracts.decoded(ORDERS)))

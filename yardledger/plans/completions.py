@@ -6,80 +6,92 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardledger.events import completions, names, stations
 from yardledger.events.requests import judge_arrivals
-from yardledger.plans.inputs import RUN_TIME, Inputs
+from yardledger.plans.inputs import Data, Inputs
 from yardledger.schemas import ARRIVAL_REQUESTS, PICKINGS, SALE_ORDER, WEBHOOK_ERROR_LOG
+from yardledger.sinks.outbox import latest_attempts
 from yardledger.sinks.pickings import WritePolicy, mark_done, write_back
-from yardledger.sinks.stand_ins import PATCHY_ENDPOINT, PatchyErp
+from yardledger.sinks.stand_ins import PATCHY_ENDPOINT, PatchyErp, patchy_endpoint
 
 
-def classify_arrival_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_arrival_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Give every arrival request its status, reason and reply."""
-    judged = judge_arrivals(Inputs(spark, data_dir).table(ARRIVAL_REQUESTS))
+    judged = judge_arrivals(Inputs.of(spark, data).table(ARRIVAL_REQUESTS))
     return judged.select("event_id", "status_code", "reason", "message")
 
 
-def mark_pickings_done(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_pickings_done(spark: SparkSession, data: Data) -> DataFrame:
     """Apply all notices and station rows to the picking table in one update; return the table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse(PICKINGS)
-    mark_done(warehouse, completions.completed_pickings(inputs.completions, inputs.orders))
+    mark_done(warehouse, inputs.completed_pickings)
     return warehouse.read(PICKINGS)
 
 
-def live_picking_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_picking_write_back(spark: SparkSession, data: Data) -> DataFrame:
     """Rehearse the write-back against an ERP that drops logins and calls; return the results."""
-    inputs = Inputs(spark, data_dir)
-    completed = completions.completed_pickings(inputs.completions, inputs.orders)
+    inputs = Inputs.of(spark, data)
     flat_out = WritePolicy(writers=spark.sparkContext.defaultParallelism, first_pause_seconds=0)
-    return write_back(inputs.new_warehouse(), completed, PatchyErp(), flat_out)
+    return write_back(inputs.new_warehouse(), inputs.completed_pickings, PatchyErp(), flat_out)
 
 
-def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliver_notifications(spark: SparkSession, data: Data) -> DataFrame:
     """Rehearse draining the station outbox to a patchy endpoint; one result per message."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     routed = stations.route(inputs.station_rows, inputs.orders)
     results = stations.deliver(inputs.new_warehouse(), routed, PATCHY_ENDPOINT)
     return results.select("event_id", "order_id", "picking_id", "delivered", "error_msg")
 
 
-def write_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_failed_deliveries(spark: SparkSession, data: Data) -> DataFrame:
+    """Rehearse four drains, of three attempts at most, to an endpoint that slowly recovers."""
+    inputs = Inputs.of(spark, data)
+    warehouse = inputs.new_warehouse()
+    stations.enqueue(warehouse, stations.route(inputs.station_rows, inputs.orders))
+    for endpoint in map(patchy_endpoint, (17, 34, 68, None)):
+        attempts = stations.drain_and_log(warehouse, endpoint, inputs.run_time, max_attempts=3)
+    return latest_attempts(attempts, stations.STATION_OUTBOX).selectExpr(
+        "event_id", "order_id", "picking_id", "attempt AS attempts", "delivered", "error_msg"
+    )
+
+
+def write_error_log(spark: SparkSession, data: Data) -> DataFrame:
     """Rehearse the station feed against a patchy endpoint; return the error log."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
     stations.notify_and_log(
-        warehouse, inputs.station_rows, inputs.orders, PATCHY_ENDPOINT, RUN_TIME
+        warehouse, inputs.station_rows, inputs.orders, PATCHY_ENDPOINT, inputs.run_time
     )
     log = warehouse.table(WEBHOOK_ERROR_LOG).read(bookkeeping=True)
     return log.selectExpr("_event_id AS event_id", *WEBHOOK_ERROR_LOG.columns)
 
 
-def find_unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_unmatched_events(spark: SparkSession, data: Data) -> DataFrame:
     """List the notices and station rows that name no stored order."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return names.unmatched_with_counts(inputs.completions, inputs.orders)
 
 
-def retry_unmatched_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_unmatched_notices(spark: SparkSession, data: Data) -> DataFrame:
     """Sync the orders, then try again the notices that had found no order or no picking."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     sync = inputs.new_sync(SALE_ORDER)
     sync.run("order-headers")
     return completions.retry_failed(inputs.notices, inputs.orders, sync.warehouse.read(SALE_ORDER))
 
 
-def ambiguous_order_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_order_names(spark: SparkSession, data: Data) -> DataFrame:
     """List the names that several orders share, where a completion may mark the wrong picking."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return names.ambiguous_names(inputs.orders, inputs.station_rows)
 
 
-def resolve_names_loosely(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_names_loosely(spark: SparkSession, data: Data) -> DataFrame:
     """Resolve station rows as a case-insensitive database would, and show where that differs."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return names.resolve_loosely(inputs.station_rows, inputs.orders)
 
 
-def suggest_order_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_order_names(spark: SparkSession, data: Data) -> DataFrame:
     """Suggest the intended order for station entries that are one typing error from a name."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return names.suggest_names(inputs.station_rows, inputs.orders)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from yardledger.events.completions import completion_events, distinct_station_rows
+from yardledger.events.completions import (
+    completed_pickings,
+    completion_events,
+    distinct_station_rows,
+)
 from yardledger.events.requests import accepted_arrivals, valid_notices
 from yardledger.models import SYNCED_MODELS, Model
 from yardledger.runtime import scratch_path
@@ -26,17 +31,43 @@ from yardledger.sources.landing import Landing
 from yardledger.sync.extracts import Extracts
 from yardledger.sync.jobs import Sync
 
-# The queries run as of fixed dates, so that their results can be compared from run to run. The
-# jobs and reports behind them take these as arguments.
-RUN_TIME = datetime(2024, 7, 1)
-RERUN_TIME = datetime(2024, 7, 1, 1)
-LAST_SYNC = datetime(2024, 6, 10)
-TRAINING_CUTOFF = date(2024, 5, 13)
-TRAFFIC_CUTOFF = date(2024, 6, 3)
-
 
+@dataclass(frozen=True)
 class Inputs(Landing):
-    """A landing folder, with its tables in the forms that the queries start from."""
+    """A landing folder, with its tables in the forms that the queries start from.
+
+    The dates have fixed defaults, so that results can be compared from run to run.
+
+    Attributes:
+        warehouse: Its tables are read, and never changed, in place of their landed exports.
+        run_time: The time at which a rehearsed job runs.
+        last_sync: When the stored tables were last synced.
+        training_cutoff: Models learn from the days before this one, and are tested on the rest.
+        traffic_cutoff: The same for the forecast of arrivals.
+    """
+
+    spread_streams: bool = True
+    warehouse: Warehouse | None = None
+    run_time: datetime = datetime(2024, 7, 1)
+    last_sync: datetime = datetime(2024, 6, 10)
+    training_cutoff: date = date(2024, 5, 13)
+    traffic_cutoff: date = date(2024, 6, 3)
+
+    @staticmethod
+    def of(spark: SparkSession, data: Data) -> Inputs:
+        """The inputs that a query was given, or those of the folder that it was given."""
+        return data if isinstance(data, Inputs) else Inputs(spark, data)
+
+    def table(self, spec: TableSpec) -> DataFrame:
+        return self.warehouse.read(spec) if self._is_stored(spec) else super().table(spec)
+
+    @property
+    def rerun_time(self) -> datetime:
+        return self.run_time + timedelta(hours=1)
+
+    @property
+    def changed_since_last_sync(self) -> str:
+        return f"source_write_date >= '{self.last_sync}'"
 
     @property
     def extracts(self) -> Extracts:
@@ -70,16 +101,31 @@ class Inputs(Landing):
     def completions(self) -> DataFrame:
         return completion_events(self.notices, self.station_rows)
 
+    @property
+    def completed_pickings(self) -> DataFrame:
+        events = completion_events(self.notices, self.table(STATION_LOGS))
+        return completed_pickings(events, self.orders)
+
     def new_warehouse(self, *stored: TableSpec) -> Warehouse:
-        """A new warehouse in which the ``stored`` tables start as their landed exports."""
+        """A new warehouse in which the ``stored`` tables start as they are here."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
         for spec in stored:
-            warehouse.table(spec).ensure(self.path(spec))
+            if self._is_stored(spec):
+                warehouse.table(spec).replace(self.table(spec))
+            else:
+                warehouse.table(spec).ensure(self.path(spec))
         return warehouse
 
     def new_sync(self, *stored: TableSpec) -> Sync:
-        """A sync at :data:`RUN_TIME` from this folder into a :meth:`new_warehouse`."""
-        return Sync(self, self.new_warehouse(*stored), RUN_TIME)
+        """A sync at ``run_time`` from this folder into a :meth:`new_warehouse`."""
+        return Sync(self, self.new_warehouse(*stored), self.run_time)
+
+    def _is_stored(self, spec: TableSpec) -> bool:
+        return self.warehouse is not None and self.warehouse.table(spec).exists
+
+
+# What a query reads: a landing folder's path, or inputs with a warehouse and dates of their own.
+Data = str | Inputs
 
 
 def per_synced_table(query: Callable[[Model], DataFrame]) -> DataFrame:

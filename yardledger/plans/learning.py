@@ -6,53 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardledger.learning import anomalies, forecasts, predictions, recommendations, segments
 from yardledger.models import ORDERS
-from yardledger.plans.inputs import TRAFFIC_CUTOFF, TRAINING_CUTOFF, Inputs
+from yardledger.plans.inputs import Data, Inputs
 from yardledger.plans.reports import truck_turnaround
 from yardledger.reports.sales import demand_of
 
 
-def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_product_demand(spark: SparkSession, data: Data) -> DataFrame:
     """Forecast each product's weekly demand four weeks ahead."""
-    inputs = Inputs(spark, data_dir)
-    return forecasts.weekly_demand(inputs.orders, inputs.lines, TRAINING_CUTOFF)
+    inputs = Inputs.of(spark, data)
+    return forecasts.weekly_demand(inputs.orders, inputs.lines, inputs.training_cutoff)
 
 
-def forecast_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_daily_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Forecast truck arrivals per gas type and day for four weeks."""
-    return forecasts.daily_arrivals(Inputs(spark, data_dir).arrivals, TRAFFIC_CUTOFF)
+    inputs = Inputs.of(spark, data)
+    return forecasts.daily_arrivals(inputs.arrivals, inputs.traffic_cutoff)
 
 
-def predict_order_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_order_cancellation(spark: SparkSession, data: Data) -> DataFrame:
     """Score how likely each recent order is to be cancelled."""
-    orders = Inputs(spark, data_dir).extracts.current(ORDERS)
-    return predictions.cancellation_risk(orders, TRAINING_CUTOFF)
+    inputs = Inputs.of(spark, data)
+    return predictions.cancellation_risk(inputs.extracts.current(ORDERS), inputs.training_cutoff)
 
 
-def predict_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_turnaround(spark: SparkSession, data: Data) -> DataFrame:
     """Predict at the gate how long each recent truck takes until it is loaded."""
-    return predictions.turnaround_times(truck_turnaround(spark, data_dir), TRAINING_CUTOFF)
+    inputs = Inputs.of(spark, data)
+    return predictions.turnaround_times(truck_turnaround(spark, inputs), inputs.training_cutoff)
 
 
-def estimate_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_costs(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate a unit cost for every sold product, also those that the sync costs at zero."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     known = inputs.extracts.unit_costs()
     return predictions.product_costs(inputs.lines, known)
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_products(spark: SparkSession, data: Data) -> DataFrame:
     """Recommend to each customer five products that customers of like taste buy."""
-    inputs = Inputs(spark, data_dir)
-    earlier = inputs.orders.where(f"date_order < TIMESTAMP_NTZ '{TRAINING_CUTOFF}'")
+    inputs = Inputs.of(spark, data)
+    earlier = inputs.orders.where(f"date_order < TIMESTAMP_NTZ '{inputs.training_cutoff}'")
     return recommendations.recommend(demand_of(earlier, inputs.lines))
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Cluster customers into five segments by how recently, how often and how much they order."""
-    return segments.customer_segments(Inputs(spark, data_dir).orders)
+    return segments.customer_segments(Inputs.of(spark, data).orders)
 
 
-def flag_unusual_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_unusual_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Score each arrival against its truck's habits of hour, gas type, plate and customer."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return anomalies.unusual_arrivals(inputs.arrivals, inputs.orders)

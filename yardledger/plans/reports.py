@@ -7,154 +7,155 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from yardledger.models import LOCATIONS, ORDER_LINES, QUANTS
-from yardledger.plans.inputs import LAST_SYNC, Inputs
+from yardledger.plans.inputs import Data, Inputs
 from yardledger.reports import estimates, sales, stock, yard
+from yardledger.schemas import STATION_LOGS
 from yardledger.sync.records import readable, sound
 
 
-def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_margins(spark: SparkSession, data: Data) -> DataFrame:
     """Give each order's revenue, cost and margin, and count its lines without a cost."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return sales.order_margins(inputs.orders, inputs.lines)
 
 
-def product_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_margin_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Report confirmed revenue and cost by month and product, with subtotals and a total."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return sales.margin_rollup(inputs.orders, inputs.lines)
 
 
-def top_products_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_customer(spark: SparkSession, data: Data) -> DataFrame:
     """List each customer's three products with the highest confirmed revenue."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return sales.top_products(inputs.orders, inputs.lines)
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data: Data) -> DataFrame:
     """Class the products A, B or C by their share of confirmed revenue."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return sales.abc_classes(inputs.orders, inputs.lines)
 
 
-def customer_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_reorder_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Measure each customer's usual time between refills and flag those who are overdue."""
-    return sales.reorder_gaps(Inputs(spark, data_dir).orders)
+    return sales.reorder_gaps(Inputs.of(spark, data).orders)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, data: Data) -> DataFrame:
     """Find the pairs of products that share at least three orders."""
-    return sales.bought_together(Inputs(spark, data_dir).lines)
+    return sales.bought_together(Inputs.of(spark, data).lines)
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """Flag the lines whose unit price is far from their product's median."""
-    return sales.price_outliers(Inputs(spark, data_dir).lines)
+    return sales.price_outliers(Inputs.of(spark, data).lines)
 
 
-def rolling_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_product_demand(spark: SparkSession, data: Data) -> DataFrame:
     """Give daily confirmed demand per product, with 7-day and 28-day totals."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return sales.rolling_demand(inputs.orders, inputs.lines)
 
 
-def stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_availability(spark: SparkSession, data: Data) -> DataFrame:
     """Give each product's free stock at the last sync, and the days that it will last."""
-    inputs = Inputs(spark, data_dir)
-    return stock.availability(inputs.stock, inputs.orders, inputs.lines, LAST_SYNC.date())
+    inputs = Inputs.of(spark, data)
+    return stock.availability(inputs.stock, inputs.orders, inputs.lines, inputs.last_sync.date())
 
 
-def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_valuation(spark: SparkSession, data: Data) -> DataFrame:
     """Value the freshly fetched internal stock per location, at current cost."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     quants = inputs.extracts.batch(QUANTS)
     return stock.valuation(inputs.extracts.with_unit_cost(quants))
 
 
-def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_movements(spark: SparkSession, data: Data) -> DataFrame:
     """Show how stock moved since the last sync, and what the merge would wrongly keep."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return stock.movements(inputs.stock, inputs.extracts.batch(QUANTS))
 
 
-def allocate_stock_to_quotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_stock_to_quotations(spark: SparkSession, data: Data) -> DataFrame:
     """Promise free stock to open quotation lines, first come first served."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return stock.allocate_to_quotations(inputs.stock, inputs.orders, inputs.lines)
 
 
-def location_stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_stock_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Roll the stored stock up the location tree."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return stock.location_rollup(inputs.extracts.current(LOCATIONS), inputs.stock)
 
 
-def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Find the products tangled together by shared or reassigned codes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     landed = [sound(inputs.extracts.decoded(model)) for model in (ORDER_LINES, QUANTS)]
     labels = [t.select("product_id", "product_code") for t in (inputs.lines, inputs.stock, *landed)]
     return stock.identity_groups(reduce(DataFrame.unionByName, labels))
 
 
-def order_fulfilment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fulfilment_timeline(spark: SparkSession, data: Data) -> DataFrame:
     """Show how far each order got: arrived, loaded or notified."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return yard.fulfilment_timeline(
         inputs.orders, inputs.arrivals, inputs.station_rows, inputs.notices
     )
 
 
-def truck_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+def truck_turnaround(spark: SparkSession, data: Data) -> DataFrame:
     """Time each truck from the gate to the next station row for its order."""
-    inputs = Inputs(spark, data_dir)
-    return yard.turnaround(inputs.arrivals, inputs.station_rows)
+    inputs = Inputs.of(spark, data)
+    return yard.turnaround(inputs.arrivals, inputs.table(STATION_LOGS))
 
 
-def yard_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def yard_occupancy(spark: SparkSession, data: Data) -> DataFrame:
     """Find each day's peak number of truck visits under way."""
-    return yard.occupancy(truck_turnaround(spark, data_dir))
+    return yard.occupancy(truck_turnaround(spark, data))
 
 
-def repeated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Find the arrivals that repeat one posted up to five minutes before."""
-    return yard.repeated_arrivals(Inputs(spark, data_dir).arrivals)
+    return yard.repeated_arrivals(Inputs.of(spark, data).arrivals)
 
 
-def station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_silences(spark: SparkSession, data: Data) -> DataFrame:
     """Find each station's silences of over half an hour, and whether the others kept working."""
-    return yard.silences(Inputs(spark, data_dir).station_rows)
+    return yard.silences(Inputs.of(spark, data).station_rows)
 
 
-def late_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_station_rows(spark: SparkSession, data: Data) -> DataFrame:
     """List the station rows that landed over ten minutes out of order."""
-    return yard.late_rows(Inputs(spark, data_dir).station_rows)
+    return yard.late_rows(Inputs.of(spark, data).station_rows)
 
 
-def fleet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Group truck tags into fleets through the customers that they serve."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return yard.fleets(inputs.arrivals, inputs.orders)
 
 
-def approx_distinct_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_trucks(spark: SparkSession, data: Data) -> DataFrame:
     """Store one sketch of tags per day; estimate trucks per day, month and overall from them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     table = inputs.new_warehouse().table(estimates.DAILY_TRUCK_SKETCHES)
     return estimates.distinct_trucks(table.replace(estimates.daily_truck_sketches(inputs.arrivals)))
 
 
-def approx_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customers_per_product(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate how many different customers order each product."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return estimates.customers_per_product(inputs.orders, inputs.lines)
 
 
-def approx_turnaround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_turnaround_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate typical and worst-case turnaround per station and gas type."""
-    return estimates.turnaround_quantiles(truck_turnaround(spark, data_dir))
+    return estimates.turnaround_quantiles(truck_turnaround(spark, data))
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, data: Data) -> DataFrame:
     """Spot the products on at least half a percent of the landed line records."""
-    lines = Inputs(spark, data_dir).extracts.decoded(ORDER_LINES.only("product_id"))
+    lines = Inputs.of(spark, data).extracts.decoded(ORDER_LINES.only("product_id"))
     return estimates.frequent_products(readable(lines))

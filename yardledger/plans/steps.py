@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from yardledger.events import completions, names, requests, stations
 from yardledger.functions.field_types import FieldType
 from yardledger.functions.times import moment
-from yardledger.models import MODELS, ORDER_LINES, ORDERS, QUANTS
-from yardledger.operators.joins import lookup_join
+from yardledger.models import MODELS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS
 from yardledger.operators.merge import match_keys, new_surrogate_ids
-from yardledger.plans.inputs import LAST_SYNC, RUN_TIME, Inputs, per_synced_table
+from yardledger.plans.inputs import Data, Inputs, per_synced_table
 from yardledger.runtime import materialize
 from yardledger.schemas import (
     ARRIVAL_REQUESTS,
@@ -26,7 +25,7 @@ from yardledger.schemas import (
     WEBHOOK_ERROR_LOG,
 )
 from yardledger.sinks.stand_ins import PATCHY_ENDPOINT
-from yardledger.streaming.runner import start_appending
+from yardledger.streaming.notifications import start_station_inserts
 from yardledger.sync import profiling
 from yardledger.sync.extracts import in_key_order
 from yardledger.sync.records import readable
@@ -34,259 +33,256 @@ from yardledger.sync.records import readable
 _VERDICT = ("seq", "source_id", "fault", "bad_field", "long_field")
 
 
-def scan_sale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_sale_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Give every landed order row its id and the decoder's verdict."""
-    return Inputs(spark, data_dir).extracts.decoded(ORDERS).select(*_VERDICT)
+    return Inputs.of(spark, data).extracts.decoded(ORDERS).select(*_VERDICT)
 
 
-def scan_sale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_sale_order_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Give every landed line row its id and the decoder's verdict."""
-    return Inputs(spark, data_dir).extracts.decoded(ORDER_LINES).select(*_VERDICT)
+    return Inputs.of(spark, data).extracts.decoded(ORDER_LINES).select(*_VERDICT)
 
 
-def scan_stock_quants(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_stock_quants(spark: SparkSession, data: Data) -> DataFrame:
     """Give every landed quant row its id and the decoder's verdict."""
-    return Inputs(spark, data_dir).extracts.decoded(QUANTS).select(*_VERDICT)
+    return Inputs.of(spark, data).extracts.decoded(QUANTS).select(*_VERDICT)
 
 
-def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_fields(spark: SparkSession, data: Data) -> DataFrame:
     """Cut the order records down to the fields that the sync reads, each as its JSON text."""
-    return profiling.field_texts(Inputs(spark, data_dir).extracts, ORDERS)
+    return profiling.field_texts(Inputs.of(spark, data).extracts, ORDERS)
 
 
-def default_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_text(spark: SparkSession, data: Data) -> DataFrame:
     """Show every text field of every record as decoded; unset gives ``''``."""
-    return _fields_of_type(spark, data_dir, FieldType.TEXT, "text")
+    return _fields_of_type(spark, data, FieldType.TEXT, "text")
 
 
-def default_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_number(spark: SparkSession, data: Data) -> DataFrame:
     """Show every number field of every record as decoded; unset gives 0.0 and a misfit NULL."""
-    return _fields_of_type(spark, data_dir, FieldType.NUMBER, "number")
+    return _fields_of_type(spark, data, FieldType.NUMBER, "number")
 
 
-def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_order_dates(spark: SparkSession, data: Data) -> DataFrame:
     """Show every order date as parsed; an unset or impossible one gives NULL."""
-    return _fields_of_type(spark, data_dir, FieldType.DATE, "moment")
+    return _fields_of_type(spark, data, FieldType.DATE, "moment")
 
 
-def unpack_reference_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_reference_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Show every foreign key but products as its id and label; a misfit has no id."""
-    return _fields_of_type(spark, data_dir, FieldType.PAIR, "target_id", "label")
+    return _fields_of_type(spark, data, FieldType.PAIR, "target_id", "label")
 
 
-def split_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_product_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Show every product on a line or quant as its id, name and code."""
     columns = ("product_id", "product_name", "product_code")
-    return _fields_of_type(spark, data_dir, FieldType.PRODUCT, *columns)
+    return _fields_of_type(spark, data, FieldType.PRODUCT, *columns)
 
 
-def first_picking_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_picking_id(spark: SparkSession, data: Data) -> DataFrame:
     """Show the picking that the sync keeps of each order record, and how many the record names."""
-    orders = readable(Inputs(spark, data_dir).extracts.decoded(ORDERS.only("picking_ids")))
+    orders = readable(Inputs.of(spark, data).extracts.decoded(ORDERS.only("picking_ids")))
     return orders.selectExpr(
         "seq", "source_id", "picking_id", "array_size(picking_ids) AS picking_count"
     )
 
 
-def filter_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_live_orders(spark: SparkSession, data: Data) -> DataFrame:
     """List the order records that the default filter fetches: all but the cancelled ones."""
-    marked = Inputs(spark, data_dir).extracts.marked(ORDERS)
+    marked = Inputs.of(spark, data).extracts.marked(ORDERS)
     return marked.where("fetched").select("seq", "source_id", "state")
 
 
-def filter_by_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_by_predicate(spark: SparkSession, data: Data) -> DataFrame:
     """List the order records modified since the last sync; this filter lets cancelled ones in."""
-    marked = Inputs(spark, data_dir).extracts.marked(ORDERS, f"source_write_date >= '{LAST_SYNC}'")
+    inputs = Inputs.of(spark, data)
+    marked = inputs.extracts.marked(ORDERS, inputs.changed_since_last_sync)
     return marked.where("fetched").select("seq", "source_id", "state", "source_write_date")
 
 
-def lines_of_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_of_live_orders(spark: SparkSession, data: Data) -> DataFrame:
     """List the line records that the default filter fetches."""
-    marked = Inputs(spark, data_dir).extracts.marked(ORDER_LINES)
+    marked = Inputs.of(spark, data).extracts.marked(ORDER_LINES)
     return marked.where("fetched").select("seq", "source_id", "order_id")
 
 
-def quants_at_internal_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quants_at_internal_locations(spark: SparkSession, data: Data) -> DataFrame:
     """List the quant records that the default filter fetches."""
-    marked = Inputs(spark, data_dir).extracts.marked(QUANTS)
+    marked = Inputs.of(spark, data).extracts.marked(QUANTS)
     return marked.where("fetched").select("seq", "source_id", "location_id")
 
 
-def sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_run_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Count what each sync would fetch and set aside, without writing anything."""
-    counts = per_synced_table(Inputs(spark, data_dir).extracts.counts)
+    counts = per_synced_table(Inputs.of(spark, data).extracts.counts)
     return counts.selectExpr("*", "fetched - faulty AS upserted")
 
 
-def distinct_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_product_ids(spark: SparkSession, data: Data) -> DataFrame:
     """List once each product that the line sync needs a cost for."""
-    lines = Inputs(spark, data_dir).extracts.candidates(ORDER_LINES)
-    return lines.where("has_product_id").select("product_id").distinct()
+    return Inputs.of(spark, data).extracts.needed_products()
 
 
-def scan_product_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_product_costs(spark: SparkSession, data: Data) -> DataFrame:
     """Read the current costs of just the products that the line sync needs."""
-    costs = Inputs(spark, data_dir).extracts.unit_costs()
-    return lookup_join(costs, distinct_product_ids(spark, data_dir), "product_id", "left_semi")
+    extracts = Inputs.of(spark, data).extracts
+    return extracts.with_only(PRODUCTS, extracts.needed_products()).unit_costs()
 
 
-def enrich_line_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_line_cost(spark: SparkSession, data: Data) -> DataFrame:
     """Show the unit cost that each line of the batch is given."""
-    batch = Inputs(spark, data_dir).extracts.batch(ORDER_LINES)
+    batch = Inputs.of(spark, data).extracts.batch(ORDER_LINES)
     return batch.select("source_id", "product_id", "cost")
 
 
-def last_write_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_write_per_key(spark: SparkSession, data: Data) -> DataFrame:
     """Show which landed record wins each key of the three synced tables."""
-    batch = Inputs(spark, data_dir).extracts.batch
+    batch = Inputs.of(spark, data).extracts.batch
     return per_synced_table(lambda m: batch(m).select("source_id", "seq", "source_write_date"))
 
 
-def sort_orders_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_orders_by_key(spark: SparkSession, data: Data) -> DataFrame:
     """Number the order batch in key order, the order in which new orders get their ids."""
-    batch = Inputs(spark, data_dir).extracts.batch(ORDERS)
+    batch = Inputs.of(spark, data).extracts.batch(ORDERS)
     return in_key_order(batch.select("source_id", "seq", "name"))
 
 
-def match_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_merge_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Say for every order whether a sync would insert, update or keep it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     incoming = inputs.extracts.candidates(ORDERS).select("source_id").distinct()
     return match_keys(inputs.orders.select("source_id"), incoming).select("source_id", "action")
 
 
-def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_surrogate_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Show the id that each new order would get."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return new_surrogate_ids(inputs.orders, inputs.extracts.candidates(ORDERS))
 
 
-def upsert_sale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_sale_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Show the order table as a sync would leave it, with each row's action."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.extracts.decoded_once(ORDERS).merged(ORDERS, inputs.orders, RUN_TIME)
+    inputs = Inputs.of(spark, data)
+    return inputs.extracts.decoded_once(ORDERS).merged(ORDERS, inputs.orders, inputs.run_time)
 
 
-def upsert_sale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_sale_order_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Show the line table as a sync would leave it, with each row's action."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.extracts.merged(ORDER_LINES, inputs.lines, RUN_TIME)
+    inputs = Inputs.of(spark, data)
+    return inputs.extracts.merged(ORDER_LINES, inputs.lines, inputs.run_time)
 
 
-def upsert_inventory_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_inventory_stock(spark: SparkSession, data: Data) -> DataFrame:
     """Show the stock table as a sync would leave it, with each row's action."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.extracts.merged(QUANTS, inputs.stock, RUN_TIME)
+    inputs = Inputs.of(spark, data)
+    return inputs.extracts.merged(QUANTS, inputs.stock, inputs.run_time)
 
 
-def stamp_audit_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_audit_time(spark: SparkSession, data: Data) -> DataFrame:
     """Show each stock row's stamp after a sync, and its age: how long the ERP has not sent it."""
-    age = F.datediff(moment(RUN_TIME), "synced_at").alias("age_days")
-    return upsert_inventory_stock(spark, data_dir).select("source_id", "synced_at", age)
+    inputs = Inputs.of(spark, data)
+    age = F.datediff(moment(inputs.run_time), "synced_at").alias("age_days")
+    return upsert_inventory_stock(spark, inputs).select("source_id", "synced_at", age)
 
 
-def scan_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_json_events(spark: SparkSession, data: Data) -> DataFrame:
     """Say for every request at both endpoints whether its body is malformed or no object."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     arrivals = requests.read_bodies(inputs.table(ARRIVAL_REQUESTS), requests.ARRIVAL_FIELDS)
     notices = requests.read_bodies(inputs.table(NOTICE_REQUESTS), requests.NOTICE_FIELDS)
     return _both_endpoints(arrivals, notices, "event_id", "received_at", "body_fault")
 
 
-def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_json_fields(spark: SparkSession, data: Data) -> DataFrame:
     """Show the text of each field of every arrival request, accepted or not; NULL if unset."""
-    arrivals = Inputs(spark, data_dir).table(ARRIVAL_REQUESTS)
+    arrivals = Inputs.of(spark, data).table(ARRIVAL_REQUESTS)
     return requests.read_bodies(arrivals, requests.ARRIVAL_FIELDS).drop("received_at", "body_fault")
 
 
-def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """List the arrival requests that pass validation, with their fields."""
-    return Inputs(spark, data_dir).arrivals
+    return Inputs.of(spark, data).arrivals
 
 
-def validate_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_notices(spark: SparkSession, data: Data) -> DataFrame:
     """Give every notice its order name, or the reason why it has none."""
-    return requests.check_notices(Inputs(spark, data_dir).table(NOTICE_REQUESTS))
+    return requests.check_notices(Inputs.of(spark, data).table(NOTICE_REQUESTS))
 
 
-def relay_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_order_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Show the payload that the relay forwards for each webhook message."""
-    return requests.relay_payloads(Inputs(spark, data_dir).table(NOTICE_REQUESTS))
+    return requests.relay_payloads(Inputs.of(spark, data).table(NOTICE_REQUESTS))
 
 
-def resolve_picking(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_picking(spark: SparkSession, data: Data) -> DataFrame:
     """Look up the order and picking of every valid notice."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     resolved = names.resolve(inputs.notices, inputs.orders)
     return resolved.select("event_id", "order_id", "order_source_id", "picking_id")
 
 
-def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Give every request at both endpoints its status, reason and reply, without acting on any."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     arrivals = requests.judge_arrivals(inputs.table(ARRIVAL_REQUESTS))
     checked = requests.check_notices(inputs.table(NOTICE_REQUESTS))
     notices = completions.judge_notices(checked, inputs.orders, inputs.table(PICKINGS))
     return _both_endpoints(arrivals, notices, "event_id", "status_code", "reason", "message")
 
 
-def append_truck_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_truck_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Backfill the arrival log from all landed requests in one batch; return the log."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     log = inputs.new_warehouse().table(TRUCK_ARRIVAL)
     arrivals = materialize(inputs.arrivals.withColumnRenamed("event_id", "_event_id"))
-    log.append_numbered(arrivals, "_event_id")
+    log.append_numbered(arrivals, ["_event_id"])
     return log.read()
 
 
-def scan_station_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_station_inserts(spark: SparkSession, data: Data) -> DataFrame:
     """Stream the station logs and return the rows that the feed takes as new."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
-    new_rows = completions.distinct_station_rows(inputs.stream(STATION_LOGS))
-    start_appending(new_rows, warehouse, STATION_LOGS).awaitTermination()
+    start_station_inserts(inputs.stream(STATION_LOGS), warehouse).awaitTermination()
     return warehouse.read(STATION_LOGS)
 
 
-def union_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows of all station feeds as one feed, each tagged with its origin."""
-    return stations.with_trigger_name(Inputs(spark, data_dir).station_rows)
-
-
-def join_station_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_station_logs(spark: SparkSession, data: Data) -> DataFrame:
     """Look up the order and picking of every station row."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return names.resolve(inputs.station_rows, inputs.orders).drop("partner_id")
 
 
-def build_notify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_notify_payloads(spark: SparkSession, data: Data) -> DataFrame:
     """Show the message that each resolved station row would send."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     routed = stations.route(inputs.station_rows, inputs.orders)
     return routed.where("outcome = 'notify'").select("event_id", "payload")
 
 
-def log_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_unmatched_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Log only the station rows that found no order or no picking; return the log."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
-    stations.log_errors(warehouse, stations.route(inputs.station_rows, inputs.orders), RUN_TIME)
+    routed = stations.route(inputs.station_rows, inputs.orders)
+    stations.log_errors(warehouse, routed, inputs.run_time)
     return warehouse.read(WEBHOOK_ERROR_LOG)
 
 
-def log_delivery_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_delivery_failures(spark: SparkSession, data: Data) -> DataFrame:
     """Log only the deliveries that a patchy endpoint fails; return the log."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
     routed = stations.route(inputs.station_rows, inputs.orders)
-    stations.log_errors(warehouse, stations.deliver(warehouse, routed, PATCHY_ENDPOINT), RUN_TIME)
+    stations.enqueue(warehouse, routed)
+    stations.drain_and_log(warehouse, PATCHY_ENDPOINT, inputs.run_time)
     return warehouse.read(WEBHOOK_ERROR_LOG)
 
 
 def _fields_of_type(
-    spark: SparkSession, data_dir: str, field_type: FieldType, *columns: str
+    spark: SparkSession, data: Data, field_type: FieldType, *columns: str
 ) -> DataFrame:
-    return profiling.decoded_fields(Inputs(spark, data_dir).extracts, MODELS, field_type, columns)
+    return profiling.decoded_fields(Inputs.of(spark, data).extracts, MODELS, field_type, columns)
 
 
 def _both_endpoints(arrivals: DataFrame, notices: DataFrame, *columns: str) -> DataFrame:

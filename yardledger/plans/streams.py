@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from yardledger.events.stations import OffPeriod
-from yardledger.plans.inputs import Inputs
+from yardledger.plans.inputs import Data, Inputs
 from yardledger.schemas import (
     ARRIVAL_REQUESTS,
     NOTICE_REQUESTS,
@@ -16,7 +16,7 @@ from yardledger.schemas import (
     STATION_LOGS,
     TRUCK_ARRIVAL,
 )
-from yardledger.streaming import ingest, monitors, notifications, visits
+from yardledger.streaming import ingest, monitors, notifications, truck_sessions, visits
 
 MAINTENANCE = (
     OffPeriod("S3a", datetime(2024, 3, 1), datetime(2024, 3, 15)),
@@ -24,42 +24,42 @@ MAINTENANCE = (
 )
 
 
-def stream_truck_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_truck_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Validate the streamed arrival requests; return the arrival log."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
     ingest.start_arrivals(inputs.stream(ARRIVAL_REQUESTS), warehouse).awaitTermination()
     log = warehouse.table(TRUCK_ARRIVAL).read(bookkeeping=True)
     return log.selectExpr("_event_id AS event_id", *TRUCK_ARRIVAL.columns)
 
 
-def stream_completion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_completion_notices(spark: SparkSession, data: Data) -> DataFrame:
     """Resolve the streamed notices and mark their pickings done; return each notice's outcome."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse(SALE_ORDER, PICKINGS)
     ingest.start_notices(inputs.stream(NOTICE_REQUESTS), warehouse).awaitTermination()
     return warehouse.read(ingest.NOTICE_OUTCOMES).drop("message")
 
 
-def stream_webhook_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_webhook_relay(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce the streamed webhook messages to their order names; return the outbox."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
     ingest.start_relay(inputs.stream(NOTICE_REQUESTS), warehouse).awaitTermination()
     return warehouse.read(ingest.RELAY_OUTBOX)
 
 
-def stream_station_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_notifications(spark: SparkSession, data: Data) -> DataFrame:
     """Route the streamed station rows to the outbox or the error log; return each outcome."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse(SALE_ORDER)
     notifications.start_station_feed(inputs.stream(STATION_LOGS), warehouse).awaitTermination()
     return warehouse.read(notifications.STATION_OUTCOMES).drop("logged_at", "station")
 
 
-def gate_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_station_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """Run the station feed with each station off for its maintenance; return each outcome."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse(SALE_ORDER)
     logs = inputs.stream(STATION_LOGS)
     notifications.start_station_feed(logs, warehouse, off_periods=MAINTENANCE).awaitTermination()
@@ -67,53 +67,54 @@ def gate_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("event_id", "station", "outcome", "picking_id")
 
 
-def stream_first_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_completions(spark: SparkSession, data: Data) -> DataFrame:
     """Merge both completion streams into one notification per picking; return the pickings."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse(SALE_ORDER)
     streams = inputs.stream(NOTICE_REQUESTS), inputs.stream(STATION_LOGS)
     notifications.start_first_completions(*streams, warehouse).awaitTermination()
     return warehouse.read(notifications.FIRST_COMPLETIONS)
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Count the streamed arrivals per hour and gas type."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
     monitors.start_hourly_arrivals(inputs.stream(ARRIVAL_REQUESTS), warehouse).awaitTermination()
     return warehouse.read(monitors.HOURLY_ARRIVALS)
 
 
-def stream_request_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_error_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Track the share of bad bodies at both endpoints over a sliding hour."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
     streams = inputs.stream(ARRIVAL_REQUESTS), inputs.stream(NOTICE_REQUESTS)
     monitors.start_error_rates(*streams, warehouse).awaitTermination()
     return warehouse.read(monitors.REQUEST_ERROR_RATES)
 
 
-def stream_arrival_completion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_completion_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Join the arrival stream to the station stream within four hours, for stored orders."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse(SALE_ORDER)
     streams = inputs.stream(ARRIVAL_REQUESTS), inputs.stream(STATION_LOGS)
     visits.start_visit_pairs(*streams, warehouse).awaitTermination()
     return warehouse.read(visits.VISIT_PAIRS)
 
 
-def stream_overdue_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Alert on each truck that no station reports as loaded within four hours."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
     streams = inputs.stream(ARRIVAL_REQUESTS), inputs.stream(STATION_LOGS)
     visits.start_overdue_alerts(*streams, warehouse).awaitTermination()
     return visits.open_alerts(warehouse)
 
 
-def stream_truck_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_truck_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Group each truck's streamed arrivals into working sessions."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     warehouse = inputs.new_warehouse()
-    visits.start_truck_sessions(inputs.stream(ARRIVAL_REQUESTS), warehouse).awaitTermination()
-    return warehouse.read(visits.TRUCK_SESSIONS)
+    requests = inputs.stream(ARRIVAL_REQUESTS)
+    truck_sessions.start_truck_sessions(requests, warehouse).awaitTermination()
+    return warehouse.read(truck_sessions.TRUCK_SESSIONS)

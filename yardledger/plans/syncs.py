@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yardledger.functions.times import moment
 from yardledger.models import ORDER_LINES, ORDERS, QUANTS
-from yardledger.plans.inputs import LAST_SYNC, RERUN_TIME, RUN_TIME, Inputs
+from yardledger.plans.inputs import Data, Inputs
 from yardledger.reports.sales import with_line_count
 from yardledger.runtime import small_frame
 from yardledger.schemas import CORE_TABLES, INVENTORY_STOCK, SALE_ORDER, SALE_ORDER_LINE, TableSpec
@@ -28,54 +28,56 @@ _REPORT = TableSpec(
 )
 
 
-def sync_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Sync live orders and their lines; return the order table with each order's line count."""
-    sync = Inputs(spark, data_dir).new_sync(SALE_ORDER, SALE_ORDER_LINE)
+    sync = Inputs.of(spark, data).new_sync(SALE_ORDER, SALE_ORDER_LINE)
     sync.run("orders")
     return with_line_count(sync.warehouse.read(SALE_ORDER), sync.warehouse.read(SALE_ORDER_LINE))
 
 
-def sync_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_order_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Sync the lines of live orders, with product codes and current costs; return the table."""
-    sync = Inputs(spark, data_dir).new_sync(SALE_ORDER_LINE)
+    sync = Inputs.of(spark, data).new_sync(SALE_ORDER_LINE)
     sync.run("order-lines")
     return sync.warehouse.read(SALE_ORDER_LINE)
 
 
-def sync_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Sync the stock at internal locations; return the table."""
-    sync = Inputs(spark, data_dir).new_sync(INVENTORY_STOCK)
+    sync = Inputs.of(spark, data).new_sync(INVENTORY_STOCK)
     sync.run("inventory")
     return sync.warehouse.read(INVENTORY_STOCK)
 
 
-def sync_orders_with_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_orders_with_cancellations(spark: SparkSession, data: Data) -> DataFrame:
     """Sync order headers in every state, so that cancellations reach the table too."""
-    sync = Inputs(spark, data_dir).new_sync(SALE_ORDER)
+    sync = Inputs.of(spark, data).new_sync(SALE_ORDER)
     replace(sync, filters={ORDERS: EVERYTHING}).run("order-headers")
     return sync.warehouse.read(SALE_ORDER)
 
 
-def sync_lines_changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_lines_changed_since(spark: SparkSession, data: Data) -> DataFrame:
     """Sync only the lines modified since the last sync, whatever their order's state."""
-    sync = Inputs(spark, data_dir).new_sync(SALE_ORDER_LINE)
-    replace(sync, filters={ORDER_LINES: f"source_write_date >= '{LAST_SYNC}'"}).run("order-lines")
+    inputs = Inputs.of(spark, data)
+    sync = inputs.new_sync(SALE_ORDER_LINE)
+    replace(sync, filters={ORDER_LINES: inputs.changed_since_last_sync}).run("order-lines")
     return sync.warehouse.read(SALE_ORDER_LINE)
 
 
-def run_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_syncs(spark: SparkSession, data: Data) -> DataFrame:
     """Run both sync jobs and report what each of the three tables received."""
-    results = _run_both(Inputs(spark, data_dir).new_sync(*_SYNCED_TABLES))
+    results = _run_both(Inputs.of(spark, data).new_sync(*_SYNCED_TABLES))
     reports = [report for result in results for report in result.reports]
     rows = [{name: getattr(report, name) for name in _REPORT.columns} for report in reports]
     return small_frame(spark, rows, _REPORT.ddl)
 
 
-def run_syncs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_syncs_strict(spark: SparkSession, data: Data) -> DataFrame:
     """Run both jobs strictly, then again setting bad rows aside; show the tables after each."""
-    sync = Inputs(spark, data_dir).new_sync(*_SYNCED_TABLES)
+    inputs = Inputs.of(spark, data)
+    sync = inputs.new_sync(*_SYNCED_TABLES)
     specs = {spec.name: spec for spec in _SYNCED_TABLES}
-    attempts = {1: replace(sync, strict=True), 2: replace(sync, run_time=RERUN_TIME)}
+    attempts = {1: replace(sync, strict=True), 2: replace(sync, run_time=inputs.rerun_time)}
     states = [
         sync.warehouse.read(specs[table_name]).select(
             F.expr(f"{attempt} AS attempt"),
@@ -92,12 +94,13 @@ def run_syncs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, states)
 
 
-def resume_first_order_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_first_order_sync(spark: SparkSession, data: Data) -> DataFrame:
     """Stop a first order sync between its two commits, run it again and list both tables."""
-    sync = Inputs(spark, data_dir).new_sync()
+    inputs = Inputs.of(spark, data)
+    sync = inputs.new_sync()
     pending_orders, _never_committed = sync.prepare("orders")
     pending_orders.commit()
-    replace(sync, run_time=RERUN_TIME).run("orders")
+    replace(sync, run_time=inputs.rerun_time).run("orders")
     orders, lines = (
         sync.warehouse.read(spec).withColumn("table_name", F.lit(spec.name))
         for spec in (SALE_ORDER, SALE_ORDER_LINE)
@@ -106,9 +109,9 @@ def resume_first_order_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("table_name", "source_id", "id", "source_write_date", "synced_at")
 
 
-def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensure_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Create the core tables that a warehouse with orders and stock lacks; describe all five."""
-    warehouse = Inputs(spark, data_dir).new_warehouse(SALE_ORDER, INVENTORY_STOCK)
+    warehouse = Inputs.of(spark, data).new_warehouse(SALE_ORDER, INVENTORY_STOCK)
     created = warehouse.ensure(*CORE_TABLES) + warehouse.ensure(*CORE_TABLES)
     tables = {spec.name: warehouse.read(spec) for spec in CORE_TABLES}
     descriptions = (
@@ -123,53 +126,53 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, descriptions)
 
 
-def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def publish_to_database(spark: SparkSession, data: Data, url: str | None = None) -> DataFrame:
     """Publish the stored stock and then the fetched batch to a database, and read the table back.
 
     Without a JDBC ``url`` this uses an in-memory database, which only a local session can reach.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     database = Database(spark, url) if url else Database.in_memory(spark)
-    batch = inputs.extracts.batch(QUANTS).withColumn("synced_at", moment(RUN_TIME))
+    batch = inputs.extracts.batch(QUANTS).withColumn("synced_at", moment(inputs.run_time))
     database.publish(INVENTORY_STOCK, inputs.stock)
     database.publish(INVENTORY_STOCK, batch)
     return database.read(INVENTORY_STOCK)
 
 
-def normalize_sale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_sale_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Flatten every sound order record, of any version and state."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return staging.normalize(inputs.extracts, inputs.new_warehouse(), ORDERS)
 
 
-def normalize_sale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_sale_order_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Flatten every sound line record, with its product's code, name and unit cost."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return staging.normalize(inputs.extracts, inputs.new_warehouse(), ORDER_LINES)
 
 
-def normalize_stock_quants(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_stock_quants(spark: SparkSession, data: Data) -> DataFrame:
     """Flatten every sound quant record, at any location."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return staging.normalize(inputs.extracts, inputs.new_warehouse(), QUANTS)
 
 
-def compact_line_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_line_extract(spark: SparkSession, data: Data) -> DataFrame:
     """Write the line extract again with only the last record of each id."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return staging.compact(inputs.extracts, inputs.new_warehouse(), ORDER_LINES)
 
 
-def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     """Publish the orders that the next sync really adds or changes, with old and new values."""
-    inputs = Inputs(spark, data_dir)
-    batch = inputs.extracts.batch(ORDERS)
-    return exports.publish_order_changes(inputs.new_warehouse(SALE_ORDER), batch)
+    inputs = Inputs.of(spark, data)
+    warehouse, batch = inputs.new_warehouse(SALE_ORDER), inputs.extracts.batch(ORDERS)
+    return exports.publish_order_changes(warehouse, batch, inputs.run_time).drop("run_time")
 
 
-def export_order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_order_line_facts(spark: SparkSession, data: Data) -> DataFrame:
     """Sync orders and lines, then publish them as one wide table by order month."""
-    sync = Inputs(spark, data_dir).new_sync(SALE_ORDER, SALE_ORDER_LINE)
+    sync = Inputs.of(spark, data).new_sync(SALE_ORDER, SALE_ORDER_LINE)
     sync.run("orders")
     return exports.publish_line_facts(sync.warehouse)
 

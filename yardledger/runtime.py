@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from yardledger.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -58,7 +62,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -66,6 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="yardledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -76,6 +81,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder inside the shared folder, which lasts for the length of a block."""
+    folder = scratch_path(spark, label)
+    try:
+        yield folder
+    finally:
+        Location(spark, folder).remove()
+
+
+def stored_copy(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, so that each reader reads only what it needs."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def in_chunks(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, and yield them in parts of at most ``size`` rows."""
+    with scratch_folder(rows.sparkSession, "chunks") as folder:
+        rows.hint("rebalance").write.option("maxRecordsPerFile", size).parquet(folder)
+        read = rows.sparkSession.read.schema(rows.schema).parquet
+        for address in sorted(read(folder).inputFiles()):
+            yield read(f"{folder}/{address.rpartition('/')[2]}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

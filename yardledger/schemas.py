@@ -16,8 +16,9 @@ class TableSpec:
         ddl: The columns, as comma-separated ``name type`` entries.
         key: The columns that identify a row.
         max_lengths: The most characters allowed per text column.
-        nullable: The columns that may hold NULL.
-        newest_by: For tables kept by upserts, the column whose highest value wins per key.
+        nullable: The columns that may hold NULL, and that a write may leave out.
+        newest_by: For tables kept by upserts, the column whose highest value wins per key. It
+            must rise from write to write, as ``_version`` does by itself.
     """
 
     name: str
@@ -48,6 +49,9 @@ STATION_LOGS = TableSpec(
     "station_logs", "event_id bigint, logged_at timestamp_ntz, order_id string, station string"
 )
 
+# One station's own log. Event ids are unique over all stations.
+STATION_FEED_DDL = "event_id bigint, logged_at timestamp_ntz, order_id string"
+
 PICKINGS = TableSpec(
     "pickings",
     "id bigint, note string, _version bigint",
@@ -60,8 +64,10 @@ SALE_ORDER = TableSpec(
     "sale_order",
     """id bigint, source_id bigint, name string, partner_id bigint, partner_name string,
     state string, date_order timestamp_ntz, picking_id bigint, amount_untaxed double,
-    amount_tax double, amount_total double, source_write_date string, synced_at timestamp_ntz""",
+    amount_tax double, amount_total double, source_write_date string, synced_at timestamp_ntz,
+    _version bigint""",
     key=("source_id",),
+    newest_by="_version",
     max_lengths={"name": 100, "partner_name": 255, "state": 50, "source_write_date": 50},
 )
 
@@ -69,8 +75,9 @@ SALE_ORDER_LINE = TableSpec(
     "sale_order_line",
     """source_id bigint, order_id bigint, order_name string, product_id bigint, product_name string,
     product_code string, qty double, price_unit double, cost double, price_subtotal double,
-    source_write_date string, synced_at timestamp_ntz""",
+    source_write_date string, synced_at timestamp_ntz, _version bigint""",
     key=("source_id",),
+    newest_by="_version",
     max_lengths={
         "order_name": 100,
         "product_name": 255,
@@ -83,8 +90,10 @@ INVENTORY_STOCK = TableSpec(
     "inventory_stock",
     """source_id bigint, product_id bigint, product_name string, product_code string,
     location_id bigint, location_name string, quantity double, reserved_quantity double,
-    source_write_date string, synced_at timestamp_ntz""",
+    source_write_date string, synced_at timestamp_ntz, _streamed_seq bigint, _version bigint""",
     key=("source_id",),
+    newest_by="_version",
+    nullable=("_streamed_seq",),
     max_lengths={
         "product_name": 255,
         "product_code": 100,
@@ -105,7 +114,7 @@ TRUCK_ARRIVAL = TableSpec(
 WEBHOOK_ERROR_LOG = TableSpec(
     "webhook_error_log",
     """id bigint, trigger_name string, picking_id bigint, error_msg string, failed_at timestamp_ntz,
-    _event_id bigint""",
+    _event_id bigint, _attempt int""",
     key=("id",),
     max_lengths={"trigger_name": 100},
     nullable=("picking_id",),

@@ -1,23 +1,27 @@
 """Draining a stored outbox to an endpoint.
 
-Messages are stored before they are sent and results before they are read, because Spark may run a
-task twice. Delivery is therefore at least once, which suits an endpoint that only sets a note.
+Messages are stored before they are sent, and results after every chunk of them, so a job that stops
+sends only its unfinished chunk again. Delivery is therefore at least once, which suits an endpoint
+that only sets a note.
 """
 
 from __future__ import annotations
 
-import urllib.request
+import http.client
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from yardledger.operators.ranking import latest_per_key
+from yardledger.runtime import in_chunks
 from yardledger.schemas import TableSpec
 from yardledger.sinks.warehouse import Warehouse
 
-_RESULT_DDL = "delivered boolean, error_msg string"
-
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -26,48 +30,75 @@ class Endpoint:
     Attributes:
         send: Posts one JSON payload and returns the HTTP status of the reply, or raises.
         connections: The most tasks that may post at a time; without it, one per core.
+        chunk_size: The most messages sent before their results are committed.
     """
 
     send: Callable[[str], int]
     connections: int | None = None
+    chunk_size: int = 100_000
 
 
 @dataclass(frozen=True)
 class HttpSender:
-    """An :class:`Endpoint`'s ``send`` that posts to a URL."""
+    """An :class:`Endpoint`'s ``send`` that posts to a URL, over one connection per task."""
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30.0
 
     def __call__(self, payload: str) -> int:
+        was_open = self._connection.sock is not None
+        try:
+            return self._post(payload)
+        except ConnectionError:
+            if not was_open:
+                raise
+        # The endpoint had closed the idle connection, which is no fault of this message.
+        return self._post(payload)
+
+    @cached_property
+    def _connection(self) -> http.client.HTTPConnection:
+        address = urlsplit(self.url)
+        secure = address.scheme == "https"
+        connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+        return connect(address.netloc, timeout=self.timeout_seconds)
+
+    def _post(self, payload: str) -> int:
+        target = urlsplit(self.url)._replace(scheme="", netloc="", fragment="").geturl()
         headers = {"Content-Type": "application/json", **self.headers}
-        request = urllib.request.Request(self.url, payload.encode(), headers, method="POST")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
-            # A redirect is followed without the payload, so its 200 would be a false success.
-            if reply.url != self.url:
-                raise ConnectionError("endpoint redirected the message")
-            return reply.status
+        try:
+            self._connection.request("POST", target, payload.encode(), headers)
+            reply = self._connection.getresponse()
+            reply.read()
+        except Exception:
+            self._connection.close()
+            raise
+        return reply.status
 
 
-def results_of(outbox: TableSpec) -> TableSpec:
-    """The table that holds each sent message of an outbox with its latest result."""
-    ddl = f"{outbox.ddl}, {_RESULT_DDL}, _version bigint"
-    return TableSpec(f"{outbox.name}_results", ddl, outbox.key, newest_by="_version")
+def attempts_of(outbox: TableSpec) -> TableSpec:
+    """The table that holds the result of every attempt, from 1, to send an outbox's messages."""
+    ddl = f"{outbox.ddl}, attempt int, delivered boolean, error_msg string"
+    return TableSpec(f"{outbox.name}_attempts", ddl, (*outbox.key, "attempt"))
 
 
 def drain(
-    warehouse: Warehouse, outbox: TableSpec, endpoint: Endpoint, retry_failed: bool = False
+    warehouse: Warehouse,
+    outbox: TableSpec,
+    endpoint: Endpoint,
+    max_attempts: int = 1,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Send every message that has no result yet, and return all results.
+    """Post, once, each undelivered message with fewer than ``max_attempts`` stored attempts.
 
-    A failure is recorded for its message and stops nothing. ``retry_failed`` sends those messages
-    again too, as is needed after an outage.
+    Returns all stored attempts. A failure is recorded for its message and stops nothing. ``only``
+    limits both the work and the result to some rows of the outbox, such as a micro-batch's.
     """
-    results = warehouse.table(results_of(outbox))
-    results.ensure()
-    settled = results.read().where("delivered" if retry_failed else "true")
-    pending = warehouse.read(outbox).join(settled, list(outbox.key), "left_anti")
+    log = warehouse.table(attempts_of(outbox))
+    log.ensure()
+
+    def attempts() -> DataFrame:
+        return log.read() if only is None else log.holding(only.select(*outbox.key))
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,10 +107,22 @@ def drain(
             with_flag = batch.append_column("delivered", column.is_null())
             yield with_flag.append_column("error_msg", column)
 
+    latest = latest_attempts(attempts(), outbox).select(*outbox.key, "attempt", "delivered")
+    pending = (
+        (warehouse.read(outbox) if only is None else only)
+        .join(latest, list(outbox.key), "left")
+        .withColumn("attempt", F.expr("coalesce(attempt, 0) + 1"))
+        .where(f"delivered IS NOT TRUE AND attempt <= {max_attempts}")
+    )
     tasks = endpoint.connections or warehouse.spark.sparkContext.defaultParallelism
-    shares = pending.select(*outbox.columns).repartition(tasks, *outbox.key)
-    results.append(shares.mapInArrow(send_all, f"{outbox.ddl}, {_RESULT_DDL}"))
-    return results.read()
+    for chunk in in_chunks(pending.select(*outbox.columns, "attempt"), endpoint.chunk_size):
+        log.append(chunk.repartition(tasks, *outbox.key).mapInArrow(send_all, log.spec.ddl))
+    return attempts()
+
+
+def latest_attempts(attempts: DataFrame, outbox: TableSpec) -> DataFrame:
+    """Each message's last attempt, which says how it stands."""
+    return latest_per_key(attempts, outbox.key, "attempt")
 
 
 def _attempt(send: Callable[[str], int], payload: str) -> str | None:

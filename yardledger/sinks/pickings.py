@@ -6,23 +6,27 @@ The note is a constant, so writing it twice does no harm and every path may safe
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardledger.runtime import in_chunks
 from yardledger.schemas import PICKINGS, TableSpec
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
-from yardledger.transport import Connection, ErpRefusal, Transport
+from yardledger.transport import Connection, ErpRefusal, RecordMissing, Transport
 
 DONE_NOTE = "PLC_DONE"
 PICKING_MODEL = "stock.picking"
 
-_RESULT_DDL = "picking_id bigint, written boolean, error_msg string"
+# ``failure`` is NULL for a written picking, and else missing, refused, denied, unsent or failed.
+_RESULT_DDL = "picking_id bigint, written boolean, error_msg string, failure string"
 _RESULT_SCHEMA = pa.schema(
-    {"picking_id": pa.int64(), "written": pa.bool_(), "error_msg": pa.utf8()}
+    {"picking_id": pa.int64(), "written": pa.bool_(), "error_msg": pa.utf8(), "failure": pa.utf8()}
 )
 
 WRITE_BACKS = TableSpec(
@@ -30,6 +34,19 @@ WRITE_BACKS = TableSpec(
 )
 
 
+class WriteBackStopped(RuntimeError):
+    """The ERP failed call after call, so the remaining pickings were left for a later run."""
+
+
+_FAILURES = {
+    RecordMissing: "missing",
+    ErpRefusal: "refused",
+    PermissionError: "denied",
+    WriteBackStopped: "unsent",
+    Exception: "failed",
+}
+
+
 def mark_done(warehouse: Warehouse, completed: DataFrame, batch: MicroBatch | None = None) -> None:
     """Set the note of each stored picking named by ``completed.picking_id``, in one commit.
 
@@ -43,12 +60,38 @@ def mark_done(warehouse: Warehouse, completed: DataFrame, batch: MicroBatch | No
 
 @dataclass(frozen=True)
 class WritePolicy:
-    """How hard the live ERP is driven, and how long a failing call is repeated."""
+    """How hard the live ERP is driven, and how long a failing call is repeated.
+
+    Attributes:
+        patience: The failed calls in a row after which a writer sends no more; None for no limit.
+        chunk_size: The most pickings sent before their results are committed.
+    """
 
     writers: int = 4
     ids_per_call: int = 200
     attempts: int = 5
     first_pause_seconds: float = 1.0
+    patience: int | None = 20
+    chunk_size: int = 200_000
+
+
+def write_notes(ids: DataFrame, transport: Transport, policy: WritePolicy) -> DataFrame:
+    """Write the done note to each ``picking_id`` in the live ERP, and give its result.
+
+    The calls are made whenever the result is computed, so store it before reading it.
+    """
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = _Writer(transport, policy)
+        for batch in batches:
+            calls = batched(batch["picking_id"].to_pylist(), policy.ids_per_call)
+            results = [result for call in calls for result in writer.write(list(call))]
+            yield pa.RecordBatch.from_pylist(results, _RESULT_SCHEMA)
+
+    # A new order each time, so that ids which always fail cannot keep the same others waiting.
+    shuffled = F.xxhash64("picking_id", F.lit(uuid.uuid4().hex))
+    shares = ids.select("picking_id").repartition(policy.writers, "picking_id")
+    return shares.sortWithinPartitions(shuffled).mapInArrow(write_all, _RESULT_DDL)
 
 
 def write_back(
@@ -59,55 +102,66 @@ def write_back(
 ) -> DataFrame:
     """Write the done note to the live ERP and return the latest result for every picking.
 
-    Results are stored, so a later run sends only new pickings and those that failed.
+    Results are committed chunk by chunk, so a later run sends only the pickings that are not
+    written yet: first the new ones, then those that failed. The job ends with ``PermissionError``
+    as soon as the ERP refuses the key, and with :class:`WriteBackStopped` if it keeps failing.
     """
     ledger = warehouse.table(WRITE_BACKS)
     ledger.ensure()
-    written = ledger.read().where("written")
-    pending = completed.select("picking_id").distinct().join(written, "picking_id", "left_anti")
-
-    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = _Writer(transport, policy)
-        for batch in batches:
-            for start in range(0, len(batch), policy.ids_per_call):
-                ids = batch["picking_id"].slice(start, policy.ids_per_call).to_pylist()
-                results = [
-                    {"picking_id": picking_id, "written": error is None, "error_msg": error}
-                    for picking_id, error in writer.write(ids).items()
-                ]
-                yield pa.RecordBatch.from_pylist(results, _RESULT_SCHEMA)
-
-    shares = pending.repartition(policy.writers, "picking_id")
-    ledger.append(shares.mapInArrow(write_all, _RESULT_DDL))
-    return ledger.read()
+    known = completed.select("picking_id").distinct().join(ledger.read(), "picking_id", "left")
+    queues = [known.where("written IS NULL OR failure = 'unsent'")]
+    if ledger.folders:
+        queues.append(known.where("failure != 'unsent'"))
+    for queue in queues:
+        for chunk in in_chunks(queue.select("picking_id"), policy.chunk_size):
+            results = ledger.append(write_notes(chunk, transport, policy))
+            if stop := results.where("failure IN ('denied', 'unsent')").orderBy("failure").first():
+                kind = PermissionError if stop.failure == "denied" else WriteBackStopped
+                raise kind(stop.error_msg)
+    return ledger.read().drop("failure")
 
 
 class _Writer:
-    """One task's connection, renewed after every failure."""
+    """One task's connection, renewed after every failure until the task gives up."""
 
     def __init__(self, transport: Transport, policy: WritePolicy) -> None:
         self._transport, self._policy = transport, policy
         self._connection: Connection | None = None
+        self._failures_in_a_row = 0
+        self._reason_to_stop: Exception | None = None
 
-    def write(self, ids: list[int]) -> dict[int, str | None]:
-        """Map each id to its error, or None. A refused call is halved to find the ids at fault."""
-        error = self._call(ids)
+    def write(self, ids: list[int]) -> list[dict]:
+        """Each id's result. A refused call is halved to find the ids at fault."""
+        error = self._reason_to_stop or self._call(ids)
         if isinstance(error, ErpRefusal) and len(ids) > 1:
             middle = len(ids) // 2
-            return self.write(ids[:middle]) | self.write(ids[middle:])
-        return dict.fromkeys(ids, error and (str(error) or type(error).__name__))
+            return self.write(ids[:middle]) + self.write(ids[middle:])
+        failure = next((name for kind, name in _FAILURES.items() if isinstance(error, kind)), None)
+        message = error and (str(error) or type(error).__name__)
+        result = {"written": error is None, "error_msg": message, "failure": failure}
+        return [{"picking_id": picking_id, **result} for picking_id in ids]
 
     def _call(self, ids: list[int]) -> Exception | None:
-        failure = None
-        for attempt in range(self._policy.attempts):
-            if attempt:
-                time.sleep(self._policy.first_pause_seconds * 2 ** (attempt - 1))
+        for attempt in count(1):
             try:
                 self._connection = self._connection or self._transport.login()
                 self._connection(PICKING_MODEL, "write", ids, {"note": DONE_NOTE})
-                return None
-            except ErpRefusal as refusal:
-                return refusal
             except Exception as error:
-                failure, self._connection = error, None
-        return failure
+                self._note_failure(error)
+                is_final = isinstance(error, ErpRefusal) or attempt >= self._policy.attempts
+                if is_final or self._reason_to_stop:
+                    return error
+                time.sleep(self._policy.first_pause_seconds * 2 ** (attempt - 1))
+            else:
+                self._failures_in_a_row = 0
+                return None
+
+    def _note_failure(self, error: Exception) -> None:
+        self._failures_in_a_row += 1
+        if not isinstance(error, ErpRefusal):
+            self._connection = None
+        if isinstance(error, PermissionError):
+            self._reason_to_stop = error
+        elif self._failures_in_a_row == self._policy.patience:
+            message = f"Not sent after {self._failures_in_a_row} failed calls in a row: {error}"
+            self._reason_to_stop = WriteBackStopped(message)

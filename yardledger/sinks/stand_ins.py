@@ -10,14 +10,18 @@ from yardledger.sinks.outbox import Endpoint
 from yardledger.transport import Connection
 
 
-def _post_patchily(payload: str) -> int:
-    """Answer 200, but fail for every picking whose id is divisible by 17."""
-    if json.loads(payload)["picking_id"] % 17 == 0:
-        raise ConnectionError("endpoint unavailable")
-    return 200
+def patchy_endpoint(divisor: int | None) -> Endpoint:
+    """Answers 200, but fails for every picking whose id is divisible by ``divisor``, if given."""
 
+    def post(payload: str) -> int:
+        if divisor and json.loads(payload)["picking_id"] % divisor == 0:
+            raise ConnectionError("endpoint unavailable")
+        return 200
 
-PATCHY_ENDPOINT = Endpoint(_post_patchily)
+    return Endpoint(post)
+
+
+PATCHY_ENDPOINT = patchy_endpoint(17)
 
 
 class PatchyErp:

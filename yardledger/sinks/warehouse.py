@@ -10,13 +10,14 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardledger.files import Location
+from yardledger.operators.joins import lookup_join
 from yardledger.operators.ranking import latest_per_key, number_rows
 from yardledger.schemas import TableSpec
 
@@ -55,6 +56,8 @@ class _Manifest:
     appends: int = 0
     # Per stream: the query id, the number of its last batch and that batch's folder.
     last_batches: dict[str, tuple[str, int, str]] = field(default_factory=dict)
+    # The folder of each named part.
+    parts: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -87,15 +90,28 @@ class Table:
         self._publish(folders=adopted)
         return True
 
-    def read(self, *, keys: DataFrame | None = None, bookkeeping: bool = False) -> DataFrame:
-        """The current rows, or only those that match ``keys``: some or all key columns."""
+    def read(
+        self,
+        *,
+        keys: DataFrame | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        bookkeeping: bool = False,
+    ) -> DataFrame:
+        """The current rows, or those that ``narrow`` keeps and that match a row of ``keys``.
+
+        Both apply before upserts are resolved, so that only their rows are shuffled. If they keep
+        a row, they must therefore keep its later versions too.
+        """
         if not self.exists:
             raise TableError(f"Table {self.spec.name} does not exist at {self.path}.")
         rows = self._scan(self._manifest.folders)
+        if narrow:
+            rows = narrow(rows)
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        if len(self._manifest.folders) > 1:
-            rows = self._newest(rows)
+            rows = lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
+        if self.spec.newest_by and len(self._manifest.folders) > 1:
+            is_whole = keys is None and narrow is None
+            rows = self._without_superseded(rows) if is_whole else self._newest(rows)
         if "_deleted" in self._manifest.types:
             rows = rows.where("NOT _deleted")
         visible = [name for name in self._manifest.types if bookkeeping or name[0] != "_"]
@@ -114,6 +130,7 @@ class Table:
         if self._manifest.types != self.spec.types:
             raise TableError(f"Table {self.spec.name} has other columns than this job writes.")
         values = {name: name for name in self.spec.types} | {"_version": self.version + 1}
+        values |= {name: "NULL" for name in self.spec.nullable if name not in rows.columns}
         columns = [f"CAST({values[n]} AS {type_}) AS {n}" for n, type_ in self.spec.types.items()]
         folder = f"data/{self.version + 1:010d}-{uuid.uuid4().hex}"
         writer = rows.selectExpr(*columns).write
@@ -122,7 +139,23 @@ class Table:
 
     def commit(self, staged: Staged) -> None:
         """Make the staged rows the table's whole content."""
-        self._publish(folders=[staged.folder], appends=0)
+        self._publish(folders=[staged.folder], appends=0, parts={})
+
+    def commit_added(self, staged: Staged, batch: MicroBatch | None = None) -> None:
+        """Add the staged rows, as :meth:`append` would."""
+        last_batches = dict(self._manifest.last_batches)
+        if batch:
+            last_batches[batch.stream] = (batch.query_id, batch.id, staged.folder)
+        appends = self._manifest.appends + 1
+        folders = self._merge_small([*self._manifest.folders, staged.folder], appends)
+        self._publish(folders=folders, appends=appends, last_batches=last_batches)
+
+    def commit_part(self, staged: Staged, name: str) -> None:
+        """Add the staged rows under a name, in place of those added under it before."""
+        replaced = self._manifest.parts.get(name)
+        others = [folder for folder in self._manifest.folders if folder != replaced]
+        parts = self._manifest.parts | {name: staged.folder}
+        self._publish(folders=[*others, staged.folder], parts=parts)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return it as read back."""
@@ -136,39 +169,43 @@ class Table:
         a replayed ``batch`` nothing is written and the rows of its first run are returned, so
         whatever is derived from them agrees with that run.
         """
-        last_batches = dict(self._manifest.last_batches)
-        if batch and batch.stream in last_batches:
-            query_id, last_id, last_folder = last_batches[batch.stream]
+        if batch and batch.stream in self._manifest.last_batches:
+            query_id, last_id, last_folder = self._manifest.last_batches[batch.stream]
             if batch.query_id != query_id or batch.id < last_id:
                 raise TableError(f"The checkpoint of {batch.stream} is behind {self.spec.name}.")
             if batch.id == last_id:
                 return self._scan([last_folder])
         staged = self.stage(rows)
-        if batch:
-            last_batches[batch.stream] = (batch.query_id, batch.id, staged.folder)
-        appends = self._manifest.appends + 1
-        folders = self._merge_small([*self._manifest.folders, staged.folder], appends)
-        self._publish(folders=folders, appends=appends, last_batches=last_batches)
+        self.commit_added(staged, batch)
         return staged.rows
 
-    def append_numbered(self, rows: DataFrame, order: str, batch: MicroBatch | None = None) -> None:
-        """Append to a log, continuing its ``id`` column in ascending ``order``."""
-        self.append(number_rows(rows, [order], "id", after=self.highest("id")), batch)
+    def append_numbered(
+        self, rows: DataFrame, order: Sequence[str], batch: MicroBatch | None = None
+    ) -> None:
+        """Append to a log, continuing its ``id`` column in ascending ``order``, if there is one."""
+        self.append(number_rows(rows, order, "id", after=self.highest("id")), batch)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which spares readers the resolving of its upserts."""
         self.replace(self.read(bookkeeping=True))
 
+    def written_rows(self) -> int:
+        """The number of rows in the table's folders, superseded ones included."""
+        return self._scan(self._manifest.folders).count()
+
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``key`` the table does not hold yet.
+        """Those of ``rows`` whose ``key`` the table does not hold yet; see :meth:`holding`."""
+        if not self._manifest.folders:
+            return rows
+        return rows.join(self.holding(rows.select(*key)), list(key), "left_anti")
+
+    def holding(self, keys: DataFrame) -> DataFrame:
+        """The rows, with bookkeeping, that match a row of ``keys``.
 
         The first key column is an integer. If it rises over time, the scan skips the older files.
         """
-        if not self._manifest.folders:
-            return rows
-        lowest = rows.selectExpr(f"min({key[0]})").first()[0]
-        recent = self.read(bookkeeping=True).where(F.col(key[0]) >= lowest)
-        return rows.join(recent, list(key), "left_anti")
+        is_recent = F.col(keys.columns[0]) >= keys.agg(F.min(keys.columns[0])).first()[0]
+        return self.read(keys=keys, narrow=lambda rows: rows.where(is_recent), bookkeeping=True)
 
     def _merge_small(self, folders: list[str], appends: int) -> list[str]:
         """Merge folders of like size, so that a row is rewritten only log(appends) times."""
@@ -182,6 +219,16 @@ class Table:
         spec = self.spec
         return latest_per_key(rows, spec.key, spec.newest_by) if spec.newest_by else rows
 
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        """Like ``_newest`` for a whole table, but no row is shuffled while the upserts are few."""
+        key, version = self.spec.key, self.spec.newest_by
+        later = self._scan(self._manifest.folders[1:]).selectExpr(
+            *(f"{name} AS _later_{name}" for name in (*key, version))
+        )
+        same_key = " AND ".join(f"{name} <=> _later_{name}" for name in key)
+        is_older = f"({version} < _later_{version} OR {version} IS NULL)"
+        return rows.join(later, F.expr(f"{same_key} AND {is_older}"), "left_anti")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         ddl = ", ".join(f"{name} {type_}" for name, type_ in self._manifest.types.items())
         return self.spark.read.schema(ddl).parquet(*map(self._address, folders))

@@ -45,12 +45,25 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, maxFileAge="36500d")
 
 
+def parquet_stream(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A Parquet file or folder, which may not exist yet, as a stream that takes each file once."""
+    # A stream accepts a single file only through a pattern; this one matches a folder too.
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return file_stream_reader(spark).schema(ddl).parquet(f"{folder}{slash}{{{name}}}")
+
+
 @dataclass(frozen=True)
 class Landing:
-    """Reads a landing folder with declared schemas, at once or as streams."""
+    """Reads a landing folder with declared schemas, at once or as streams.
+
+    Attributes:
+        spread_streams: Shuffle each batch of JSON texts over all cores before it is parsed. That
+            pays where a batch is one or two files.
+    """
 
     spark: SparkSession
     folder: str
+    spread_streams: bool = False
 
     def path(self, source: TableSpec | Model) -> str:
         """Where a table or a model's extract lands."""
@@ -70,13 +83,10 @@ class Landing:
     def stream(self, source: TableSpec | Model) -> DataFrame:
         """A table or extract as a stream that takes each file once."""
         is_extract = isinstance(source, Model)
-        reader = file_stream_reader(self.spark).schema(EXTRACT_DDL if is_extract else source.ddl)
-        # A stream accepts a single file only through a pattern; this one matches a folder too.
-        folder, name = self.path(source).rsplit("/", 1)
-        rows = reader.parquet(f"{folder}/{{{name}}}")
-        # A batch is often one file, and parsing its JSON costs far more than shuffling it.
+        ddl = EXTRACT_DDL if is_extract else source.ddl
+        rows = parquet_stream(self.spark, self.path(source), ddl)
         holds_json = is_extract or source in _REQUEST_TABLES
-        return rows.repartition(rows.columns[0]) if holds_json else rows
+        return rows.repartition(rows.columns[0]) if holds_json and self.spread_streams else rows
 
     def _json_table(self, path: str, ddl: str, unique_column: str) -> DataFrame:
         """Read JSON texts, spread over the cores if they may come in too few row groups.

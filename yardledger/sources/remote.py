@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ DEFAULT_DOMAINS = {
 }
 
 _PAGE_SCHEMA = pa.schema({"seq": pa.int64(), "raw": pa.utf8()})
+_SHARE_SCHEMA = pa.schema({"reader": pa.int32(), "after": pa.int64(), "last": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -33,21 +35,32 @@ class RemoteErp:
     """A live source with the same shape as a landed extract, so that any sync can read it.
 
     Attributes:
-        readers: The most tasks that call the ERP at a time.
+        readers: The most tasks that read one model at a time.
         page_size: The most records per call, which bounds a task's memory.
-        domains: By model, a filter that keeps unwanted records from ever leaving the ERP.
     """
 
     spark: SparkSession
     transport: Transport
     readers: int = 8
     page_size: int = 2000
-    domains: Mapping[Model, Domain] = field(default_factory=dict)
 
-    def extract(self, model: Model) -> DataFrame:
-        """The records of a model, with the fields that the syncs use."""
-        keys = [declared.key for declared in model.fields]
-        return self.search_read(model.name, self.domains.get(model, ()), keys)
+    def extract(self, model: Model, domain: Domain = ()) -> DataFrame:
+        """The matching records of a model, with the fields that the syncs use."""
+        return self.search_read(model.name, domain, [declared.key for declared in model.fields])
+
+    def by_id(self, model: Model, ids: DataFrame) -> DataFrame:
+        """Like :meth:`extract`, for one column of distinct ids. An unknown id gives no row."""
+        transport, page_size = self.transport, self.page_size
+        name, fields = model.name, ["id", *(declared.key for declared in model.fields)]
+
+        def read_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            call = None
+            wanted = (each for batch in batches for each in batch["id"].to_pylist())
+            for page in batched(wanted, page_size):
+                call = call or transport.login()
+                yield _as_batch(call(name, "search_read", [("id", "in", page)], fields=fields))
+
+        return ids.toDF("id").repartition(self.readers, "id").mapInArrow(read_ids, EXTRACT_DDL)
 
     def describe(self, model: str) -> DataFrame:
         """The ``field`` names that the ERP declares for a model, with their type and label."""
@@ -66,33 +79,44 @@ class RemoteErp:
         The ERP applies ``domain`` and ``fields``; no fields means all of them. ``limit`` keeps the
         lowest ids, and 0 means no limit. A failed login or call fails the read.
         """
-        transport, page_size = self.transport, self.page_size
+        transport, readers, page_size = self.transport, self.readers, self.page_size
         wanted = list(dict.fromkeys(["id", *fields])) if fields else []
-        shares = self._shares(transport.login(), model, list(domain), limit)
+
+        def plan_shares(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            call = transport.login()
+            count = call(model, "search_count", list(domain))
+            count = min(count, limit) if limit else count
+            shares = _shares(call, model, domain, count, min(readers, -(-count // page_size)))
+            yield pa.RecordBatch.from_pylist(list(shares), _SHARE_SCHEMA)
 
         def read_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for index in batch["id"].to_pylist():
-                    yield from _pages(transport.login(), model, shares[index], wanted, page_size)
-
-        tasks = self.spark.range(0, len(shares), numPartitions=max(len(shares), 1))
-        return tasks.mapInArrow(read_shares, EXTRACT_DDL)
-
-    def _shares(self, call: Connection, model: str, domain: list, limit: int) -> list[list]:
-        """Cut the matching records into id ranges of equal count, however the ids are spread."""
-        count = call(model, "search_count", domain)
-        count = min(count, limit) if limit else count
-        readers = min(self.readers, -(-count // self.page_size))
-        shares, remaining = [], domain
-        for reader in range(readers):
-            size = (count + reader) // readers
-            last_id = call(model, "search", remaining, offset=size - 1, limit=1, order="id")
-            if not last_id:
-                # Records were deleted since they were counted.
-                return [*shares, remaining]
-            shares.append([*remaining, ("id", "<=", last_id[0])])
-            remaining = [*domain, ("id", ">", last_id[0])]
-        return shares
+            for share in (row for batch in batches for row in batch.to_pylist()):
+                in_share = _between(domain, share["after"], share["last"])
+                yield from _pages(transport.login(), model, in_share, wanted, page_size)
+
+        planner = self.spark.range(1, numPartitions=1)
+        planned = planner.mapInArrow(plan_shares, "reader int, after bigint, last bigint")
+        return planned.repartitionById(readers, "reader").mapInArrow(read_shares, EXTRACT_DDL)
+
+
+def _shares(
+    call: Connection, model: str, domain: Domain, count: int, readers: int
+) -> Iterator[dict[str, int | None]]:
+    """Have the ERP cut its first ``count`` matches into id ranges of equal size."""
+    after = None
+    for reader in range(readers):
+        size, remaining = (count + reader) // readers, _between(domain, after)
+        found = call(model, "search", remaining, offset=size - 1, limit=1, order="id")
+        yield {"reader": reader, "after": after, "last": found[0] if found else None}
+        if not found:
+            # Records were deleted since they were counted.
+            return
+        after = found[0]
+
+
+def _between(domain: Domain, after: int | None, last: int | None = None) -> list:
+    bounds = (("id", ">", after), ("id", "<=", last))
+    return [*domain, *(bound for bound in bounds if bound[2] is not None)]
 
 
 def _pages(
@@ -101,6 +125,10 @@ def _pages(
     """Page by id, not by offset, so that concurrent edits neither skip nor repeat records."""
     unread = domain
     while page := call(model, "search_read", unread, fields=fields, limit=page_size, order="id"):
-        rows = [{"seq": record["id"], "raw": json.dumps(record, default=str)} for record in page]
-        yield pa.RecordBatch.from_pylist(rows, _PAGE_SCHEMA)
-        unread = [*domain, ("id", ">", page[-1]["id"])]
+        yield _as_batch(page)
+        unread = _between(domain, page[-1]["id"])
+
+
+def _as_batch(records: list[dict]) -> pa.RecordBatch:
+    rows = [{"seq": record["id"], "raw": json.dumps(record, default=str)} for record in records]
+    return pa.RecordBatch.from_pylist(rows, _PAGE_SCHEMA)

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardledger.events import requests as bodies
-from yardledger.events.completions import judge_notices
-from yardledger.events.names import orders_named_in
+from yardledger.events.completions import judge_live_notices, judge_notices
+from yardledger.events.names import resolve
+from yardledger.functions.times import moment, utc_now
 from yardledger.models import QUANTS
 from yardledger.runtime import cached, concurrently
-from yardledger.schemas import PICKINGS, SALE_ORDER, TRUCK_ARRIVAL, TableSpec
-from yardledger.sinks.pickings import mark_done
+from yardledger.schemas import INVENTORY_STOCK, PICKINGS, TRUCK_ARRIVAL, TableSpec
+from yardledger.sinks.pickings import WRITE_BACKS, WritePolicy, mark_done, write_notes
 from yardledger.sinks.warehouse import MicroBatch, Warehouse
 from yardledger.sources import ExtractSource
+from yardledger.streaming.lookups import orders_named_in
 from yardledger.streaming.runner import start_appending, start_stream
 from yardledger.sync.extracts import Extracts
 from yardledger.sync.quarantine import all_rejected_rows, quarantine_table
 from yardledger.sync.records import decode, without_sound_text
+from yardledger.transport import Transport
 
 ARRIVAL_OUTCOMES = TableSpec(
     "arrival_outcomes",
@@ -36,15 +40,10 @@ RELAY_OUTBOX = TableSpec(
     "relay_outbox", "event_id bigint, received_at timestamp_ntz, payload string", key=("event_id",)
 )
 
-LIVE_STOCK = TableSpec(
-    "live_stock",
-    """source_id bigint, product_id bigint, product_name string, product_code string,
-    location_id bigint, location_name string, quantity double, reserved_quantity double,
-    source_write_date string, seq bigint""",
-    key=("source_id",),
-    newest_by="seq",
-)
-LIVE_STOCK_QUARANTINE = quarantine_table(LIVE_STOCK.name)
+STREAMED_STOCK_QUARANTINE = quarantine_table("streamed_stock")
+
+# Each picking gets a call of its own and no writer gives up, so that no notice fails for another.
+NOTICE_WRITES = WritePolicy(ids_per_call=1, attempts=2, first_pause_seconds=0, patience=None)
 
 
 def start_arrivals(
@@ -57,7 +56,7 @@ def start_arrivals(
         arrivals = bodies.accepted(judged).withColumnRenamed("event_id", "_event_id")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(TRUCK_ARRIVAL).append_numbered(arrivals, "_event_id", batch),
+            lambda: warehouse.table(TRUCK_ARRIVAL).append_numbered(arrivals, (), batch),
             lambda: warehouse.table(ARRIVAL_OUTCOMES).append(judged, batch),
         )
 
@@ -74,7 +73,7 @@ def start_notices(
     warehouse.ensure(NOTICE_OUTCOMES)
 
     def answer(checked: DataFrame, batch: MicroBatch) -> None:
-        orders = orders_named_in(checked, warehouse.read(SALE_ORDER))
+        orders = orders_named_in(checked, warehouse)
         with cached(orders):
             pickings = warehouse.table(PICKINGS).read(keys=orders.selectExpr("picking_id AS id"))
             judged = judge_notices(checked, orders, pickings)
@@ -84,6 +83,31 @@ def start_notices(
     return start_stream(bodies.check_notices(requests), warehouse, "notices", answer, interval)
 
 
+def start_live_notices(
+    requests: DataFrame,
+    warehouse: Warehouse,
+    transport: Transport,
+    interval: str | None = None,
+    policy: WritePolicy = NOTICE_WRITES,
+) -> StreamingQuery:
+    """Mark each notice's picking done in the live ERP, and only then record its outcome.
+
+    A notice gets 200 if the ERP has confirmed the write, and 500 with the ERP's error text if the
+    login or the call failed; the stream goes on either way. The writes go into the ledger of
+    ``write_back``, which can repeat the failed ones later.
+    """
+    warehouse.ensure(NOTICE_OUTCOMES)
+
+    def answer(checked: DataFrame, batch: MicroBatch) -> None:
+        resolved = resolve(checked, orders_named_in(checked, warehouse))
+        with cached(resolved):
+            ids = resolved.where("picking_id != 0").select("picking_id").distinct()
+            writes = warehouse.table(WRITE_BACKS).append(write_notes(ids, transport, policy), batch)
+            warehouse.table(NOTICE_OUTCOMES).append(judge_live_notices(resolved, writes), batch)
+
+    return start_stream(bodies.check_notices(requests), warehouse, "notices", answer, interval)
+
+
 def start_relay(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -94,19 +118,27 @@ def start_relay(
 def start_inventory(
     quants: DataFrame, locations: ExtractSource, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the internal quants of a streamed extract into :data:`LIVE_STOCK`.
+    """Upsert the internal quants of a streamed extract into the stock table that syncs keep too.
 
-    A batch writes only its own rows. The highest ``seq`` wins, whichever batch brought it.
+    A batch writes only its own rows. Among streamed records the highest ``seq`` wins, whichever
+    batch brought it.
     """
-    warehouse.ensure(LIVE_STOCK, LIVE_STOCK_QUARANTINE)
+    warehouse.ensure(INVENTORY_STOCK, STREAMED_STOCK_QUARANTINE)
 
     def merge(decoded: DataFrame, batch: MicroBatch) -> None:
-        extracts = Extracts(locations, already_decoded={QUANTS.name: decoded})
-        latest, rejected = extracts.batch(QUANTS), all_rejected_rows(extracts, [QUANTS])
+        extracts, stock = Extracts(locations).using(QUANTS, decoded), warehouse.table(QUANTS.table)
+        stored = stock.read(keys=decoded.select("source_id"), bookkeeping=True)
+        newer = (
+            extracts.batch(QUANTS)
+            .join(stored.select("source_id", "_streamed_seq"), "source_id", "left")
+            .where("_streamed_seq IS NULL OR seq > _streamed_seq")
+            .withColumns({"_streamed_seq": F.col("seq"), "synced_at": moment(utc_now())})
+        )
+        rejected = all_rejected_rows(extracts, [QUANTS])
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(LIVE_STOCK).append(latest, batch),
-            lambda: warehouse.table(LIVE_STOCK_QUARANTINE).append(rejected, batch),
+            lambda: stock.append(newer, batch),
+            lambda: warehouse.table(STREAMED_STOCK_QUARANTINE).append(rejected, batch),
         )
 
     records = without_sound_text(decode(quants, QUANTS))

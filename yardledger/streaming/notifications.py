@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardledger.events import completions
-from yardledger.events.names import orders_named_in
+from yardledger.events import completions, stations
 from yardledger.events.requests import valid_notices
-from yardledger.events.stations import STATION_OUTBOX, OffPeriod, log_errors, route
+from yardledger.events.stations import STATION_OUTBOX, OffPeriod
 from yardledger.functions.times import utc_now
 from yardledger.runtime import concurrently
-from yardledger.schemas import SALE_ORDER, WEBHOOK_ERROR_LOG, TableSpec
-from yardledger.sinks.outbox import Endpoint, drain
-from yardledger.sinks.warehouse import MicroBatch, Warehouse
+from yardledger.schemas import STATION_LOGS, WEBHOOK_ERROR_LOG, TableSpec
+from yardledger.sinks.outbox import Endpoint
+from yardledger.sinks.warehouse import MicroBatch, Table, Warehouse
+from yardledger.streaming.lookups import new_station_rows, orders_named_in
 from yardledger.streaming.runner import start_stream
 
 STATION_OUTCOMES = TableSpec(
@@ -49,6 +49,19 @@ COMPLETION_OUTBOX = TableSpec(
 )
 
 
+def start_station_inserts(
+    station_logs: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a copy of the station logs that holds each row once, as the feed takes it."""
+    warehouse.ensure(STATION_LOGS)
+
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        copy = warehouse.table(STATION_LOGS)
+        copy.append(new_station_rows(rows, copy), batch)
+
+    return start_stream(station_logs, warehouse, "station_inserts", store, interval)
+
+
 def start_station_feed(
     station_logs: DataFrame,
     warehouse: Warehouse,
@@ -58,24 +71,25 @@ def start_station_feed(
 ) -> StreamingQuery:
     """Route each new station row, once, to the outbox or the error log.
 
-    Each batch sees the order table as it then stands, and an outcome is never revised. With an
-    ``endpoint``, the stream also drains the outbox and logs the deliveries that fail.
+    Stations with logs of their own are joined by ``union_feeds``. Each batch sees the order table
+    and the stored off periods as they then stand, and an outcome is never revised. With an
+    ``endpoint``, each batch also sends its own messages and logs the deliveries that fail.
     """
     warehouse.ensure(STATION_OUTCOMES, STATION_OUTBOX, WEBHOOK_ERROR_LOG)
 
     def dispatch(rows: DataFrame, batch: MicroBatch) -> None:
-        orders = orders_named_in(rows, warehouse.read(SALE_ORDER))
-        outcomes = warehouse.table(STATION_OUTCOMES)
-        new_rows = outcomes.absent(completions.distinct_station_rows(rows), STATION_OUTCOMES.key)
-        routed = outcomes.append(route(new_rows, orders, off_periods), batch)
-        messages = routed.where("outcome = 'notify'")
-        concurrently(
+        orders = orders_named_in(rows, warehouse)
+        off = [*off_periods, *stations.stored_off_periods(warehouse)]
+        outcomes, outbox = warehouse.table(STATION_OUTCOMES), warehouse.table(STATION_OUTBOX)
+        new_rows = new_station_rows(rows, outcomes)
+        routed = outcomes.append(stations.route(new_rows, orders, off), batch)
+        queued, _ = concurrently(
             warehouse.spark,
-            lambda: warehouse.table(STATION_OUTBOX).append(messages, batch),
-            lambda: log_errors(warehouse, routed, utc_now(), batch),
+            lambda: outbox.append(routed.where("outcome = 'notify'"), batch),
+            lambda: stations.log_errors(warehouse, routed, utc_now(), batch),
         )
         if endpoint:
-            log_errors(warehouse, drain(warehouse, STATION_OUTBOX, endpoint), utc_now())
+            stations.drain_and_log(warehouse, endpoint, utc_now(), only=queued)
 
     return start_stream(station_logs, warehouse, "station_feed", dispatch, interval)
 
@@ -95,7 +109,7 @@ def start_first_completions(
 
     def track(events: DataFrame, batch: MicroBatch) -> None:
         seen, firsts = warehouse.table(COMPLETION_SIGNALS), warehouse.table(FIRST_COMPLETIONS)
-        orders = orders_named_in(events, warehouse.read(SALE_ORDER))
+        orders = orders_named_in(events, warehouse)
         resolved = completions.with_pickings(events.distinct(), orders)
         signals = seen.append(seen.absent(resolved, COMPLETION_SIGNALS.key), batch)
         known = firsts.read(keys=signals.select("picking_id"))

@@ -1,26 +1,35 @@
-"""Streams that follow trucks through the yard: loadings, overdue visits and working sessions."""
+"""Streams that follow trucks through the yard: their loadings, and the visits that are overdue.
+
+A row may land any time late, so no watermark could ever let these streams forget. They keep what
+they have seen in tables instead, under time slots as wide as a visit, and a batch reads only the
+slots and names of its own rows.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardledger.events.completions import distinct_station_rows
-from yardledger.events.names import orders_named_in, resolve
+from yardledger.events.names import order_directory
 from yardledger.events.requests import accepted_arrivals
 from yardledger.functions.times import moment, time_slot
-from yardledger.operators.joins import lookup_join
-from yardledger.operators.sessions import with_session_start
+from yardledger.operators.joins import grid_join, lookup_join
 from yardledger.reports.yard import LONGEST_VISIT
-from yardledger.runtime import cached
-from yardledger.schemas import SALE_ORDER, TableSpec
-from yardledger.sinks.warehouse import MicroBatch, Warehouse
+from yardledger.runtime import cached, concurrently
+from yardledger.schemas import TableSpec
+from yardledger.sinks.warehouse import MicroBatch, Table, Warehouse
+from yardledger.streaming.lookups import in_slots_of, new_station_rows, orders_named_in, rows_at
 from yardledger.streaming.runner import start_stream
 
-SESSION_GAP = timedelta(hours=4)
+# Every arrival and, with an ``event_id``, every station row, and the batch that brought it.
+VISIT_EVENTS = TableSpec(
+    "visit_events",
+    """order_id string, slot bigint, batch_id bigint, arrival_event_id bigint, rfid_tag string,
+    arrival_time timestamp_ntz, event_id bigint, station string, logged_at timestamp_ntz""",
+)
 
 VISIT_PAIRS = TableSpec(
     "visit_pairs",
@@ -34,27 +43,18 @@ LOADING_SPANS = TableSpec(
     "loading_spans", "order_id string, slot bigint, first timestamp_ntz, last timestamp_ntz"
 )
 
+# The time of the newest station row, before and after each batch.
+STATION_CLOCK = TableSpec("station_clock", "previous timestamp_ntz, latest timestamp_ntz")
+
 # The arrivals that no station has answered; the overdue ones are the open alerts.
 UNANSWERED_ARRIVALS = TableSpec(
     "unanswered_arrivals",
     """event_id bigint, order_id string, rfid_tag string, arrival_time timestamp_ntz,
-    deadline timestamp_ntz, overdue boolean, _deleted boolean, _version bigint""",
+    deadline timestamp_ntz, slot bigint, overdue boolean, _deleted boolean, _version bigint""",
     key=("event_id",),
     newest_by="_version",
 )
 
-SESSION_ARRIVALS = TableSpec(
-    "session_arrivals", "rfid_tag string, arrival_time timestamp_ntz, order_id string, count bigint"
-)
-
-TRUCK_SESSIONS = TableSpec(
-    "truck_sessions",
-    """rfid_tag string, session_start timestamp_ntz, last_arrival timestamp_ntz,
-    arrival_count bigint, order_count bigint, _deleted boolean, _version bigint""",
-    key=("rfid_tag", "session_start"),
-    newest_by="_version",
-)
-
 
 def start_visit_pairs(
     arrival_requests: DataFrame,
@@ -64,31 +64,29 @@ def start_visit_pairs(
 ) -> StreamingQuery:
     """Pair each arrival for a stored order with every station row for it within the visit.
 
-    The streams are joined on the name and a time slot as wide as a visit. A busy name thus spreads
-    over many state partitions, and a row is compared only with those of two slots.
+    Names are looked up before anything is paired, so an unknown one costs nothing however busy it
+    is. A pair counts if its order is stored by the time that the second of its rows lands.
     """
-    warehouse.ensure(VISIT_PAIRS)
-    slot = time_slot("arrival_time", LONGEST_VISIT)
-    arrivals = (
-        accepted_arrivals(arrival_requests)
-        .selectExpr("event_id AS arrival_event_id", "order_id", "rfid_tag", "arrival_time")
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    )
-    loadings = (
-        distinct_station_rows(station_logs)
-        .withColumnRenamed("event_id", "station_event_id")
-        .withColumn("slot", time_slot("logged_at", LONGEST_VISIT))
-    )
-    start = F.col("arrival_time")
-    pairs = arrivals.join(loadings, ["order_id", "slot"]).where(
-        F.col("logged_at").between(start, start + LONGEST_VISIT)
-    )
-
-    def store(new_pairs: DataFrame, batch: MicroBatch) -> None:
-        resolved = resolve(new_pairs, orders_named_in(new_pairs, warehouse.read(SALE_ORDER)))
-        warehouse.table(VISIT_PAIRS).append(resolved.where("order_source_id IS NOT NULL"), batch)
+    warehouse.ensure(VISIT_EVENTS, VISIT_PAIRS)
+
+    def pair(events: DataFrame, batch: MicroBatch) -> None:
+        history = warehouse.table(VISIT_EVENTS)
+        stamped = events.withColumn("batch_id", F.lit(batch.id))
+        history.append(new_station_rows(stamped, history), batch)
+        orders = order_directory(orders_named_in(events, warehouse))
+        reach = (
+            lookup_join(events, orders, "order_id", "inner")
+            .selectExpr("order_id", "order_source_id", "explode(sequence(slot - 1, slot + 1)) slot")
+            .distinct()
+        )
+        with cached(reach):
+            in_slots = history.read().where(in_slots_of(reach))
+            nearby = lookup_join(in_slots, reach, ["order_id", "slot"], "inner")
+            with cached(nearby):
+                warehouse.table(VISIT_PAIRS).append(_new_pairs(nearby, batch.id), batch)
 
-    return start_stream(pairs, warehouse, "visit_pairs", store, interval)
+    both = _visit_events(arrival_requests, station_logs)
+    return start_stream(both, warehouse, "visit_pairs", pair, interval)
 
 
 def start_overdue_alerts(
@@ -100,83 +98,86 @@ def start_overdue_alerts(
     """Keep :data:`UNANSWERED_ARRIVALS`, from which :func:`open_alerts` reads the alerts.
 
     The clock is the newest station row, so a silent feed raises no alerts. A station row that lands
-    late withdraws its alert, which no watermarked join can do; the state is kept in tables instead.
+    late withdraws its alert. Of the waiting arrivals, a batch reads those that its station rows
+    could answer and those whose deadline it has just passed.
     """
-    warehouse.ensure(LOADING_SPANS, UNANSWERED_ARRIVALS)
+    tables = (LOADING_SPANS, STATION_CLOCK, UNANSWERED_ARRIVALS)
+    warehouse.ensure(*tables)
 
     def update(events: DataFrame, batch: MicroBatch) -> None:
-        spans, watched = warehouse.table(LOADING_SPANS), warehouse.table(UNANSWERED_ARRIVALS)
-        loadings = events.where("logged_at IS NOT NULL").withColumns(
-            {"slot": time_slot("logged_at", LONGEST_VISIT)}
-            | dict.fromkeys(("first", "last"), F.col("logged_at"))
+        spans, clock, waiting = map(warehouse.table, tables)
+        loadings = events.where("logged_at IS NOT NULL").selectExpr(
+            "order_id", "slot", "logged_at AS first", "logged_at AS last"
         )
-        new_spans = spans.append(_merge_spans(loadings), batch)
-        # Older spans can neither answer this batch's arrivals nor move the clock.
-        recent = spans.read().where(F.col("last") >= _earliest(events, "arrival_time", "logged_at"))
-        clock = recent.selectExpr("max(last)").first()[0]
-        is_due = F.col("deadline") < moment(clock) if clock else F.lit(False)
-
-        arrivals = events.where("arrival_time IS NOT NULL").drop("logged_at")
-        added = _with_answered(arrivals, _merge_spans(recent)).where("NOT answered")
-        changed = _with_answered(watched.read(), new_spans).where(
-            F.col("answered") | (is_due & ~F.col("overdue"))
+        new_spans, tick = concurrently(
+            warehouse.spark,
+            lambda: spans.append(_merge_spans(loadings), batch),
+            lambda: _advance(clock, events, batch),
         )
+        is_due = F.col("deadline") < moment(tick.latest)
+        became_due = is_due & (F.col("deadline") >= moment(tick.previous))
+
+        arrivals = events.where("arrival_time IS NOT NULL").select(
+            F.col("arrival_event_id").alias("event_id"),
+            *("order_id", "rfid_tag", "arrival_time", "slot"),
+            (F.col("arrival_time") + LONGEST_VISIT).alias("deadline"),
+        )
+        answers = _merge_spans(rows_at(spans, _with_slot_beside(arrivals, +1)))
+        added = _with_answered(arrivals, answers).where("NOT answered")
+
+        answerable = rows_at(waiting, _with_slot_beside(new_spans, -1))
+        expired = waiting.read(narrow=lambda rows: rows.where(became_due))
+        concerned = answerable.union(expired).drop("overdue").distinct()
+        changed = _with_answered(concerned, new_spans).where(F.col("answered") | became_due)
         flags = {"overdue": is_due, "_deleted": F.col("answered")}
-        watched.append(added.unionByName(changed.drop("overdue")).withColumns(flags), batch)
+        waiting.append(added.unionByName(changed).withColumns(flags), batch)
 
-    new_events = (
-        accepted_arrivals(arrival_requests)
-        .select("event_id", "order_id", "rfid_tag", "arrival_time")
-        .withColumn("deadline", F.col("arrival_time") + LONGEST_VISIT)
-        .unionByName(station_logs.select("order_id", "logged_at"), allowMissingColumns=True)
-    )
-    return start_stream(new_events, warehouse, "overdue_alerts", update, interval)
+    both = _visit_events(arrival_requests, station_logs)
+    return start_stream(both, warehouse, "overdue_alerts", update, interval)
 
 
 def open_alerts(warehouse: Warehouse) -> DataFrame:
     """The arrivals that are past their deadline and that no station has reported as loaded."""
-    return warehouse.read(UNANSWERED_ARRIVALS).where("overdue").drop("overdue")
+    return warehouse.read(UNANSWERED_ARRIVALS).where("overdue").drop("slot", "overdue")
 
 
-def start_truck_sessions(
-    requests: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each truck's working sessions, which end at a pause of over :data:`SESSION_GAP`.
+def _visit_events(arrival_requests: DataFrame, station_logs: DataFrame) -> DataFrame:
+    """Accepted arrivals and station rows as one stream, each with its time ``slot``."""
+    return (
+        accepted_arrivals(arrival_requests)
+        .selectExpr("event_id AS arrival_event_id", "order_id", "rfid_tag", "arrival_time")
+        .unionByName(station_logs, allowMissingColumns=True)
+        .withColumn("slot", time_slot("coalesce(arrival_time, logged_at)", LONGEST_VISIT))
+    )
 
-    A batch rebuilds only the sessions within reach of its arrivals, from the stored arrivals. So a
-    late row can extend or join sessions of any age, and distinct orders are counted exactly.
-    """
-    warehouse.ensure(SESSION_ARRIVALS, TRUCK_SESSIONS)
 
-    def rebuild(arrivals: DataFrame, batch: MicroBatch) -> None:
-        history, sessions = warehouse.table(SESSION_ARRIVALS), warehouse.table(TRUCK_SESSIONS)
-        history.append(arrivals.groupBy(*arrivals.columns).count(), batch)
-        new = arrivals.selectExpr(
-            "rfid_tag", "arrival_time AS session_start", "arrival_time AS last_arrival"
-        )
-        of_trucks = sessions.read(keys=arrivals.select("rfid_tag"))
-        outdated = (
-            lookup_join(of_trucks, _extent_per_truck(new), "rfid_tag", "inner")
-            .where(F.col("session_start") <= F.col("until") + SESSION_GAP)
-            .where(F.col("last_arrival") >= F.col("since") - SESSION_GAP)
-            .select(*new.columns)
-        )
-        with cached(outdated):
-            covered = new.union(outdated)
-            extents, since = _extent_per_truck(covered), _earliest(covered, "session_start")
-            recent = history.read().where(F.col("arrival_time") >= since)
-            in_reach = lookup_join(recent, extents, "rfid_tag", "inner").where(
-                "arrival_time BETWEEN since AND until"
-            )
-            sessions.append(_session_changes(in_reach, outdated), batch)
+def _new_pairs(events: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs that a batch completes: its arrivals with all loadings, and older with its own."""
+    arrivals = events.where("arrival_time IS NOT NULL").selectExpr(
+        *("order_id", "order_source_id", "arrival_event_id", "rfid_tag", "arrival_time"),
+        "explode(array(slot, slot + 1)) AS slot",
+        f"batch_id = {batch_id} AS new_arrival",
+    )
+    loadings = events.where("logged_at IS NOT NULL").selectExpr(
+        *("order_id", "slot", "event_id AS station_event_id", "station", "logged_at"),
+        f"explode(if(batch_id = {batch_id}, array(true, false), array(true))) AS new_arrival",
+    )
+    start = F.col("arrival_time")
+    return grid_join(arrivals, loadings, ["order_id", "slot", "new_arrival"]).where(
+        F.col("logged_at").between(start, start + LONGEST_VISIT)
+    )
+
 
-    new_arrivals = accepted_arrivals(requests).select("rfid_tag", "arrival_time", "order_id")
-    return start_stream(new_arrivals, warehouse, "truck_sessions", rebuild, interval)
+def _advance(clock: Table, events: DataFrame, batch: MicroBatch) -> Row:
+    """Move the clock to the newest station row. A replayed batch gets the step of its first run."""
+    previous = moment(clock.highest("latest") or datetime.min)
+    latest = F.greatest(previous, F.max("logged_at"))
+    step = events.agg(latest.alias("latest"), previous.alias("previous"))
+    return clock.append(step, batch).first()
 
 
-def _earliest(rows: DataFrame, *times: str) -> Column:
-    """The earliest time in some rows as a literal, with which a scan can skip older files."""
-    return moment(rows.selectExpr(f"min(coalesce({', '.join(times)}))").first()[0])
+def _with_slot_beside(rows: DataFrame, step: int) -> DataFrame:
+    return rows.selectExpr("order_id", f"explode(array(slot, slot + {step})) AS slot")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -191,28 +192,7 @@ def _with_answered(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
     if it holds the last one of the former or the first one of the latter.
     """
     key = ["order_id", "slot"]
-    slotted = arrivals.withColumn("slot", time_slot("arrival_time", LONGEST_VISIT))
-    own_slot = lookup_join(slotted, spans.drop("first"), key)
+    own_slot = lookup_join(arrivals, spans.drop("first"), key)
     both = lookup_join(own_slot, spans.selectExpr("order_id", "slot - 1 AS slot", "first"), key)
     answered = "(last >= arrival_time OR first <= deadline) IS TRUE AS answered"
     return both.selectExpr(*arrivals.columns, answered)
-
-
-def _extent_per_truck(sessions: DataFrame) -> DataFrame:
-    grouped = sessions.groupBy("rfid_tag")
-    return grouped.agg(F.expr("min(session_start) AS since"), F.expr("max(last_arrival) AS until"))
-
-
-def _session_changes(arrivals: DataFrame, outdated: DataFrame) -> DataFrame:
-    """The sessions of ``arrivals``, and a deletion for each outdated one whose start is gone."""
-    placed = with_session_start(arrivals, "rfid_tag", "arrival_time", SESSION_GAP)
-    return (
-        placed.unionByName(outdated.select(*TRUCK_SESSIONS.key), allowMissingColumns=True)
-        .groupBy(*TRUCK_SESSIONS.key)
-        .agg(
-            F.expr("max(arrival_time) AS last_arrival"),
-            F.expr("sum(count) AS arrival_count"),
-            F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr("count(arrival_time) = 0 AS _deleted"),
-        )
-    )

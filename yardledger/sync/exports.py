@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardledger.functions.times import month_of
+from yardledger.functions.times import in_utc, moment, month_of
 from yardledger.models import ORDERS
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.merge import changed_columns, match_keys
@@ -16,8 +18,8 @@ ORDER_CHANGES = TableSpec(
     "order_changes",
     """source_id bigint, change_type string, old_state string, new_state string,
     old_picking_id bigint, new_picking_id bigint, old_amount_total double,
-    new_amount_total double""",
-    key=("source_id",),
+    new_amount_total double, run_time timestamp_ntz""",
+    key=("source_id", "run_time"),
 )
 
 ORDER_LINE_FACTS = TableSpec(
@@ -29,10 +31,11 @@ ORDER_LINE_FACTS = TableSpec(
 )
 
 
-def publish_order_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def publish_order_changes(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> DataFrame:
     """Write what ``batch`` would really add to or change in the order table, before it is merged.
 
-    A sync restamps every fetched order, so a new modification time alone is no change.
+    A sync restamps every fetched order, so a new modification time alone is no change. The changes
+    of other runs stay in the table; those of this one are returned.
     """
     compared = [name for name in ORDERS.synced_columns if name != "source_write_date"]
     matched = match_keys(warehouse.read(SALE_ORDER).select(*compared), batch.select(*compared))
@@ -42,9 +45,11 @@ def publish_order_changes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         for name in ("state", "picking_id", "amount_total")
         for side in ("old", "new")
     ]
-    return warehouse.table(ORDER_CHANGES).replace(
-        changes.selectExpr("source_id", "action AS change_type", *before_and_after)
-    )
+    described = changes.selectExpr("source_id", "action AS change_type", *before_and_after)
+    feed = warehouse.table(ORDER_CHANGES)
+    staged = feed.stage(described.withColumn("run_time", moment(run_time)))
+    feed.commit_part(staged, in_utc(run_time).isoformat())
+    return staged.rows
 
 
 def publish_line_facts(warehouse: Warehouse) -> DataFrame:

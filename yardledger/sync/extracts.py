@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS,
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.merge import new_surrogate_ids, upsert
 from yardledger.operators.ranking import latest_per_key, number_rows
-from yardledger.runtime import concurrently, materialize
+from yardledger.runtime import materialize
 from yardledger.sources import ExtractSource
 from yardledger.sync.records import decode, sound, without_sound_text
 
@@ -32,6 +31,13 @@ Filter = Column | str | None
 EVERYTHING = "true"
 LIVE_ORDER = "state != 'cancel'"
 
+# Of marked rows: those that are no record, the records that pass, and the faulty ones of these.
+FETCH_COUNTS = (
+    "count_if(source_id IS NULL) AS unreadable",
+    "count_if(fetched) AS fetched",
+    "count_if(fetched AND fault IS NOT NULL) AS faulty",
+)
+
 # For a model that is filtered through another: its foreign key, the other model and the condition.
 _PARENT_FILTERS = {
     ORDER_LINES: ("order_id", ORDERS.only("state"), LIVE_ORDER),
@@ -51,14 +57,20 @@ class Extracts:
     source: ExtractSource
     already_decoded: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def decoded_once(self, *models: Model) -> Extracts:
-        """These extracts with stored copies of some models, for work that reads them repeatedly."""
+    def using(self, model: Model, decoded: DataFrame) -> Extracts:
+        """These extracts, with the given rows as those of one model."""
+        return Extracts(self.source, {**self.already_decoded, model.name: decoded})
 
-        def store(model: Model) -> tuple[str, DataFrame]:
-            return model.name, materialize(without_sound_text(self.decoded(model)))
+    def decoded_once(self, model: Model) -> Extracts:
+        """These extracts with a stored copy of a model, for work that reads it repeatedly."""
+        return self.using(model, materialize(without_sound_text(self.decoded(model))))
 
-        copies = concurrently(self.source.spark, *[partial(store, model) for model in models])
-        return Extracts(self.source, {**self.already_decoded, **dict(copies)})
+    def with_only(self, model: Model, ids: DataFrame) -> Extracts:
+        """These extracts with a model cut down to some ids, before its fields are decoded."""
+        sent_id = F.expr("try_cast(get_json_object(raw, '$.id') AS bigint)")
+        rows = self.source.extract(model).withColumn("id", sent_id)
+        wanted = lookup_join(rows, ids.toDF("id"), "id", "left_semi")
+        return self.using(model, decode(wanted.drop("id"), model))
 
     def decoded(self, model: Model) -> DataFrame:
         """Every row of the extract, typed and with the decoder's verdict."""
@@ -85,11 +97,7 @@ class Extracts:
 
     def counts(self, model: Model, where: Filter = None) -> DataFrame:
         """Count the ``unreadable`` rows, the ``fetched`` records and the ``faulty`` of those."""
-        return self.marked(model, where).selectExpr(
-            "count_if(source_id IS NULL) AS unreadable",
-            "count_if(fetched) AS fetched",
-            "count_if(fetched AND fault IS NOT NULL) AS faulty",
-        )
+        return self.marked(model, where).selectExpr(*FETCH_COUNTS)
 
     def candidates(self, model: Model, where: Filter = None) -> DataFrame:
         """The fetched records that are sound, repeats included."""
@@ -103,15 +111,24 @@ class Extracts:
         records = self.candidates(model, where)
         return latest_per_key(self.with_unit_cost(records) if model is ORDER_LINES else records)
 
-    def merged(
+    def upserts(
         self, model: Model, stored: DataFrame, run_time: datetime, where: Filter = None
     ) -> DataFrame:
-        """The stored table with the batch upserted and stamped, and each row's ``action``."""
+        """The batch as stamped rows of the stored table. A known key keeps its surrogate id."""
         batch = self.batch(model, where).withColumn("synced_at", moment(run_time))
         if "id" in stored.columns:
             new_ids = new_surrogate_ids(stored, self.candidates(model, where))
-            batch = batch.join(new_ids, "source_id", "left")
-        return upsert(stored, batch.selectExpr(*stored.columns))
+            batch = batch.join(stored.select(*new_ids.columns).union(new_ids), "source_id")
+        return batch.selectExpr(*stored.columns)
+
+    def merged(self, model: Model, stored: DataFrame, run_time: datetime) -> DataFrame:
+        """A preview of the stored table after the upserts, with each row's ``action``."""
+        return upsert(stored, self.upserts(model, stored, run_time))
+
+    def needed_products(self, where: Filter = None) -> DataFrame:
+        """Each ``product_id`` that a fetched, sound line names."""
+        lines = self.candidates(ORDER_LINES, where)
+        return lines.where("has_product_id").select("product_id").distinct()
 
     def unit_costs(self) -> DataFrame:
         """Each ``product_id`` with the ``cost`` of its latest sound record."""
@@ -124,11 +141,6 @@ class Extracts:
         return costed.withColumn("cost", F.expr("coalesce(if(has_product_id, cost, NULL), 0D)"))
 
 
-def filtering_models(model: Model, where: Filter = None) -> list[Model]:
-    """The other models that a filter reads, cut down to the fields that it needs."""
-    return [_PARENT_FILTERS[model][1]] if where is None and model in _PARENT_FILTERS else []
-
-
 def in_key_order(records: DataFrame, limit: int = 0) -> DataFrame:
     """Add ``position``, from 1 by id and then landing order. Keep the first ``limit``; 0 is all."""
     order = ["source_id", "seq"]

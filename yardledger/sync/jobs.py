@@ -1,8 +1,8 @@
 """The sync jobs: fetch ERP models, set bad rows aside and upsert their warehouse tables.
 
-A job works in three steps. It decodes each extract once. It then merges and checks every table off
-to the side. Only then does it commit them, one after the other. A job that stops anywhere is
-repaired by running it again.
+A job works in three steps. It decodes and filters each extract once. It then writes and checks each
+table's batch off to the side. Only then does it commit them, one after the other. Stored rows are
+not rewritten: the batch supersedes them. A job that stops anywhere is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -13,17 +13,19 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from yardledger.functions.times import moment, utc_now
+from yardledger.functions.times import in_utc, moment, utc_now
 from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS, Model
 from yardledger.operators.constraints import enforce_constraints
-from yardledger.runtime import concurrently
+from yardledger.runtime import concurrently, scratch_folder, stored_copy
 from yardledger.sinks.warehouse import Staged, Table, Warehouse
 from yardledger.sources import ExtractSource
-from yardledger.sync.extracts import Extracts, Filter, filtering_models
-from yardledger.sync.quarantine import all_rejected_rows, quarantine_table
+from yardledger.sources.remote import DEFAULT_DOMAINS, Domain, RemoteErp
+from yardledger.sync.extracts import EVERYTHING, FETCH_COUNTS, Extracts, Filter
+from yardledger.sync.quarantine import all_rejected_rows, sync_quarantine
+from yardledger.sync.records import decode, without_sound_text
 
 log = logging.getLogger(__name__)
 
@@ -79,18 +81,32 @@ class BadRowsError(ValueError):
 
 @dataclass(frozen=True)
 class PendingTable:
-    """A merged and checked table that readers do not see yet. An empty batch stages nothing."""
+    """A checked batch and the rows set aside from it, which readers do not see yet.
+
+    An empty batch stages nothing.
+    """
 
     table: Table
-    staged: Staged | None
+    batch: Staged | None
     report: TableReport
+    quarantine: Table
+    rejected: Staged
+    run_time: datetime
 
     def commit(self) -> TableReport:
-        if self.staged:
-            self.table.commit(self.staged)
+        """Publish both. A rerun replaces only the quarantined rows of its own run time."""
+        self.quarantine.commit_part(self.rejected, in_utc(self.run_time).isoformat())
+        if self.batch:
+            self.table.commit_added(self.batch)
+            # Readers never scan more than twice the table, and a rewrite is paid for by upserts.
+            if len(self.table.folders) > 2 and self._is_mostly_superseded():
+                self.table.compact()
         log.info("Synced %s", self.report)
         return self.report
 
+    def _is_mostly_superseded(self) -> bool:
+        return self.table.written_rows() > 2 * self.report.total_rows
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -106,6 +122,30 @@ class JobResult:
     bad_rows: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Fetched:
+    """The decoded rows of a job, each model stored once in a scratch folder."""
+
+    source: ExtractSource
+    folder: str
+    copies: dict[str, DataFrame] = field(default_factory=dict)
+    reports: dict[Model, TableReport] = field(default_factory=dict)
+
+    @property
+    def extracts(self) -> Extracts:
+        return Extracts(self.source, self.copies)
+
+    def store(self, model: Model, decoded: DataFrame) -> None:
+        folder = f"{self.folder}/{model.extract}"
+        self.copies[model.name] = stored_copy(without_sound_text(decoded), folder)
+
+    def store_marked(self, model: Model, marked: DataFrame) -> None:
+        """Store rows that say whether they are ``fetched``, and count them on the way."""
+        counts = Observation()
+        self.store(model, marked.observe(counts, *map(F.expr, FETCH_COUNTS)))
+        self.reports[model] = TableReport(model.table.name, **counts.get)
+
+
 @dataclass(frozen=True)
 class Sync:
     """One run of the sync :data:`JOBS` from a source into a warehouse.
@@ -132,13 +172,13 @@ class Sync:
 
     def prepare(self, job: str) -> list[PendingTable]:
         """Do all of a job but commit its tables."""
-        models = JOBS[job]
-        extracts = Extracts(self.source).decoded_once(*self._inputs(models))
-        if self.strict:
-            self._refuse_bad_rows(extracts, models)
-        merges = [partial(self._merge, extracts, model) for model in models]
-        quarantines = [partial(self._quarantine, extracts, model) for model in models]
-        return concurrently(self.warehouse.spark, *merges, *quarantines)[: len(merges)]
+        spark, models = self.warehouse.spark, JOBS[job]
+        with scratch_folder(spark, "fetched") as folder:
+            fetched = _Fetched(self.source, folder)
+            self._fetch(models, fetched)
+            if self.strict:
+                _refuse_bad_rows(fetched)
+            return concurrently(spark, *[partial(self._stage, fetched, model) for model in models])
 
     def _attempt(self, job: str) -> JobResult:
         try:
@@ -153,45 +193,77 @@ class Sync:
         bad_rows = {report.table_name: report.unreadable + report.faulty for report in reports}
         return JobResult(job, 200, f"Done. {'; '.join(counts)}.", reports, bad_rows)
 
-    def _inputs(self, models: tuple[Model, ...]) -> list[Model]:
-        """Each extract that the models' tables depend on, in full unless only a filter reads it."""
-        partly = [each for m in models for each in filtering_models(m, self.filters.get(m))]
-        wholly = [each for m in models for each in (m, *_CONSULTED[m])]
-        return list({model.name: model for model in [*partly, *wholly]}.values())
+    def _fetch(self, models: tuple[Model, ...], fetched: _Fetched) -> None:
+        def store_synced() -> None:
+            for model in models:
+                fetched.store_marked(model, fetched.extracts.marked(model, self.filters.get(model)))
 
-    def _refuse_bad_rows(self, extracts: Extracts, models: tuple[Model, ...]) -> None:
-        bad_rows, examples = {}, []
-        for model in models:
-            marked = extracts.marked(model, self.filters.get(model))
-            bad = marked.where("source_id IS NULL OR (fetched AND fault IS NOT NULL)")
-            problem = "min_by(concat_ws(' in ', fault, coalesce(bad_field, long_field)), seq)"
-            count, seq, why = bad.selectExpr("count(*)", "min(seq)", problem).first()
-            bad_rows[model.table.name] = count
-            if count:
-                examples.append(f"{count} in {model.extract}, first at seq {seq} ({why})")
-        if examples:
-            raise BadRowsError(f"Bad rows: {'; '.join(examples)}.", bad_rows)
-
-    def _quarantine(self, extracts: Extracts, model: Model) -> None:
-        rejected = all_rejected_rows(extracts, [model, *_CONSULTED[model]])
-        self.warehouse.table(quarantine_table(model.table.name)).replace(rejected)
-
-    def _merge(self, extracts: Extracts, model: Model) -> PendingTable:
-        table, where = self.warehouse.table(model.table), self.filters.get(model)
+        consulted = [each for model in models for each in _CONSULTED[model]]
+        others = [partial(fetched.store, m, fetched.extracts.decoded(m)) for m in consulted]
+        concurrently(self.warehouse.spark, store_synced, *others)
+
+    def _stage(self, fetched: _Fetched, model: Model) -> PendingTable:
+        table, quarantine = map(self.warehouse.table, (model.table, sync_quarantine(model)))
         table.ensure()
-        stored = table.read()
-        report = TableReport(table.spec.name, **extracts.counts(model, where).first().asDict())
+        read = [each for each in (model, *_CONSULTED[model]) if each.name in fetched.copies]
+        bad_rows = all_rejected_rows(fetched.extracts, read)
+        (batch, report), rejected = concurrently(
+            self.warehouse.spark,
+            lambda: self._stage_batch(fetched, model, table),
+            lambda: quarantine.stage(bad_rows.withColumn("run_time", moment(self.run_time))),
+        )
+        return PendingTable(table, batch, report, quarantine, rejected, self.run_time)
+
+    def _stage_batch(
+        self, fetched: _Fetched, model: Model, table: Table
+    ) -> tuple[Staged | None, TableReport]:
+        stored, report = table.read(), fetched.reports[model]
         if not report.upserted:
-            return PendingTable(table, None, replace(report, kept=stored.count()))
-
-        actions = Observation()
-        merged = extracts.merged(model, stored, self.run_time, where).observe(
-            actions,
-            F.expr("count_if(action = 'insert') AS inserted"),
-            F.expr("count_if(action = 'update') AS updated"),
-            F.expr("count_if(action = 'keep') AS kept"),
+            return None, replace(report, kept=stored.count())
+
+        batch = table.stage(fetched.extracts.upserts(model, stored, self.run_time, "fetched"))
+        batch_keys = batch.rows.selectExpr("source_id", "true AS in_batch")
+        matched = stored.select("source_id").join(batch_keys, "source_id", "left")
+        size, (updated, kept) = concurrently(
+            self.warehouse.spark,
+            lambda: enforce_constraints(batch.rows, table.spec),
+            matched.selectExpr("count(in_batch)", "count_if(in_batch IS NULL)").first,
         )
-        staged = table.stage(merged)
-        written = staged.rows.where(F.col("synced_at") == moment(self.run_time))
-        enforce_constraints(written, table.spec)
-        return PendingTable(table, staged, replace(report, **actions.get))
+        return batch, replace(report, inserted=size - updated, updated=updated, kept=kept)
+
+
+@dataclass(frozen=True)
+class LiveSync(Sync):
+    """A sync that leaves the filtering to the live ERP, so unwanted records never leave it.
+
+    ``filters`` are in the ERP's own terms. Costs are asked for by id, for just the products on the
+    fetched lines. A failed login or call fails the job before it has written anything.
+    """
+
+    source: RemoteErp
+    filters: Mapping[Model, Domain] = field(default_factory=dict)
+
+    def _fetch(self, models: tuple[Model, ...], fetched: _Fetched) -> None:
+        def fetch(model: Model) -> None:
+            sent = self.source.extract(model, self.filters.get(model, DEFAULT_DOMAINS[model]))
+            extracts = fetched.extracts.using(model, decode(sent, model))
+            fetched.store_marked(model, extracts.marked(model, EVERYTHING))
+            if model is ORDER_LINES:
+                products = self.source.by_id(PRODUCTS, fetched.extracts.needed_products("fetched"))
+                fetched.store(PRODUCTS, decode(products, PRODUCTS))
+
+        concurrently(self.warehouse.spark, *[partial(fetch, model) for model in models])
+
+
+def _refuse_bad_rows(fetched: _Fetched) -> None:
+    bad_rows, examples = {}, []
+    for model, report in fetched.reports.items():
+        bad_rows[report.table_name] = count = report.unreadable + report.faulty
+        if count:
+            marked = fetched.extracts.decoded(model)
+            bad = marked.where("source_id IS NULL OR (fetched AND fault IS NOT NULL)")
+            problem = "min_by(concat_ws(' in ', fault, coalesce(bad_field, long_field)), seq)"
+            seq, why = bad.selectExpr("min(seq)", problem).first()
+            examples.append(f"{count} in {model.extract}, first at seq {seq} ({why})")
+    if examples:
+        raise BadRowsError(f"Bad rows: {'; '.join(examples)}.", bad_rows)

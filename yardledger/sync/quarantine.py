@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,12 @@ def quarantine_table(owner: str) -> TableSpec:
     )
 
 
+def sync_quarantine(model: Model) -> TableSpec:
+    """The quarantine of a model's synced table, which keeps the rows of every run."""
+    spec = quarantine_table(model.table.name)
+    return replace(spec, ddl=f"{spec.ddl}, run_time timestamp_ntz", key=(*spec.key, "run_time"))
+
+
 def rejected_rows(decoded: DataFrame, source_table: Column) -> DataFrame:
     """The unreadable rows and faulty records, each with its reason and the JSON key at fault."""
     labelled = decoded.where("fault IS NOT NULL").withColumn("source_table", source_table)

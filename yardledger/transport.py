@@ -12,6 +12,10 @@ class ErpRefusal(RuntimeError):
     """The ERP understood a call and refused it, so repeating the call will not help."""
 
 
+class RecordMissing(ErpRefusal):
+    """The ERP refused a call because it does not hold a record that the call names."""
+
+
 class Connection(Protocol):
     """A logged-in link that calls a method of an ERP model."""
 
@@ -24,6 +28,10 @@ class Transport(Protocol):
     def login(self) -> Connection: ...
 
 
+# Words by which the ERP's faults tell their cause.
+_FAULTS = {"Record does not exist": RecordMissing, "Access Denied": PermissionError}
+
+
 @dataclass(frozen=True)
 class XmlRpcTransport:
     """The ERP's XML-RPC interface, reached with an API key."""
@@ -45,7 +53,8 @@ class XmlRpcTransport:
             try:
                 return service.execute_kw(*account, model, method, list(arguments), options)
             except xmlrpc.client.Fault as fault:
-                raise ErpRefusal(fault.faultString) from fault
+                known = (kind for text, kind in _FAULTS.items() if text in fault.faultString)
+                raise next(known, ErpRefusal)(fault.faultString) from fault
 
         return call
 
