@@ -61,11 +61,13 @@ def test_verification_tells_leaks_from_shared_words(spark):
     _, question, answer = ITEMS[2]
     edited = " ".join("changed" if n % 12 == 5 else word for n, word in enumerate(question.split()))
     shuffled = " ".join(sorted(f"{question} {answer}".split()))
-    texts = [hidden(part) for part in (question, f"{edited} {answer}", shuffled, answer, "")]
+    excerpt = " ".join(ITEMS[11][1].split()[40:75])
+    texts = map(hidden, (question, f"{edited} {answer}", excerpt, shuffled, answer, ""))
     flagged = flag_leaks(documents(spark, texts), frame(spark, ITEM_DDL, ITEMS))
-    (bare,), (changed,), *clean = in_id_order(flagged, "leaks")
+    (bare,), (changed,), (quoted,), *clean = in_id_order(flagged, "leaks")
     assert (bare.question_overlap, bare.answer_overlap) == (1, 0)
     assert 0.7 < changed.question_overlap < changed.answer_overlap == 1
+    assert (quoted.item_id, quoted.overlap < 0.3) == (11, True)
     assert clean == [[], [], []]
 
 

@@ -40,7 +40,8 @@ class LeakRule:
 
     A passage retrieves an item if it reaches ``min_bm25`` of the score that a part of the item
     gets for itself. The item has leaked if ``min_overlap`` of its n-grams are found there. So it
-    has if that holds for its question or answer alone, provided this has ``min_words_alone``.
+    has if that holds for a question or answer of at least ``min_words_alone``, or if so many of its
+    words are found in a row.
     """
 
     part_words: int = 32
@@ -188,7 +189,8 @@ class _LeakFinder:
         overlaps = [_overlap(side, around, rule.gram_words) for side in sides]
         counts = (True, len(question) >= rule.min_words_alone, len(answer) >= rule.min_words_alone)
         found = max(overlap or 0.0 for overlap, counted in zip(overlaps, counts) if counted)
-        return overlaps if found >= rule.min_overlap else None
+        has_leaked = found >= rule.min_overlap or _overlap(sides[0], around, rule.min_words_alone)
+        return overlaps if has_leaked else None
 
 
 def _overlap(wanted: array, around: list[int], gram_words: int) -> float | None:
