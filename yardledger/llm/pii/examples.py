@@ -59,6 +59,7 @@ _HARMLESS = (
     *("#" * 16, "#### #### #### ####", "####-####-####-####", "#" * 8, "#" * 12, "#" * 18),
     *("978-#-###-#####-#", "!.#######", "!###.######", "!# ### ###", "!.###.###.###"),
     *("## ## ### # ####", "### #### ## #####", "19## 19## 20## 20##", "!# !# !# !# !# !#"),
+    *(" ".join(["#" * width] * columns) for width, columns in ((2, 12), (3, 9), (4, 7), (4, 10))),
     *("####-#####", "#####-####", "!##.9##.#.##", "1.#.#.#.##.#", "~@#.#.#", "~@~", "~ @ #.##"),
     *("^^##" + "#" * 14, "~-~-~-~-20##", "~/~/~_~#/~", "~_~_~_~_v#", "%%:%%:%%:%%"),
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~##########", '~="~-~"', '~: "~~"'),

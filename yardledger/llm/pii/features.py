@@ -95,7 +95,7 @@ def _is_ip_address(value: str) -> bool:
 
 def _context(text: str, span: Span) -> list[float]:
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].rpartition("\n")[2]
-    after = text[span.end : span.end + 2]
+    after = text[span.end : span.end + _CONTEXT_CHARS].partition("\n")[0]
     words = _LETTERS.findall(before.lower())[::-1]
 
     def nearness(cues: tuple[str, ...]) -> float:
@@ -108,6 +108,7 @@ def _context(text: str, span: Span) -> list[float]:
         before.rstrip(" \"'").endswith((":", "=")),
         *sides,
         max(sides),
+        _continues_a_row(before[::-1], text[span.start : span.end], after),
     ]
 
 
@@ -119,3 +120,10 @@ def _attachment(outward: str) -> int:
     if first in tuple("-./:_)") and second.isalnum():
         return 2
     return int(first == " " and (second.isdigit() or second == ")"))
+
+
+def _continues_a_row(backward: str, value: str, forward: str) -> int:
+    """The sides on which a number like the value's own groups comes next, as in a table."""
+    widths = {len(group) for group in value.split(" ") if group != value}
+    neighbours = (re.match(r" ([0-9]+)(?!\S)", side) for side in (backward, forward))
+    return sum(len(number[1]) in widths for number in neighbours if number)
