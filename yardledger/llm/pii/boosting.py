@@ -8,6 +8,8 @@ import numpy as np
 
 _BINS = 32
 _L2 = 1.0
+# Rows predicted better than this have no say in the choice of splits, which saves most of the work.
+_SETTLED_ERROR = 1e-3
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,10 @@ def fit_trees(
         chances = sigmoid(margins)
         errors, weights = labels - chances, chances * (1 - chances)
         nodes = np.zeros(len(rows), np.intp)
+        hard = np.flatnonzero(np.abs(errors) > _SETTLED_ERROR)
+        hard_bins = bins.take(hard, axis=1)
         for width in 1 << np.arange(depth):
-            features, cuts = _best_splits(bins, nodes, width, errors, weights)
+            features, cuts = _splits(hard_bins, nodes[hard], width, errors[hard], weights[hard])
             model.features[tree, width : 2 * width] = features
             model.thresholds[tree, width : 2 * width] = edges[features, cuts]
             nodes = 2 * nodes + (bins[features[nodes], everyone] > cuts[nodes])
@@ -74,10 +78,10 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     return np.append(inner, np.inf)
 
 
-def _best_splits(
+def _splits(
     bins: np.ndarray, nodes: np.ndarray, width: int, errors: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and the last bin of the left side."""
+    """For each node of a level, the best feature and the last bin of the left side."""
     cells = bins + nodes * _BINS
 
     def left_sums(values: np.ndarray) -> np.ndarray:

@@ -42,7 +42,10 @@ _EVIDENT = {
     ),
     "iban": ("DE00" + "#" * 18, "FR00" + " ####" * 5 + " ###", "GB00 ^^^^ #### #### #### ##"),
     "national_id": ("!##-##-####", "1##-##-####", "0##-##-####"),
-    "secret": ("sk-#" + "*" * 39, "ghp_#" + "*" * 35, "AKIA#" + "^" * 15, "xoxb-####-" + "*" * 24),
+    "secret": (
+        *("sk-" + "*" * 40, "ghp_" + "*" * 36, "xoxb-####-" + "*" * 24),
+        *("AKIA" + "^" * 16, "AKIA" + "^^#^" * 4),
+    ),
 }
 
 # Shapes that are personal data after a cue of their kind, and harmless elsewhere.
@@ -53,6 +56,10 @@ _AMBIGUOUS = {
     "secret": ("%" * 32, "%" * 40, "%" * 64, "*" * 23 + "#", "#" + "*" * 42 + "="),
 }
 
+# Shapes that are secrets where they are assigned to a name that says so.
+_PASSWORDS = ("~#*****#", "~##", "~@~#", "*" * 12, "%" * 12, "%" * 18)
+_ASSIGNMENTS = ("=", " = ", ": ", ' = "', ": '")
+
 # Shapes that only look like personal data.
 _HARMLESS = (
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "20##-1#-2# 1#:##:##", "1#:##:##", "19##-20##"),
@@ -61,12 +68,13 @@ _HARMLESS = (
     *("## ## ### # ####", "### #### ## #####", "19## 19## 20## 20##", "!# !# !# !# !# !#"),
     *(" ".join(["#" * width] * columns) for width, columns in ((2, 12), (3, 9), (4, 7), (4, 10))),
     *("####-#####", "#####-####", "!##.9##.#.##", "1.#.#.#.##.#", "~@#.#.#", "~@~", "~ @ #.##"),
+    *("~: ~~", "key: ~~", "https://~.com/~/~?~=~##", "~=~##"),
     *("^^##" + "#" * 14, "~-~-~-~-20##", "~/~/~_~#/~", "~_~_~_~_v#", "%%:%%:%%:%%"),
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~##########", '~="~-~"', '~: "~~"'),
 )
 
 
-def made_up_examples(count: int = 6_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+def made_up_examples(count: int = 15_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Short texts of one or two values among random words, each with its true spans."""
     random = Random(seed)
     for _ in range(count):
@@ -88,10 +96,12 @@ def _draw(random: Random) -> tuple[str | None, str, str]:
         kind = random.choice(list(_EVIDENT))
         value = _with_checksum(kind, _fill(random.choice(_EVIDENT[kind]), random))
         return kind, _lead(CUES[kind], random) if random.random() < 0.4 else "", value
-    if chance < 0.42:
-        return "secret", f'{random.choice(CUES["secret"])} = "', _fill("~#*****#", random)
+    if chance < 0.46:
+        name = random.choice((random.choice(CUES["secret"]), _word(random)))
+        kind = "secret" if name in CUES["secret"] else None
+        return kind, name + random.choice(_ASSIGNMENTS), _fill(random.choice(_PASSWORDS), random)
     harmless_lead = _lead(HARMLESS_CUES, random) if random.random() < 0.4 else ""
-    if chance < 0.66:
+    if chance < 0.68:
         kind = random.choice(list(_AMBIGUOUS))
         value = _fill(random.choice(_AMBIGUOUS[kind]), random)
         if random.random() < 0.5:
@@ -103,7 +113,7 @@ def _draw(random: Random) -> tuple[str | None, str, str]:
 
 
 def _lead(cues: tuple[str, ...], random: Random) -> str:
-    return random.choice(cues) + random.choice((" ", ": ", "=", ' = "', ": '", " number ", " is "))
+    return random.choice(cues) + random.choice((" ", " number ", " is ", *_ASSIGNMENTS))
 
 
 def _word(random: Random) -> str:

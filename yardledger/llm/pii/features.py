@@ -7,7 +7,7 @@ import math
 import re
 from collections import Counter
 
-from yardledger.llm.pii.spans import KINDS, Span, iban_remainder, luhn_remainder
+from yardledger.llm.pii.spans import KEY_PREFIXES, KINDS, Span, iban_remainder, luhn_remainder
 
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
@@ -32,7 +32,6 @@ _NUMBER = re.compile(r"[0-9]+")
 _CLASS_RUN = re.compile(r"[0-9]+|[a-z]+|[A-Z]+")
 _DATE = re.compile(r"(?:19|20)\d\d([-./])\d\d?\1\d\d?(?!\d)|\d\d?([-./])\d\d?\2(?:19|20)\d\d(?!\d)")
 _NORTH_AMERICAN = re.compile(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")
-_KEY_PREFIX = re.compile(r"sk[-_]|pk_|gh[pousr]_|xox[bp]-|AKIA|AIza|eyJ")
 _DOMAIN_END = re.compile(r"(?i)(?:\.|dot\W+)[a-z]{2,12}$")
 
 
@@ -82,7 +81,7 @@ def _is_well_formed(kind: str, value: str, digits: str) -> bool:
             return bool(_NORTH_AMERICAN.fullmatch(value))
         case "national_id":
             return bool(re.fullmatch(r"\d{3}-\d\d-\d{4}", value))
-    return bool(_KEY_PREFIX.match(value))
+    return bool(re.match(KEY_PREFIXES, value))
 
 
 def _is_ip_address(value: str) -> bool:

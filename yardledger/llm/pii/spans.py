@@ -30,6 +30,9 @@ _BASE_FORMATS = {
 _AT = r"(?:\ ?[\[({]at[\])}]\ ?|\ @\ |\ at\ (?=(?:[\w-]{1,63}+\ dot\ ){1,4}\w))"
 _DOT = r"(?:\.|\ ?[\[({]dot[\])}]\ ?|\ dot\ )"
 
+# How well-known kinds of access key and token begin.
+KEY_PREFIXES = r"sk[-_]|pk_|gh[pousr]_|xox[bp]-|AKIA|AIza|eyJ"
+
 # Deliberately loose formats, whose matches may overlap. The span is the last group, or all.
 _GENERATORS = (
     ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)*+")),
@@ -38,7 +41,9 @@ _GENERATORS = (
     ("ip", re.compile(r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])")),
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")),
     ("secret", re.compile(r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}")),
-    ("secret", re.compile(r"""[:=] ?["']([^\s"']{8,200})["']""")),
+    ("secret", re.compile(rf"(?a)(?<![\w-])(?:{KEY_PREFIXES})[\w-]{{16,}}+")),
+    ("secret", re.compile(r"""[:=] ?(\w[^\s"'=&,;]{3,198}\w)(?!\w)""")),
+    ("secret", re.compile(r"""[:=] ?["']([^\s"']{5,200})["']""")),
 )
 
 # Any few neighbouring groups of a run of numbers are proposed as each kind with that many digits.
@@ -48,7 +53,7 @@ _MOST_GROUPS = 6
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(8, 16), "national_id": range(9, 10)}
 
 # No format crosses a line end, and each needs one of these signs, so other lines are skipped.
-SIGN_PATTERN = r"""[0-9@:=]|[\[({][aA][tT][\])}]| [dD][oO][tT] """
+SIGN_PATTERN = r"[0-9@:=]|[\[({][aA][tT][\])}]| [dD][oO][tT] |" + KEY_PREFIXES
 _SIGN = re.compile(SIGN_PATTERN)
 
 
