@@ -25,6 +25,7 @@ _BLOCKS = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = "script style title textarea noscript noframes iframe template".split()
+_TOP_HEADINGS = ("h1", "h2")
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 _FURNITURE_NAMES = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg "
@@ -141,7 +142,7 @@ class _Reader:
             text_kind = f"text in {name}"
         element = _Element(name, text_kind, start, self._stack[-1])
         self._classify(element, attributes)
-        if element.is_furniture or element.claim or name == "h1":
+        if element.is_furniture or element.claim or name in _TOP_HEADINGS:
             self._notable.append(element)
         if name == "main" or name == "h1" and self._open_names["article"]:
             self._pardon_wrappers()
@@ -165,7 +166,8 @@ class _Reader:
         claims = [element for element in shown if element.claim and prose(element)]
         article = max(claims, key=lambda element: element.claim * prose(element), default=None)
         root = self._stack[0]
-        holder = heading = next((e for e in shown if e.name == "h1" and prose(e)), root)
+        headings = [each for each in shown if each.name in _TOP_HEADINGS and prose(each)]
+        holder = heading = min(headings, key=lambda element: element.name, default=root)
         while holder.parent and 3 * (prose(holder) - prose(heading)) < totals[-1]:
             holder = holder.parent
         return Page(tokens, article and self._span(article), self._span(holder))
