@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import frame, rows_of
 from tests.llm.corpus import prose, with_clashes
+from yardledger.llm.__main__ import main
 
 DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM, LONG = f"{prose(25, 70)}? {prose(5, 71)}.", prose(50_000, 1)
@@ -51,3 +52,8 @@ def test_each_stage_alone_takes_odd_rows_and_none(spark, corpus, place, rows_kep
     if stage is not corpus_pipeline.encode_tokens:
         assert tuple(result.column_names) == corpus_pipeline.DOCUMENT_COLUMNS
     assert stage(spark, docs.where("doc_id > 99"), corpus).isEmpty()
+
+
+def test_one_operator_runs_from_the_command_line(spark, corpus):
+    main(["benchmark_leaks", corpus, f"{corpus}/result"])
+    assert rows_of(spark.read.parquet(f"{corpus}/result").where("contaminated"), "doc_id") == [(4,)]
