@@ -38,8 +38,13 @@ def test_fingerprints_of_odd_texts(spark):
     assert [value % 2**64 for value in prints] == list(map(true_fingerprint, texts))
 
 
-@pytest.mark.parametrize(("radius", "routed_bits"), [(4, 20), (4, 64), (4, 1), (3, 20), (1, 9)])
-def test_links_connect_exactly_what_all_pairs_would(spark, radius, routed_bits):
+@pytest.mark.parametrize(
+    "method",
+    [SimHash(), SimHash(routed_bits=64), SimHash(crowd=20), SimHash(4, 3, 1), SimHash(4, 1, 9, 5)],
+    ids=str,
+)
+def test_links_connect_exactly_what_all_pairs_would(spark, method):
+    radius = method.max_distance
     random, values = Random(radius), {0, 2**64 - 1}
     for _ in range(400):
         bits = random.sample([*range(0, 64, 5), 63], random.randint(1, radius + 2))
@@ -48,7 +53,7 @@ def test_links_connect_exactly_what_all_pairs_would(spark, radius, routed_bits):
     signed = np.array(list(values), np.uint64).view(np.int64)
     prints = frame(spark, "fingerprint bigint", zip(signed.tolist()))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
-        found = simhash.hamming_links(prints, SimHash(4, radius, routed_bits)).collect()
+        found = simhash.hamming_links(prints, method).collect()
     links = [(high % 2**64, low % 2**64) for high, low in found]
     near = {(a, b) for a in values for b in values if a > b and (a ^ b).bit_count() <= radius}
     assert len(set(links)) == len(links) and set(links) <= near

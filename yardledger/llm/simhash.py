@@ -6,7 +6,8 @@ the variants are shuffled, and fingerprints that meet on one are linked.
 
 A variant's task is chosen by its leading ``routed_bits``. All variants of a fingerprint that share
 those bits travel as one row, and are spelled out on arrival: at radius 4, 211 rows carry the 2,081
-variants. With ``routed_bits=64`` each variant is a row of its own, and the result is the same.
+variants. Where a large group of near copies would crowd such a *route*, each variant travels as a
+row of its own instead, as all do with ``routed_bits=64``. The result is the same either way.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from yardledger.runtime import materialize
 
 _SEED = 42
 _VARIANTS_AT_ONCE = 1 << 18
+_MAX_BROADCAST_ROUTES = 1 << 20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
@@ -36,15 +38,20 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).a
 class SimHash:
     """How texts are fingerprinted and linked.
 
-    Raise ``routed_bits`` by one for each doubling of the corpus beyond ten billion documents.
+    Attributes:
+        routed_bits: The fewest leading bits by which variants are routed. A corpus so large that
+            most routes would be crowded gets more.
+        crowd: The most fingerprints that may share their routed bits, which bounds a task's memory.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
     routed_bits: int = 20
+    crowd: int = 1000
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.max_distance < 0 or not 1 <= self.routed_bits <= 64:
+        sizes = (self.shingle_words, self.max_distance + 1, self.routed_bits, self.crowd)
+        if min(sizes) < 1 or self.routed_bits > 64:
             raise ValueError(f"{self} is out of range.")
 
     @property
@@ -107,22 +114,52 @@ def hamming_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataF
     Not all such pairs are returned, but enough to connect both ends of every one. Fingerprints that
     meet on a variant are each tied to the lowest of them, never to one another.
     """
-    free_bits = 64 - method.routed_bits
-    flips = _flip_masks(range(free_bits, 64), method.max_flips).view(np.int64)
+    bits_needed = (8 * fingerprints.count() // method.crowd).bit_length()
+    free_bits = 64 - max(method.routed_bits, bits_needed)
+    each_flip = f"explode({_as_array(_flip_masks(range(free_bits, 64), method.max_flips))}) flips"
+    route = F.expr(f"shiftrightunsigned(fingerprint ^ flips, {free_bits}) AS route")
+    crowded = materialize(
+        fingerprints.groupBy(F.shiftrightunsigned("fingerprint", free_bits))
+        .agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("size"))
+        .where(F.col("size") > method.crowd)
+        .selectExpr("fingerprint", each_flip)
+        .select(route)
+        .distinct()
+    )
     # The input is small beside what it expands to, so its own size must not set the task count.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    emitted = fingerprints.repartition(tasks, "fingerprint").selectExpr(
-        "fingerprint", f"explode(array({', '.join(f'{mask}L' for mask in flips)})) AS flips"
+    stems = fingerprints.repartition(tasks, "fingerprint").selectExpr("fingerprint", each_flip)
+    if not (crowded_routes := crowded.count()):
+        return _meeting_pairs(stems, free_bits, method)
+
+    lookup = F.broadcast(crowded) if crowded_routes <= _MAX_BROADCAST_ROUTES else crowded
+    quiet, busy = (
+        lookup_join(stems.select("*", route), lookup, "route", how).drop("route")
+        for how in ("left_anti", "left_semi")
     )
-    route = F.expr(f"shiftrightunsigned(fingerprint ^ flips, {free_bits})")
-    routed = emitted.repartition(route).sortWithinPartitions(route)
+    one_by_one = _as_single_variants(busy, free_bits, method.max_flips)
+    return _meeting_pairs(quiet, free_bits, method).union(_meeting_pairs(one_by_one, 0, method))
+
+
+def _as_single_variants(stems: DataFrame, free_bits: int, max_flips: int) -> DataFrame:
+    """One row for each way to spend a row's remaining flips on the free bits."""
+    masks, usable = _remaining_flips(free_bits, max_flips)
+    count = f"int({_as_array(usable)}[bit_count(flips)])"
+    spelled = stems.selectExpr("*", f"explode(slice({_as_array(masks)}, 1, {count})) AS more")
+    return spelled.selectExpr("fingerprint", "flips | more AS flips")
+
+
+def _meeting_pairs(stems: DataFrame, free_bits: int, method: SimHash) -> DataFrame:
+    """Shuffle rows of ``fingerprint`` and ``flips`` to their routes, and link those that meet."""
 
     def link_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for prints, stems in _whole_routes(batches, free_bits):
-            for owners, variants in _spell_out(prints, stems, free_bits, method.max_flips):
+        for rows in _whole_routes(batches, free_bits):
+            for owners, variants in _spell_out(*rows, free_bits, method.max_flips):
                 pairs = _colliding_pairs(owners, variants, method)
                 yield pa.record_batch([side.view(np.int64) for side in pairs], ["high", "low"])
 
+    route = F.expr(f"shiftrightunsigned(fingerprint ^ flips, {free_bits})")
+    routed = stems.repartition(route).sortWithinPartitions(route)
     pairs = routed.mapInArrow(link_task, "high bigint, low bigint")
     return pairs.where(f"bit_count(high ^ low) <= {method.max_distance}")
 
@@ -172,6 +209,16 @@ def _flip_masks(bits: range, most: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in chosen) for chosen in choices], np.uint64)
 
 
+def _remaining_flips(free_bits: int, max_flips: int) -> tuple[np.ndarray, np.ndarray]:
+    """The masks of the free bits, and how many of them are usable after 0, 1 or more flips."""
+    masks = _flip_masks(range(free_bits), max_flips)
+    return masks, np.searchsorted(np.bitwise_count(masks), np.arange(max_flips, -1, -1), "right")
+
+
+def _as_array(values: np.ndarray) -> str:
+    return f"array({', '.join(f'{value}L' for value in values.view(np.int64))})"
+
+
 def _whole_routes(batches: Iterator[pa.RecordBatch], free_bits: int) -> Iterator[np.ndarray]:
     """Regroup sorted batches so that none ends inside a route.
 
@@ -195,24 +242,15 @@ def _spell_out(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Spend each stem's remaining flips on the free bits, and yield fingerprints and variants.
 
-    Equal variants come in the same block. A route too crowded for one block is routed further, by
-    its highest free bit.
+    Equal variants come in the same block.
     """
-    masks = _flip_masks(range(free_bits), max_flips)
-    flips_left = max_flips - np.bitwise_count(prints ^ stems)
-    sizes = np.searchsorted(np.bitwise_count(masks), np.arange(max_flips + 1), "right")[flips_left]
+    masks, usable = _remaining_flips(free_bits, max_flips)
+    sizes = usable[np.bitwise_count(prints ^ stems)]
     bounds = np.append(np.flatnonzero(run_starts(stems >> free_bits)), len(stems))
     for routes in slices_within(np.diff(offsets_of(sizes)[bounds]), _VARIANTS_AT_ONCE):
         rows = slice(bounds[routes.start], bounds[routes.stop])
-        if sizes[rows].sum() <= _VARIANTS_AT_ONCE or not free_bits:
-            variants = np.repeat(stems[rows], sizes[rows]) ^ masks[ranges(0, sizes[rows])]
-            yield np.repeat(prints[rows], sizes[rows]), variants
-        else:
-            bit, can_flip = np.uint64(1 << free_bits - 1), flips_left[rows] > 0
-            owners = np.append(prints[rows], prints[rows][can_flip])
-            longer = np.append(stems[rows], stems[rows][can_flip] ^ bit)
-            order = np.argsort(longer & bit > 0, kind="stable")
-            yield from _spell_out(owners[order], longer[order], free_bits - 1, max_flips)
+        variants = np.repeat(stems[rows], sizes[rows]) ^ masks[ranges(0, sizes[rows])]
+        yield np.repeat(prints[rows], sizes[rows]), variants
 
 
 def _colliding_pairs(
