@@ -15,7 +15,7 @@ from tests.llm.conftest import tiktoken_encoding
 from tests.llm.corpus import documents, identified, in_id_order, prose, with_clashes
 from yardledger.llm import bpe, queries
 
-AWKWARD = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00", *"a'sé9²!😀ก語▁", "'ll", "  "]
+AWKWARD = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00", *"a'sé9²!.😀ก語▁", "'ll", "  "]
 
 
 @pytest.fixture(scope="module", params=[queries.RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -34,6 +34,13 @@ def test_any_texts_get_the_true_ids_and_decode_to_themselves(codecs, texts):
     assert codec.decode(ids, offsets).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_of_every_range_are_split_as_by_tiktoken(vocabulary, true_ids):
+    chars = map(chr, [*range(0x3100), *range(0xE000, 0x40000, 13)])
+    texts = [f"{char}'s a{char}  {char}" for char in chars]
+    ids, offsets = bpe.Codec(vocabulary).encoder()(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(true_ids, texts))
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 300, b"xyz": 305}
     ids, _ = bpe.Codec(bpe.Vocabulary.of_ranks(ranks)).encoder()(pa.array(["xyz", "aaa", "xyzw"]))

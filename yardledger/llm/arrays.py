@@ -16,6 +16,7 @@ _CACHED_PHRASE_LENGTH = 48
 
 # First bytes of the characters that may be white space: ASCII controls and four UTF-8 leads.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -89,8 +90,9 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 class PhraseCoder:
     """Turns texts into 32-bit codes, and converts a phrase only the first time it is met.
 
-    Texts are cut into phrases before each space that a visible character follows. ``convert`` maps
-    phrases to the bytes of their codes, and must not depend on what lies beyond such a cut.
+    Texts are cut into phrases before each space that a visible character follows, and between an
+    ASCII letter and a comma or full stop. ``convert`` maps phrases to the bytes of their codes, and
+    must not depend on what lies beyond such a cut.
     """
 
     def __init__(self, convert: Callable[[list[str]], list[bytes]]) -> None:
@@ -101,8 +103,10 @@ class PhraseCoder:
         """The codes of all texts, end to end, and their offsets."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        is_cut[stops] = _IS_ASCII_LETTER[data[stops - 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         phrases = binary_array(data, cuts).dictionary_encode()

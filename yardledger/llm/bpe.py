@@ -8,6 +8,7 @@ private character standing for each byte, and normalisation is switched off. Not
 from __future__ import annotations
 
 import base64
+import codecs
 import struct
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -16,10 +17,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from yardledger.llm.arrays import PhraseCoder, binary_array, flat_bytes, list_array, offsets_of
 from yardledger.llm.columns import Compute, text_of, with_computed
@@ -28,8 +30,8 @@ from yardledger.llm.columns import Compute, text_of, with_computed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b is written as the letter U+0100 + b, which sentencepiece gives no special meaning.
-_BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
 # Field numbers and enum values of the messages in sentencepiece's model file.
 _MODEL = {"piece": 1, "trainer_spec": 2, "normalizer_spec": 3}
@@ -77,7 +79,7 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._processor = SentencePieceProcessor(model_proto=vocabulary.model)
         self._unmergeable = vocabulary.unmergeable
-        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         pieces = self._processor.id_to_piece(list(range(vocabulary.size + 1)))
         self._tokens = pa.array(map(_as_bytes, pieces), pa.large_binary())
 
@@ -92,6 +94,10 @@ class Codec:
         data, token_offsets = flat_bytes(tokens)
         return binary_array(data, token_offsets[offsets])
 
+    def _pre_tokens(self, phrase: str) -> tuple[str, ...]:
+        is_one_word = phrase.removeprefix(" ").isalpha()
+        return (phrase,) if is_one_word else tuple(part for part, _ in self._split(phrase))
+
     def _encode_phrases(self, phrases: list[str]) -> list[bytes]:
         split = list(map(self._pre_tokens, phrases))
         pieces = [_as_letters(pre_token.encode()) for pre_token in chain.from_iterable(split)]
@@ -157,7 +163,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
 
 
 def _as_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_TO_LETTER)
+    return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
 
 def _as_bytes(piece: str) -> bytes:
