@@ -73,7 +73,7 @@ def test_a_batch_shuffles_no_more_after_ten_times_the_history(spark, tmp_path, r
         land_visits(landing, [20, *range(hours, hours + 10)])
         return rows_shuffled(run)
 
-    assert 0 < cost_after(4000) <= 1.1 * cost_after(400)
+    assert 0 < cost_after(40_000) <= 1.1 * cost_after(4000)
 
 
 def test_a_small_sync_does_not_shuffle_the_stored_table(spark, landing, rows_shuffled):

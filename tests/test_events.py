@@ -118,6 +118,7 @@ def test_the_relay_keeps_the_digits_and_characters_of_any_value(landing):
         '{"a": "😀"}': '{"a":"😀"}',
         r'["\ud83d\ude00", "\\uD83D\\uDE00", "\u0e01"]': r'["😀","\\uD83D\\uDE00","ก"]',
         r'["1|", "|", "\"\n\\", "\uD83D", true]': r'["1|","|","\"\n\\","\uD83D",true]',
+        f'[ "{"a😀" * 9000}" ]': f'["{"a😀" * 9000}"]',
         "1e400": "1e400",
         "1" + "0" * 40: "1" + "0" * 40,
         '{"z": [1e400, -0.10], "a": 12.0}': '{"z":[1e400,-0.10],"a":12.0}',

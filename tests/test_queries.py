@@ -17,6 +17,13 @@ def test_main_jobs_on_large_tables(spark, large_tables, name):
     assert_matches_sql(all_queries()[name](spark, large_tables), large_tables, sql.statement(name))
 
 
-def test_only_estimates_and_models_lack_a_statement():
-    for name in all_queries().keys() - sql.stated_queries():
+def test_streamed_arrivals_take_each_id_once_in_any_order(spark, rough_tables):
+    log = all_queries()["stream_truck_arrivals"](spark, rough_tables)
+    stated = sql.with_decoded_inputs(f"SELECT {', '.join(log.drop('id').columns)} FROM arrivals")
+    assert_matches_sql(log.drop("id"), rough_tables, stated)
+    assert sorted(row.id for row in log.collect()) == list(range(1, log.count() + 1))
+
+
+def test_only_estimates_models_and_unordered_ids_lack_a_statement():
+    for name in all_queries().keys() - {*sql.stated_queries(), "stream_truck_arrivals"}:
         assert name.startswith("approx_") or all_queries()[name].__module__.endswith("learning")

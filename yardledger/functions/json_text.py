@@ -28,4 +28,4 @@ def _join_surrogates(json: str) -> str:
     no_doubles = rf"replace({json}, r'\\', r'\u005C\u005C')"
     no_backslashes = rf"regexp_replace({no_doubles}, r'{_OTHER_BACKSLASH}', r'\\u005C')"
     no_quotes = rf"""replace({no_backslashes}, '"', r'\u0022')"""
-    return f"""try_parse_json('"' || {no_quotes} || '"')::string"""
+    return f"""get_json_object('"' || {no_quotes} || '"', '$')"""

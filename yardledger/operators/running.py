@@ -40,6 +40,11 @@ def prior_min(expression: str) -> Prior:
     return Prior(expression, F.min, F.least)
 
 
+def in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add ``_slice``, so that several calls of :func:`with_prior` can share one slicing."""
+    return rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+
+
 def with_prior(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **priors: Prior
 ) -> DataFrame:
@@ -49,8 +54,8 @@ def with_prior(
     the order should tell rows apart. Choosing the slices reads ``rows`` twice: materialize an
     input that is costly to compute.
     """
-    ranges = rows.repartitionByRange(*by, *order)
-    sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"))
+    ranges = rows if "_slice" in rows.columns else in_slices(rows, by, order)
+    sliced = materialize(ranges.withColumn("_whole", F.lit(0)))
     group = list(by) or ["_whole"]
 
     if (slices := sliced.rdd.getNumPartitions()) > 1:

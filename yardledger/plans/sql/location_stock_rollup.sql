@@ -1,5 +1,6 @@
 WITH RECURSIVE locations AS (
-    SELECT source_id AS id, location_id AS parent FROM current_rows WHERE model = 'stock.location'
+    SELECT source_id AS id, named_location AS parent
+    FROM current_rows WHERE model = 'stock.location'
 ), paths (node, ancestor) AS (
     SELECT id, id FROM locations
     UNION

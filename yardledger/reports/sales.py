@@ -14,7 +14,7 @@ from yardledger.operators.frequent_pairs import frequent_pairs
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.medians import exact_medians
 from yardledger.operators.ranking import top_per_group
-from yardledger.operators.running import prior_max, prior_sum, with_prior
+from yardledger.operators.running import in_slices, prior_max, prior_sum, with_prior
 from yardledger.runtime import materialize
 
 
@@ -215,7 +215,8 @@ def state_history(stored_orders: DataFrame, order_records: DataFrame) -> DataFra
         .agg(F.expr("max(struct(seq, state)).state AS state"))
     )
     in_order = (["source_id"], ["valid_from"])
-    compared = with_prior(versions, *in_order, previous=prior_max("struct(valid_from, state)"))
+    sliced = in_slices(versions, *in_order)
+    compared = with_prior(sliced, *in_order, previous=prior_max("struct(valid_from, state)"))
     changes = compared.where("state IS DISTINCT FROM previous.state").drop("previous")
     periods = with_prior(changes, *in_order, earlier=prior_sum("1"))
     ends = periods.selectExpr("source_id", "earlier - 1 AS earlier", "valid_from AS valid_to")

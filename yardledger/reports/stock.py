@@ -96,7 +96,7 @@ def allocate_to_quotations(stock: DataFrame, orders: DataFrame, lines: DataFrame
 
 def location_rollup(locations: DataFrame, stock: DataFrame) -> DataFrame:
     """Per location, its depth in the tree and the stock at it and everywhere beneath it."""
-    paths = ancestors(locations.selectExpr("source_id", "nullif(parent_id, 0)"))
+    paths = ancestors(locations.selectExpr("source_id", "if(has_location_id, parent_id, NULL)"))
     own_stock = stock.groupBy(F.expr("location_id AS node")).agg(
         F.expr("count(*) AS quants"), F.expr("sum(quantity) AS quantity")
     )

@@ -17,7 +17,7 @@ from yardledger.functions.times import seconds_between, time_slot
 from yardledger.operators.components import groups_by_shared_value
 from yardledger.operators.joins import lookup_join
 from yardledger.operators.next_event import join_next_event
-from yardledger.operators.running import prior_max, prior_sum, with_prior
+from yardledger.operators.running import in_slices, prior_max, prior_sum, with_prior
 from yardledger.runtime import materialize
 
 # A station row later than this after an arrival belongs to another visit.
@@ -61,7 +61,7 @@ def repeated_arrivals(arrivals: DataFrame, within: timedelta = timedelta(minutes
     same = ["order_id", "rfid_tag", "gas_type"]
     order = ["arrival_time", "event_id"]
     this_one = "struct(arrival_time, event_id)"
-    rows = materialize(arrivals.select(*same, *order))
+    rows = in_slices(materialize(arrivals.select(*same, *order)), same, order)
     flagged = with_prior(rows, same, order, previous=prior_max(this_one)).withColumn(
         "is_repeat", F.col("arrival_time") <= F.col("previous.arrival_time") + within
     )

@@ -11,7 +11,7 @@ import http.client
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from urllib.parse import urlsplit
+from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,7 +64,8 @@ class HttpSender:
         return connect(address.netloc, timeout=self.timeout_seconds)
 
     def _post(self, payload: str) -> int:
-        target = urlsplit(self.url)._replace(scheme="", netloc="", fragment="").geturl()
+        address = urlsplit(self.url)
+        target = urlunsplit(("", "", address.path or "/", address.query, ""))
         headers = {"Content-Type": "application/json", **self.headers}
         try:
             self._connection.request("POST", target, payload.encode(), headers)

@@ -18,6 +18,7 @@ from yardledger.schemas import SALE_ORDER
 from yardledger.sinks.warehouse import Table, Warehouse
 
 _MAX_SLOT_RANGES = 16
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 def orders_named_in(events: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -27,7 +28,8 @@ def orders_named_in(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     if len(orders.folders) <= 1:
         return ever_named
     # An order may have been renamed since, which only its newest row can tell.
-    current = orders.read(keys=materialize(ever_named.select("source_id")))
+    ids = materialize(ever_named.select("source_id"))
+    current = orders.read(keys=F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids)
     return lookup_join(current, names.distinct(), "name", "left_semi")
 
 
