@@ -1,5 +1,6 @@
 """Properties of the physical plans on which running at scale depends."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -68,6 +69,12 @@ def test_each_extract_is_parsed_once_and_without_python(spark, small_tables, pla
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [steps.scan_sale_orders, steps.validate_arrivals])
+def test_the_decoders_stay_small_enough_to_be_compiled(spark, small_tables, plan_of, query):
+    code = plan_of(query(spark, small_tables), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_tables, plan_of):
     plan = plan_of(reports.rolling_product_demand(spark, small_tables))
     assert "In(state, [done,sale])" in plan

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from yardledger.functions.field_types import FieldType
 from yardledger.functions.json_values import JsonValue
 
+# The code for more text fields would pass the size up to which the JVM compiles a method.
+_TEXTS_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class Field:
@@ -34,12 +38,15 @@ def with_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFram
     members = {f"_{f.key}": JsonValue.member(text, "_document", f.key) for f in fields}
     variants = {name: member.variant for name, member in members.items()}
     unpacked = _add_once(parsed, rows.columns, {"is_json": "_document IS NOT NULL", **variants})
-    values = {}
-    for field in fields:
-        name = f"_{field.key}"
-        readings = field.type.read(JsonValue(name, members[name].as_written))
-        values.update(zip(field.columns, readings, strict=True))
-    return _add_once(unpacked, [*rows.columns, "is_json"], values)
+    texts = [field for field in fields if field.type is FieldType.TEXT]
+    others = [field for field in fields if field.type is not FieldType.TEXT]
+    for group in filter(None, [others, *batched(texts, _TEXTS_AT_ONCE)]):
+        values = {}
+        for field in group:
+            value = JsonValue(f"_{field.key}", members[f"_{field.key}"].as_written)
+            values.update(zip(field.columns, field.type.read(value), strict=True))
+        unpacked = _add_once(unpacked, unpacked.columns, values)
+    return unpacked.drop(*members)
 
 
 def _add_once(rows: DataFrame, keep: Sequence[str], expressions: dict[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -127,7 +127,12 @@ def cached(rows: DataFrame) -> Iterator[int]:
 
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(len(calls)) as pool:
+    return as_they_come(spark, calls)
+
+
+def as_they_come(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Like :func:`concurrently`, but each call starts while the next one is still being made."""
+    with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
 

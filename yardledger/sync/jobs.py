@@ -8,7 +8,7 @@ not rewritten: the batch supersedes them. A job that stops anywhere is repaired
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from yardledger.functions.times import in_utc, moment, utc_now
 from yardledger.models import LOCATIONS, ORDER_LINES, ORDERS, PRODUCTS, QUANTS, Model
 from yardledger.operators.constraints import enforce_constraints
-from yardledger.runtime import concurrently, scratch_folder, stored_copy
+from yardledger.runtime import as_they_come, concurrently, scratch_folder, stored_copy
 from yardledger.sinks.warehouse import Staged, Table, Warehouse
 from yardledger.sources import ExtractSource
 from yardledger.sources.remote import DEFAULT_DOMAINS, Domain, RemoteErp
@@ -175,10 +175,11 @@ class Sync:
         spark, models = self.warehouse.spark, JOBS[job]
         with scratch_folder(spark, "fetched") as folder:
             fetched = _Fetched(self.source, folder)
-            self._fetch(models, fetched)
+            ready = self._fetch(models, fetched)
             if self.strict:
+                ready = list(ready)
                 _refuse_bad_rows(fetched)
-            return concurrently(spark, *[partial(self._stage, fetched, model) for model in models])
+            return as_they_come(spark, (partial(self._stage, fetched, model) for model in ready))
 
     def _attempt(self, job: str) -> JobResult:
         try:
@@ -193,14 +194,14 @@ class Sync:
         bad_rows = {report.table_name: report.unreadable + report.faulty for report in reports}
         return JobResult(job, 200, f"Done. {'; '.join(counts)}.", reports, bad_rows)
 
-    def _fetch(self, models: tuple[Model, ...], fetched: _Fetched) -> None:
-        def store_synced() -> None:
-            for model in models:
-                fetched.store_marked(model, fetched.extracts.marked(model, self.filters.get(model)))
-
-        consulted = [each for model in models for each in _CONSULTED[model]]
-        others = [partial(fetched.store, m, fetched.extracts.decoded(m)) for m in consulted]
-        concurrently(self.warehouse.spark, store_synced, *others)
+    def _fetch(self, models: tuple[Model, ...], fetched: _Fetched) -> Iterator[Model]:
+        """Store what each model's table needs, and yield the model once that is done."""
+        for model in models:
+            extracts = fetched.extracts
+            marked = extracts.marked(model, self.filters.get(model))
+            others = [partial(fetched.store, m, extracts.decoded(m)) for m in _CONSULTED[model]]
+            concurrently(self.source.spark, partial(fetched.store_marked, model, marked), *others)
+            yield model
 
     def _stage(self, fetched: _Fetched, model: Model) -> PendingTable:
         table, quarantine = map(self.warehouse.table, (model.table, sync_quarantine(model)))
@@ -243,7 +244,7 @@ class LiveSync(Sync):
     source: RemoteErp
     filters: Mapping[Model, Domain] = field(default_factory=dict)
 
-    def _fetch(self, models: tuple[Model, ...], fetched: _Fetched) -> None:
+    def _fetch(self, models: tuple[Model, ...], fetched: _Fetched) -> Iterator[Model]:
         def fetch(model: Model) -> None:
             sent = self.source.extract(model, self.filters.get(model, DEFAULT_DOMAINS[model]))
             extracts = fetched.extracts.using(model, decode(sent, model))
@@ -253,6 +254,7 @@ class LiveSync(Sync):
                 fetched.store(PRODUCTS, decode(products, PRODUCTS))
 
         concurrently(self.warehouse.spark, *[partial(fetch, model) for model in models])
+        yield from models
 
 
 def _refuse_bad_rows(fetched: _Fetched) -> None:
