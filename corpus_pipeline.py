@@ -3,6 +3,10 @@
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder
 and read again, so the loss of an executor never repeats an earlier stage.
 
+Every stage reads texts of any length whole, drops columns beyond those of the documents, whatever
+their names, and gives no rows for none. NULLs outside ``text`` and repeated rows pass through,
+unless the stage says otherwise.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
@@ -25,8 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are in one of the corpus's languages, and set ``lang`` to it.
 
     The languages are learned from all rows that have one. Texts that are NULL, have no letter or
-    are mostly in other scripts go; if no row has a language, all do. Like every stage, this one
-    drops columns beyond those of the documents, and gives no rows for none.
+    are mostly in other scripts go; if no row has a language, all do.
     """
     return language.keep_identified(docs, language.fit(docs)).select(*DOCUMENT_COLUMNS)
 

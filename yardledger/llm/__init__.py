@@ -1,4 +1,7 @@
 """Operators that turn raw pages and documents into training data for language models.
 
+Texts of any length are handled whole. A task works on a few megabytes of them at a time, or on one
+longer text alone, and needs memory in proportion to that.
+
 Nothing else in the library imports this package, so it can be left out of an installation.
 """

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes or list elements worked on at once; a task's temporary arrays are a small multiple of it.
-_SLICE_SIZE = 2 * 1024**2
+SLICE_SIZE = 2 * 1024**2
 
 _CACHED_PHRASES = 400_000
 _CACHED_PHRASE_LENGTH = 48
@@ -57,15 +57,15 @@ def slices_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = end
 
 
-def bounded_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts, bytes or lists into runs of a few megabytes.
+def bounded_slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut an array of texts, bytes or lists into runs of about ``size`` bytes or elements.
 
     Structs are measured by their first field.
     """
     if pa.types.is_struct(values.type):
-        return bounded_slices(values.field(0))
+        return bounded_slices(values.field(0), size)
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return slices_within(measure(values).fill_null(0).to_numpy(), _SLICE_SIZE)
+    return slices_within(measure(values).fill_null(0).to_numpy(), size)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -111,8 +111,9 @@ class Codec:
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of the whole text, without special tokens and without a shuffle.
 
-    A NULL or empty text has no ids. Every row is kept, also a repeated one, and a column that is
-    already called ``token_ids`` is replaced.
+    Of two equal merges the left one goes first. A NULL or empty text has no ids, and a long one is
+    never cut. Every row is kept, also a repeated one, and an empty table stays empty. A column that
+    is already called ``token_ids`` is replaced; the others pass through, NULL or not.
     """
 
     def prepare() -> Compute:

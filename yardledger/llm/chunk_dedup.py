@@ -104,9 +104,10 @@ def remove_repeated_passages(
     replaces ``kept_text``, ``removed_chars``, ``removed_spans`` (in code points, end exclusive)
     and ``shared_chars``, which also counts the passages that the document was first to hold.
 
-    A NULL text counts as empty. Rows with one id are one document and take nothing from each
-    other, and neither does a text that repeats itself. A row without an id takes no part and keeps
-    its text. Every row is returned, with its other columns.
+    A NULL text counts as empty, and a long one is chunked to its end. Rows with one id are one
+    document and take nothing from each other, and neither does a text that repeats itself. A row
+    without an id takes no part and keeps its text. Every row is returned, with its other columns,
+    so an empty table stays empty.
     """
     ids = F.col(doc_id).cast("bigint")
 

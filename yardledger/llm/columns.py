@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from yardledger.llm.arrays import bounded_slices
+from yardledger.llm.arrays import SLICE_SIZE, bounded_slices
 
 Compute = Callable[[pa.Array], list]
 
@@ -27,7 +27,11 @@ def unused_name() -> str:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, schema: str, prepare: Callable[[], Compute]
+    rows: DataFrame,
+    source: Column,
+    schema: str,
+    prepare: Callable[[], Compute],
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from ``source``; they replace columns so named.
 
@@ -41,7 +45,7 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            for part in bounded_slices(batch):
+            for part in bounded_slices(batch, slice_size):
                 columns = zip(compute(batch[part]), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)

@@ -76,7 +76,9 @@ def flag_leaks(
     beyond ``index_bytes`` they are dealt into several indexes, with a pass for each.
 
     A NULL text, question or answer counts as empty, and the overlap of an empty one is NULL. An
-    item without words never leaks, and a repeated item counts once. Every document row is kept.
+    item without words never leaks, a repeated one counts once, and items that fit equally well are
+    all listed. Texts are searched to their end. Every document row is kept, also a repeated one or
+    one without an id. Without items nothing leaks, and without documents there are no rows.
     """
     found = unused_name()
     flagged = docs.withColumn(into, F.array().cast(LEAKS_TYPE))

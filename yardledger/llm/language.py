@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardledger.llm.arrays import (
+    SLICE_SIZE,
     bounded_slices,
     list_array,
     offsets_of,
@@ -114,7 +115,8 @@ def identify(
     words' characters, and ``score`` that share, with each span discounted by its doubt. Ties go to
     the language with more training text. So does a text in scripts that no learned language uses,
     with score 0. A NULL text or one without a letter is ``und`` with score 0, as is every text if
-    no language was learned. Every row is kept. ``prefix`` goes before the three names.
+    no language was learned. Every row is kept, repeated or not, and an empty table stays empty.
+    A long text is labelled to its end. ``prefix`` goes before the three names.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -125,16 +127,23 @@ def identify(
         return _summarise(words, scores, viterbi(scores, words.text_offsets, switch_penalty), model)
 
     schema = ", ".join(f"{prefix}{name} {kind}" for name, kind in _RESULT_FIELDS.items())
-    return with_computed(docs, text_of(text), schema, lambda: compute)
+    # Every word has a score per language, so more languages get shorter slices.
+    slice_size = 8 * SLICE_SIZE // max(len(model.languages), 8)
+    return with_computed(docs, text_of(text), schema, lambda: compute, slice_size)
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.3, lang: str = "lang"
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    min_score: float = 0.3,
+    text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
-    """Drop the documents that are in no learned language, and set ``lang`` to the others'."""
+    """Keep the rows that ``identify`` scores at ``min_score`` or more, and set their ``lang``."""
     prefix = unused_name()
     predicted, score = F.col(f"{prefix}lang_pred"), F.col(f"{prefix}score")
-    judged = identify(docs, model, prefix=prefix)
+    judged = identify(docs, model, text=text, prefix=prefix)
     accepted = judged.where((predicted != UNDETERMINED) & (score >= min_score))
     return accepted.withColumn(lang, predicted).drop(*(prefix + name for name in _RESULT_FIELDS))
 

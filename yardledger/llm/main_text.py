@@ -40,7 +40,7 @@ _PRIOR_TOKENS = 20
 def fit_weights(
     pages: DataFrame, *, html: str = "html", article: str | None = None, sample_pages: int = 10_000
 ) -> Weights:
-    """Learn weights from a hashed sample of about ``sample_pages`` pages at most.
+    """Learn weights from a hashed sample of about ``sample_pages`` distinct pages at most.
 
     ``article`` names a column with the true text of labelled pages. Where it is NULL or not given,
     a page is labelled by its own ``article`` or ``main`` element, and skipped if it has none.
@@ -50,7 +50,7 @@ def fit_weights(
     rows = pages.select(text_of(html).alias("html"), truth.alias("truth"))
     sample = rows.where(F.pmod(F.xxhash64("html"), max(rows.count(), 1)) < sample_pages)
     schema = "zone string, kind string, within bigint, total bigint"
-    counts = sample.mapInArrow(_count_labels, schema).groupBy("zone", "kind").sum()
+    counts = sample.distinct().mapInArrow(_count_labels, schema).groupBy("zone", "kind").sum()
     return {(row.zone, row.kind): _weight(*row) for row in counts.collect()}
 
 
@@ -59,7 +59,8 @@ def extract(pages: DataFrame, weights: Weights, *, html: str = "html") -> DataFr
 
     Character references are decoded, and white space within a block becomes one space. A page that
     is NULL, empty or all furniture gives the empty text. Of two equally good regions the first is
-    taken. Every row is kept, and nothing is shuffled.
+    taken, and a long page is read to its end. Every row is kept with its other columns, also a
+    repeated one, and an empty table stays empty. Nothing is shuffled.
     """
 
     def compute(markups: pa.Array) -> list:

@@ -79,7 +79,9 @@ def find_personal_data(docs: DataFrame, model: SpanClassifier, *, text: str = "t
     """Add or replace ``base_spans`` and ``pii_spans``, ordered by kind and then by start.
 
     The first holds the matches of the base formats, and the second those and the selected
-    candidates. A NULL or empty text has none. Every row is kept, and nothing is shuffled.
+    candidates; among equally likely ones that overlap, kind and then place decide. A NULL or empty
+    text has none, and a long one is searched to its end. Every row is kept with its other columns,
+    also a repeated one, and an empty table stays empty. Nothing is shuffled.
     """
     schema = f"base_spans {SPANS_TYPE}, pii_spans {SPANS_TYPE}"
     return with_computed(docs, text_of(text), schema, lambda: lambda texts: _find(texts, model))

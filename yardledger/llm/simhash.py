@@ -80,7 +80,8 @@ def near_duplicate_groups(
 
     The last is the smallest id that a chain of linked fingerprints leads to. Texts without words
     are linked like any others. Repeated rows and ids each get their row. A row without an id still
-    links others; a group of only such rows has no ``component_id``. Other columns are ignored.
+    links others; a group of only such rows has no ``component_id``. Every shingle of a long text
+    counts. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     prints = materialize(with_fingerprints(texts, method.shingle_words).drop("text"))
@@ -94,7 +95,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, with all its columns: the one with the smallest id.
 
     That holds for repeated rows and ids too, where a hash of the text breaks the tie. A row without
-    an id stays only if its group has no other kind. Texts are shuffled once.
+    an id stays only if its group has no other kind. The groups are those of
+    ``near_duplicate_groups``, and the texts are shuffled once.
     """
     id_key, text_key, place = unused_name(), unused_name(), unused_name()
     keyed = docs.withColumns({id_key: F.xxhash64(doc_id), text_key: F.xxhash64(text)})

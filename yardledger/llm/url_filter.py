@@ -39,12 +39,14 @@ def judge_urls(
     rule wins, then the one with the longer host; a rule listed with both verdicts blocks. Where
     none fits, ``rule`` is NULL and the verdict is ``default``. A rule without a host or a verdict
     is ignored, and one without a path fits every path. An address that is NULL or has no ``://``
-    has an empty host and path. Every page row is kept.
+    has an empty host and path, and a long one is judged like any other. Every page row is kept,
+    also a repeated one. Without rules all get the default, and without pages there are no rows.
 
     ``pages`` is read twice and must give the same addresses both times. Rules so many that a
     cascade would pass ``max_filter_bytes`` are joined instead, with the same result.
     """
     listed = materialize(_distinct_rules(rules))
+    # However many the rules, the lengths of their hosts and paths allow only a few shapes.
     shapes = listed.select("labels", "path_length").distinct().collect()
     keys = unused_name()
     parsed = pages.withColumns(
