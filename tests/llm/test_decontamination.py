@@ -87,6 +87,21 @@ def test_odd_rows_and_a_benchmark_too_large_for_one_index(spark):
     assert drop_leaks(docs.limit(0), items).isEmpty()
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    random, words = Random(0), prose(300, 7).split()
+    frequencies = [1 / rank for rank in range(1, len(words) + 1)]
+    questions = [random.choices(words, frequencies, k=random.randint(20, 32)) for _ in range(40)]
+    items = frame(spark, ITEM_DDL, [(n, " ".join(each), None) for n, each in enumerate(questions)])
+    docs = documents(spark, [hidden(" ".join(each[:13])) for each in questions])
+    whole, dealt = (
+        rows_of(flag_leaks(docs, items, index_bytes=size).selectExpr("doc_id", "inline(leaks)"))
+        for size in (100_000, 3000)
+    )
+    # The excerpts score around the threshold, where a word's weight decides.
+    assert 0 < len(whole) < len(questions)
+    assert dealt == [pytest.approx(leak, abs=1e-12) for leak in whole]
+
+
 def test_the_answer_is_the_last_sentence(spark):
     items = documents(spark, [None, "Only one.", "Two parts. Why? Because."])
     split = rows_of(items.select(*question_and_answer(F.col("text"))))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,11 +21,20 @@ _BOUNDS_AT_ONCE = 1 << 19
 _SLACK = 1e-9
 
 
+class Statistics(NamedTuple):
+    """What BM25 needs to know of a collection; ``holders`` counts the entries with each term."""
+
+    entry_count: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Entries are non-empty sequences of term numbers, and a query is a set of terms.
 
     A score is BM25 divided by the score that the entry gets for its own terms. It runs from 0 to
-    1, so one threshold suits long and short entries.
+    1, so one threshold suits long and short entries. An index over part of a collection takes the
+    ``statistics`` of the whole, and then scores as an index of the whole would.
     """
 
     def __init__(
@@ -33,14 +43,16 @@ class Bm25Index:
         block_size: int = 4,
         k1: float = 1.2,
         b: float = 0.75,
+        statistics: Statistics | None = None,
     ) -> None:
         lengths = np.array([len(entry) for entry in entries])
         uses = np.concatenate(entries) * len(entries) + owners_of(offsets_of(lengths))
         postings, frequency = np.unique(uses, return_counts=True)
         terms, self.entries = np.divmod(postings, len(entries))
-        holders = np.bincount(terms)
-        rarity = np.log1p((len(entries) - holders + 0.5) / (holders + 0.5))
-        damping = k1 * (1 - b + b * lengths / lengths.mean())
+        own = Statistics(len(entries), lengths.mean(), np.bincount(terms))
+        entry_count, mean_length, holders = statistics or own
+        rarity = np.log1p((entry_count - holders + 0.5) / (holders + 0.5))
+        damping = k1 * (1 - b + b * lengths / mean_length)
         weights = rarity[terms] * frequency * (k1 + 1) / (frequency + damping[self.entries])
         self.weights = weights / np.bincount(self.entries, weights)[self.entries]
 

@@ -12,14 +12,16 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from yardledger.llm.arrays import PhraseCoder, offsets_of, owners_of, ranges, run_starts
-from yardledger.llm.bm25 import Bm25Index
+from yardledger.llm.bm25 import Bm25Index, Statistics
 from yardledger.llm.columns import Compute, text_of, unused_name, with_computed
 from yardledger.runtime import materialize
 
@@ -73,7 +75,8 @@ def flag_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Case, spacing and punctuation do not
     count. No document is shuffled: tasks get the index. The items' size is checked first, and
-    beyond ``index_bytes`` they are dealt into several indexes, with a pass for each.
+    beyond ``index_bytes`` they are dealt into several indexes, with a pass for each. Words are
+    weighed over all items, so the result does not depend on the number of indexes.
 
     A NULL text, question or answer counts as empty, and the overlap of an empty one is NULL. An
     item without words never leaks, a repeated one counts once, and items that fit equally well are
@@ -82,7 +85,7 @@ def flag_leaks(
     """
     found = unused_name()
     flagged = docs.withColumn(into, F.array().cast(LEAKS_TYPE))
-    for number, shard in enumerate(_shards(items, index_bytes)):
+    for number, shard in enumerate(_shards(items, rule.part_words, index_bytes)):
         finder = _LeakFinder(shard, rule)
         earlier = materialize(flagged) if number else flagged
         searched = with_computed(earlier, text_of(text), f"{found} {LEAKS_TYPE}", finder.prepare)
@@ -104,39 +107,79 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
 
-def _shards(items: DataFrame, index_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items, in lists of about ``index_bytes`` of text at most."""
+class _Shard(NamedTuple):
+    """Some items, with counts over the parts of all items; ``holders`` has this shard's words."""
+
+    items: list[Row]
+    part_count: int
+    word_count: int
+    holders: dict[str, int]
+
+
+def _shards(items: DataFrame, part_words: int, index_bytes: int) -> Iterator[_Shard]:
+    """The distinct items, in shards of about ``index_bytes`` of text at most."""
     rows = items.select(
         F.col("item_id").cast("bigint"),
         text_of("question").alias("question"),
         text_of("answer").alias("answer"),
     ).distinct()
-    size = rows.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0]
-    count = -(-(size or 0) // index_bytes)
+    counted = materialize(_with_part_counts(rows, part_words))
+    size, part_count, word_count = counted.selectExpr(
+        "sum(octet_length(question) + octet_length(answer))", "sum(n_parts)", "sum(n_words)"
+    ).first()
+    if not word_count:
+        return
+    count, key = -(-size // index_bytes), F.xxhash64(*rows.columns)
+    dealt = counted.withColumn("shard", F.pmod(key, count))
+    uses = dealt.select("shard", F.explode("held").alias("word"))
+    words = uses.groupBy("word").agg(F.expr("count(*) AS n"), F.expr("collect_set(shard) shards"))
     for shard in range(count):
-        key = F.xxhash64(*rows.columns)
-        yield rows.where(F.pmod(key, count) == shard).orderBy(key).collect()
+        own = dealt.where(F.col("shard") == shard).select(*rows.columns).orderBy(key)
+        holders = words.where(F.array_contains("shards", shard)).select("word", "n")
+        yield _Shard(own.collect(), part_count, word_count, dict(holders.collect()))
+
+
+def _with_part_counts(items: DataFrame, part_words: int) -> DataFrame:
+    """Add ``n_parts``, ``n_words`` and ``held``, which has a word once for each part with it."""
+
+    def measure(question: str, answer: str) -> tuple[int, int, list[str]]:
+        words = words_of(question) + words_of(answer)
+        parts = _parts(np.array(words, object), part_words)
+        return len(parts), len(words), [word for part in parts for word in dict.fromkeys(part)]
+
+    def compute(sides: pa.StructArray) -> list:
+        return list(zip(*(measure(**item) for item in sides.to_pylist())))
+
+    schema = "n_parts bigint, n_words bigint, held array<string>"
+    return with_computed(items, F.struct("question", "answer"), schema, lambda: compute)
+
+
+def _parts(words: np.ndarray, part_words: int) -> list[np.ndarray]:
+    """The fewest parts of like length, none longer than ``part_words``."""
+    return np.array_split(words, -(-len(words) // part_words)) if len(words) else []
 
 
 class _LeakFinder:
     """The index of some items, and the search and verification that a task runs with it."""
 
-    def __init__(self, items: list[Row], rule: LeakRule) -> None:
+    def __init__(self, shard: _Shard, rule: LeakRule) -> None:
         self._rule = rule
         self._terms: dict[str, int] = {}
         self._items = [
-            (item.item_id, self._learn(item.question), self._learn(item.answer)) for item in items
+            (item_id, self._learn(question), self._learn(answer))
+            for item_id, question, answer in shard.items
         ]
         parts = [
             (number, part)
             for number, (_, question, answer) in enumerate(self._items)
-            if (words := np.array(question + answer, np.int64)).size
-            for part in np.array_split(words, -(-len(words) // rule.part_words))
+            for part in _parts(np.array(question + answer, np.int64), rule.part_words)
         ]
         # Parts of like length have like weights, which keeps the block maxima tight.
         parts.sort(key=lambda numbered: len(numbered[1]))
         self._item_of_part = [number for number, _ in parts]
-        self._index = Bm25Index([part for _, part in parts]) if parts else None
+        holders = np.array([shard.holders[word] for word in self._terms])
+        whole = Statistics(shard.part_count, shard.word_count / shard.part_count, holders)
+        self._index = Bm25Index([part for _, part in parts], statistics=whole) if parts else None
 
     def prepare(self) -> Compute:
         coder = PhraseCoder(self._code_phrases)
