@@ -4,6 +4,10 @@ See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (20
 Dimopoulos et al. (2013), all posting lists are cut into blocks at the same entry numbers. The
 blocks that cannot reach the threshold are then ruled out for many queries in one array operation,
 and WAND's cursors walk only the few that are left.
+
+Frequent words have the longest lists and the least weight. As in MaxScore (Turtle and Flood, 1995),
+a first bound grants every entry its most frequent words, so their lists are not scanned: they are
+only probed at the blocks that rarer words leave in the running. No bound is ever too low.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from yardledger.llm.arrays import offsets_of, owners_of, ranges, run_starts, sli
 _BOUNDS_AT_ONCE = 1 << 19
 # Keeps the rounding of a sum from deciding about an entry that is exactly at the threshold.
 _SLACK = 1e-9
+# The share of the threshold that an entry's most frequent words may be granted without a look.
+_GRANTED_SHARE = 0.3
 
 
 class Statistics(NamedTuple):
@@ -29,6 +35,20 @@ class Statistics(NamedTuple):
     holders: np.ndarray
 
 
+class _Blocks:
+    """Posting lists cut into blocks, in order of term and block number, with their maxima."""
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray, shape: tuple[int, int]) -> None:
+        """``keys`` numbers each posting's cell in a grid of ``shape``: terms by blocks."""
+        term_count, block_count = shape
+        firsts = np.flatnonzero(run_starts(keys))
+        self.keys = keys[firsts]
+        self.numbers = self.keys % block_count
+        self.maxima = np.maximum.reduceat(weights, firsts)
+        self.posting_offsets = np.append(firsts, len(keys))
+        self.term_offsets = np.searchsorted(self.keys, np.arange(term_count + 1) * block_count)
+
+
 class Bm25Index:
     """Entries are non-empty sequences of term numbers, and a query is a set of terms.
 
@@ -48,20 +68,17 @@ class Bm25Index:
         lengths = np.array([len(entry) for entry in entries])
         uses = np.concatenate(entries) * len(entries) + owners_of(offsets_of(lengths))
         postings, frequency = np.unique(uses, return_counts=True)
-        terms, self.entries = np.divmod(postings, len(entries))
-        own = Statistics(len(entries), lengths.mean(), np.bincount(terms))
+        self.terms, self.entries = np.divmod(postings, len(entries))
+        own = Statistics(len(entries), lengths.mean(), np.bincount(self.terms))
         entry_count, mean_length, holders = statistics or own
         rarity = np.log1p((entry_count - holders + 0.5) / (holders + 0.5))
         damping = k1 * (1 - b + b * lengths / mean_length)
-        weights = rarity[terms] * frequency * (k1 + 1) / (frequency + damping[self.entries])
+        weights = rarity[self.terms] * frequency * (k1 + 1) / (frequency + damping[self.entries])
         self.weights = weights / np.bincount(self.entries, weights)[self.entries]
 
-        self.block_count = -(-len(entries) // block_size)
-        firsts = np.flatnonzero(run_starts(terms * self.block_count + self.entries // block_size))
-        self.block_offsets = np.append(firsts, len(postings))
-        self.block_numbers = self.entries[firsts] // block_size
-        self.block_maxima = np.maximum.reduceat(self.weights, firsts)
-        self.term_offsets = offsets_of(np.bincount(terms[firsts]))
+        self.block_size, self.block_count = block_size, -(-len(entries) // block_size)
+        self._blocks = self._cut(slice(None))
+        self._first_bounds: dict[float, tuple[_Blocks, np.ndarray]] = {}
 
     def search(
         self, terms: np.ndarray, offsets: np.ndarray, threshold: float
@@ -71,27 +88,67 @@ class Bm25Index:
         ``offsets`` cuts ``terms`` into queries, each without repeats.
         """
         threshold -= _SLACK
-        first_blocks = self.term_offsets[terms]
-        block_counts = self.term_offsets[terms + 1] - first_blocks
+        for queries, numbers in self._promising_blocks(terms, offsets, threshold):
+            sizes = offsets[queries + 1] - offsets[queries]
+            for part in slices_within(sizes, _BOUNDS_AT_ONCE):
+                cells = owners_of(offsets_of(sizes[part]))
+                keys = terms[ranges(offsets[queries[part]], sizes[part])] * self.block_count
+                keys += numbers[part][cells]
+                for cell, blocks in self._live_blocks(cells, keys, threshold):
+                    for entry, score in self._wand(blocks, threshold):
+                        yield int(queries[part][cell]), entry, score
+
+    def _cut(self, postings: slice | np.ndarray) -> _Blocks:
+        keys = self.terms[postings] * self.block_count + self.entries[postings] // self.block_size
+        return _Blocks(keys, self.weights[postings], (self.terms[-1] + 1, self.block_count))
+
+    def _first_bound(self, threshold: float) -> tuple[_Blocks, np.ndarray]:
+        """The lists without the granted postings, and what each block still needs from them."""
+        if threshold not in self._first_bounds:
+            frequent_first = np.lexsort((-np.bincount(self.terms)[self.terms], self.entries))
+            # The weights of each earlier entry add up to 1.
+            so_far = np.cumsum(self.weights[frequent_first]) - self.entries[frequent_first]
+            is_granted = np.empty(len(so_far), bool)
+            is_granted[frequent_first] = so_far <= _GRANTED_SHARE * threshold
+            granted = np.bincount(self.entries, self.weights * is_granted)
+            most = np.maximum.reduceat(granted, np.arange(0, len(granted), self.block_size))
+            self._first_bounds[threshold] = self._cut(~is_granted), threshold - most
+        return self._first_bounds[threshold]
+
+    def _promising_blocks(
+        self, terms: np.ndarray, offsets: np.ndarray, threshold: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a query and a block number that pass the first bound."""
+        lists, needed = self._first_bound(threshold)
+        first_blocks = lists.term_offsets[terms]
+        block_counts = lists.term_offsets[terms + 1] - first_blocks
         totals = offsets_of(block_counts)[offsets]
         for queries in slices_within(np.diff(totals) + self.block_count, _BOUNDS_AT_ONCE):
             asked = slice(offsets[queries.start], offsets[queries.stop])
             blocks = ranges(first_blocks[asked], block_counts[asked])
             cells = owners_of(totals[queries.start : queries.stop + 1]) * self.block_count
-            cells += self.block_numbers[blocks]
-            is_live = np.bincount(cells, self.block_maxima[blocks]) >= threshold
-            live = np.flatnonzero(is_live[cells])
-            live = live[np.argsort(cells[live], kind="stable")]
-            for group in np.split(live, np.flatnonzero(run_starts(cells[live])))[1:]:
-                query = queries.start + int(cells[group[0]]) // self.block_count
-                for entry, score in self._wand(blocks[group], threshold):
-                    yield query, entry, score
+            cells += lists.numbers[blocks]
+            size = (queries.stop - queries.start) * self.block_count
+            bounds = np.bincount(cells, lists.maxima[blocks], size).reshape(-1, self.block_count)
+            rows, numbers = np.divmod(np.flatnonzero(bounds >= needed), self.block_count)
+            yield queries.start + rows, numbers
+
+    def _live_blocks(
+        self, cells: np.ndarray, keys: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Probe the lists at ``keys``; yield each cell whose maxima suffice, with its blocks."""
+        blocks = np.searchsorted(self._blocks.keys[:-1], keys)
+        exists = self._blocks.keys[blocks] == keys
+        is_live = np.bincount(cells, self._blocks.maxima[blocks] * exists) >= threshold
+        live = np.flatnonzero(is_live[cells] & exists)
+        for group in np.split(live, np.flatnonzero(run_starts(cells[live])))[1:]:
+            yield cells[group[0]], blocks[group]
 
     def _wand(self, blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         """Walk the query terms' postings within one block, with the block maxima as bounds."""
         entries, weights = memoryview(self.entries), memoryview(self.weights)
-        starts, ends = self.block_offsets[blocks], self.block_offsets[blocks + 1]
-        columns = (self.entries[starts], self.block_maxima[blocks], starts, ends)
+        starts, ends = self._blocks.posting_offsets[np.stack([blocks, blocks + 1])]
+        columns = (self.entries[starts], self._blocks.maxima[blocks], starts, ends)
         cursors = sorted(zip(*(column.tolist() for column in columns)))
         while (pivot := _pivot(cursors, threshold)) is not None:
             if cursors[0][0] == pivot:
