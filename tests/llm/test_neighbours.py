@@ -8,7 +8,7 @@ import pytest
 from tests.builders import frame, rows_of
 from tests.llm.corpus import with_clashes
 from yardledger.llm import neighbours, queries
-from yardledger.llm.kd_tree import KdTree, squared_norms
+from yardledger.llm.kd_tree import BoxTree, KdTree, squared_norms
 from yardledger.llm.neighbours import ProjectionSearch, chi_square_quantile, nearest_neighbours
 
 DDL = "vec_id bigint, embedding array<float>"
@@ -41,6 +41,24 @@ def test_the_tree_yields_all_points_in_order(rows):
     assert distances.tolist() == sorted(squared_norms(points - [2.0, 3.5, 9.0]))
 
 
+def test_the_top_of_a_tree_finds_exactly_the_boxes_within_reach():
+    random = np.random.default_rng(0)
+    points, asked = random.normal(size=(2000, 3)), random.normal(size=(50, 3))
+    leaves = KdTree(points[:512], leaf_size=32).splits.leaves_of(points)
+    assert np.bincount(leaves[:512]).tolist() == [32] * 16
+    lows, highs = (
+        np.array([end(points[leaves == leaf], axis=0) for leaf in range(16)])
+        for end in (np.min, np.max)
+    )
+    reach = np.append(random.uniform(0, 1, 48), [0, math.inf])
+    expected = [
+        (row, leaf)
+        for row, query in enumerate(asked)
+        for leaf in np.flatnonzero(squared_norms(query.clip(lows, highs) - query) <= reach[row])
+    ]
+    assert list(zip(*BoxTree(lows, highs).within(asked, reach))) == expected
+
+
 def test_chi_square_quantiles_match_the_tables():
     quantiles = [chi_square_quantile(*case) for case in ((0.95, 1), (0.95, 12), (0.5, 7))]
     assert quantiles == pytest.approx([3.8415, 21.0261, 6.3458], abs=1e-4)
@@ -64,6 +82,38 @@ def test_recall_over_several_shards_and_blocks(spark):
     assert recall(found, vectors) > 0.95
 
 
+@pytest.fixture
+def searches(monkeypatch):
+    """The placed points and the visits of each pass of a search."""
+    passes, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda *args: passes.append(args) or search(*args))
+    return passes
+
+
+def test_a_query_visits_no_more_shards_as_a_structured_table_grows(spark, searches):
+    random, visits = np.random.default_rng(0), []
+    plane = random.normal(size=(2, 32))
+    for size in (4000, 32_000):
+        vectors = (random.uniform(size=(size, 2)) @ plane).astype("f4")
+        rows = frame(spark, DDL, enumerate(vectors.tolist()))
+        search = ProjectionSearch(shard_rows=300)
+        found = nearest_neighbours(rows.where("vec_id % 100 = 0"), rows, 10, search)
+        assert recall(found, vectors) > 0.95
+        visits.append(searches[-1][1].count() / (size / 100))
+    assert max(visits) < 3
+
+
+def test_a_hot_vector_is_spread_over_shards_and_ties_go_to_the_smallest_ids(spark, searches):
+    vectors = clustered(3000)
+    vectors[::3] = vectors[0]
+    rows = frame(spark, DDL, enumerate(vectors.tolist()))
+    search = ProjectionSearch(shard_rows=200, block_queries=2, sample_rows=500)
+    found = nearest_neighbours(rows.where("vec_id % 300 = 297"), rows, 3, search)
+    assert rows_of(found) == [(q, n + 1, 3 * n, 0) for q in range(297, 3000, 300) for n in range(3)]
+    sizes = [size for _, size in searches[0][0].groupBy("shard").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 250
+
+
 def test_recall_on_a_whole_table(spark, large_tables):
     rows = rows_of(queries.read_table(spark, large_tables, "embeddings"), "vec_id", "embedding")
     vectors = np.array([vector for _, vector in rows])

@@ -1,23 +1,67 @@
-"""A kd-tree that hands out its points in order of their distance from a query."""
+"""A kd-tree that hands out its points in order of their distance from a query.
+
+All trees here are balanced and held in arrays: node ``n`` has the children ``2n`` and ``2n + 1``.
+"""
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 
-class KdTree:
-    """A balanced tree in arrays: node ``n`` has the children ``2n`` and ``2n + 1``.
+class Splits(NamedTuple):
+    """The axis and the value at which each inner node of a tree divides the space."""
+
+    axes: np.ndarray
+    values: np.ndarray
+
+    @property
+    def leaf_count(self) -> int:
+        return len(self.axes)
+
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf, from 0, in whose part of the space each point lies."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self.leaf_count.bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.values[nodes])
+        return nodes - self.leaf_count
+
+
+class BoxTree:
+    """The bounding boxes of a tree's nodes, from those of its leaves.
 
-    Leaves are large, because numpy measures a few hundred points as fast as one.
+    An empty leaf has its lows at infinity and its highs at minus infinity.
     """
 
+    def __init__(self, lows: np.ndarray, highs: np.ndarray) -> None:
+        self._first_leaf = len(lows)
+        self._lows, self._highs = np.vstack([lows, lows]), np.vstack([highs, highs])
+        for node in range(self._first_leaf - 1, 0, -1):
+            self._lows[node] = self._lows[2 * node : 2 * node + 2].min(axis=0)
+            self._highs[node] = self._highs[2 * node : 2 * node + 2].max(axis=0)
+
+    def within(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ordered pairs of a query and a leaf whose box is within its squared ``reach``."""
+        rows, nodes = np.arange(len(queries)), np.ones(len(queries), np.int64)
+        for _ in range(self._first_leaf.bit_length() - 1):
+            rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
+            gaps = _squared_gaps(self._lows[nodes], self._highs[nodes], queries[rows])
+            is_near = gaps <= reach[rows]
+            rows, nodes = rows[is_near], nodes[is_near]
+        return rows, nodes - self._first_leaf
+
+
+class KdTree:
+    """Leaves are large, because numpy measures a few hundred points as fast as one."""
+
     def __init__(self, points: np.ndarray, leaf_size: int = 256) -> None:
         self._first_leaf = 1 << ((len(points) - 1) // leaf_size).bit_length()
         self._lows = np.zeros((2 * self._first_leaf, points.shape[1]))
         self._highs = np.zeros_like(self._lows)
+        self.splits = Splits(np.zeros(self._first_leaf, np.int64), np.zeros(self._first_leaf))
         members = {1: np.arange(len(points))}
         for node in range(1, 2 * self._first_leaf):
             held = points[members[node]]
@@ -26,13 +70,18 @@ class KdTree:
                 widest, half = np.argmax(self._highs[node] - self._lows[node]), len(held) // 2
                 ordered = members.pop(node)[np.argpartition(held[:, widest], half)]
                 members[2 * node], members[2 * node + 1] = ordered[:half], ordered[half:]
+                self.splits.axes[node] = widest
+                self.splits.values[node] = points[ordered[half], widest]
         self._leaves = {node: (held, points[held]) for node, held in members.items()}
 
-    def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def nearest_first(
+        self, query: np.ndarray, reach: float = np.inf
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield runs of point numbers and their squared distances, in ascending order throughout.
 
         Nodes are opened best first, and only as the caller asks for more. A point is handed out
-        once no closed node can hold a nearer one.
+        once no closed node can hold a nearer one. The runs may end once all points within the
+        squared distance ``reach`` are out.
         """
         closed = [(0.0, 1)]
         numbers, distances = [], []
@@ -41,8 +90,8 @@ class KdTree:
             _, node = heapq.heappop(closed)
             if node < self._first_leaf:
                 children = slice(2 * node, 2 * node + 2)
-                gaps = np.maximum(self._lows[children] - query, query - self._highs[children])
-                for child, bound in enumerate(squared_norms(np.maximum(gaps, 0)), 2 * node):
+                gaps = _squared_gaps(self._lows[children], self._highs[children], query)
+                for child, bound in enumerate(gaps, 2 * node):
                     heapq.heappush(closed, (float(bound), child))
                 continue
             held, points = self._leaves[node]
@@ -54,9 +103,16 @@ class KdTree:
                 waiting, pooled = np.concatenate(numbers)[order], pooled[order]
                 settled = np.searchsorted(pooled, closed[0][0], "right") if closed else len(pooled)
                 yield waiting[:settled], pooled[:settled]
+                if closed and closed[0][0] > reach:
+                    return
                 numbers, distances = [waiting[settled:]], [pooled[settled:]]
                 leaves_due *= 2
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _squared_gaps(lows: np.ndarray, highs: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The squared distance from each box to its point; 0 if it holds the point."""
+    return squared_norms(np.maximum(np.maximum(lows - points, points - highs), 0))

@@ -6,30 +6,45 @@ distance over its true one is chi-square with ``m`` degrees of freedom. A kd-tre
 projected neighbours in order, and each is verified on the original vectors. The search stops once a
 point as near as the k-th found would, with the wanted confidence, have come up already.
 
-Rows are dealt into shards and queries into blocks, both by a hash of the id, so equal vectors do
-not crowd a task. One task searches one shard for one block.
+The top of the kd-tree partitions the rows: each of its leaves is a *region* of the projected space,
+and a crowded region is dealt into several *shards* by a hash of the id. Tasks build the rest of the
+tree, one shard at a time. A query first searches one shard of its own region. What it finds there
+sets the stopping test, and it then goes only to the shards that the test does not rule out.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from yardledger.llm.kd_tree import KdTree, squared_norms
+from yardledger.llm.arrays import list_array, offsets_of, ranges, scramble
+from yardledger.llm.columns import with_computed
+from yardledger.llm.kd_tree import BoxTree, KdTree, Splits, squared_norms
+from yardledger.operators.joins import lookup_join
 from yardledger.operators.ranking import top_per_group
 from yardledger.runtime import materialize
 
 _VERIFIED_AT_ONCE = 512
+_VISITS_AT_ONCE = 1 << 18
+_MIN_SAMPLED_PER_REGION = 16
 
 
 @dataclass(frozen=True)
 class ProjectionSearch:
-    """The search's settings. Each true neighbour is found with at least ``confidence``."""
+    """The search's settings. Each true neighbour is found with at least ``confidence``.
+
+    Attributes:
+        shard_rows: About the most rows that a task indexes at once.
+        block_queries: About the most queries that a task answers from one shard.
+        sample_rows: The most rows from which the regions' borders are drawn. All rows are then
+            placed in the regions, and all count towards their sizes and bounding boxes.
+    """
 
     projections: int = 12
     confidence: float = 0.95
@@ -37,6 +52,20 @@ class ProjectionSearch:
     shard_rows: int = 32_768
     min_shards: int = 16
     block_queries: int = 8_192
+    sample_rows: int = 262_144
+
+    def directions(self, length: int) -> np.ndarray:
+        """The Gaussian matrix that projects vectors of this length."""
+        return np.random.default_rng(self.seed).standard_normal((length, self.projections))
+
+    def horizon(self, projected: np.ndarray, bound: np.ndarray | float) -> np.ndarray | float:
+        """The projected squared distance at which a search for points within ``bound`` stops."""
+        # Equal vectors may project a rounding error apart, and all of them have to be seen.
+        return self._quantile * bound + 1e-24 * np.square(projected).sum(axis=-1)
+
+    @cached_property
+    def _quantile(self) -> float:
+        return chi_square_quantile(self.confidence, self.projections)
 
 
 def nearest_neighbours(
@@ -56,24 +85,78 @@ def nearest_neighbours(
     empty or zero or has a NULL or non-finite component. Rows that share an id count once, with the
     smallest of their vectors. Other columns are ignored, and an empty input gives no rows.
     """
-    points, asked = (materialize(_usable(frame, vec_id, vector)) for frame in (rows, queries))
-    shards = max(search.min_shards, math.ceil(points.count() / search.shard_rows))
-    blocks = max(1, math.ceil(asked.count() / search.block_queries))
-
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, search)
-
-    # A cell's work is far greater than its bytes, so those must not set the task count.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell = ("shard", "block", "length")
-    by_shard = _dealt(points, "shard", shards, "block", blocks).repartition(tasks, *cell)
-    by_block = _dealt(asked, "block", blocks, "shard", shards).repartition(tasks, *cell)
-    cells = by_shard.groupBy(*cell).cogroup(by_block.groupBy(*cell))
-    found = cells.applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
+    points, asked = (
+        materialize(_with_projections(_usable(frame, vec_id, vector), search))
+        for frame in (rows, queries)
+    )
+    shards = ShardMap(points, search)
+    points, asked = shards.place(points), shards.place(asked)
+    at_home = materialize(_search(points, asked.withColumn("bound", F.lit(math.inf)), k, search))
+    bounds = at_home.groupBy(F.col("query_id").alias("id")).agg(
+        F.expr(f"if(count(*) = {k}, max(square), NULL) AS bound")
+    )
+    bounded = lookup_join(asked, bounds, "id").fillna(math.inf, "bound")
+    elsewhere = _search(points, materialize(shards.further_visits(bounded)), k, search)
+    found = at_home.union(elsewhere).withColumn("score", F.sqrt("square"))
     nearest = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
     return nearest.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
+class ShardMap:
+    """The top of the kd-tree: the regions' borders and boxes, and the shards of each.
+
+    Its size is bounded by ``sample_rows``, however many the points are.
+    """
+
+    def __init__(self, points: DataFrame, search: ProjectionSearch) -> None:
+        self._search = search
+        self._splits = splits = _draw_borders(points, search)
+
+        def regions(projected: pa.Array) -> list:
+            return [splits.leaves_of(_matrix(projected))]
+
+        placed = with_computed(points, F.col("projected"), "region bigint", lambda: regions)
+        axes = [F.col("projected")[axis] for axis in range(search.projections)]
+        measured = placed.groupBy("region").agg(
+            F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
+        )
+        sizes = np.ones(splits.leaf_count, np.int64)
+        lows, highs = (np.full((len(sizes), len(axes)), end) for end in (math.inf, -math.inf))
+        for region, *measures in measured.collect():
+            sizes[region], lows[region], highs[region] = measures
+        self._boxes = BoxTree(lows, highs)
+        self._shard_counts = -(-sizes // search.shard_rows)
+        self._first_shards = offsets_of(self._shard_counts)
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``shard``: one of those of its region, by a hash of its id."""
+
+        def shards(rows: pa.StructArray) -> list:
+            regions = self._splits.leaves_of(_matrix(rows.field("projected")))
+            hashes = scramble(rows.field("id").to_numpy().view(np.uint64)).view(np.int64)
+            return [self._first_shards[regions] + hashes % self._shard_counts[regions]]
+
+        return with_computed(points, F.struct("projected", "id"), "shard bigint", lambda: shards)
+
+    def further_visits(self, queries: DataFrame) -> DataFrame:
+        """A row for each other ``shard`` that may hold a point within a query's ``bound``."""
+
+        def reached(rows: pa.StructArray) -> list:
+            projected = _matrix(rows.field("projected"))
+            reach = self._search.horizon(projected, rows.field("bound").to_numpy())
+            askers, regions = self._boxes.within(projected, reach)
+            counts = self._shard_counts[regions]
+            offsets = offsets_of(counts)[np.searchsorted(askers, np.arange(len(rows) + 1))]
+            return [list_array(ranges(self._first_shards[regions], counts), offsets)]
+
+        source = F.struct("projected", "bound")
+        size = self._search.projections * _VISITS_AT_ONCE // int(self._first_shards[-1])
+        routed = with_computed(queries, source, "reached array<bigint>", lambda: reached, size)
+        return routed.selectExpr(
+            "id", "vector", "bound", "explode(array_remove(reached, shard)) AS shard"
+        )
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with this probability."""
 
@@ -101,58 +184,105 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return valid.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row in one part of its own side, and copy it to every part of the other side."""
-    return rows.select(
-        "*",
-        F.size("vector").alias("length"),
-        F.pmod(F.hash("id"), own_count).alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-    )
+def _with_projections(points: DataFrame, search: ProjectionSearch) -> DataFrame:
+    def project(vectors: pa.Array) -> list:
+        lengths = vectors.value_lengths().to_numpy()
+        projected = np.empty((len(vectors), search.projections))
+        for length in np.unique(lengths):
+            alike = lengths == length
+            projected[alike] = _matrix(vectors.filter(alike)) @ search.directions(length)
+        return [list_array(projected.ravel(), np.arange(len(vectors) + 1) * search.projections)]
+
+    return with_computed(points, F.col("vector"), "projected array<double>", lambda: project)
+
+
+def _draw_borders(points: DataFrame, search: ProjectionSearch) -> Splits:
+    """Halve a sample until a region is expected to fit one shard, or the sample is too thin."""
+    count = points.count()
+    share = min(1.0, 2 * search.sample_rows / max(count, 1))
+    # Thinning first keeps each task from sending a full sample of its own.
+    thinned = points.where(F.pmod(F.xxhash64("id"), 1 << 40) < share * (1 << 40))
+    sample = thinned.orderBy(F.hash("id"), "id").limit(search.sample_rows).select("projected")
+    projected = sample.toArrow()["projected"].combine_chunks()
+    if not len(projected):
+        return KdTree(np.zeros((1, search.projections))).splits
+    regions = max(search.min_shards, math.ceil(count / search.shard_rows))
+    leaf_size = max(_MIN_SAMPLED_PER_REGION, math.ceil(len(projected) / regions))
+    return KdTree(_matrix(projected), leaf_size).splits
+
+
+def _search(points: DataFrame, visits: DataFrame, k: int, search: ProjectionSearch) -> DataFrame:
+    """For each query and shard of ``visits``, the best ``k`` points within its ``bound``.
+
+    A shard's visitors are dealt into blocks, and each block gets a copy of the shard.
+    """
+
+    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k, search)
+
+    demand = visits.groupBy("shard").agg(F.expr(f"ceil(count(*) / {search.block_queries}) blocks"))
+    # A cell's work is far greater than its bytes, so those must not set the task count.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = ("shard", "block", "length")
+
+    def in_cells(side: DataFrame, *columns: str) -> GroupedData:
+        dealt = lookup_join(side, demand, "shard", "inner").selectExpr(
+            "id", "vector", "shard", "size(vector) AS length", *columns
+        )
+        return dealt.repartition(tasks, *cell).groupBy(*cell)
+
+    shards = in_cells(points, "explode(sequence(0L, blocks - 1)) AS block")
+    blocks = in_cells(visits, "pmod(xxhash64(id), blocks) AS block", "bound")
+    schema = "query_id bigint, vec_id bigint, square double"
+    return shards.cogroup(blocks).applyInArrow(search_cell, schema)
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, search: ProjectionSearch) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
         ordered = shard.sort_by("id")
-        index = ProjectedIndex(ordered["id"].to_numpy(), _matrix(ordered), search)
-        for query_id, query in zip(block["id"].to_numpy(), _matrix(block)):
-            ids, squares = index.nearest(query_id, query, k)
-            found.append((np.full(len(ids), query_id), ids, np.sqrt(squares)))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        vectors, asked = (_matrix(rows["vector"].combine_chunks()) for rows in (ordered, block))
+        index = ProjectedIndex(ordered["id"].to_numpy(), vectors, search)
+        for query_id, query, bound in zip(block["id"].to_numpy(), asked, block["bound"].to_numpy()):
+            ids, squares = index.nearest(query_id, query, k, bound)
+            found.append((np.full(len(ids), query_id), ids, squares))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "square"])
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["vector"].combine_chunks().flatten().cast(pa.float64())
-    return components.to_numpy().reshape(len(rows), -1)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
 
 
 class ProjectedIndex:
     """One shard's vectors, with a kd-tree over their projections."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: ProjectionSearch) -> None:
-        self._ids, self._vectors = ids, vectors
-        shape = (self._vectors.shape[1], search.projections)
-        self._directions = np.random.default_rng(search.seed).standard_normal(shape)
-        self._tree = KdTree(self._vectors @ self._directions)
-        self._quantile = chi_square_quantile(search.confidence, search.projections)
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and squared distances of the best ``k`` points verified before the stop."""
+        self._ids, self._vectors, self._search = ids, vectors, search
+        self._directions = search.directions(vectors.shape[1])
+        self._tree = KdTree(vectors @ self._directions)
+
+    def nearest(
+        self, query_id: int, query: np.ndarray, k: int, bound: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and squared distances of the best ``k`` points verified before the stop.
+
+        ``bound`` is the squared distance within which the query already has ``k`` neighbours.
+        """
         ids, squares = self._ids[:0], np.empty(0)
-        # Equal vectors may project a rounding error apart, and all of them have to be seen.
-        rounding, horizon = 1e-24 * (query @ query), math.inf
-        for numbers, projected in self._tree.nearest_first(query @ self._directions):
+        place = query @ self._directions
+        horizon = self._search.horizon(place, bound)
+        for numbers, projected in self._tree.nearest_first(place, horizon):
             for start in range(0, len(numbers), _VERIFIED_AT_ONCE):
                 if projected[start] > horizon:
                     return ids, squares
                 run = numbers[start : start + _VERIFIED_AT_ONCE]
-                run = run[self._ids[run] != query_id]
-                ids = np.append(ids, self._ids[run])
-                squares = np.append(squares, squared_norms(self._vectors[run] - query))
-                ids, squares = _best(ids, squares, k)
-                if len(ids) == k:
-                    horizon = self._quantile * squares[-1] + rounding
+                measured = squared_norms(self._vectors[run] - query)
+                is_near = (measured <= bound) & (self._ids[run] != query_id)
+                if is_near.any():
+                    ids = np.append(ids, self._ids[run[is_near]])
+                    ids, squares = _best(ids, np.append(squares, measured[is_near]), k)
+                    bound = squares[-1] if len(ids) == k else bound
+                    horizon = self._search.horizon(place, bound)
         return ids, squares
 
 
