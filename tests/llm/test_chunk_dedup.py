@@ -55,6 +55,17 @@ def test_every_copy_of_a_passage_but_the_first_is_cut(spark, many_tasks):
     assert sum(row.removed_chars for row in result[100:200]) > 0.7 * sum(map(len, passages))
 
 
+def test_a_text_can_also_lose_its_own_repeats(spark):
+    passage, clean = prose(100), prose(300, 1)
+    opening = f"{passage} {prose(50, 2)} "
+    docs = documents(spark, [f"{opening}{passage} {prose(50, 3)}", clean, None, ""])
+    repeating, *others = sorted(remove_repeated_passages(docs, within_texts=True).collect())
+    ((start, end),) = repeating.removed_spans
+    assert len(opening) - 1 <= start < end <= len(opening) + len(passage) + 1
+    assert end - start > 0.7 * len(passage) and repeating.shared_chars == 2 * (end - start)
+    assert [(row.kept_text, row.shared_chars) for row in others] == [(clean, 0), ("", 0), ("", 0)]
+
+
 def test_odd_rows(spark):
     text, long, looping = prose(100), prose(400_000, 1), prose(60, 2) * 5
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, "")]

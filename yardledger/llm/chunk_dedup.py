@@ -94,6 +94,7 @@ def remove_repeated_passages(
     *,
     chunker: Chunker = Chunker(),
     min_passage: int = 100,
+    within_texts: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -108,6 +109,9 @@ def remove_repeated_passages(
     document and take nothing from each other, and neither does a text that repeats itself. A row
     without an id takes no part and keeps its text. Every row is returned, with its other columns,
     so an empty table stays empty.
+
+    With ``within_texts``, every row, with or without an id, also loses the passages that stand
+    earlier in its own text. That needs no further shuffle.
     """
     ids = F.col(doc_id).cast("bigint")
 
@@ -135,12 +139,14 @@ def remove_repeated_passages(
     source = F.struct(text_of(text).alias("text"), f"{found}.owned", f"{found}.copied")
 
     def cut(rows: pa.StructArray) -> list:
-        return _cut_passages(rows, chunker, min_passage)
+        return _cut_passages(rows, chunker, min_passage, within_texts)
 
     return with_computed(joined, source, _RESULT_SCHEMA, lambda: cut).drop(key, found)
 
 
-def _cut_passages(rows: pa.StructArray, chunker: Chunker, min_passage: int) -> list:
+def _cut_passages(
+    rows: pa.StructArray, chunker: Chunker, min_passage: int, within_texts: bool
+) -> list:
     chunks, offsets = chunker.chunks(rows.field("text"))
     docs = owners_of(offsets)
     data, byte_offsets = flat_bytes(chunks)
@@ -157,8 +163,12 @@ def _cut_passages(rows: pa.StructArray, chunker: Chunker, min_passage: int) -> l
         runs = np.cumsum(run_starts(2 * docs + marked))
         return marked & (np.bincount(runs, sizes)[runs] >= min_passage)
 
-    copied = is_listed(rows.field("copied"))
-    shared, removed = in_passage(copied | is_listed(rows.field("owned"))), in_passage(copied)
+    copied, owned = is_listed(rows.field("copied")), is_listed(rows.field("owned"))
+    if within_texts:
+        _, firsts, kinds, counts = np.unique_all(digests + docs)
+        copied = copied | (firsts[kinds] < np.arange(len(kinds)))
+        owned = owned | (counts[kinds] > 1)
+    shared, removed = in_passage(copied | owned), in_passage(copied)
     kept = binary_array(data[np.repeat(~removed, sizes)], offsets_of(sizes * ~removed)[offsets])
     return [
         kept.cast(pa.large_string()),
