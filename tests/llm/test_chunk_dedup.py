@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.builders import rows_of
 from tests.llm.corpus import documents, identified, prose, with_clashes
-from yardledger.llm import queries
+from yardledger.llm import chunk_dedup, queries
 from yardledger.llm.chunk_dedup import GEAR, Chunker, gear_hashes, remove_repeated_passages
 
 
@@ -66,6 +66,20 @@ def test_a_text_can_also_lose_its_own_repeats(spark):
     assert [(row.kept_text, row.shared_chars) for row in others] == [(clean, 0), ("", 0), ("", 0)]
 
 
+def test_rows_of_a_hot_id_get_only_the_repeats_of_their_own_text(spark, monkeypatch):
+    calls, attach = [], chunk_dedup.with_computed
+    monkeypatch.setattr(
+        chunk_dedup, "with_computed", lambda *args: calls.append(args) or attach(*args)
+    )
+    texts = [prose(60, seed) for seed in range(300)]
+    docs = identified(spark, [*enumerate(texts), *((999, text) for text in texts)])
+    kept = rows_of(remove_repeated_passages(docs), "doc_id", "kept_text")
+    assert kept == [*enumerate(texts), *[(999, "")] * 300]
+    ((joined, source, *_),) = calls
+    longest = max(len(copied) for (copied,) in joined.select(source["copied"]).collect())
+    assert longest <= max(map(len, chunks_of(*texts)))
+
+
 def test_odd_rows(spark):
     text, long, looping = prose(100), prose(400_000, 1), prose(60, 2) * 5
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, "")]

@@ -5,8 +5,9 @@ of ``window`` bytes. A cut thus depends only on the bytes around it: an insertio
 further away, and the copies of a passage are cut alike wherever they stand. Unlike a test of the
 hash's bits, the rule leaves no long stretch uncut by chance, in which a short passage could hide.
 
-Only digests and document ids are shuffled to find the repeats. They are counted within each task
-first, and joined in a way that lets a very common chunk be split over tasks.
+Only digests and row keys are shuffled to find the repeats. They are counted within each task first,
+and joined in a way that lets a very common chunk be split over tasks. The repeats are then gathered
+per id and hash of the text, so a list stays as short as one text however many rows share an id.
 """
 
 from __future__ import annotations
@@ -113,35 +114,37 @@ def remove_repeated_passages(
     With ``within_texts``, every row, with or without an id, also loses the passages that stand
     earlier in its own text. That needs no further shuffle.
     """
-    ids = F.col(doc_id).cast("bigint")
+    ids, whole = F.col(doc_id).cast("bigint"), text_of(text)
+    text_hash = F.hash(F.col(text))
 
     def digest_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["text"]):
                 chunks, offsets = chunker.chunks(batch["text"][part])
-                holders = batch["holder"][part].take(owners_of(offsets))
-                yield pa.record_batch({"digest": _digests(chunks), "holder": holders})
+                keys = batch.select(["holder", "text_hash"])[part].take(owners_of(offsets))
+                yield keys.append_column("digest", pa.array(_digests(chunks)))
 
-    texts = docs.select(ids.alias("holder"), text_of(text).alias("text")).dropna()
-    held = texts.mapInArrow(digest_task, "digest bigint, holder bigint")
+    texts = docs.select(ids.alias("holder"), text_hash.alias("text_hash"), whole.alias("text"))
+    held = texts.dropna().mapInArrow(digest_task, "holder bigint, text_hash int, digest bigint")
     holders = held.groupBy("digest").agg(
         F.min("holder").alias("first"), F.max("holder").alias("last")
     )
     repeats = lookup_join(held, holders.where("first < last").drop("last"), "digest", "inner")
-    key, found = unused_name(), unused_name()
-    per_doc = repeats.groupBy(F.col("holder").alias(key)).agg(
+    id_key, text_key, found = unused_name(), unused_name(), unused_name()
+    per_text = repeats.groupBy("holder", "text_hash").agg(
         F.struct(
             F.expr("collect_set(if(holder = first, digest, NULL)) AS owned"),
             F.expr("collect_set(if(holder > first, digest, NULL)) AS copied"),
-        ).alias(found)
+        )
     )
-    joined = lookup_join(docs.withColumn(key, ids), per_doc, key)
+    keyed = docs.withColumns({id_key: ids, text_key: text_hash})
+    joined = lookup_join(keyed, per_text.toDF(id_key, text_key, found), [id_key, text_key])
     source = F.struct(text_of(text).alias("text"), f"{found}.owned", f"{found}.copied")
 
     def cut(rows: pa.StructArray) -> list:
         return _cut_passages(rows, chunker, min_passage, within_texts)
 
-    return with_computed(joined, source, _RESULT_SCHEMA, lambda: cut).drop(key, found)
+    return with_computed(joined, source, _RESULT_SCHEMA, lambda: cut).drop(id_key, text_key, found)
 
 
 def _cut_passages(
