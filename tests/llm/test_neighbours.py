@@ -70,7 +70,7 @@ def test_the_stopping_test_spares_most_points(monkeypatch):
         neighbours, "squared_norms", lambda rows: verified.append(len(rows)) or squared_norms(rows)
     )
     index = neighbours.ProjectedIndex(np.arange(6000), vectors.astype(float), ProjectionSearch())
-    index.nearest(0, vectors[0], 10)
+    index.nearest(vectors[0], 11)
     assert sum(verified) < 1500
 
 
@@ -114,6 +114,17 @@ def test_a_hot_vector_is_spread_over_shards_and_ties_go_to_the_smallest_ids(spar
     assert sum(sizes) == 3000 and max(sizes) < 250
 
 
+def test_equal_queries_share_one_search_but_never_find_themselves(spark, searches):
+    rows = frame(spark, DDL, [(n, [1.0, 0.0]) for n in range(500)])
+    asked = frame(spark, DDL, [(n, [1.0, -0.0 if n % 2 else 0.0]) for n in range(-1, 500)])
+    assert rows_of(nearest_neighbours(asked, rows, 3)) == [
+        (query, rank, vec_id, 0)
+        for query in range(-1, 500)
+        for rank, vec_id in zip((1, 2, 3), (n for n in range(4) if n != query))
+    ]
+    assert searches[0][1].count() == 1
+
+
 def test_recall_on_a_whole_table(spark, large_tables):
     rows = rows_of(queries.read_table(spark, large_tables, "embeddings"), "vec_id", "embedding")
     vectors = np.array([vector for _, vector in rows])

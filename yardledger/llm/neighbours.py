@@ -10,6 +10,7 @@ The top of the kd-tree partitions the rows: each of its leaves is a *region* of
 and a crowded region is dealt into several *shards* by a hash of the id. Tasks build the rest of the
 tree, one shard at a time. A query first searches one shard of its own region. What it finds there
 sets the stopping test, and it then goes only to the shards that the test does not rule out.
+Queries with equal vectors share one search, so a group of copies is never paired with itself.
 """
 
 from __future__ import annotations
@@ -85,10 +86,22 @@ def nearest_neighbours(
     empty or zero or has a NULL or non-finite component. Rows that share an id count once, with the
     smallest of their vectors. Other columns are ignored, and an empty input gives no rows.
     """
+    askers = materialize(_usable(queries, vec_id, vector))
+    distinct = askers.groupBy("vector").agg(F.min("id").alias("id"))
     points, asked = (
-        materialize(_with_projections(_usable(frame, vec_id, vector), search))
-        for frame in (rows, queries)
+        materialize(_with_projections(frame, search))
+        for frame in (_usable(rows, vec_id, vector), distinct)
     )
+    # The spare neighbour takes the place of each asker's own row.
+    found = _nearest(points, asked, k + 1, search)
+    searches = lookup_join(askers, asked.selectExpr("vector", "id AS query_id"), "vector", "inner")
+    answers = lookup_join(searches.drop("vector"), found, "query_id", "inner")
+    nearest = top_per_group(answers.where("vec_id != id"), ["id"], ["score", "vec_id"], k)
+    return nearest.selectExpr("id AS query_id", "position AS rank", "vec_id", "score")
+
+
+def _nearest(points: DataFrame, asked: DataFrame, k: int, search: ProjectionSearch) -> DataFrame:
+    """The ``k`` nearest points found for each asked vector, at home and then in other shards."""
     shards = ShardMap(points, search)
     points, asked = shards.place(points), shards.place(asked)
     at_home = materialize(_search(points, asked.withColumn("bound", F.lit(math.inf)), k, search))
@@ -99,7 +112,7 @@ def nearest_neighbours(
     elsewhere = _search(points, materialize(shards.further_visits(bounded)), k, search)
     found = at_home.union(elsewhere).withColumn("score", F.sqrt("square"))
     nearest = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
-    return nearest.selectExpr("query_id", "position AS rank", "vec_id", "score")
+    return nearest.select("query_id", "vec_id", "score")
 
 
 class ShardMap:
@@ -244,7 +257,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, search: ProjectionSe
         vectors, asked = (_matrix(rows["vector"].combine_chunks()) for rows in (ordered, block))
         index = ProjectedIndex(ordered["id"].to_numpy(), vectors, search)
         for query_id, query, bound in zip(block["id"].to_numpy(), asked, block["bound"].to_numpy()):
-            ids, squares = index.nearest(query_id, query, k, bound)
+            ids, squares = index.nearest(query, k, bound)
             found.append((np.full(len(ids), query_id), ids, squares))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "square"])
 
@@ -262,7 +275,7 @@ class ProjectedIndex:
         self._tree = KdTree(vectors @ self._directions)
 
     def nearest(
-        self, query_id: int, query: np.ndarray, k: int, bound: float = math.inf
+        self, query: np.ndarray, k: int, bound: float = math.inf
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and squared distances of the best ``k`` points verified before the stop.
 
@@ -277,7 +290,7 @@ class ProjectedIndex:
                     return ids, squares
                 run = numbers[start : start + _VERIFIED_AT_ONCE]
                 measured = squared_norms(self._vectors[run] - query)
-                is_near = (measured <= bound) & (self._ids[run] != query_id)
+                is_near = measured <= bound
                 if is_near.any():
                     ids = np.append(ids, self._ids[run[is_near]])
                     ids, squares = _best(ids, np.append(squares, measured[is_near]), k)
