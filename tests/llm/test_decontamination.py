@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, identified, in_id_order, prose, with_clashes
-from yardledger.llm import queries
+from yardledger.llm import gram_index, queries
 from yardledger.llm.arrays import offsets_of
 from yardledger.llm.bm25 import Bm25Index
 from yardledger.llm.decontamination import drop_leaks, flag_leaks, question_and_answer, words_of
@@ -33,6 +33,21 @@ def plain_bm25(entries, entry, query):
     return sum(map(weight, set(entry) & set(query))) / sum(map(weight, set(entry)))
 
 
+def grams(words, width):
+    return set(zip(*(words[shift:] for shift in range(width))))
+
+
+def plainly_leaks(words, question, answer):
+    whole = question + answer
+    sides = [whole, *(side for side in (question, answer) if len(side) >= 13)]
+    starts = range(0, max(len(words) - 32, 1), 32)
+    return any(
+        grams(whole, 13) & grams(around, 13)
+        or any(2 * len(grams(side, 3) & grams(around, 3)) >= len(grams(side, 3)) for side in sides)
+        for around in (words[max(at - len(whole), 0) : at + 64 + len(whole)] for at in starts)
+    )
+
+
 @pytest.mark.parametrize(("block_size", "threshold"), [(1, 0.5), (4, 0.3), (4, 1.0), (64, 0.6)])
 def test_the_index_retrieves_what_scoring_everything_would(block_size, threshold):
     random = Random(block_size)
@@ -49,6 +64,61 @@ def test_the_index_retrieves_what_scoring_everything_would(block_size, threshold
     assert expected and {(query, entry): score for query, entry, score in found} == expected
 
 
+def test_chosen_entries_are_scored_without_a_threshold():
+    entries, query = [[0, 1, 1, 2], [2, 3], [4], [0, 4, 5, 5]], [1, 5]
+    expected = [plain_bm25(entries, entries[n], query) for n in (3, 0, 1)]
+    assert Bm25Index(entries).scores(np.array(query), [3, 0, 1]) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("postings_at_once", [10, 1 << 19])
+def test_the_gram_index_finds_what_counting_everywhere_would(monkeypatch, postings_at_once):
+    monkeypatch.setattr(gram_index, "_POSTINGS_AT_ONCE", postings_at_once)
+    random = Random(0)
+    entries = [random.choices(range(5), k=random.randint(2, 12)) for _ in range(30)]
+    terms = random.choices(range(-1, 5), k=300)
+    bounds = [(at, at + 5, at // 50 * 50, at // 50 * 50 + 50) for at in range(0, 300, 5)]
+    expected = []
+    for passage, (start, end, low, high) in enumerate(bounds):
+        for number, entry in enumerate(entries):
+            around = terms[max(start - len(entry), low) : min(end + len(entry), high)]
+            hits = sum(pair in grams(entry, 2) for pair in zip(around, around[1:]))
+            expected += [(passage, number)] * (2 * hits >= len(grams(entry, 2)))
+    index = gram_index.GramIndex(entries, list(map(len, entries)), 2, 0.5)
+    found = index.search(np.array(terms), gram_index.Passages(*np.array(bounds).T))
+    assert expected and sorted(found) == expected
+
+
+def test_thirteen_words_in_a_row_leak_from_anywhere_in_an_item(spark):
+    words = " ".join(ITEMS[11][1:]).split()
+    starts = range(len(words) - 12)
+    texts = [hidden(" ".join(words[at : at + size]), at % 40) for size in (13, 12) for at in starts]
+    kept = drop_leaks(documents(spark, texts), frame(spark, ITEM_DDL, ITEMS))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(len(starts), len(texts))]
+
+
+def test_retrieval_misses_nothing_that_verifying_everywhere_would_find(spark):
+    random = Random(1)
+    sizes = [(100, 13), (13, 100), (40, 16), (14, 14), (9, 4), (6, 0), (30, 12)]
+    items = [(n, prose(q, 300 + n), prose(a, 400 + n)) for n, (q, a) in enumerate(sizes)]
+    texts = []
+    for seed in range(300):
+        _, question, answer = random.choice(items)
+        words = random.choice([question, answer, f"{question} {answer}"]).split()
+        words = words[random.randint(0, len(words) // 2) :]
+        step, gap = random.randint(5, 14), prose(random.randint(1, 40), seed, "south")
+        pieces = (" ".join(words[at : at + step]) for at in range(0, len(words), step))
+        texts.append(hidden(f" {gap} ".join(pieces), seed % 40))
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, question, answer in items
+        if plainly_leaks(text.split(), question.split(), answer.split())
+    ]
+    flagged = flag_leaks(documents(spark, texts), frame(spark, ITEM_DDL, items))
+    assert 0 < len(expected) < len(texts)
+    assert rows_of(flagged.selectExpr("doc_id", "explode(leaks.item_id)")) == expected
+
+
 def test_leaks_are_found_at_any_place_and_in_any_case(spark):
     leaks = [f"{question}? {answer}" for _, question, answer in ITEMS] * 3
     texts = [hidden(leak.upper().replace(" ", ",\n"), n) for n, leak in enumerate(leaks)]
@@ -98,7 +168,8 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark):
         for size in (100_000, 3000)
     )
     # The excerpts score around the threshold, where a word's weight decides.
-    assert 0 < len(whole) < len(questions)
+    assert min(leak[2] for leak in whole) < 0.5 < max(leak[2] for leak in whole)
+    assert [leak[:2] for leak in whole] == [(n, n) for n in range(len(questions))]
     assert dealt == [pytest.approx(leak, abs=1e-12) for leak in whole]
 
 

@@ -69,6 +69,7 @@ class Bm25Index:
         uses = np.concatenate(entries) * len(entries) + owners_of(offsets_of(lengths))
         postings, frequency = np.unique(uses, return_counts=True)
         self.terms, self.entries = np.divmod(postings, len(entries))
+        self._postings, self._entry_count = postings, len(entries)
         own = Statistics(len(entries), lengths.mean(), np.bincount(self.terms))
         entry_count, mean_length, holders = statistics or own
         rarity = np.log1p((entry_count - holders + 0.5) / (holders + 0.5))
@@ -98,6 +99,12 @@ class Bm25Index:
                     for entry, score in self._wand(blocks, threshold):
                         yield int(queries[part][cell]), entry, score
 
+    def scores(self, terms: np.ndarray, entries: Sequence[int]) -> np.ndarray:
+        """The scores of some entries for one query, however low they are."""
+        keys = np.add.outer(entries, terms * self._entry_count)
+        places = np.searchsorted(self._postings[:-1], keys)
+        return (self.weights[places] * (self._postings[places] == keys)).sum(axis=1)
+
     def _cut(self, postings: slice | np.ndarray) -> _Blocks:
         keys = self.terms[postings] * self.block_count + self.entries[postings] // self.block_size
         return _Blocks(keys, self.weights[postings], (self.terms[-1] + 1, self.block_count))

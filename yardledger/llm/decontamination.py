@@ -4,6 +4,10 @@ The items are indexed in parts of at most ``part_words``. Every document is cut
 twice that length which overlap by half, so a leaked part always lies whole in some passage. Each
 passage is a BM25 query. BM25 ignores word order, so what it retrieves is then verified: the word
 n-grams of the item's question and answer are looked for around the passage.
+
+An excerpt that is short, has only common words or crosses a border of parts scores low, and may be
+a leak all the same. So a passage also retrieves, whatever its score, every item that has enough
+n-grams around it to pass the verification.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from yardledger.llm.arrays import PhraseCoder, offsets_of, owners_of, ranges, run_starts
 from yardledger.llm.bm25 import Bm25Index, Statistics
 from yardledger.llm.columns import Compute, text_of, unused_name, with_computed
+from yardledger.llm.gram_index import GramIndex, Passages
 from yardledger.runtime import materialize
 
 LEAKS_TYPE = (
@@ -40,10 +45,10 @@ _UNKNOWN = -1
 class LeakRule:
     """What counts as a leak.
 
-    A passage retrieves an item if it reaches ``min_bm25`` of the score that a part of the item
-    gets for itself. The item has leaked if ``min_overlap`` of its n-grams are found there. So it
-    has if that holds for a question or answer of at least ``min_words_alone``, or if so many of its
-    words are found in a row.
+    An item has leaked if ``min_overlap`` of its n-grams are found around a passage. So it has if
+    that holds for a question or answer of at least ``min_words_alone``, or if so many of its words
+    are found in a row. BM25 retrieves an item from ``min_bm25`` of the score that a part of it gets
+    for itself; a leak that scores less is retrieved by its n-grams.
     """
 
     part_words: int = 32
@@ -177,9 +182,13 @@ class _LeakFinder:
         # Parts of like length have like weights, which keeps the block maxima tight.
         parts.sort(key=lambda numbered: len(numbered[1]))
         self._item_of_part = [number for number, _ in parts]
+        self._parts_of_item: list[list[int]] = [[] for _ in self._items]
+        for part, number in enumerate(self._item_of_part):
+            self._parts_of_item[number].append(part)
         holders = np.array([shard.holders[word] for word in self._terms])
         whole = Statistics(shard.part_count, shard.word_count / shard.part_count, holders)
         self._index = Bm25Index([part for _, part in parts], statistics=whole) if parts else None
+        self._gram_indexes = list(self._index_grams())
 
     def prepare(self) -> Compute:
         coder = PhraseCoder(self._code_phrases)
@@ -188,6 +197,22 @@ class _LeakFinder:
     def _learn(self, text: str) -> array:
         return array("i", [self._terms.setdefault(w, len(self._terms)) for w in words_of(text)])
 
+    def _index_grams(self) -> Iterator[tuple[GramIndex, tuple[int, ...]]]:
+        """An index for each kind of evidence that ``_verify`` accepts, with its entries' items."""
+        rule = self._rule
+        wholes, sides = [], []
+        for number, (_, question, answer) in enumerate(self._items):
+            reach = len(question) + len(answer)
+            wholes.append((number, question + answer, reach))
+            alone = (side for side in (question, answer) if len(side) >= rule.min_words_alone)
+            sides += [(number, side, reach) for side in alone]
+        overlaps = (wholes + sides, rule.gram_words, rule.min_overlap)
+        runs = (wholes, rule.min_words_alone, 0.0)
+        for entries, width, share in (overlaps, runs):
+            if long_enough := [entry for entry in entries if len(entry[1]) >= width]:
+                numbers, words, reaches = zip(*long_enough)
+                yield GramIndex(words, reaches, width, share), numbers
+
     def _code_phrases(self, phrases: list[str]) -> list[bytes]:
         return [
             array("i", [self._terms.get(word, _UNKNOWN) for word in words_of(phrase)]).tobytes()
@@ -223,9 +248,22 @@ class _LeakFinder:
         passage_keys = np.arange(len(starts) + 1) * vocabulary
         uses = np.sort(np.repeat(passage_keys[:-1], sizes) + terms[known][ranges(firsts, sizes)])
         uses = uses[run_starts(uses)]
-        queries = (uses % vocabulary, np.searchsorted(uses, passage_keys))
-        for passage, part, score in self._index.search(*queries, self._rule.min_bm25):
-            yield docs[passage], starts[passage], self._item_of_part[part], min(score, 1.0)
+        asked, bounds = uses % vocabulary, np.searchsorted(uses, passage_keys)
+        scores: dict[tuple[int, int], float] = {}
+        for passage, part, score in self._index.search(asked, bounds, self._rule.min_bm25):
+            pair = passage, self._item_of_part[part]
+            scores[pair] = max(score, scores.get(pair, 0.0))
+        passages = Passages(starts, ends, offsets[docs], offsets[docs + 1])
+        quoted = {
+            (passage, numbers[entry])
+            for index, numbers in self._gram_indexes
+            for passage, entry in index.search(terms, passages)
+        }
+        for passage, number in quoted - scores.keys():
+            query = asked[bounds[passage] : bounds[passage + 1]]
+            scores[passage, number] = self._index.scores(query, self._parts_of_item[number]).max()
+        for (passage, number), score in sorted(scores.items()):
+            yield docs[passage], starts[passage], number, min(score, 1.0)
 
     def _verify(self, around: list[int], question: array, answer: array) -> list | None:
         """The overlaps of the item, its question and its answer, if they show a leak."""
