@@ -66,6 +66,21 @@ def test_a_text_can_also_lose_its_own_repeats(spark):
     assert [(row.kept_text, row.shared_chars) for row in others] == [(clean, 0), ("", 0), ("", 0)]
 
 
+def test_the_query_cuts_own_repeats_and_counts_them_apart(spark, tmp_path):
+    own, common, other = prose(100), prose(100, 1), prose(100, 2)
+    texts = [f"{own} {prose(50, 3)} {own}", common, f"{other} {common} {other} {common}"]
+    docs = documents(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.deduplicated_passages(spark, str(tmp_path))
+    for row, text, repeat in zip(sorted(result.collect()), texts, (own, "", other), strict=True):
+        cut = len(text) - len(row.text)
+        assert 0.7 * len(repeat) <= cut - row.removed_chars <= len(repeat)
+        assert cut == row.removed_chars + row.self_removed_chars
+        assert cut == sum(end - start for start, end in row.removed_spans)
+    across = ("doc_id", "shared_chars", "removed_chars")
+    assert rows_of(result, *across) == rows_of(remove_repeated_passages(docs), *across)
+
+
 def test_rows_of_a_hot_id_get_only_the_repeats_of_their_own_text(spark, monkeypatch):
     calls, attach = [], chunk_dedup.with_computed
     monkeypatch.setattr(
@@ -95,12 +110,17 @@ def test_odd_rows(spark):
 
 def test_a_whole_table_matches_a_plain_pass_in_id_order(spark, small_tables):
     seen, expected = set(), []
+
+    def is_repeat(chunk):
+        was_seen = chunk in seen
+        seen.add(chunk)
+        return was_seen
+
     docs = queries.read_table(spark, small_tables, "documents")
     for doc_id, text in rows_of(docs, "doc_id", "text"):
         (chunks,) = chunks_of(text)
-        runs = ((old, b"".join(run)) for old, run in groupby(chunks, seen.__contains__))
+        runs = ((old, b"".join(run)) for old, run in groupby(chunks, is_repeat))
         kept = b"".join(run for old, run in runs if not old or len(run) < 100)
         expected.append((doc_id, kept.decode()))
-        seen.update(chunks)
     result = queries.deduplicated_passages(spark, small_tables)
     assert rows_of(result, "doc_id", "text") == expected

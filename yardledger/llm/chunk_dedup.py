@@ -42,6 +42,7 @@ _RESULT_SCHEMA = (
     "kept_text string, shared_chars bigint, removed_chars bigint, "
     "removed_spans array<struct<start: bigint, end: bigint>>"
 )
+_WITHIN_TEXTS_SCHEMA = f"{_RESULT_SCHEMA}, self_shared_chars bigint, self_removed_chars bigint"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -112,7 +113,8 @@ def remove_repeated_passages(
     so an empty table stays empty.
 
     With ``within_texts``, every row, with or without an id, also loses the passages that stand
-    earlier in its own text. That needs no further shuffle.
+    earlier in its own text. That needs no further shuffle. ``self_shared_chars`` and
+    ``self_removed_chars`` then say how much it added to ``shared_chars`` and ``removed_chars``.
     """
     ids, whole = F.col(doc_id).cast("bigint"), text_of(text)
     text_hash = F.hash(F.col(text))
@@ -144,7 +146,8 @@ def remove_repeated_passages(
     def cut(rows: pa.StructArray) -> list:
         return _cut_passages(rows, chunker, min_passage, within_texts)
 
-    return with_computed(joined, source, _RESULT_SCHEMA, lambda: cut).drop(id_key, text_key, found)
+    schema = _WITHIN_TEXTS_SCHEMA if within_texts else _RESULT_SCHEMA
+    return with_computed(joined, source, schema, lambda: cut).drop(id_key, text_key, found)
 
 
 def _cut_passages(
@@ -166,18 +169,26 @@ def _cut_passages(
         runs = np.cumsum(run_starts(2 * docs + marked))
         return marked & (np.bincount(runs, sizes)[runs] >= min_passage)
 
+    def chars_per_text(marked: np.ndarray) -> np.ndarray:
+        return np.diff(offsets_of(chars * marked)[offsets])
+
     copied, owned = is_listed(rows.field("copied")), is_listed(rows.field("owned"))
+    shared, removed = in_passage(copied | owned), in_passage(copied)
+    added = []
     if within_texts:
         _, firsts, kinds, counts = np.unique_all(digests + docs)
         copied = copied | (firsts[kinds] < np.arange(len(kinds)))
         owned = owned | (counts[kinds] > 1)
-    shared, removed = in_passage(copied | owned), in_passage(copied)
+        all_shared, all_removed = in_passage(copied | owned), in_passage(copied)
+        added = [all_shared & ~shared, all_removed & ~removed]
+        shared, removed = all_shared, all_removed
     kept = binary_array(data[np.repeat(~removed, sizes)], offsets_of(sizes * ~removed)[offsets])
     return [
         kept.cast(pa.large_string()),
-        np.diff(offsets_of(chars * shared)[offsets]),
-        np.diff(offsets_of(chars * removed)[offsets]),
+        chars_per_text(shared),
+        chars_per_text(removed),
         _spans(removed, chars, offsets),
+        *map(chars_per_text, added),
     ]
 
 

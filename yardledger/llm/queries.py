@@ -83,10 +83,19 @@ def with_token_digests(docs: DataFrame) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the passages that an earlier document holds."""
+    """Every document's text without the passages that stand earlier in it or in another document.
+
+    ``shared_chars`` and ``removed_chars`` count the repeats across documents, and
+    ``self_removed_chars`` what the text's own repeats cut besides. ``removed_spans`` has all cuts.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    return chunk_dedup.remove_repeated_passages(docs).selectExpr(
-        "doc_id", "kept_text AS text", "shared_chars", "removed_chars", "removed_spans"
+    return chunk_dedup.remove_repeated_passages(docs, within_texts=True).selectExpr(
+        "doc_id",
+        "kept_text AS text",
+        "shared_chars - self_shared_chars AS shared_chars",
+        "removed_chars - self_removed_chars AS removed_chars",
+        "removed_spans",
+        "self_removed_chars",
     )
 
 
