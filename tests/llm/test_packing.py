@@ -1,6 +1,7 @@
 """Packing tokens into rows."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.builders import rows_of
 from tests.llm.corpus import documents, identified, prose, with_clashes
 from yardledger.llm import packing, queries
+from yardledger.runtime import shared_folder
 
 
 def segments_of(rows, end_mark):
@@ -63,6 +65,28 @@ def test_a_whole_table_is_packed_tightly(spark, small_tables, vocabulary, true_i
     assert sum(row.n_tokens for row in packed) > 0.98 * 2048 * len(packed)
 
 
+def test_the_query_stores_the_matrices_that_it_returns(spark, small_tables):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("*/*.npz"))
+    packed = queries.packed_sequences(spark, small_tables)
+    stored = []
+    for shard in map(np.load, set(shared.glob("*/*.npz")) - earlier):
+        stored += zip(shard["sequence_ids"], map(bytes, shard["input_ids"]), strict=True)
+    assert stored and sorted(stored) == rows_of(packed, "sequence_id", "input_ids")
+
+
+@pytest.mark.parametrize(("width", "count"), [(32, 5), (1 << 16, 5), (32, 0)])
+def test_stored_matrices_are_read_back_whole(spark, vocabulary, tmp_path, width, count):
+    docs = [(None, "no id"), (0, None), (2**62 + 1, prose(200)), (3, "twice"), (3, "twice")]
+    packed = packing.pack(identified(spark, docs[:count]), vocabulary, sequence_length=width)
+    packing.write_matrices(packed, str(tmp_path))
+    # Made up for the test: the broken shard of a lost task, which no manifest lists.
+    (tmp_path / "shard-lost.npz").write_bytes(b"cut off")
+    stored = packing.read_matrices(spark, str(tmp_path))
+    assert stored.schema == packed.schema
+    assert sorted(stored.collect()) == sorted(packed.collect())
+
+
 def test_the_written_matrices_hold_the_rows(spark, vocabulary, tmp_path):
     docs = documents(spark, [prose(words) for words in range(40)])
     packed = packing.pack(docs, vocabulary, sequence_length=32)

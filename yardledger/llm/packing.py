@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardledger.files import Location
@@ -130,10 +130,12 @@ def write_matrices(packed: DataFrame, folder: str) -> DataFrame:
     """Write the rows of ``pack`` as numpy ``.npz`` shards, and return their manifest.
 
     A shard holds the matrices ``input_ids`` and ``position_ids``, and all rows' ``cu_seqlens`` end
-    to end, cut by ``row_offsets``. Executors write the shards, so ``folder`` must be in a store
-    that Arrow can reach from each of them. Loaders read the shards that ``folder/manifest`` lists:
-    Spark commits it last, and it leaves out whatever a lost task wrote. An existing manifest is
-    never replaced.
+    to end, cut by ``row_offsets``. ``doc_ids``, ``doc_id_is_null`` and ``doc_offsets`` have a value
+    for each segment, in the order of the rows.
+
+    Executors write the shards, so ``folder`` must be in a store that Arrow can reach from each of
+    them. Loaders read the shards that ``folder/manifest`` lists: Spark commits it last, and it
+    leaves out whatever a lost task wrote. An existing manifest is never replaced.
     """
     spark = packed.sparkSession
     address = Location(spark, folder).absolute()
@@ -153,8 +155,25 @@ def write_matrices(packed: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(f"{address}/manifest")
 
 
+def read_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``pack`` again, from the shards that ``write_matrices`` listed in ``folder``."""
+    address = Location(spark, folder).absolute()
+
+    def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(address)
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            with system.open_input_stream(f"{root}/{name}") as stream:
+                archive = stream.read()
+            yield _rows_of_npz(archive)
+
+    manifest = spark.read.parquet(f"{address}/manifest")
+    # The manifest is tiny beside its shards, so it is dealt out to as many tasks as wrote them.
+    names = manifest.select("file").repartition(len(manifest.inputFiles()))
+    return names.mapInArrow(read_task, PACKED_SCHEMA)
+
+
 def _npz(rows: pa.RecordBatch) -> memoryview:
-    dtype = rows["dtype"][0].as_py()
+    dtype, doc_ids = rows["dtype"][0].as_py(), rows["doc_ids"].flatten()
     archive = io.BytesIO()
     np.savez(
         archive,
@@ -163,10 +182,33 @@ def _npz(rows: pa.RecordBatch) -> memoryview:
         position_ids=flat_bytes(rows["position_ids"])[0].view(dtype).reshape(len(rows), -1),
         cu_seqlens=rows["cu_seqlens"].flatten().to_numpy(),
         row_offsets=offsets_of(rows["cu_seqlens"].value_lengths().to_numpy()),
+        doc_ids=doc_ids.fill_null(0).to_numpy(),
+        doc_id_is_null=doc_ids.is_null().to_numpy(zero_copy_only=False),
+        doc_offsets=rows["doc_offsets"].flatten().to_numpy(),
     )
     return archive.getbuffer()
 
 
+def _rows_of_npz(archive: bytes) -> pa.RecordBatch:
+    shard = dict(np.load(io.BytesIO(archive)))
+    ids, positions, marks = shard["input_ids"], shard["position_ids"], shard["row_offsets"]
+    row_starts = np.arange(len(marks)) * ids.shape[1]
+    # A row has one bound more than it has segments.
+    bounds = marks - np.arange(len(marks))
+    return pa.record_batch(
+        {
+            "sequence_id": shard["sequence_ids"],
+            "n_tokens": shard["cu_seqlens"][marks[1:] - 1],
+            "input_ids": binary_array(ids.ravel(), row_starts).cast(pa.binary()),
+            "position_ids": binary_array(positions.ravel(), row_starts).cast(pa.binary()),
+            "cu_seqlens": list_array(shard["cu_seqlens"], marks),
+            "doc_ids": list_array(pa.array(shard["doc_ids"], mask=shard["doc_id_is_null"]), bounds),
+            "doc_offsets": list_array(shard["doc_offsets"], bounds),
+            "dtype": pa.repeat(ids.dtype.str, len(ids)),
+        }
+    )
+
+
 def _token_pools(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dtype: np.dtype, pool_tokens: int
 ) -> Iterator[pa.RecordBatch]:

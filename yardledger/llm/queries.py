@@ -20,7 +20,7 @@ from yardledger.llm import (
 )
 from yardledger.llm.pii import detection
 from yardledger.llm.pii.spans import BASE_KINDS
-from yardledger.runtime import small_frame
+from yardledger.runtime import scratch_path, small_frame
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -141,8 +141,14 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as training rows of 2,048 token ids."""
-    return packing.pack(read_table(spark, sf_dir, "documents"), default_vocabulary())
+    """All documents as training rows of 2,048 token ids, as stored in shards in the shared folder.
+
+    Each run writes its ``.npz`` shards and their manifest to a new folder ``packed-sequences-*``.
+    """
+    packed = packing.pack(read_table(spark, sf_dir, "documents"), default_vocabulary())
+    folder = scratch_path(spark, "packed-sequences")
+    packing.write_matrices(packed, folder)
+    return packing.read_matrices(spark, folder)
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
