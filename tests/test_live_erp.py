@@ -38,6 +38,14 @@ def test_readers_get_equal_shares_of_unevenly_spread_ids(spark):
     assert rows_of(per_reader) == [(0, 10), (1, 10), (2, 10)]
 
 
+def test_given_id_bounds_spare_the_erp_all_counting(spark, tmp_path):
+    erp = Recorded(ListErp(RECORDS), tmp_path)
+    source = RemoteErp(spark, erp, 3, 4, id_bounds=lambda *_: [5**5, 20**5, None])
+    fetched = source.search_read("sale.order").selectExpr("seq", "spark_partition_id()")
+    assert rows_of(fetched) == [(n**5, (n > 5) + (n > 20)) for n in range(1, 31)]
+    assert erp.seen("search_count", "sale.order") == erp.seen("search", "sale.order") == []
+
+
 def test_an_empty_model_gives_no_rows(spark):
     assert RemoteErp(spark, ListErp()).search_read("sale.order").isEmpty()
 

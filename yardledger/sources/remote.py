@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +19,10 @@ from yardledger.transport import Connection, Transport
 # Conditions such as ("state", "!=", "cancel"), which the ERP evaluates and which must all hold.
 Domain = Sequence[Any]
 
+# From a model, a domain, the most readers and a limit to each reader's last id, in rising order.
+# A final None leaves the last reader's range open.
+IdBounds = Callable[[str, Domain, int, int], Sequence[int | None]]
+
 # The syncs' default filters in the ERP's own terms.
 DEFAULT_DOMAINS = {
     ORDERS: [("state", "!=", "cancel")],
@@ -27,6 +31,7 @@ DEFAULT_DOMAINS = {
 }
 
 _PAGE_SCHEMA = pa.schema({"seq": pa.int64(), "raw": pa.utf8()})
+_SHARE_DDL = "reader int, after bigint, last bigint"
 _SHARE_SCHEMA = pa.schema({"reader": pa.int32(), "after": pa.int64(), "last": pa.int64()})
 
 
@@ -37,12 +42,14 @@ class RemoteErp:
     Attributes:
         readers: The most tasks that read one model at a time.
         page_size: The most records per call, which bounds a task's memory.
+        id_bounds: Gives the readers' id ranges. Without it, one task has the ERP count them out.
     """
 
     spark: SparkSession
     transport: Transport
     readers: int = 8
     page_size: int = 2000
+    id_bounds: IdBounds | None = None
 
     def extract(self, model: Model, domain: Domain = ()) -> DataFrame:
         """The matching records of a model, with the fields that the syncs use."""
@@ -94,8 +101,15 @@ class RemoteErp:
                 in_share = _between(domain, share["after"], share["last"])
                 yield from _pages(transport.login(), model, in_share, wanted, page_size)
 
-        planner = self.spark.range(1, numPartitions=1)
-        planned = planner.mapInArrow(plan_shares, "reader int, after bigint, last bigint")
+        if self.id_bounds:
+            lasts = self.id_bounds(model, domain, readers, limit)
+            shares = [
+                {"reader": reader, "after": after, "last": last}
+                for reader, (after, last) in enumerate(pairwise([None, *lasts]))
+            ]
+            planned = small_frame(self.spark, shares, _SHARE_DDL)
+        else:
+            planned = self.spark.range(1, numPartitions=1).mapInArrow(plan_shares, _SHARE_DDL)
         return planned.repartitionById(readers, "reader").mapInArrow(read_shares, EXTRACT_DDL)
 
 
