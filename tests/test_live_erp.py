@@ -46,6 +46,15 @@ def test_given_id_bounds_spare_the_erp_all_counting(spark, tmp_path):
     assert erp.seen("search_count", "sale.order") == erp.seen("search", "sale.order") == []
 
 
+def test_a_call_by_id_asks_for_neighbouring_ids(spark, tmp_path):
+    erp = Recorded(ListErp(RECORDS), tmp_path)
+    ids = spark.range(31).selectExpr("bigint(pow(id * 7 % 31, 5))")
+    fetched = RemoteErp(spark, erp, readers=3, page_size=4).by_id(ORDERS, ids)
+    assert rows_of(fetched, "seq") == [(record["id"],) for record in RECORDS]
+    pages = sorted(page for [(_, _, page)] in erp.seen("search_read", ORDERS.name))
+    assert [each for page in pages for each in page] == [n**5 for n in range(31)]
+
+
 def test_an_empty_model_gives_no_rows(spark):
     assert RemoteErp(spark, ListErp()).search_read("sale.order").isEmpty()
 

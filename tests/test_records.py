@@ -44,6 +44,13 @@ def test_numbers(spark):
     assert_reads(spark, ORDERS, "amount_tax", fitting + [(v, None) for v in misfits], "amount_tax")
 
 
+def test_numbers_of_any_length_give_the_nearest_double(spark):
+    texts = ["100", "100.0", "0.1", "1e-7", "1e999", str(2**53 + 1), str(-(2**63)), "9" * 38]
+    texts += ["9" * 39, "0." + "0" * 37 + "1", "-1234567890123456789.0123456789012345678"]
+    records = [f'{{"id":1,"amount_tax":{text}}}' for text in texts]
+    assert decoded(spark, ORDERS, records, "amount_tax") == list(map(float, texts))
+
+
 def test_dates(spark):
     fitting = [
         ("2024-03-01", datetime(2024, 3, 1)),

@@ -64,13 +64,14 @@ class JsonValue:
     @property
     def integer(self) -> str:
         """A JSON integer. There is no default."""
-        return f"CASE WHEN {self._schema} = 'BIGINT' THEN {self.variant}::bigint END"
+        return f"CASE WHEN {self._schema} = 'BIGINT' THEN {self._digits}::bigint END"
 
     @property
     def number(self) -> str:
         """A JSON number, or a plain decimal in a string; the default is 0.0."""
-        is_number = f"substring_index({self._schema}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
-        return f"""CASE WHEN {is_number} OR {self.variant}::string RLIKE r'{_PLAIN_DECIMAL}'
+        is_exact = f"startswith({self._schema}, 'DECIMAL') OR {self._schema} = 'BIGINT'"
+        return f"""CASE WHEN {is_exact} THEN {self._digits}::double
+            WHEN {self._schema} = 'DOUBLE' OR {self.variant}::string RLIKE r'{_PLAIN_DECIMAL}'
             THEN {self.variant}::double WHEN {self.is_unset} THEN 0D END"""
 
     @property
@@ -92,7 +93,7 @@ class JsonValue:
         first, second, third = map(self._element, range(3))
         return f"""CASE WHEN {first._schema} = 'BIGINT'
                 AND coalesce({second._schema}, 'STRING') = 'STRING' AND {third.variant} IS NULL
-            THEN variant_get({self.variant}, '$[0]', 'bigint') WHEN {self.is_unset} THEN 0L END"""
+            THEN {first._digits}::bigint WHEN {self.is_unset} THEN 0L END"""
 
     @property
     def names_record(self) -> str:
@@ -108,5 +109,11 @@ class JsonValue:
     def _schema(self) -> str:
         return f"schema_of_variant({self.variant})"
 
+    @property
+    def _digits(self) -> str:
+        """An integer or decimal as exact text, which Spark casts faster than the variant."""
+        return f"to_json({self.variant})"
+
     def _element(self, index: int) -> JsonValue:
-        return JsonValue(f"try_variant_get({self.variant}, '$[{index}]')")
+        """Read from a typed array, as Spark takes far longer over a path that finds nothing."""
+        return JsonValue(f"get(try_variant_get({self.variant}, '$', 'array<variant>'), {index})")

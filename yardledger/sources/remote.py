@@ -56,7 +56,10 @@ class RemoteErp:
         return self.search_read(model.name, domain, [declared.key for declared in model.fields])
 
     def by_id(self, model: Model, ids: DataFrame) -> DataFrame:
-        """Like :meth:`extract`, for one column of distinct ids. An unknown id gives no row."""
+        """Like :meth:`extract`, for one column of distinct ids. An unknown id gives no row.
+
+        A call asks for neighbouring ids, so that the ERP reads one stretch of its table for it.
+        """
         transport, page_size = self.transport, self.page_size
         name, fields = model.name, ["id", *(declared.key for declared in model.fields)]
 
@@ -67,7 +70,8 @@ class RemoteErp:
                 call = call or transport.login()
                 yield _as_batch(call(name, "search_read", [("id", "in", page)], fields=fields))
 
-        return ids.toDF("id").repartition(self.readers, "id").mapInArrow(read_ids, EXTRACT_DDL)
+        ranges = ids.toDF("id").repartitionByRange(self.readers, "id").sortWithinPartitions("id")
+        return ranges.mapInArrow(read_ids, EXTRACT_DDL)
 
     def describe(self, model: str) -> DataFrame:
         """The ``field`` names that the ERP declares for a model, with their type and label."""
@@ -144,5 +148,6 @@ def _pages(
 
 
 def _as_batch(records: list[dict]) -> pa.RecordBatch:
-    rows = [{"seq": record["id"], "raw": json.dumps(record, default=str)} for record in records]
-    return pa.RecordBatch.from_pylist(rows, _PAGE_SCHEMA)
+    encode = json.JSONEncoder(default=str, check_circular=False).encode
+    columns = {"seq": [record["id"] for record in records], "raw": list(map(encode, records))}
+    return pa.RecordBatch.from_pydict(columns, _PAGE_SCHEMA)
